@@ -1,8 +1,7 @@
-"""Granting a pile or a coupon to one claim at a time.
+"""Granting something, such as a pile or a coupon, to one claim at a time.
 
-A claim is made at its message and would last until ``free_at`` and ``free_id``, the time and id of
-the message that releases it, or for ever if they are null. It is granted unless a granted claim
-still lasts. A refused claim blocks nobody, which is why a running maximum cannot decide this.
+A claim is granted unless a granted claim still lasts when it is made. A refused claim blocks
+nobody, which is why a running maximum cannot decide this.
 """
 
 from collections.abc import Sequence
@@ -10,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import holds
+from stationlake.functions.columns import as_column, holds, named_struct
 from stationlake.operators.folds import decide_in_turn, relay
 from stationlake.operators.timeline import MAX, SUM, Timeline, earlier, running
 from stationlake.sources.scratch import materialize
 
-_ALWAYS, _NEVER = -(2**63), 2**63 - 1
+# The times of what was so before the log began, and of what does not happen in it.
+ALWAYS, NEVER = -(2**63), 2**63 - 1
+
 _FROM, _UNTIL = ("_from_time", "_from_id"), ("_until_time", "_until_id")
 
 
@@ -32,19 +33,21 @@ class _Resource:
         return True
 
 
-def grant_in_turn(claims: DataFrame, resource: str) -> DataFrame:
-    """Add ``accepted`` to the claims on each ``resource``.
+def moment(time: Column | str, tie_break: Column | str) -> Column:
+    """A place in the order of events, as a struct of microseconds and an id; null without a time."""
+    place = named_struct(time=F.unix_micros(time), id=as_column(tie_break).cast("long"))
+    return F.when(as_column(time).isNotNull(), place)
+
 
-    A claim without a message stands for the stored state, and comes before all others.
+def grant_in_turn(claims: DataFrame, resource: Sequence[str], start: Column, end: Column) -> DataFrame:
+    """Add ``accepted`` to the claims on each resource, which last from one :func:`moment` to another.
+
+    A claim without a start stands for the stored state; one without an end lasts for ever.
     """
-    bounds = (
-        F.coalesce(F.unix_micros("received_at"), F.lit(_ALWAYS)),
-        F.coalesce("message_id", F.lit(_ALWAYS)),
-        F.coalesce(F.unix_micros("free_at"), F.lit(_NEVER)),
-        F.coalesce("free_id", F.lit(_NEVER)),
-    )
+    ends = ((start, ALWAYS), (end, NEVER))
+    bounds = [F.coalesce(bound[part], F.lit(unbounded)) for bound, unbounded in ends for part in ("time", "id")]
     bounded = materialize(claims.withColumns(dict(zip(_Resource.INPUTS, bounds, strict=True))))
-    decided = decide_in_turn(Timeline.of(bounded, [resource], _FROM), _Resource, _granted_on_hot_resources)
+    decided = decide_in_turn(Timeline.of(bounded, resource, _FROM), _Resource, _granted_on_hot_resources)
     return decided.rows.drop(*_Resource.INPUTS)
 
 
@@ -52,21 +55,21 @@ def _granted_on_hot_resources(claims: Timeline) -> DataFrame:
     """A claim made after all earlier ones would have ended begins a stretch that is decided on its own."""
     keys = [*claims.keys, "_stretch"]
     stretches = (
-        claims.scan(_contested_until=earlier(MAX, _moment(_UNTIL)))
+        claims.scan(_contested_until=earlier(MAX, _bound(_UNTIL)))
         .scan(_stretch=running(SUM, _comes_after("_contested_until").cast("int")))
         .rows.select(*keys, *_Resource.INPUTS)
     )
 
     def resume(rows: DataFrame, granted: DataFrame) -> DataFrame:
-        taken = granted.groupBy(*keys).agg(F.max(_moment(_UNTIL)).alias("_taken_until"))
+        taken = granted.groupBy(*keys).agg(F.max(_bound(_UNTIL)).alias("_taken_until"))
         return rows.join(taken, keys, "left").where(_comes_after("_taken_until")).select(*rows.columns)
 
     return relay(Timeline.of(materialize(stretches), keys, _FROM), _Resource, resume)
 
 
-def _moment(columns: Sequence[str]) -> Column:
-    return F.struct(F.col(columns[0]).alias("time"), F.col(columns[1]).alias("id"))
+def _bound(columns: Sequence[str]) -> Column:
+    return named_struct(time=columns[0], id=columns[1])
 
 
 def _comes_after(end: str) -> Column:
-    return ~holds(_moment(_FROM) < F.col(end))
+    return ~holds(_bound(_FROM) < F.col(end))

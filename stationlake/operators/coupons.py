@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.domain import MESSAGE_ORDER
 from stationlake.functions.columns import first_that_applies, holds, union_all
-from stationlake.operators.claims import grant_in_turn
+from stationlake.operators.claims import grant_in_turn, moment
 from stationlake.operators.messages import arrival, first_per, of_type
 from stationlake.operators.ranking import newest_first
 from stationlake.operators.timeline import LAST, running
@@ -60,19 +60,24 @@ def replay(coupons: DataFrame, issued: DataFrame, messages: DataFrame) -> DataFr
     claims = union_all(bookings, stored_locks).select(
         "coupon_id",
         *MESSAGE_ORDER,
-        F.when(is_released, F.col("ending.received_at")).alias("free_at"),
-        F.when(is_released, F.col("ending.message_id")).alias("free_id"),
+        F.when(is_released, moment("ending.received_at", "ending.message_id")).alias("released"),
         first_that_applies((is_released, "AVAILABLE"), (is_used, "USED"), otherwise="LOCKED").alias("status"),
-        F.when(~holds(is_released), F.col("order_id")).alias("order_id"),
+        "order_id",
         F.when(is_used, F.col("ending.received_at")).alias("used_at"),
     )
     last_claim = F.max(F.struct(*MESSAGE_ORDER, "status", "order_id", "used_at"))
-    moves = grant_in_turn(claims, "coupon_id").where("accepted").groupBy("coupon_id").agg(last_claim.alias("move"))
+    granted = grant_in_turn(claims, ["coupon_id"], moment(*MESSAGE_ORDER), F.col("released")).where("accepted")
+    return after_moves(every, granted.groupBy("coupon_id").agg(last_claim.alias("move")))
+
+
+def after_moves(every: DataFrame, moves: DataFrame) -> DataFrame:
+    """Of stored and issued coupons, the issued ones and those with a last ``move``, in their final state."""
     is_moved = F.col("move").isNotNull()
+    held = F.when(F.col("move.status") != "AVAILABLE", F.col("move.order_id"))
     final = {
         "status": F.coalesce("move.status", "status"),
-        "order_id": F.when(is_moved, F.col("move.order_id")).otherwise(F.col("order_id")),
+        "order_id": F.when(is_moved, held).otherwise(F.col("order_id")),
         "used_at": F.coalesce("move.used_at", "used_at"),
     }
     touched = every.join(moves, "coupon_id", "left").where(is_moved | F.col("issue").isNotNull())
-    return touched.withColumns(final).select(*coupons.columns)
+    return touched.withColumns(final).drop("move", "issue")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stationlake.domain import MESSAGE_ORDER, OCCUPIED_PILE_STATUSES
 from stationlake.functions.columns import all_present, holds, look_up, named_struct, union_all
-from stationlake.operators.claims import grant_in_turn
+from stationlake.operators.claims import grant_in_turn, moment
 from stationlake.operators.messages import arrival, of_type, serial_number
 from stationlake.operators.timeline import FIRST, Timeline, running
 
@@ -97,12 +97,12 @@ def pile_holds(messages: DataFrame, piles: DataFrame) -> DataFrame:
         )
     )
     first, last = F.get("steps", 0), F.try_element_at("steps", F.lit(-1))
-    bookings = courses.join(piles, "pile_id", "left_semi").withColumns({name: first[name] for name in MESSAGE_ORDER})
+    bookings = courses.join(piles, "pile_id", "left_semi")
+    claims = union_all(bookings, held.join(courses.drop("pile_id"), course, "left"))
     releases = last["message_type"].isin("ORDER_STOP", "ORDER_CANCEL")
-    claims = union_all(bookings, held.join(courses.drop("pile_id"), course, "left")).withColumns(
-        {"free_at": F.when(releases, last["received_at"]), "free_id": F.when(releases, last["message_id"])}
-    )
-    return grant_in_turn(claims, "pile_id").select("pile_id", "order_id", "accepted", "steps")
+    booked = F.when(F.col("stored_status").isNull(), moment(*(first[name] for name in MESSAGE_ORDER)))
+    released = F.when(releases, moment(*(last[name] for name in MESSAGE_ORDER)))
+    return grant_in_turn(claims, ["pile_id"], booked, released).select("pile_id", "order_id", "accepted", "steps")
 
 
 def pile_changes(held: DataFrame) -> DataFrame:

@@ -22,10 +22,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def backwards(rows: DataFrame, keys: Sequence[str], micros: Column | str, tie_break: str) -> Timeline:
+    """A timeline that runs by descending time, then descending id. Its "last value" is the next one in time."""
+    reversed_order = {"_age": F.bitwise_not(micros), "_tie": F.bitwise_not(tie_break)}
+    return Timeline.of(rows.withColumns(reversed_order), keys, list(reversed_order))
+
+
 def newest_first(rows: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> Timeline:
-    """A timeline that runs backwards: by descending time, then descending id."""
-    backwards = {"_age": F.bitwise_not(F.unix_micros(time)), "_tie": F.bitwise_not(tie_break)}
-    return Timeline.of(rows.withColumns(backwards), keys, list(backwards))
+    """Like :func:`backwards`, for a timestamp column."""
+    return backwards(rows, keys, F.unix_micros(time), tie_break)
 
 
 def position_newest_first(rows: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:

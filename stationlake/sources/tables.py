@@ -9,8 +9,10 @@ from stationlake.session import apply_defaults
 from stationlake.sources.schemas import SCHEMAS
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str | None, name: str) -> str:
     """Where a source table lies."""
+    if data_dir is None:
+        raise ValueError(f"give a data folder, or a path for the input that stands in for {name}")
     return f"{data_dir}/{name}.parquet"
 
 

@@ -20,9 +20,6 @@ from stationlake.sources.tables import read_table, read_tables
 from stationlake.sources.warehouse import Transaction
 from stationlake.streaming.runner import DRAIN, StreamJob, StreamOptions, unseen
 
-# The reasons shown to users: "cancelled automatically" because of a device fault, or its going offline.
-CANCEL_REASONS = {"FAULT": "设备故障自动取消", "OFFLINE": "设备离线自动取消"}
-
 
 class _PileActivity:
     """What one batch adds to a job's stored spells and events, and all of both for the piles concerned."""
@@ -188,7 +185,10 @@ def _interrupted_orders(orders: DataFrame, interrupts: DataFrame) -> DataFrame:
             "energy_kwh": F.col("cut.energy_kwh"),
             "amount_fen": F.col("cut.amount_fen"),
         },
-        "CANCELLED": {"cancelled_at": F.col("cut.interrupted_at"), "cancel_reason": look_up("cut.cause", CANCEL_REASONS)},
+        "CANCELLED": {
+            "cancelled_at": F.col("cut.interrupted_at"),
+            "cancel_reason": look_up("cut.cause", liveness.CANCEL_REASONS),
+        },
     }
     values = {
         name: F.when(F.col("cut.new_status") == status, value).otherwise(F.col(name))

@@ -52,7 +52,7 @@ def readable_frames(tables: Tables) -> list[dict]:
 
 
 def device_events(frames: list[dict]) -> list[tuple]:
-    """Faults, greetings and timeouts as (time, pile, action), in the order in which they apply."""
+    """Faults, greetings and timeouts as (time, frame id, pile, action), in the order in which they apply."""
     events, last_beat, silence = [], {}, timedelta(seconds=7)
     for row in frames:
         pile, time, kind = row["pile_id"], row["logged_at"], row["body"].get("type")
@@ -65,12 +65,12 @@ def device_events(frames: list[dict]) -> list[tuple]:
         if kind == "DEVICE_STATUS" and row["body"].get("status") == "FAULT":
             events.append((time, row["frame_id"], pile, "DEVICE_FAULT"))
     events += [(time + silence, 0, pile, "DEVICE_OFFLINE") for pile, time in last_beat.items()]
-    return [(time, pile, action) for time, frame_id, pile, action in sorted(events) if frame_id or time <= LOG_END]
+    return [event for event in sorted(events) if event[3] != "DEVICE_OFFLINE" or event[0] <= LOG_END]
 
 
 def stream_pile_transitions(tables: Tables):
     piles, counts = tables.by_id("charging_pile"), Counter()
-    for time, pile_id, action in device_events(readable_frames(tables)):
+    for time, _, pile_id, action in device_events(readable_frames(tables)):
         pile = piles.get(pile_id, {"status": "RESTARTING"})
         after = {"DEVICE_FAULT": "FAULT", "DEVICE_OFFLINE": "OFFLINE"}.get(action, "AVAILABLE")
         if pile["status"] in (after, "RESTARTING"):
