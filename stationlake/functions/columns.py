@@ -78,7 +78,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     would be parsed many times. It does not look through a generator, hence the one-element array.
     """
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(named_struct(**columns))))
+    return rows.withColumns(columns).selectExpr(
+        *(f"`{name}`" for name in kept), f"inline(array(struct({', '.join(f'`{name}`' for name in columns)})))"
+    )
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

@@ -2,15 +2,20 @@
 
 Clients send ``"5"`` where 5 is meant and ``true`` where a number is due. Reading with a fixed
 schema would coerce or hide those; here every accessor gives null unless the JSON type matches.
+Each is a single CASE that does its costly work in the condition, where Spark computes repeats once.
 """
 
+import sys
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import holds
-from stationlake.functions.text import finite, parse_decimal, trimmed
+from stationlake.functions.text import parse_decimal, trimmed
+
+_LARGEST = sys.float_info.max
 
 
 def parse_object(text: Column | str) -> Column:
@@ -22,8 +27,21 @@ def parse_object(text: Column | str) -> Column:
     checksum = F.hash(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
     is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    ends_there = F.try_variant_get(pair, "$[1]", "int") == checksum
-    return F.when(ends_there & is_object, F.try_variant_get(pair, "$[0]", "variant"))
+    ends_there = pair.isNotNull() & (F.try_variant_get(pair, "$[1]", "long") == checksum)
+    return F.when(is_object & ends_there, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def parse_flawless(text: Column | str, fields: str) -> Column:
+    """The text as a struct if it is exactly one JSON object whose members fit ``fields``, else null.
+
+    This is several times faster than :func:`parse_object`, but cannot tell what is wrong with the rest.
+    """
+    checksum = F.hash(text)
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+    parsed = F.from_json(wrapped, f"pair array<struct<{fields}, _end: int>>, flaw string", strict)
+    ends_there = F.get(parsed["pair"], 1)["_end"] == checksum
+    return F.when(parsed["flaw"].isNull() & ends_there, parsed["pair"][0])
 
 
 @dataclass(frozen=True)
@@ -68,19 +86,20 @@ class Json:
         """A JSON string."""
         return F.when(self._type() == "STRING", self._as("string"))
 
-    def number(self) -> Column:
-        """A finite JSON number."""
-        return F.when(~self._type().isin("STRING", "BOOLEAN"), finite(self._as("double")))
+    def one_of(self, allowed: Iterable[str]) -> Column:
+        """A JSON string that is exactly one of the allowed ones."""
+        text = self._as("string")
+        return F.when((self._type() == "STRING") & text.isin(*allowed), text)
 
-    def number_within(self, low: float, high: float) -> Column:
-        """A JSON number within bounds, both included."""
-        number = self.number()
-        return F.when(number.between(low, high), number)
+    def number(self, low: float = -_LARGEST, high: float = _LARGEST) -> Column:
+        """A finite JSON number within bounds, both included."""
+        value = self._as("double")
+        return F.when(self._is_number() & value.between(low, high), value)
 
     def whole_number(self, low: int = -(2**63), high: int = 2**63 - 1) -> Column:
         """A JSON number without a fraction, such as 2 or 2.0, within bounds."""
-        exact = self._as("long")
-        return F.when((self.number() % 1 == 0) & exact.between(low, high), exact)
+        value = self._as("long")
+        return F.when(self._is_number() & value.between(low, high) & (self._as("double") == value), value)
 
     def lenient_number(self) -> Column:
         """A JSON number, or a string that holds a finite decimal number."""
@@ -88,8 +107,13 @@ class Json:
 
     def lenient_whole_number(self) -> Column:
         """Like :meth:`lenient_number`, but without a fraction and exact for all 64-bit integers."""
-        from_text = trimmed(self.string()).try_cast("decimal(38,0)").try_cast("long")
-        return F.when(self.lenient_number() % 1 == 0, F.coalesce(self.whole_number(), from_text))
+        text = trimmed(self.string())
+        from_text = F.when(parse_decimal(text) % 1 == 0, text.try_cast("decimal(38,0)").try_cast("long"))
+        return F.coalesce(self.whole_number(), from_text)
+
+    def _is_number(self) -> Column:
+        """Rules out the types that Spark would convert to a number; the others fail to convert."""
+        return ~self._type().isin("STRING", "BOOLEAN")
 
     def _type(self) -> Column:
         return F.schema_of_variant(self.value())

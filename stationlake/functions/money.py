@@ -8,7 +8,7 @@ from stationlake.functions.columns import as_column
 from stationlake.functions.times import HOUR_SECONDS, quotient
 
 _EXACT = "decimal(38,0)"
-_MICROWATTS_PER_KW = 10**9
+_WATTS_PER_KW, _MICROWATTS_PER_KW = 10**3, 10**9
 
 
 def total_price() -> Column:
@@ -25,19 +25,26 @@ def bill(power_kw: Column | str, seconds: Column | str) -> Column:
     """What an order owes for charging that long, at its own tariff and discount.
 
     Half a fen rounds away from zero. Doubles would miss such ties, which are common because
-    powers, prices and discounts are all short decimals.
+    powers, prices and discounts are all short decimals. Whole watts are billed in 64-bit integers;
+    finer powers and products that overflow take the much slower way through decimals.
     """
-    microwatts = (as_column(power_kw).try_cast("decimal(24,9)") * _MICROWATTS_PER_KW).cast(_EXACT)
-    scaled = microwatts * as_column(seconds) * total_price() * F.col("discount_rate")
-    return _divide_half_away(scaled, _MICROWATTS_PER_KW * HOUR_SECONDS * FULL_RATE_PERCENT)
+    power_kw, charge = as_column(power_kw), as_column(seconds) * total_price() * F.col("discount_rate")
+    per_kw = HOUR_SECONDS * FULL_RATE_PERCENT
+    watts = F.rint(power_kw * _WATTS_PER_KW)
+    whole_watts = F.when(watts / _WATTS_PER_KW == power_kw, watts.try_cast("long"))
+    microwatts = (power_kw.try_cast("decimal(24,9)") * _MICROWATTS_PER_KW).cast(_EXACT)
+    return F.coalesce(
+        _divide_half_away(F.try_multiply(whole_watts, charge), _WATTS_PER_KW * per_kw),
+        _divide_half_away(microwatts * charge, _MICROWATTS_PER_KW * per_kw),
+    )
 
 
 def member_fee(fee: Column | str, is_member: Column, discount_bps: Column | str) -> Column:
     """The service fee that a user pays: members pay their share of it."""
-    scaled = as_column(fee).cast(_EXACT) * F.coalesce(discount_bps, F.lit(FULL_RATE_BPS))
+    scaled = as_column(fee) * F.coalesce(discount_bps, F.lit(FULL_RATE_BPS))
     return F.when(is_member, _divide_half_away(scaled, FULL_RATE_BPS)).otherwise(as_column(fee))
 
 
 def _divide_half_away(dividend: Column, even_divisor: int) -> Column:
-    half = even_divisor // 2
-    return quotient(dividend + F.when(dividend < 0, -half).otherwise(half), even_divisor)
+    halves = quotient(dividend, even_divisor // 2)
+    return halves - quotient(halves, 2)

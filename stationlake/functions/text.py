@@ -1,5 +1,7 @@
 """Parsing and formatting of text fields. Unparsable text becomes null, never an error."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,22 +26,17 @@ def non_blank(text: Column | str) -> Column:
     return F.when(trimmed(text) != "", as_column(text))
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), number)
-
-
 def parse_decimal(text: Column | str) -> Column:
     """A finite decimal number with optional sign and exponent."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    number = F.regexp_extract(text, _DECIMAL, 0).try_cast("double")
+    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
 def parse_duration(text: Column | str) -> Column:
     """The seconds in ``H:M:S``, with any number of hours and minutes and seconds below 60."""
-    text = as_column(text)
-    hours, minutes, seconds = (F.split_part(text, F.lit(":"), F.lit(n)).try_cast("long") for n in (1, 2, 3))
-    return F.when(text.rlike(_DURATION), F.try_add(F.try_multiply(hours, F.lit(3600)), minutes * 60 + seconds))
+    parts = F.split(F.regexp_extract(text, _DURATION, 0), ":")
+    hours, minutes, seconds = (F.get(parts, index).try_cast("long") for index in range(3))
+    return F.try_add(F.try_multiply(hours, F.lit(3600)), minutes * 60 + seconds)
 
 
 def address_key(address: Column | str, postal_code: Column | str) -> Column:
@@ -58,9 +55,12 @@ def is_phone(text: Column | str) -> Column:
 
 def plain_decimal(number: Column | str, significant: int = 12) -> Column:
     """A non-negative number without exponent or trailing fractional zeros, like 40, 0.25 or 0."""
-    scientific = F.format_string(f"%.{significant - 1}e", F.abs(number))
-    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
-    exponent = F.substring_index(scientific, "e", -1).cast("int")
-    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
-    pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, F.lit(0))
-    return F.rtrim(F.rtrim(pointed, F.lit("0")), F.lit("."))
+
+    def written_out(scientific: Column) -> Column:
+        digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
+        exponent = F.substring_index(scientific, "e", -1).cast("int")
+        padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
+        pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, F.lit(0))
+        return F.rtrim(F.rtrim(pointed, F.lit("0")), F.lit("."))
+
+    return let(F.format_string(f"%.{significant - 1}e", F.abs(number)), written_out)

@@ -74,24 +74,24 @@ def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / DAY_SECONDS).cast("int"))
 
 
-def wall_clock(moment: Column | str, zone: str = "UTC") -> Column:
-    """What a clock in the zone shows at the instant, to the second, as a timestamp without zone."""
-    utc = F.timestamp_add("SECOND", F.unix_seconds(moment), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def shifted_to(moment: Column | str, zone: str) -> Column:
+    """The instant at which a UTC clock shows what a clock in the zone shows at ``moment``."""
+    return F.from_utc_timestamp(moment, zone)
 
 
 def utc_text(moment: Column | str, separator: str = "T", suffix: str = "Z") -> Column:
     """The instant as UTC text, by default like ``2026-03-20T12:00:00Z``."""
-    return F.concat(F.replace(wall_clock(moment).cast("string"), F.lit(" "), F.lit(separator)), F.lit(suffix))
+    clock = F.timestamp_add("SECOND", F.unix_seconds(moment), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit(separator)), F.lit(suffix))
 
 
 def offset_text(moment: Column | str, zone: str) -> Column:
     """The instant as local text with its offset, like ``2026-03-20T20:00:00+08:00``."""
-    local = wall_clock(moment, zone)
-    minutes = F.timestamp_diff("MINUTE", wall_clock(moment), local)
+    local = shifted_to(moment, zone)
+    minutes = quotient(F.unix_seconds(local) - F.unix_seconds(moment), 60)
     sign = F.when(minutes < 0, "-").otherwise("+")
     offset = F.format_string("%s%02d:%02d", sign, quotient(F.abs(minutes), 60), F.abs(minutes) % 60)
-    return F.concat(F.replace(local.cast("string"), F.lit(" "), F.lit("T")), offset)
+    return F.concat(utc_text(local, suffix=""), offset)
 
 
 def parse_offset_time(text: Column | str) -> Column:
@@ -112,9 +112,10 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
-def calendar_parts(local: Column | str) -> dict[str, Column]:
-    """Hour, weekday (Monday is 0) and month of a wall-clock time."""
-    return {"local_hour": F.hour(local), "local_weekday": F.weekday(local), "local_month": F.month(local)}
+def calendar_parts(moment: Column | str) -> dict[str, Column]:
+    """Hour, weekday (Monday is 0) and month of an instant from :func:`shifted_to`."""
+    hour = F.pmod(hour_number(F.unix_micros(moment)), F.lit(24)).cast("int")
+    return {"local_hour": hour, "local_weekday": F.weekday(utc_day(moment)), "local_month": F.month(utc_day(moment))}
 
 
 def cyclic(name: str, step: Column, period: int) -> dict[str, Column]:

@@ -115,13 +115,12 @@ def published_figures(topic_rows: DataFrame) -> DataFrame:
 def pushes(messages: DataFrame) -> DataFrame:
     """Pushed updates with their parsed ``body``, their ``topic`` if it is known, and a ``fault`` or null."""
     updates = with_body(of_type(messages, "DASHBOARD_UPDATE").select(*MESSAGE_ORDER, "payload"))
-    topic = BODY["topic"].string()
     fault = first_that_applies(
         (F.col("body").isNull(), "broken_payload"),
         (F.col("topic").isNull(), "unknown_topic"),
         (~BODY["data"].is_object(), "data_not_an_object"),
     )
-    return computed_once(updates, topic=F.when(topic.isin(*DASHBOARD_TOPICS), topic)).withColumn("fault", fault)
+    return computed_once(updates, topic=BODY["topic"].one_of(DASHBOARD_TOPICS)).withColumn("fault", fault)
 
 
 def clean_predictions(messages: DataFrame) -> DataFrame:
@@ -138,7 +137,7 @@ def clean_predictions(messages: DataFrame) -> DataFrame:
         horizon=row["horizon"].string(),
         predicted_load=row["predictedLoad"].lenient_number(),
         free_piles=row["predictedAvailableCount"].lenient_whole_number(),
-        level=row["peakLevel"].string(),
+        level=row["peakLevel"].one_of(PEAK_LEVELS),
     )
     return values.where(F.col("predicted_load").between(0, 1)).select(
         "message_id",
@@ -148,7 +147,7 @@ def clean_predictions(messages: DataFrame) -> DataFrame:
         "horizon",
         "predicted_load",
         F.when(F.col("free_piles") >= 0, F.col("free_piles")).alias("predicted_available_count"),
-        F.when(F.col("level").isin(*PEAK_LEVELS), F.col("level")).otherwise("UNKNOWN").alias("peak_level"),
+        F.coalesce("level", F.lit("UNKNOWN")).alias("peak_level"),
     )
 
 

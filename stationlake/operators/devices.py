@@ -14,7 +14,7 @@ from stationlake.functions.columns import (
     spread,
     union_all,
 )
-from stationlake.functions.json_values import Json, parse_object
+from stationlake.functions.json_values import Json, parse_flawless, parse_object
 from stationlake.functions.times import plus_seconds
 from stationlake.operators.messages import of_type
 from stationlake.operators.timeline import MAX, Timeline, previous, running
@@ -48,7 +48,17 @@ NEXT_STATUSES = {
     "RESTARTING": ("AVAILABLE",),
 }
 
-_BODY = Json("body")
+# Per field other than the readings: the frame types that have it, its JSON member, its column and how it is read.
+_FIELDS = (
+    ((HELLO,), "pileNo", "pile_no", Json.string),
+    ((HELLO,), "protocolVersion", "protocol_version", Json.string),
+    ((STATUS,), "status", "status", Json.string),
+    ((STATUS,), "faultCode", "fault_code", Json.string),
+    ((STATUS,), "faultMessage", "fault_message", Json.string),
+    ((COMMAND, ACK), "commandId", "command_id", Json.string),
+    ((COMMAND, ACK), "command", "command", Json.string),
+    ((ACK,), "success", "success", Json.is_true),
+)
 _FAULT_FIELDS = ("fault_code", "fault_message")
 
 
@@ -73,32 +83,28 @@ def readable(frames: DataFrame, *frame_types: str) -> DataFrame:
     Lines that cannot spell any of the types are dropped before they are parsed.
     """
     may_match = any_of(F.col("line").contains(text) for text in (*frame_types, "\\u"))
-    typed = _with_type(spread(frames.where(may_match), "frame_id")).where(is_type(*frame_types))
-    return _with_fields(typed.drop("line"), frame_types).drop("body", "is_plain_beat")
+    parsed = _parsed(spread(frames.where(may_match), "frame_id"), frame_types)
+    return parsed.where(is_type(*frame_types)).drop("line", "names_own_pile")
 
 
 def checked(frames: DataFrame, piles: DataFrame) -> DataFrame:
     """Parse frames and add the ``verdict`` that each gets if its connection was greeted in time."""
-    is_plain = F.col("is_plain_beat")
     greets_well = (F.col("pile_no") == F.col("stored_pile_no")) & (F.col("protocol_version") == PROTOCOL_VERSION)
     verdict = first_that_applies(
-        (is_plain, "accepted"),
         (_line_bytes() == 0, "empty"),
         (_line_bytes() > MAX_FRAME_BYTES, "oversized"),
-        (F.col("is_malformed"), "malformed"),
-        (~holds(F.col("named_pile") == F.col("pile_id")), "wrong_pile"),
+        (F.col("names_own_pile").isNull(), "malformed"),
+        (~F.col("names_own_pile"), "wrong_pile"),
         (is_type(HELLO) & ~holds(greets_well), "bad_hello"),
         (~holds(is_type(*FRAME_TYPES)), "unknown_type"),
         (is_type(TELEMETRY) & ~has_readings(), "bad_telemetry"),
         otherwise="accepted",
     )
-    findings = {"is_malformed": F.col("body").isNull(), "named_pile": _BODY["pileId"].whole_number()}
     return (
-        _with_fields(_with_type(frames), FRAME_TYPES)
-        .withColumns(findings)
+        _parsed(frames, FRAME_TYPES)
         .join(piles.select("pile_id", F.col("pile_no").alias("stored_pile_no")), "pile_id", "left")
         .withColumn("verdict", verdict)
-        .drop("body", "is_plain_beat", "stored_pile_no", *findings)
+        .drop("stored_pile_no", "names_own_pile")
     )
 
 
@@ -185,33 +191,39 @@ def restart_gate(messages: DataFrame, piles: DataFrame, frames: DataFrame) -> Da
     return requests.withColumn("outcome", outcome).withColumn("after_status", after)
 
 
-def _with_type(frames: DataFrame) -> DataFrame:
-    """Most frames are heartbeats in one fixed spelling, which are recognised without parsing JSON."""
-    plain_beat = F.concat(F.lit(f'{{"type":"{HEARTBEAT}","pileId":'), F.col("pile_id").cast("string"), F.lit("}"))
-    is_plain = F.col("is_plain_beat")
-    marked = frames.withColumn("is_plain_beat", F.col("line") == plain_beat)
-    parsed = computed_once(marked, body=F.when(~is_plain & (_line_bytes() <= MAX_FRAME_BYTES), parse_object("line")))
-    return computed_once(parsed, frame_type=F.when(is_plain, HEARTBEAT).otherwise(_BODY["type"].string()))
-
+def _parsed(frames: DataFrame, frame_types: tuple[str, ...]) -> DataFrame:
+    """Add ``frame_type``, ``names_own_pile`` and the fields of some types; all null if a frame is unreadable.
 
-def _with_fields(typed: DataFrame, frame_types: tuple[str, ...]) -> DataFrame:
-    strings = {
-        (HELLO,): {"pileNo": "pile_no", "protocolVersion": "protocol_version"},
-        (STATUS,): {"status": "status", "faultCode": "fault_code", "faultMessage": "fault_message"},
-        (COMMAND, ACK): {"commandId": "command_id", "command": "command"},
-    }
+    Nearly all frames are heartbeats in one fixed spelling, which need no parsing, or flawless
+    telemetry, which a fixed schema reads quickly. Only the rest is examined value by value.
+    """
+    plain_beat = F.concat(F.lit(f'{{"type":"{HEARTBEAT}","pileId":'), F.col("pile_id").cast("string"), F.lit("}"))
+    is_known, body, quick = F.col("_known").isNotNull(), Json("_body"), F.col("_quick")
+    unread = F.when(~is_known & (_line_bytes() <= MAX_FRAME_BYTES), F.col("line"))
+    rows = frames.withColumn("_known", F.when(F.col("line") == plain_beat, HEARTBEAT))
+    readings = {}
+    if TELEMETRY in frame_types:
+        layout = ", ".join(["type: string", "pileId: bigint", *(f"{member}: double" for member in READINGS)])
+        is_telemetry = (quick["type"] == TELEMETRY) & (quick["pileId"] == F.col("pile_id"))
+        rows = rows.withColumn("_text", unread).withColumn("_quick", parse_flawless("_text", layout))
+        rows = rows.withColumn("_known", F.when(is_telemetry, TELEMETRY).otherwise(F.col("_known")))
+        for member, name in READINGS.items():
+            readings[name] = first_that_applies(
+                (is_known, F.when(quick[member].between(0, MAX_READING), quick[member])),
+                (is_type(TELEMETRY), body[member].number(0, MAX_READING)),
+            )
+    rows = rows.withColumn("_text", unread).withColumn("_body", parse_object("_text"))
+    rows = computed_once(rows, frame_type=F.coalesce("_known", body["type"].string()))
+
+    is_own = holds(body["pileId"].whole_number() == F.col("pile_id"))
+    names_own_pile = first_that_applies((is_known, True), (F.col("_body").isNotNull(), is_own))
     fields = {
-        name: F.when(is_type(*types), _BODY[member].string())
-        for types, members in strings.items()
+        name: F.when(~is_known & is_type(*types), read(body[member]))
+        for types, member, name, read in _FIELDS
         if set(types) & set(frame_types)
-        for member, name in members.items()
     }
-    if ACK in frame_types:
-        fields["success"] = F.when(is_type(ACK), _BODY["success"].is_true())
-    if TELEMETRY in frame_types:
-        for member, name in READINGS.items():
-            fields[name] = F.when(is_type(TELEMETRY), _BODY[member].number_within(0, MAX_READING))
-    return computed_once(typed, **fields) if fields else typed
+    rows = computed_once(rows, names_own_pile=names_own_pile, **readings)
+    return rows.withColumns(fields).drop("_known", "_text", "_quick", "_body")
 
 
 def _line_bytes() -> Column:

@@ -81,8 +81,8 @@ def station_requests(messages: DataFrame, stations: DataFrame) -> DataFrame:
     fields = {
         "station_name": non_blank(trimmed(BODY["name"].string())),
         "address": non_blank(trimmed(BODY["address"].string())),
-        "longitude": BODY["longitude"].number_within(-180, 180),
-        "latitude": BODY["latitude"].number_within(-90, 90),
+        "longitude": BODY["longitude"].number(-180, 180),
+        "latitude": BODY["latitude"].number(-90, 90),
         "pile_count": BODY["pileCount"].whole_number(1, MAX_NEW_PILES),
         "price_fen_per_kwh": price.if_absent(DEFAULT_PRICE_FEN, price.whole_number(1, MAX_PRICE_FEN)),
     }

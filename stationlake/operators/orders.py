@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.domain import ACTIVE_ORDER_STATUSES, ORDER_STATUSES
 from stationlake.errors import require_within
-from stationlake.functions.columns import as_column, or_zero
+from stationlake.functions.columns import as_column, or_zero, spread
 from stationlake.functions.money import bill, charged_energy, total_price
 from stationlake.functions.text import trimmed
 from stationlake.functions.times import DAY_SECONDS, floor_to, instant, quotient, seconds_between
@@ -105,7 +105,8 @@ def phone_matches(users: DataFrame, keywords: DataFrame) -> DataFrame:
     lengths = keywords.agg(F.collect_set(F.length("keyword"))).scalar()
     last_start = F.when(F.col("_length") == 0, 1).otherwise(F.length("phone") - F.col("_length") + 1)
     return (
-        users.withColumn("_lengths", lengths)
+        spread(users, "user_id")
+        .withColumn("_lengths", lengths)
         .withColumn("_length", F.explode("_lengths"))
         .where(last_start >= 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))

@@ -77,8 +77,8 @@ def recommended(messages: DataFrame, stations: DataFrame, piles: DataFrame, pred
 def _searches(requests: DataFrame, **fields: Column) -> DataFrame:
     """The requests whose position and further fields are all valid."""
     position = {
-        "longitude": BODY["longitude"].number_within(-180, 180),
-        "latitude": BODY["latitude"].number_within(-90, 90),
+        "longitude": BODY["longitude"].number(-180, 180),
+        "latitude": BODY["latitude"].number(-90, 90),
     }
     return with_fields(requests.select("message_id", "payload"), **position, **fields).dropna()
 

@@ -1,15 +1,19 @@
 """Spark sessions and the few settings that the library reads from them."""
 
 from collections.abc import Mapping
+from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.stationlake.hotKeyRows"
 FOLD_ROWS = "spark.stationlake.foldRows"
 
-# Applied to any session that a job runs in, unless its owner chose otherwise.
+# Applied to any session that a job runs in, unless its owner chose otherwise: split skewed joins
+# even at the cost of a shuffle, generate no methods too long for the JVM to compile, and let the
+# last of repeated JSON keys win.
 RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -22,6 +26,8 @@ _NEW_SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_prepared_sessions: WeakSet[SparkSession] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. Leave ``master`` out under ``spark-submit``."""
@@ -34,10 +40,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Split skewed joins and read repeated JSON keys as "last one wins", where nothing else is set."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    """Fill in ``RUNTIME_DEFAULTS`` where nothing else is set, and one shuffle partition per core on one machine."""
+    if spark in _prepared_sessions:
+        return
+    defaults = dict(RUNTIME_DEFAULTS)
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    _prepared_sessions.add(spark)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.session import is_single_machine
 from stationlake.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -33,8 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stationlake-"))
     return spark.sparkContext.getCheckpointDir()
