@@ -54,13 +54,15 @@ def is_phone(text: Column | str) -> Column:
 
 
 def plain_decimal(number: Column | str, significant: int = 12) -> Column:
-    """A non-negative number without exponent or trailing fractional zeros, like 40, 0.25 or 0."""
-
-    def written_out(scientific: Column) -> Column:
-        digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
-        exponent = F.substring_index(scientific, "e", -1).cast("int")
-        padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
-        pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, F.lit(0))
-        return F.rtrim(F.rtrim(pointed, F.lit("0")), F.lit("."))
-
-    return let(F.format_string(f"%.{significant - 1}e", F.abs(number)), written_out)
+    """A non-negative number without exponent or trailing fractional zeros, like 40, 0.25 or 0.
+
+    Formatting is slow, so it is kept for numbers whose ordinary text is too long or has an exponent.
+    """
+    ordinary = F.abs(number).cast("string")
+    scientific = F.format_string(f"%.{significant - 1}e", F.abs(number))
+    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
+    exponent = F.substring_index(scientific, "e", -1).cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
+    written_out = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, F.lit(0))
+    pointed = F.when(~ordinary.contains("E") & (F.length(ordinary) <= significant + 1), ordinary).otherwise(written_out)
+    return F.rtrim(F.rtrim(pointed, F.lit("0")), F.lit("."))

@@ -1,11 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from stationlake.session import FOLD_ROWS, HOT_KEY_ROWS, build_session
 from tests.support.awkward import awkward_tables
-from tests.support.tables import Tables, session_settings
+from tests.support.tables import Tables
 
 
 def pytest_addoption(parser):
@@ -15,7 +16,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "8g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -30,14 +31,41 @@ def sample(request) -> Tables:
 @pytest.fixture(scope="session")
 def awkward(request, tmp_path_factory) -> Tables:
     """Small tables full of ties, nulls, repeats, crowded keys and damaged text."""
-    return Tables.write(tmp_path_factory.mktemp("awkward"), **awkward_tables(request.config.getoption("--awkward-seed")))
+    rows = awkward_tables(request.config.getoption("--awkward-seed"))
+    return Tables.write(tmp_path_factory.mktemp("awkward"), **rows)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def harsh_session(spark):
     """A session in which a few rows make a key hot, and whose time zone is far from UTC and shifts in March."""
-    with session_settings(spark, {HOT_KEY_ROWS: "8", FOLD_ROWS: "24", "spark.sql.session.timeZone": "America/St_Johns"}):
-        yield spark
+    session = spark.newSession()
+    for key, value in {HOT_KEY_ROWS: "8", FOLD_ROWS: "24", "spark.sql.session.timeZone": "America/St_Johns"}.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="session")
+def _started_cases():
+    pool = ThreadPoolExecutor(os.cpu_count())
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def together(request, _started_cases):
+    """Run ``check(**parameters)`` for all cases of a parametrized test at once, and report this case's outcome.
+
+    On small tables a job spends most of its time being planned on one core, so this is several times faster.
+    """
+    pool, outcomes = _started_cases
+
+    def run(check) -> None:
+        if request.node not in outcomes:
+            cases = (item for item in request.session.items if item.function is request.function)
+            outcomes.update({case: pool.submit(check, **case.callspec.params) for case in cases})
+        outcomes[request.node].result()
+
+    return run
 
 
 @pytest.fixture

@@ -1,9 +1,8 @@
 """Folders of source tables, as Spark, DuckDB and plain Python see them."""
 
 import json
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from functools import cache, cached_property
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -18,7 +17,12 @@ _LONG_AGO = NOON - timedelta(days=400)
 _TARIFF = {"price_fen_per_kwh": 120, "service_fee_fen_per_kwh": 30}
 _PLAIN_VALUES = {
     "raw_session": {"delivery_no": 1, "address_1": "Test Road", "zip_postal_code": "00000", "energy_kwh": "1"},
-    "station_mapping": {"source_key": "TEST ROAD|00000", "station_id": 1, "source_port_count": 2, "project_pile_count": 4},
+    "station_mapping": {
+        "source_key": "TEST ROAD|00000",
+        "station_id": 1,
+        "source_port_count": 2,
+        "project_pile_count": 4,
+    },
     "load_history": {"station_id": 1, "batch_no": "B1", "total_pile_count": 4, "session_starts": 1, "energy_kwh": 2.0},
     "charging_station": {
         "station_no": "ST1",
@@ -39,7 +43,13 @@ _PLAIN_VALUES = {
         "created_at": _LONG_AGO,
     },
     # All phone numbers in the tests are made up.
-    "app_user": {"phone": "10000000000", "nickname": "n", "balance_fen": 0, "status": "NORMAL", "created_at": _LONG_AGO},
+    "app_user": {
+        "phone": "10000000000",
+        "nickname": "n",
+        "balance_fen": 0,
+        "status": "NORMAL",
+        "created_at": _LONG_AGO,
+    },
     "charging_order": {
         "order_no": "O",
         "user_id": 1,
@@ -124,31 +134,11 @@ class Tables:
 
     def query(self, statement: str) -> pa.Table:
         """The result of a DuckDB statement over the tables."""
-        return self._connection.sql(statement).to_arrow_table()
-
-    @cached_property
-    def _connection(self):
-        connection = _connect()
-        for name in SCHEMAS:
-            path = Path(self.dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection
-
-
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _connect() as connection:
+            for name in SCHEMAS:
+                path = Path(self.dir) / f"{name}.parquet"
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            return connection.sql(statement).to_arrow_table()
 
 
 def joined_parts(folder: str) -> str:

@@ -7,12 +7,15 @@ from tests.support.expected import EXACT_JOBS, JOBS, expected_rows
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, sample, name):
-    assert_same_rows(JOBS[name](spark, sample.dir), expected_rows(name, sample))
+def test_on_sample_tables(spark, sample, together, name):
+    together(lambda name: assert_same_rows(JOBS[name](spark, sample.dir), expected_rows(name, sample)))
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT_JOBS if not name.startswith("stream_")])
-def test_on_awkward_tables_with_hot_keys(harsh_session, awkward, name):
-    expected = expected_rows(name, awkward)
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](harsh_session, awkward.dir), expected)
+def test_on_awkward_tables_with_hot_keys(harsh_session, awkward, together, name):
+    def check(name: str) -> None:
+        expected = expected_rows(name, awkward)
+        assert len(expected) > 0
+        assert_same_rows(JOBS[name](harsh_session, awkward.dir), expected)
+
+    together(check)

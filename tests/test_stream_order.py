@@ -9,7 +9,7 @@ from stationlake.sources.warehouse import Warehouse
 from stationlake.streaming.runner import StreamOptions
 from tests.support.compare import assert_same_rows
 from tests.support.expected import JOBS, expected_rows
-from tests.support.tables import write_rows
+from tests.support.tables import Tables, write_rows
 
 STREAMED_TABLE = {
     "stream_hourly_load": "raw_session",
@@ -27,20 +27,25 @@ def forget_last_commit(checkpoint: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_shuffled_files_and_a_crash_change_nothing(harsh_session, awkward, tmp_path, output, name):
+def assert_survives_disorder_and_a_crash(spark, tables: Tables, folder: Path, name: str) -> None:
     table = STREAMED_TABLE.get(name, "device_frame")
-    rows = awkward.rows(table)
+    rows = tables.rows(table)
     random.Random(0).shuffle(rows)
-    inbox, checkpoint = tmp_path / "inbox", tmp_path / "restart"
+    inbox, checkpoint, output = folder / "inbox", folder / "restart", str(folder / "output")
     options = StreamOptions(source_dir=str(inbox), checkpoint_dir=str(checkpoint), max_files_per_batch=1)
 
     write_rows(inbox / "0.parquet", table, rows[0::3])
-    JOBS[name](harsh_session, awkward.dir, output, options)
-    published = Warehouse(harsh_session, output).version
+    JOBS[name](spark, tables.dir, output, options)
+    published = Warehouse(spark, output).version
     forget_last_commit(checkpoint)
     write_rows(inbox / "1.parquet", table, rows[1::3])
     write_rows(inbox / "2.parquet", table, rows[2::3])
 
-    assert_same_rows(JOBS[name](harsh_session, awkward.dir, output, options), expected_rows(name, awkward))
-    assert Warehouse(harsh_session, output).version == published + 2
+    assert_same_rows(JOBS[name](spark, tables.dir, output, options), expected_rows(name, tables))
+    assert Warehouse(spark, output).version == published + 2
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_shuffled_files_and_a_crash_change_nothing(harsh_session, awkward, tmp_path_factory, together, name):
+    folders = tmp_path_factory.getbasetemp() / "streams"
+    together(lambda name: assert_survives_disorder_and_a_crash(harsh_session, awkward, folders / name, name))
