@@ -14,8 +14,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.errors import PublishConflictError
+from stationlake.errors import PublishConflictError, require_one_of
 from stationlake.jobs import all_jobs
+from stationlake.plans.predictions import import_forecast_document
 from stationlake.session import build_session
 from stationlake.sources.warehouse import Warehouse
 
@@ -31,12 +32,29 @@ _HELP = {
     "model_dir": "folder of the saved models",
     "report_dir": "folder to publish the JSON report to, instead of beside the other output",
     "from_date": "ignore sessions that start before this UTC day",
-    "source_dir": "folder in which the stream's Parquet files arrive",
+    "source_dir": "folder in which the stream's files arrive",
+    "source_format": "parquet, or json for one row per line",
     "checkpoint_dir": "restart folder of the stream",
     "follow": "keep watching for files instead of ending when all are read",
+    "published_dir": "output folder of an earlier job",
+    "document_path": "forecast document: a JSON file, or the folder that a job published",
 }
 
 
+def read_published(spark: SparkSession, published_dir: str, table: str) -> DataFrame:
+    """Show the current rows of a published table, or save them as plain Parquet for other tools."""
+    warehouse = Warehouse(spark, published_dir)
+    require_one_of("table", [table], warehouse.table_names())
+    return warehouse.read(table)
+
+
+def import_forecast(spark: SparkSession, data_dir: str, output_dir: str, document_path: str) -> DataFrame:
+    """Import one forecast document into ``prediction``, whole and once, and count the rows of each batch there."""
+    warehouse = Warehouse(spark, output_dir, data_dir)
+    import_forecast_document(warehouse, document_path, *map(warehouse.read, ("charging_station", "charging_pile")))
+    return warehouse.read("prediction").groupBy("batch_id").count()
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and tell where its output lies. Returns 1 if it refused its input or arguments."""
     options = vars(build_parser().parse_args(argv))
@@ -56,7 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser derived from the jobs' signatures, so that the two cannot drift apart."""
     parser = argparse.ArgumentParser(prog="stationlake", description="Jobs for a vehicle-charging network.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(all_jobs().items()):
+    tools = {tool.__name__: tool for tool in (read_published, import_forecast)}
+    for name, job in sorted((all_jobs() | tools).items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter

@@ -112,8 +112,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work on a scan with few splits; leave larger scans alone."""
+    """Use every core for costly per-row work on a scan with few splits; leave larger scans alone.
+
+    Pass a plain scan only: counting the partitions of a join would run its shuffles.
+    """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, key) if 4 * rows.rdd.getNumPartitions() <= cores else rows

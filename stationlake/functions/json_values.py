@@ -31,19 +31,6 @@ def parse_object(text: Column | str) -> Column:
     return F.when(is_object & ends_there, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def parse_flawless(text: Column | str, fields: str) -> Column:
-    """The text as a struct if it is exactly one JSON object whose members fit ``fields``, else null.
-
-    This is several times faster than :func:`parse_object`, but cannot tell what is wrong with the rest.
-    """
-    checksum = F.hash(text)
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]}"))
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
-    parsed = F.from_json(wrapped, f"pair array<struct<{fields}, _end: int>>, flaw string", strict)
-    ends_there = F.get(parsed["pair"], 1)["_end"] == checksum
-    return F.when(parsed["flaw"].isNull() & ends_there, parsed["pair"][0])
-
-
 @dataclass(frozen=True)
 class Json:
     """A place inside a VARIANT column: ``Json("body")["document"]["batchId"].string()``."""
@@ -103,7 +90,7 @@ class Json:
 
     def lenient_number(self) -> Column:
         """A JSON number, or a string that holds a finite decimal number."""
-        return F.coalesce(self.number(), parse_decimal(trimmed(self.string())))
+        return F.coalesce(self.number(), parse_decimal(self.string()))
 
     def lenient_whole_number(self) -> Column:
         """Like :meth:`lenient_number`, but without a fraction and exact for all 64-bit integers."""

@@ -11,8 +11,9 @@ from stationlake.functions.columns import as_column
 _SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _SPACES))
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_DURATION = r"\A[0-9]+:0*[0-5]?[0-9]:0*[0-5]?[0-9]\z"
+_PADDED = r"\A\p{{IsWhite_Space}}*+({})\p{{IsWhite_Space}}*+\z"
+_DECIMAL = _PADDED.format(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
+_DURATION = _PADDED.format("[0-9]++:0*[0-5]?[0-9]:0*[0-5]?[0-9]")
 _PHONE = r"\A1[0-9]{10}\z"
 
 
@@ -27,14 +28,14 @@ def non_blank(text: Column | str) -> Column:
 
 
 def parse_decimal(text: Column | str) -> Column:
-    """A finite decimal number with optional sign and exponent."""
-    number = F.regexp_extract(text, _DECIMAL, 0).try_cast("double")
+    """A finite decimal number with optional sign and exponent, and any white space around it."""
+    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
     return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
 def parse_duration(text: Column | str) -> Column:
-    """The seconds in ``H:M:S``, with any number of hours and minutes and seconds below 60."""
-    parts = F.split(F.regexp_extract(text, _DURATION, 0), ":")
+    """The seconds in ``H:M:S``, with any hours, minutes and seconds below 60, and any white space around it."""
+    parts = F.split(F.regexp_extract(text, _DURATION, 1), ":")
     hours, minutes, seconds = (F.get(parts, index).try_cast("long") for index in range(3))
     return F.try_add(F.try_multiply(hours, F.lit(3600)), minutes * 60 + seconds)
 

@@ -14,8 +14,8 @@ from stationlake.functions.columns import (
     spread,
     union_all,
 )
-from stationlake.functions.json_values import Json, parse_flawless, parse_object
-from stationlake.functions.times import plus_seconds
+from stationlake.functions.json_values import Json, parse_object
+from stationlake.functions.times import floor_to, plus_seconds
 from stationlake.operators.messages import of_type
 from stationlake.operators.timeline import MAX, Timeline, previous, running
 from stationlake.sources.scratch import materialize
@@ -37,6 +37,8 @@ MAX_READING = 100_000
 MAX_FRAME_BYTES = 2 * 1024 * 1024
 # A pile is offline once more than 6 whole seconds have passed since its last beat.
 SILENCE_SECONDS = 7
+# What a greeting is valid for.
+CONNECTION = ("connection_id", "pile_id")
 
 # The states that a pile may report next, besides the same one, FAULT and OFFLINE.
 NEXT_STATUSES = {
@@ -61,6 +63,13 @@ _FIELDS = (
 )
 _FAULT_FIELDS = ("fault_code", "fault_message")
 
+# Valid telemetry as devices spell it: no spaces, members in order, readings as plain decimals below the limit.
+_USUAL_TELEMETRY = (
+    rf'\A\{{"type":"{TELEMETRY}","pileId":[0-9]++'
+    + "".join(rf',"{member}":(?:0|[1-9][0-9]{{0,4}}+)(?:\.[0-9]{{1,20}}+)?+' for member in READINGS)
+    + r',"timestamp":"[0-9TZ:.+-]*+"\}\z'
+)
+
 
 def frame_order() -> Column:
     """A frame's place in the log, as one value that can be compared."""
@@ -78,33 +87,36 @@ def has_readings() -> Column:
 
 
 def readable(frames: DataFrame, *frame_types: str) -> DataFrame:
-    """The readable frames of some types, with their ``frame_type`` and the typed fields of those types.
-
-    Lines that cannot spell any of the types are dropped before they are parsed.
-    """
-    may_match = any_of(F.col("line").contains(text) for text in (*frame_types, "\\u"))
-    parsed = _parsed(spread(frames.where(may_match), "frame_id"), frame_types)
+    """The readable frames of some types, with their ``frame_type`` and the typed fields of those types."""
+    parsed = _parsed(spread(frames.where(_may_have_type(*frame_types)), "frame_id"), frame_types)
     return parsed.where(is_type(*frame_types)).drop("line", "names_own_pile")
 
 
-def checked(frames: DataFrame, piles: DataFrame) -> DataFrame:
-    """Parse frames and add the ``verdict`` that each gets if its connection was greeted in time."""
-    greets_well = (F.col("pile_no") == F.col("stored_pile_no")) & (F.col("protocol_version") == PROTOCOL_VERSION)
+def greetings(frames: DataFrame, piles: DataFrame) -> DataFrame:
+    """The ``CONNECTION`` of each accepted greeting, with its place in the log as ``greeted``."""
+    parsed = _with_stored_pile_no(_parsed(frames.where(_may_have_type(HELLO)), (HELLO,)), piles)
+    accepted = parsed.where(is_type(HELLO) & F.col("names_own_pile") & _greets_well())
+    return accepted.select(*CONNECTION, frame_order().alias("greeted"))
+
+
+def judged(frames: DataFrame, piles: DataFrame, first_greetings: DataFrame) -> DataFrame:
+    """Parse frames and add their ``verdict``, given the first of each connection's :func:`greetings`."""
     verdict = first_that_applies(
         (_line_bytes() == 0, "empty"),
         (_line_bytes() > MAX_FRAME_BYTES, "oversized"),
         (F.col("names_own_pile").isNull(), "malformed"),
         (~F.col("names_own_pile"), "wrong_pile"),
-        (is_type(HELLO) & ~holds(greets_well), "bad_hello"),
+        (is_type(HELLO) & ~_greets_well(), "bad_hello"),
+        (~holds(F.col("greeted") <= frame_order()), "no_hello"),
         (~holds(is_type(*FRAME_TYPES)), "unknown_type"),
         (is_type(TELEMETRY) & ~has_readings(), "bad_telemetry"),
         otherwise="accepted",
     )
     return (
-        _parsed(frames, FRAME_TYPES)
-        .join(piles.select("pile_id", F.col("pile_no").alias("stored_pile_no")), "pile_id", "left")
+        _with_stored_pile_no(_parsed(frames, FRAME_TYPES), piles)
+        .join(first_greetings, list(CONNECTION), "left")
         .withColumn("verdict", verdict)
-        .drop("stored_pile_no", "names_own_pile")
+        .drop("stored_pile_no", "names_own_pile", "greeted")
     )
 
 
@@ -167,9 +179,19 @@ def restart_requests(messages: DataFrame, piles: DataFrame) -> DataFrame:
 
 
 def with_last_beat(requests: DataFrame, frames: DataFrame) -> DataFrame:
-    """Add ``last_beat_at`` to messages about piles: the pile's latest beat at or before the message."""
-    beats = readable(frames, *BEATS).join(requests.select("pile_id"), "pile_id", "left_semi")
-    beats = beats.select("pile_id", "logged_at").distinct().withColumn("received_at", F.col("logged_at"))
+    """Add ``last_beat_at`` to messages about piles: the pile's latest beat at or before the message.
+
+    Of a minute in which nobody asks about a pile, only the last beat can matter, so only that one is sorted.
+    """
+    asked = requests.groupBy("pile_id", floor_to("received_at", 60).alias("minute")).count()
+    beats = (
+        readable(frames, *BEATS)
+        .withColumn("minute", floor_to("logged_at", 60))
+        .join(asked, ["pile_id", "minute"], "left")
+        .groupBy("pile_id", "minute", F.when(F.col("count") > 0, F.col("logged_at")))
+        .agg(F.max("logged_at").alias("logged_at"))
+        .select("pile_id", "logged_at", F.col("logged_at").alias("received_at"))
+    )
     # A beat has no message id, and so comes before the messages of its instant.
     timeline = Timeline.of(materialize(union_all(requests, beats)), ["pile_id"], MESSAGE_ORDER)
     rows = timeline.scan(last_beat_at=running(MAX, "logged_at")).rows
@@ -187,43 +209,70 @@ def restart_gate(messages: DataFrame, piles: DataFrame, frames: DataFrame) -> Da
         otherwise="sent",
     )
     after = F.coalesce(look_up("outcome", {"sent": "RESTARTING", "unreachable": "OFFLINE"}), before)
-    requests = with_last_beat(restart_requests(messages, piles), frames)
+    requests = with_last_beat(materialize(restart_requests(messages, piles)), frames)
     return requests.withColumn("outcome", outcome).withColumn("after_status", after)
 
 
+def _may_have_type(*frame_types: str) -> Column:
+    """A cheap test on the raw line that all frames of the types pass, also those that spell it with escapes."""
+    return any_of(F.col("line").contains(text) for text in (*frame_types, "\\u"))
+
+
+def _with_stored_pile_no(frames: DataFrame, piles: DataFrame) -> DataFrame:
+    return frames.join(piles.select("pile_id", F.col("pile_no").alias("stored_pile_no")), "pile_id", "left")
+
+
+def _greets_well() -> Column:
+    return holds((F.col("pile_no") == F.col("stored_pile_no")) & (F.col("protocol_version") == PROTOCOL_VERSION))
+
+
 def _parsed(frames: DataFrame, frame_types: tuple[str, ...]) -> DataFrame:
     """Add ``frame_type``, ``names_own_pile`` and the fields of some types; all null if a frame is unreadable.
 
-    Nearly all frames are heartbeats in one fixed spelling, which need no parsing, or flawless
-    telemetry, which a fixed schema reads quickly. Only the rest is examined value by value.
+    Nearly all frames are heartbeats or telemetry in their usual spelling, which is several times
+    cheaper to match than to parse. Only the rest is parsed as JSON and examined value by value.
     """
-    plain_beat = F.concat(F.lit(f'{{"type":"{HEARTBEAT}","pileId":'), F.col("pile_id").cast("string"), F.lit("}"))
-    is_known, body, quick = F.col("_known").isNotNull(), Json("_body"), F.col("_quick")
-    unread = F.when(~is_known & (_line_bytes() <= MAX_FRAME_BYTES), F.col("line"))
-    rows = frames.withColumn("_known", F.when(F.col("line") == plain_beat, HEARTBEAT))
-    readings = {}
+    line, body, is_usual = F.col("line"), Json("_body"), F.col("_usual_type").isNotNull()
+    rows = (
+        frames.withColumn("_usual_type", _usual_type(with_telemetry=TELEMETRY in frame_types))
+        .withColumn("_text", F.when(~is_usual & (_line_bytes() <= MAX_FRAME_BYTES), line))
+        .withColumn("_body", parse_object("_text"))
+    )
+    is_own = holds(body["pileId"].whole_number() == F.col("pile_id"))
+    rows = computed_once(
+        rows,
+        frame_type=F.coalesce("_usual_type", body["type"].string()),
+        names_own_pile=first_that_applies((is_usual, True), (F.col("_body").isNotNull(), is_own)),
+    )
     if TELEMETRY in frame_types:
-        layout = ", ".join(["type: string", "pileId: bigint", *(f"{member}: double" for member in READINGS)])
-        is_telemetry = (quick["type"] == TELEMETRY) & (quick["pileId"] == F.col("pile_id"))
-        rows = rows.withColumn("_text", unread).withColumn("_quick", parse_flawless("_text", layout))
-        rows = rows.withColumn("_known", F.when(is_telemetry, TELEMETRY).otherwise(F.col("_known")))
-        for member, name in READINGS.items():
-            readings[name] = first_that_applies(
-                (is_known, F.when(quick[member].between(0, MAX_READING), quick[member])),
+        readings = {
+            name: first_that_applies(
+                (is_usual, F.substring_index(F.get("_values", index), ",", 1).cast("double")),
                 (is_type(TELEMETRY), body[member].number(0, MAX_READING)),
             )
-    rows = rows.withColumn("_text", unread).withColumn("_body", parse_object("_text"))
-    rows = computed_once(rows, frame_type=F.coalesce("_known", body["type"].string()))
-
-    is_own = holds(body["pileId"].whole_number() == F.col("pile_id"))
-    names_own_pile = first_that_applies((is_known, True), (F.col("_body").isNotNull(), is_own))
+            for index, (member, name) in enumerate(READINGS.items(), start=3)
+        }
+        values = F.when(F.col("_usual_type") == TELEMETRY, F.split(line, ":", len(READINGS) + 3))
+        rows = computed_once(rows.withColumn("_values", values), **readings)
     fields = {
-        name: F.when(~is_known & is_type(*types), read(body[member]))
+        name: F.when(~is_usual & is_type(*types), read(body[member]))
         for types, member, name, read in _FIELDS
         if set(types) & set(frame_types)
     }
-    rows = computed_once(rows, names_own_pile=names_own_pile, **readings)
-    return rows.withColumns(fields).drop("_known", "_text", "_quick", "_body")
+    return rows.withColumns(fields).drop("_usual_type", "_text", "_body", "_values")
+
+
+def _usual_type(with_telemetry: bool) -> Column:
+    """The type of a frame that has the usual spelling and names its own pile, else null."""
+
+    def opening(frame_type: str, then: str) -> Column:
+        return F.concat(F.lit(f'{{"type":"{frame_type}","pileId":'), F.col("pile_id").cast("string"), F.lit(then))
+
+    line = F.col("line")
+    usual = F.when(line == opening(HEARTBEAT, "}"), HEARTBEAT)
+    if with_telemetry:
+        usual = usual.when(line.startswith(opening(TELEMETRY, ",")) & line.rlike(_USUAL_TELEMETRY), TELEMETRY)
+    return usual
 
 
 def _line_bytes() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import MESSAGE_ORDER
-from stationlake.functions.columns import first_that_applies, holds
+from stationlake.functions.columns import first_that_applies, holds, union_all
 from stationlake.operators.fleet import with_pile_counts
 from stationlake.operators.messages import arrival, of_type
 from stationlake.operators.ranking import position_newest_first
@@ -48,19 +48,25 @@ def favorite_lists(pairs: DataFrame, stations: DataFrame, piles: DataFrame) -> D
     return listed.join(details, "station_id").select(*_PAIR, "position", "toggles", "created_at", *details.columns[1:])
 
 
+def with_favorite_flag(views: DataFrame, messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``is_favorite`` to messages that show a user a station: whether it was a favorite at that moment."""
+    toggles = of_type(messages, "USER_STATION_FAVORITE_TOGGLE").select(*MESSAGE_ORDER, *_PAIR, F.lit(1).alias("flips"))
+    counted = Timeline.of(union_all(views, toggles), _PAIR, MESSAGE_ORDER).scan(toggles=running(SUM, "flips")).rows
+    is_favorite = holds((F.col("user_status") == "NORMAL") & (F.col("toggles") % 2 == 1))
+    return (
+        counted.where(F.col("flips").isNull())
+        .join(users.select("user_id", F.col("status").alias("user_status")), "user_id", "left")
+        .select(*views.columns, is_favorite.alias("is_favorite"))
+    )
+
+
 def detail_visibility(messages: DataFrame, users: DataFrame, stations: DataFrame, piles: DataFrame) -> DataFrame:
     """For each station lookup, whether the station is open or was the user's favorite at that moment."""
-    is_toggle = F.col("message_type") == "USER_STATION_FAVORITE_TOGGLE"
-    events = of_type(messages, "USER_STATION_FAVORITE_TOGGLE", "STATION_DETAIL_GET").select(
-        *MESSAGE_ORDER, *_PAIR, is_toggle.cast("int").alias("flips")
-    )
-    counted = Timeline.of(events, _PAIR, MESSAGE_ORDER).scan(toggles=running(SUM, "flips")).rows
-    status = F.col("status")
-    is_favorite = holds((F.col("user_status") == "NORMAL") & status.isNotNull() & (F.col("toggles") % 2 == 1))
-    visible = holds(status == "NORMAL") | is_favorite
+    lookups = of_type(messages, "STATION_DETAIL_GET").select(*MESSAGE_ORDER, *_PAIR)
+    is_favorite = F.col("is_favorite") & F.col("status").isNotNull()
+    visible = holds(F.col("status") == "NORMAL") | is_favorite
     return (
-        counted.where(F.col("flips") == 0)
-        .join(users.select("user_id", status.alias("user_status")), "user_id", "left")
+        with_favorite_flag(lookups, messages, users)
         .join(with_pile_counts(stations, piles), "station_id", "left")
         .select(
             "message_id",

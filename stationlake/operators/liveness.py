@@ -13,7 +13,17 @@ from stationlake.functions.columns import first_that_applies, holds, look_up, un
 from stationlake.functions.times import SECOND_MICROS, floor_to, plus_seconds, seconds_between
 from stationlake.operators.devices import ACK, BEATS, COMMAND, HELLO, SILENCE_SECONDS, STATUS, is_type, readable
 from stationlake.operators.orders import charge_figures
-from stationlake.operators.timeline import LAST, MAX, Timeline, earlier, following, overall, previous, row_number, running
+from stationlake.operators.timeline import (
+    LAST,
+    MAX,
+    Timeline,
+    earlier,
+    following,
+    overall,
+    previous,
+    row_number,
+    running,
+)
 
 # How long the server waits for a device to confirm a restart.
 ACK_SECONDS = 5
@@ -134,6 +144,22 @@ def transitions(events: DataFrame, piles: DataFrame) -> DataFrame:
     )
 
 
+def status_periods(moves: DataFrame, piles: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Each ``status`` that piles had from ``start`` to ``end``: the stored one, then those of :func:`transitions`."""
+    statuses = union_all(
+        piles.select("pile_id", F.lit(0).alias("change_no"), "status"),
+        moves.select("pile_id", "change_no", "changed_at", F.col("after_status").alias("status")),
+    )
+    in_turn = Timeline.of(statuses, ["pile_id"], ["change_no"]).scan(next_change=following("changed_at"))
+    periods = in_turn.rows.select(
+        "pile_id",
+        "status",
+        F.greatest("changed_at", start).alias("start_at"),
+        F.least("next_change", end).alias("end_at"),
+    )
+    return periods.where(F.col("start_at") < F.col("end_at"))
+
+
 def running_orders(piles: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders that piles are reserved for or charging, with that pile as ``holder_id`` and its power."""
     holders = piles.select(

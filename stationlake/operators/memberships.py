@@ -27,6 +27,15 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(cards)).toDF(*CATALOGUE_COLUMNS)
 
 
+def product_sales(records: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each card on sale with its terms, and the ``purchases``, ``buyers`` and revenue that the wallet records show."""
+    figures = {"purchases": F.count("*"), "buyers": F.count_distinct("user_id"), "revenue_fen": F.sum("amount_fen")}
+    sold = records.where((F.col("kind") == "MEMBERSHIP") & (F.col("status") == "SUCCESS"))
+    sales = sold.groupBy("product_no").agg(*(figure.alias(name) for name, figure in figures.items()))
+    on_sale = catalogue.where(F.col("status") == "ON_SALE").select(*CATALOGUE_COLUMNS).drop("status")
+    return on_sale.join(sales, "product_no", "left").fillna(0, list(figures))
+
+
 def purchase_requests(messages: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Purchase messages with their card's terms and its price as ``amount_fen``, null unless it is on sale."""
     requests = of_type(messages, "MEMBERSHIP_PURCHASE").select(*MESSAGE_ORDER, *REQUEST, "payload")

@@ -14,14 +14,17 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.concurrency import side_by_side
 from stationlake.functions.geo import arc_km, cartesian_km, great_circle_km
 from stationlake.operators.ranking import numbered, top_per_group
 from stationlake.session import task_slots
+from stationlake.sources.scratch import materialize
 
 # A point is searched within its scope, such as a district. A station is listed once per scope.
 POINT = ("longitude", "latitude", "scope")
 
 _AXES = ("x", "y", "z")
+_SEARCH = ("point", *POINT, "k", *_AXES)
 _FAN_OUT_BITS = 4
 _CURVE_BITS = 24
 # Covers the float error of comparing distances that were computed in different ways.
@@ -42,18 +45,24 @@ def nearest(
     """
     # Of many stations on one spot, only the lowest ids can ever be among anybody's nearest.
     contenders = top_per_group(stations, POINT, ["station_id"], max_k).drop("position")
-    packed = numbered(contenders, ["scope", _z_order(), "station_id"], "rank", first=0)
+    packed, points = side_by_side(
+        points.sparkSession,
+        lambda: numbered(contenders, ["scope", _z_order(), "station_id"], "rank", first=0),
+        lambda: materialize(points.withColumn("point", F.monotonically_increasing_id())),
+    )
     levels = math.ceil((packed.count() - 1).bit_length() / _FAN_OUT_BITS)
     packed = packed.withColumns(_cartesian("station_"))
 
     frontier = (
-        points.repartition(task_slots(points.sparkSession), *POINT)
+        points.repartition(task_slots(points.sparkSession), "point")
         .withColumns(_cartesian(""))
         .withColumns({"parent": F.lit(0).cast("long"), "radius": F.lit(math.inf)})
     )
     margin = _FLOAT_ERROR_KM + (0 if decimals is None else 10**-decimals)
     for level in range(levels - 1, 0, -1):
-        frontier = _descend(frontier, _boxes(packed, level), margin, slack)
+        one_box_suffices = max_k <= 2 ** (level * _FAN_OUT_BITS)
+        children = _with_radius(_children(frontier, _boxes(packed, level)), one_box_suffices, margin)
+        frontier = children.where(_may_help(slack)).select(*_SEARCH, F.col("node").alias("parent"), "radius")
 
     leaves = packed.withColumnsRenamed({"longitude": "station_longitude", "latitude": "station_latitude"})
     distance = great_circle_km("longitude", "latitude", "station_longitude", "station_latitude")
@@ -62,38 +71,38 @@ def nearest(
     candidates = (
         frontier.join(leaves.withColumn("parent", F.shiftright("rank", _FAN_OUT_BITS)), ["scope", "parent"])
         .where(_length(F.col(axis) - F.col(f"station_{axis}") for axis in _AXES) <= F.col("radius"))
-        .select(*POINT, "k", "station_id", distance.alias("distance_km"))
+        .select("point", *POINT, "k", "station_id", distance.alias("distance_km"))
     )
-    ranked = top_per_group(candidates, POINT, ["distance_km", "station_id"], max_k)
-    return ranked.where(F.col("position") <= F.col("k")).drop("k")
+    ranked = top_per_group(candidates, ["point"], ["distance_km", "station_id"], max_k)
+    return ranked.where(F.col("position") <= F.col("k")).drop("point", "k")
 
 
-def _descend(frontier: DataFrame, boxes: DataFrame, margin: float, slack: float) -> DataFrame:
-    """Replace each point's boxes by those of their children that can still hold one of its nearest."""
+def _children(frontier: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The children of each point's boxes that reach into its radius, with their ``nearest`` and ``farthest`` spot."""
     gaps = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
     reach = {
         "nearest": _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps),
         "farthest": _length(F.least(below, above) for below, above in gaps),
     }
-    children = (
-        frontier.join(boxes, ["scope", "parent"])
-        .withColumns(reach)
-        .where(F.col("nearest") <= F.col("radius"))
-        .select(*POINT, "k", *_AXES, "node", "stations", *reach)
-    )
-    outwards = Window.partitionBy(*POINT).orderBy("farthest")
-    enclosed = F.sum("stations").over(outwards.rowsBetween(Window.unboundedPreceding, 0))
-    sufficient = F.min(F.when(F.col("enclosed") >= F.col("k"), F.col("farthest")))
-    radius = sufficient.over(outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    may_help = F.col("nearest") <= F.col("radius")
-    if slack > 1:
-        may_help &= (F.col("farthest") <= F.col("radius")) | (arc_km("nearest") * slack <= arc_km("radius"))
-    return (
-        children.withColumn("enclosed", enclosed)
-        .withColumn("radius", F.coalesce(radius + margin, F.lit(math.inf)))
-        .where(may_help)
-        .select(*POINT, "k", *_AXES, F.col("node").alias("parent"), "radius")
-    )
+    children = frontier.join(boxes, ["scope", "parent"]).withColumns(reach)
+    return children.where(F.col("nearest") <= F.col("radius")).select(*_SEARCH, "node", "stations", *reach)
+
+
+def _with_radius(children: DataFrame, one_box_suffices: bool, margin: float) -> DataFrame:
+    """Add the least ``radius`` that holds whole boxes with k stations. Large boxes need no sorting for that."""
+    of_point = Window.partitionBy("point")
+    enclosed = F.col("stations")
+    if not one_box_suffices:
+        enclosed = F.sum(enclosed).over(of_point.orderBy("farthest").rowsBetween(Window.unboundedPreceding, 0))
+    radius = F.min(F.when(F.col("enclosed") >= F.col("k"), F.col("farthest"))).over(of_point)
+    return children.withColumn("enclosed", enclosed).withColumn("radius", F.coalesce(radius + margin, F.lit(math.inf)))
+
+
+def _may_help(slack: float) -> Column:
+    """Whether a box can hold one of the point's nearest. Those that make up its radius are kept whatever the slack."""
+    if slack <= 1:
+        return F.col("nearest") <= F.col("radius")
+    return (F.col("farthest") <= F.col("radius")) | (arc_km("nearest") * slack <= arc_km("radius"))
 
 
 def _boxes(packed: DataFrame, level: int) -> DataFrame:

@@ -51,7 +51,8 @@ def user_requests(messages: DataFrame, logins: DataFrame, users: DataFrame) -> D
     own = of_type(messages, "USER_RECHARGE", "MEMBERSHIP_PURCHASE", *ORDER_STEPS, *FREEZES).drop("route", "station_id")
     logins = logins.join(users.select("phone", "user_id"), "phone").withColumn("message_type", F.lit("USER_LOGIN"))
     requests = union_all(own.dropna(subset="user_id"), logins.drop("phone"))
-    in_turn = Timeline.of(requests, ["user_id"], MESSAGE_ORDER).scan(set=earlier(LAST, look_up("message_type", FREEZES)))
+    last_set = earlier(LAST, look_up("message_type", FREEZES))
+    in_turn = Timeline.of(requests, ["user_id"], MESSAGE_ORDER).scan(set=last_set)
     return materialize(
         in_turn.rows.join(users.select("user_id", "status"), "user_id")
         .withColumns({"user_status": F.coalesce("set", "status"), "at": moment(*MESSAGE_ORDER)})
@@ -98,7 +99,8 @@ def _bookings(snapshot: Snapshot, requests: DataFrame, issued: DataFrame) -> Dat
     """The bookings that no fixed fact rules out."""
     bookings = of_type(requests, "ORDER_CREATE").where(F.col("user_status") == "NORMAL").dropna(subset="order_id")
     open_stations = snapshot.stations.where(F.col("status") == "NORMAL")
-    tariffs = open_stations.select("station_id", "price_fen_per_kwh", F.col("service_fee_fen_per_kwh").alias("full_fee"))
+    full_fee = F.col("service_fee_fen_per_kwh").alias("full_fee")
+    tariffs = open_stations.select("station_id", "price_fen_per_kwh", full_fee)
     usable = union_all(
         snapshot.coupons.where(F.col("status") == "AVAILABLE"), _live_locks(snapshot), coupons.issued_rows(issued)
     )

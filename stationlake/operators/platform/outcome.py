@@ -43,7 +43,7 @@ def order_log(bids: DataFrame) -> DataFrame:
         (F.col("ended"), last_held, F.when(is_billed(), "PENDING_PAYMENT").otherwise("CANCELLED")),
         (F.col("paid"), "PENDING_PAYMENT", "COMPLETED"),
     )
-    listed = (named_struct(at=at, before_status=F.lit(before), after_status=F.lit(after)) for at, before, after in steps)
+    listed = (named_struct(at=at, before_status=F.lit(old), after_status=F.lit(new)) for at, old, new in steps)
     changes = _orders(bids).select("order_id", F.inline(F.array(*listed))).dropna(subset="at")
     return _logged(changes, F.lit("ORDER_STATE_CHANGE"), "ORDER")
 
@@ -117,8 +117,8 @@ def user_rows(bids: DataFrame, requests: DataFrame, movements: DataFrame, users:
     """The final rows of the stored users whose status, money, membership or last login changed."""
     is_recharge = F.col("message_type") == "USER_RECHARGE"
     sales = of_type(movements, "MEMBERSHIP_PURCHASE")
-    cards = Timeline.of(sales.join(users.select("user_id", "membership_expires_at"), "user_id"), ["user_id"], ["at"], sales)
-    cards = cards.with_columns(bought_at=time_of("at"))
+    with_stored_expiry = sales.join(users.select("user_id", "membership_expires_at"), "user_id")
+    cards = Timeline.of(with_stored_expiry, ["user_id"], ["at"], sized_by=sales).with_columns(bought_at=time_of("at"))
     cards = memberships.with_expiry(cards, "bought_at", F.col("duration_days"), "membership_expires_at").rows
     refused_logins = bids.where((F.col("kind") == LOGIN) & is_granted())
     logins = of_type(requests, "USER_LOGIN").join(refused_logins, "at", "left_anti")

@@ -135,7 +135,8 @@ def pile_statuses(rows: DataFrame, signs: DataFrame, stored_status: DataFrame) -
     rows = union_all(rows, events)
     last_set = F.coalesce("last_set.sets", "status")
     was_greeted_since = F.col("greeted").isNotNull() & ~holds(F.col("greeted") < F.col("last_set.at"))
-    before = F.col("before_status")
+    before = F.when((last_set == "OFFLINE") & was_greeted_since, "AVAILABLE").otherwise(last_set)
+    after = F.coalesce("sets", F.when(is_greeting & (before == "OFFLINE"), "AVAILABLE"), before)
     return (
         Timeline.of(rows, ["pile_id"], ["at", "step"])
         .scan(deaf=earlier(MAX, "deaf_until"))
@@ -145,9 +146,7 @@ def pile_statuses(rows: DataFrame, signs: DataFrame, stored_status: DataFrame) -
             greeted=earlier(MAX, F.when(is_greeting, F.col("at"))),
         )
         .rows.join(stored_status, "pile_id")
-        .withColumn("before_status", F.when((last_set == "OFFLINE") & was_greeted_since, "AVAILABLE").otherwise(last_set))
-        .withColumn("after_status", F.coalesce("sets", F.when(is_greeting & (before == "OFFLINE"), "AVAILABLE"), before))
-        .select(*rows.columns, "before_status", "after_status")
+        .select(*rows.columns, before.alias("before_status"), after.alias("after_status"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.domain import HORIZONS
+from stationlake.domain import HORIZONS, MESSAGE_ORDER
 from stationlake.functions.geo import valid_coordinates
 from stationlake.functions.money import total_price
 from stationlake.functions.text import trimmed
@@ -37,7 +37,7 @@ def nearby(messages: DataFrame, stations: DataFrame, piles: DataFrame) -> DataFr
     return (
         searches.join(found.join(details, "station_id"), list(POINT))
         .where(F.col("position") <= F.col("k"))
-        .select("message_id", "position", "station_id", "distance_km", *details.columns[1:])
+        .select(*MESSAGE_ORDER, "user_id", "position", "station_id", "distance_km", *details.columns[1:])
     )
 
 
@@ -80,7 +80,8 @@ def _searches(requests: DataFrame, **fields: Column) -> DataFrame:
         "longitude": BODY["longitude"].number(-180, 180),
         "latitude": BODY["latitude"].number(-90, 90),
     }
-    return with_fields(requests.select("message_id", "payload"), **position, **fields).dropna()
+    parsed = with_fields(requests.select(*MESSAGE_ORDER, "user_id", "payload"), **position, **fields)
+    return parsed.dropna(subset=[*position, *fields])
 
 
 def _points(searches: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import as_column
-from stationlake.session import hot_key_rows, task_slots
+from stationlake.functions.columns import as_column, computed_once
+from stationlake.session import fold_rows, hot_key_rows, task_slots
 from stationlake.sources.scratch import materialize
 
 # Slices of a hot key are numbered from 1; the rows of every other key have slice 0.
@@ -132,7 +132,7 @@ class Timeline:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
     ) -> "Timeline":
-        """Count the keys and slice the hot ones. ``order`` must tell a key's rows apart.
+        """Find the hot keys and slice them. ``order`` must tell a key's rows apart.
 
         If the rows are costly to compute, pass as ``sized_by`` a cheaper frame with the same key
         and order columns and at least their rows. It only steers where keys are cut.
@@ -201,14 +201,19 @@ class Timeline:
 
 
 def _hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> dict[int, int]:
-    """Hashes and sizes of the hot keys.
+    """Hashes and estimated sizes of the keys that would hold up their task.
 
     Taking as many as there are task slots is enough: any further key has fewer rows than an
     average shuffle partition. Keys with equal hashes merely share their cut points.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > hot_key_rows(spark))
-    return dict(sizes.orderBy(F.desc("count")).limit(task_slots(spark)).collect())
+    fraction = min(1.0, _SAMPLES_PER_SLICE / hot_key_rows(spark))
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    sizes = sample.rollup("key").agg((F.count("*") / fraction).cast("long").alias("size"))
+    largest = sizes.where(F.col("size") > hot_key_rows(spark)).orderBy(F.desc("size")).limit(task_slots(spark) + 1)
+    size_of = dict(largest.collect())
+    tolerable = min(size_of.pop(None, 0) // (_SLICES_PER_SLOT * task_slots(spark)), fold_rows(spark))
+    return {key: size for key, size in size_of.items() if size > tolerable}
 
 
 def _cut_points(
@@ -237,4 +242,6 @@ def _with_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...],
     for bit in reversed(range(math.ceil(math.log2(most_cuts)))):
         reached = F.get("_cuts", passed + (2**bit - 1)) <= position
         sliced = sliced.withColumn(SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
-    return sliced.withColumn(SLICE, F.when(F.col("_cuts").isNull(), 0).otherwise(passed + 1)).drop(*cuts.columns)
+    # A filter pushed through the steps would grow fourfold with each of them.
+    number = F.when(F.col("_cuts").isNull(), 0).otherwise(passed + 1)
+    return computed_once(sliced, **{SLICE: number}).drop(*cuts.columns)

@@ -40,7 +40,8 @@ LEFT JOIN app_user ON contains(phone, keyword) WHERE keyword IS NOT NULL GROUP B
 
 ACTIVE_ORDER_PROGRESS_SQL = f"""
 WITH newest AS (
-    SELECT *, count(*) OVER (PARTITION BY user_id) AS active_orders, status = 'CHARGING' AND start_at IS NOT NULL AS runs,
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS active_orders,
+        status = 'CHARGING' AND start_at IS NOT NULL AS runs,
         greatest(0, (epoch_us(if(status = 'CHARGING', {NOW}, end_at)) - epoch_us(start_at)) // 1000000) AS seconds
     FROM charging_order WHERE status IN {ACTIVE}
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, order_id DESC) = 1

@@ -12,7 +12,8 @@ _LISTED = """(
 
 def _first_twenty(condition: str, order: str) -> str:
     return f"""
-SELECT horizon_filter, (row_number() OVER (PARTITION BY horizon_filter ORDER BY {order}, prediction_id))::INT AS position,
+SELECT horizon_filter,
+    (row_number() OVER (PARTITION BY horizon_filter ORDER BY {order}, prediction_id))::INT AS position,
     prediction_id, station_id, station_name, prediction_time, predicted_load, predicted_available_count, peak_level
 FROM {_LISTED} WHERE prediction_time >= {NOW} AND {condition} QUALIFY position <= 20
 """

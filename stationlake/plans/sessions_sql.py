@@ -14,11 +14,12 @@ WITH {SESSIONS}, scoped AS (
     SELECT scope, min(s // 3600) AS first_h, max((e - 1) // 3600) AS last_h
     FROM scoped WHERE verdict = 'accepted' GROUP BY scope, station_id
 ), counts AS (
-    SELECT scope, count(*) AS source_rows, count(*) FILTER (verdict = 'invalid') AS invalid_rows,
+    SELECT coalesce(delivery_no::VARCHAR, 'overall') AS scope, count(*) AS source_rows,
+        count(*) FILTER (verdict = 'invalid') AS invalid_rows,
         count(*) FILTER (verdict = 'unmapped') AS unmapped_rows,
         count(*) FILTER (verdict = 'before_from_date') AS before_from_date_rows,
         count(*) FILTER (verdict = 'accepted') AS accepted_rows
-    FROM scoped GROUP BY scope
+    FROM classified GROUP BY ROLLUP (delivery_no)
 )
 SELECT counts.*, count(first_h) AS stations, coalesce(sum(last_h - first_h + 1), 0)::BIGINT AS hourly_rows,
     to_timestamp(min(first_h) * 3600) AS first_hour, to_timestamp(max(last_h) * 3600) AS last_hour

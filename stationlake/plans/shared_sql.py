@@ -155,7 +155,8 @@ lines AS (
     FROM device_frame
 ), frames AS (
     SELECT *, {string("type")} AS kind,
-        kind = 'DEVICE_TELEMETRY' AND {" + ".join(number(name, 0, 100000) for name in _READINGS)} IS NOT NULL AS measures,
+        kind = 'DEVICE_TELEMETRY'
+            AND {" + ".join(number(name, 0, 100000) for name in _READINGS)} IS NOT NULL AS measures,
         kind = 'DEVICE_STATUS' AND {string("status")} = 'FAULT' AS faults
     FROM (SELECT *, CASE WHEN strlen(line) <= 2097152 THEN {as_object("line")} END AS body FROM lines)
 ), beats AS (

@@ -1,9 +1,13 @@
 """Station lists, searches, favorites, new sites and routes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import favorites, fleet, routes, station_search
+from stationlake.defaults import GATEWAY_LOG_END, SNAPSHOT_AT
+from stationlake.functions.times import instant
+from stationlake.operators import favorites, fleet, liveness, occupancy, routes, station_search
 from stationlake.operators.operation_log import LOG_KEY, LOG_TABLE, log_rows
 from stationlake.operators.ranking import next_id, numbered
 from stationlake.sources.scratch import materialize
@@ -23,9 +27,29 @@ def pile_lifetime_totals(spark: SparkSession, data_dir: str, output_dir: str | N
     return warehouse.publish("pile_lifetime", fleet.lifetime_totals(*tables))
 
 
+def station_downtime(
+    spark: SparkSession, data_dir: str, log_start: datetime = SNAPSHOT_AT, log_end: datetime = GATEWAY_LOG_END
+) -> DataFrame:
+    """Measure the pile minutes that each station lost to faults and silence, per hour of the gateway's log."""
+    frames, piles = read_tables(spark, data_dir, "device_frame", "charging_pile")
+    signals = materialize(liveness.signals(frames, with_events=True))
+    events = liveness.device_events(liveness.merged_spells(signals), signals.dropna(subset="action"), instant(log_end))
+    moves = materialize(liveness.transitions(materialize(events), piles))
+    return occupancy.downtime(liveness.status_periods(moves, piles, instant(log_start), instant(log_end)), piles)
+
+
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every nearby search with the closest open stations and their free piles."""
-    return station_search.nearby(*read_tables(spark, data_dir, "api_message", "charging_station", "charging_pile"))
+    tables = read_tables(spark, data_dir, "api_message", "charging_station", "charging_pile")
+    return station_search.nearby(*tables).drop("received_at", "user_id")
+
+
+def nearest_stations_with_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every nearby search as the app shows it, marking the stations that were the user's favorites then."""
+    names = ("api_message", "charging_station", "charging_pile", "app_user")
+    messages, stations, piles, users = read_tables(spark, data_dir, *names)
+    found = materialize(station_search.nearby(messages, stations, piles))
+    return favorites.with_favorite_flag(found, messages, users).drop("received_at")
 
 
 def approx_nearest_stations(spark: SparkSession, data_dir: str, count: int = 5, slack: float = 1.1) -> DataFrame:

@@ -54,6 +54,15 @@ SELECT message_id, (row_number() OVER (PARTITION BY message_id ORDER BY distance
 FROM distances JOIN pile_counts USING (station_id) WHERE wanted IN ('', district) QUALIFY position <= k
 """
 
+NEAREST_STATIONS_WITH_FAVORITES_SQL = f"""
+WITH {_TOGGLES}
+SELECT message_id, user_id, n.* EXCLUDE (message_id), (
+    SELECT count(*) % 2 = 1 FROM toggles t WHERE t.user_id = m.user_id AND t.station_id = n.station_id
+    AND (t.received_at, t.message_id) < (m.received_at, m.message_id)
+) AS is_favorite
+FROM ({NEAREST_STATIONS_SQL}) n JOIN api_message m USING (message_id)
+"""
+
 # The true five nearest stations that the approximate search is held against.
 EXACT_FIVE_NEAREST_SQL = f"""
 WITH searches AS (
@@ -111,7 +120,8 @@ WITH asked AS (
     FROM {requests("ADMIN_STATION_CREATE")} ANTI JOIN charging_station USING (station_id)
 ), granted_requests AS (
     SELECT * FROM asked
-    WHERE station_id + lon + lat + piles + price IS NOT NULL AND station_name <> '' AND {trimmed(string("address"))} <> ''
+    WHERE station_id + lon + lat + piles + price IS NOT NULL
+    AND station_name <> '' AND {trimmed(string("address"))} <> ''
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY received_at, message_id) = 1
 )
 SELECT station_id, printf('P%03d', k) AS pile_no, if(k % 2 = 1, 'FAST', 'SLOW') AS pile_type,

@@ -124,6 +124,12 @@ def membership_expiry_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return memberships.expiry_chain(read_table(spark, data_dir, "wallet_record"))
 
 
+def membership_product_sales(spark: SparkSession, data_dir: str, catalogue_path: str | None = None) -> DataFrame:
+    """List the membership cards on sale, with how often each was bought, by how many users and for how much."""
+    records = read_table(spark, data_dir, "wallet_record")
+    return memberships.product_sales(records, read_catalogue(spark, catalogue_path))
+
+
 def refresh_membership_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = SNAPSHOT_AT
 ) -> DataFrame:

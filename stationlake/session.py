@@ -40,12 +40,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in ``RUNTIME_DEFAULTS`` where nothing else is set, and one shuffle partition per core on one machine."""
+    """Fill in ``RUNTIME_DEFAULTS`` where nothing else is set.
+
+    A single machine also gets one shuffle partition per core, and smaller splits, since local files open fast.
+    """
     if spark in _prepared_sessions:
         return
     defaults = dict(RUNTIME_DEFAULTS)
     if is_single_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.files.openCostInBytes"] = "1m"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -58,7 +62,7 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key's rows are spread over several tasks."""
+    """The number of rows up to which one key's rows always stay in one task."""
     return int(spark.conf.get(HOT_KEY_ROWS, "25000"))
 
 

@@ -45,9 +45,13 @@ class Location:
             stream.close()
         return not self.exists() and self._system.rename(draft._handle, self._handle)
 
+    def make_folder(self) -> None:
+        """Create an empty folder here, unless there is one."""
+        self._system.mkdirs(self._handle)
+
     def make_temporary_folder(self, prefix: str) -> "Location":
         """Create a uniquely named subfolder that is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._handle)
+        folder.make_folder()
         self._system.deleteOnExit(folder._handle)
         return folder

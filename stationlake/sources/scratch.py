@@ -51,3 +51,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkS
     rows.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but keep the partitions, and let MLlib checkpoint its iterations there too."""
+    context = rows.sparkSession.sparkContext
+    with _folder_lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

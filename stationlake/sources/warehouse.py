@@ -11,13 +11,13 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from stationlake import concurrency
 from stationlake.errors import PublishConflictError
-from stationlake.functions.columns import union_all
+from stationlake.functions.columns import holds, union_all
 from stationlake.sources.filesystem import Location
 from stationlake.sources.schemas import SCHEMAS
 from stationlake.sources.scratch import WRITE_OPTIONS, materialize, scratch_path
@@ -25,6 +25,9 @@ from stationlake.sources.tables import read_table
 
 # After this many upserts a table is rewritten whole, so that reading it stays cheap.
 MAX_UPSERTS = 16
+# This many appended parts are merged into one, as are this many merged ones, and so on. A stream
+# that appends for ever thus leaves few folders, and rewrites each row only a few times.
+PARTS_PER_MERGE = 16
 
 _UPSERT_FIELDS = [StructField("_upsert_no", LongType()), StructField("_deleted", BooleanType())]
 
@@ -53,6 +56,10 @@ class Warehouse:
         """Whether a table or a set of files of that name has been published."""
         return name in self._manifest["tables"] or name in self._manifest["files"]
 
+    def table_names(self) -> list[str]:
+        """The published tables."""
+        return sorted(self._manifest["tables"])
+
     def can_read(self, name: str) -> bool:
         """Whether a table has been published or is a source table."""
         return name in self._manifest["tables"] or self._is_source(name)
@@ -153,8 +160,8 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the whole content of a table."""
-        part = self._write_rows(name, rows)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "key": [], "parts": [part], "upserts": []}
+        self._tables.pop(name, None)
+        self._add_part(name, rows.schema, self._write_rows(name, rows))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -163,9 +170,21 @@ class Transaction:
         elif self._tables[name]["upserts"]:
             self.upsert(name, rows, self._tables[name]["key"])
         else:
-            table = self._tables[name]
-            part = self._write_rows(name, self._conform(name, rows))
-            self._tables[name] = {**table, "parts": [*table["parts"], part]}
+            self._add_part(name, rows.schema, self._write_rows(name, self._conform(name, rows)))
+
+    def append_where(self, name: str, rows: DataFrame, condition: Column, without: Sequence[str] = ()) -> DataFrame:
+        """Add the rows that meet a condition to a table that is only ever appended to, and give the others.
+
+        Every row is computed and written just once. The table does not get the columns ``without``.
+        """
+        divided = rows.withColumn("_kept", holds(condition)).write.partitionBy("_kept")
+        folder = self._write(name, divided.options(**WRITE_OPTIONS).parquet)
+        self.wait(name)
+        kept, others = f"{folder}/_kept=true", f"{folder}/_kept=false"
+        for part in (kept, others):
+            Location(self.warehouse.spark, f"{self.warehouse.root}/{part}").make_folder()
+        self._add_part(name, rows.drop(*without).schema, kept)
+        return self.warehouse._scan(rows.schema, [others])
 
     def insert_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table does not hold yet."""
@@ -243,6 +262,18 @@ class Transaction:
             self.replace(name, self.warehouse.read(name))
         return name in self._tables
 
+    def _add_part(self, name: str, schema: StructType, part: str) -> None:
+        """List a part as the table's last, after merging those that the part before it made due."""
+        empty = {"schema": schema.jsonValue(), "key": [], "parts": [], "upserts": [], "appends": 0}
+        table = self._tables.get(name, empty)
+        parts, count, due = table["parts"], table["appends"], 1
+        while count and count % PARTS_PER_MERGE == 0:
+            count, due = count // PARTS_PER_MERGE, due + PARTS_PER_MERGE - 1
+        if due > 1:
+            rows = self.warehouse._scan(StructType.fromJson(table["schema"]), parts[-due:])
+            parts = [*parts[:-due], self._write_rows(name, rows)]
+        self._tables[name] = {**table, "parts": [*parts, part], "appends": table["appends"] + 1}
+
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         """Give rows the columns and types of the table; columns that they lack are null."""
         schema, given = StructType.fromJson(self._tables[name]["schema"]), set(rows.columns)

@@ -24,9 +24,9 @@ from stationlake.streaming.runner import DRAIN, StreamJob, StreamOptions, unseen
 class _PileActivity:
     """What one batch adds to a job's stored spells and events, and all of both for the piles concerned."""
 
-    def __init__(self, job: StreamJob, changes: Transaction, frames: DataFrame, now: Column, with_events: bool):
+    def __init__(self, job: StreamJob, changes: Transaction, signals: DataFrame, now: Column):
         self._job, self._changes, self.now = job, changes, now
-        self._signals = job.settle(liveness.signals(frames, with_events))
+        self._signals = job.settle(signals)
         self.piles, spells = self._signals.select("pile_id"), self._signals
         table = f"{job.name}_spell"
         if stored := job.warehouse.read_if_published(table):
@@ -65,7 +65,8 @@ def stream_heartbeat_outages(
     job = StreamJob(spark, "heartbeat_outages", data_dir, output_dir, stream)
 
     def publish(frames: DataFrame, changes: Transaction) -> None:
-        activity = _PileActivity(job, changes, frames, job.advance_clock(changes, frames, now), with_events=False)
+        clock = job.advance_clock(changes, frames, now)
+        activity = _PileActivity(job, changes, liveness.signals(frames, with_events=False), clock)
         outages = liveness.outages(activity.spells, activity.now).drop("offline_seconds")
         activity.replace("pile_outage", outages, ["pile_id", "offline_at"])
 
@@ -85,7 +86,8 @@ def stream_pile_transitions(
     piles = read_table(spark, data_dir, "charging_pile")
 
     def publish(frames: DataFrame, changes: Transaction) -> None:
-        activity = _PileActivity(job, changes, frames, job.advance_clock(changes, frames, now), with_events=True)
+        clock = job.advance_clock(changes, frames, now)
+        activity = _PileActivity(job, changes, liveness.signals(frames, with_events=True), clock)
         moves = liveness.transitions(activity.events(), piles)
         moves = activity.replace("pile_transition", moves, ["pile_id", "change_no"])
 
@@ -120,8 +122,8 @@ def stream_order_interrupts(
     holders = running.select(F.col("holder_id").alias("pile_id"), "order_id")
 
     def publish(frames: DataFrame, changes: Transaction) -> None:
-        clock = job.advance_clock(changes, frames, now)
-        activity = _PileActivity(job, changes, frames.join(holders, "pile_id", "left_semi"), clock, with_events=True)
+        signals = liveness.signals(frames, with_events=True).join(holders, "pile_id", "left_semi")
+        activity = _PileActivity(job, changes, signals, job.advance_clock(changes, frames, now))
         activity.replace("order_interrupt", liveness.interrupts(activity.events(), running, coupons), ["pile_id"])
         concerned = activity.concerned(holders)
         interrupts = changes.read("order_interrupt")
@@ -150,7 +152,7 @@ def stream_restart_outcomes(
     def publish(frames: DataFrame, changes: Transaction) -> None:
         clock = job.advance_clock(changes, frames, now)
         stored = job.warehouse.read_if_published("restart_frame")
-        changes.append("restart_frame", liveness.restart_frames(unseen(frames, stored)))
+        changes.append("restart_frame", unseen(liveness.restart_frames(frames), stored, bounded_by=frames))
         restarts = changes.written("restart_frame")
         if stored is not None:
             pending = job.warehouse.read("restart_outcome").where(F.col("outcome") == "pending")

@@ -14,7 +14,8 @@ WITH {FRAMES}, first_down AS (
         UNION ALL SELECT pile_id, offline_at, 'OFFLINE' FROM timeouts
     ) QUALIFY row_number() OVER (PARTITION BY pile_id ORDER BY interrupted_at, cause DESC) = 1
 )
-SELECT p.pile_id, o.order_id, interrupted_at, cause, if(o.status = 'CHARGING', 'PENDING_PAYMENT', 'CANCELLED') AS new_status,
+SELECT p.pile_id, o.order_id, interrupted_at, cause,
+    if(o.status = 'CHARGING', 'PENDING_PAYMENT', 'CANCELLED') AS new_status,
     if(o.status = 'CHARGING', greatest(0, (epoch_us(interrupted_at) - epoch_us(start_at)) // 1000000), 0)
         AS charge_seconds,
     power_kw * charge_seconds / 3600 AS energy_kwh, {bill("power_kw", "charge_seconds")} AS amount_fen,

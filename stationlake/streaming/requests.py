@@ -39,7 +39,11 @@ def stream_request_dedupe(
 
 
 def stream_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stream: StreamOptions = DRAIN, today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: StreamOptions = DRAIN,
+    today: date = TODAY,
 ) -> DataFrame:
     """Publish the four dashboard topics at once, then again whenever orders arrive; give the last figures."""
     job = StreamJob(spark, "dashboard_refresh", data_dir, output_dir, stream)

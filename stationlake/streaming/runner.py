@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.errors import require_one_of
 from stationlake.functions.columns import no_rows
 from stationlake.functions.times import epoch_micros
 from stationlake.session import apply_defaults
@@ -23,7 +24,8 @@ class StreamOptions:
     """Where a stream reads, where it resumes from, and for how long it runs.
 
     Attributes:
-        source_dir: The folder in which Parquet files arrive; by default the table in ``data_dir``.
+        source_dir: The folder in which files arrive; by default the table in ``data_dir``.
+        source_format: ``parquet``, or ``json`` for files with one row of the table per line.
         checkpoint_dir: The restart folder; by default one inside the output folder.
         max_files_per_batch: Work off a backlog in steps of this many files.
         follow: Keep watching for files until stopped, instead of ending when all are read.
@@ -31,6 +33,7 @@ class StreamOptions:
     """
 
     source_dir: str | None = None
+    source_format: str = "parquet"
     checkpoint_dir: str | None = None
     max_files_per_batch: int | None = None
     follow: bool = False
@@ -44,6 +47,7 @@ class StreamJob:
     """One named streaming query and the warehouse that it publishes to."""
 
     def __init__(self, spark: SparkSession, name: str, data_dir: str, output_dir: str | None, options: StreamOptions):
+        require_one_of("source format", [options.source_format], ("parquet", "json"))
         apply_defaults(spark)
         self.spark, self.name, self.options = spark, name, options
         self.warehouse = Warehouse(spark, output_dir, data_dir)
@@ -122,18 +126,20 @@ class StreamJob:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if self.options.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.options.max_files_per_batch)
-        return reader.parquet(path)
+        return reader.load(path, self.options.source_format, mode="FAILFAST")
 
 
-def unseen(frames: DataFrame, *stored: DataFrame | None) -> DataFrame:
+def unseen(frames: DataFrame, *stored: DataFrame | None, bounded_by: DataFrame | None = None) -> DataFrame:
     """The frames whose id is in none of the stored tables.
 
     Remembering ids in the tables rather than in stream state keeps that state from growing for
-    ever. Ids rise with time, so bounding them lets the scan skip nearly all stored row groups.
+    ever. Ids rise with time, so bounding them lets the scan skip nearly all stored row groups. If
+    the frames are costly to compute, pass the batch that they come from as ``bounded_by``.
     """
     stored = [table for table in stored if table is not None]
     if stored:
-        in_reach = F.col("frame_id").between(*frames.agg(F.min("frame_id"), F.max("frame_id")).first())
+        batch = frames if bounded_by is None else bounded_by
+        in_reach = F.col("frame_id").between(*batch.agg(F.min("frame_id"), F.max("frame_id")).first())
         for table in stored:
             frames = frames.join(table.where(in_reach).select("frame_id"), "frame_id", "left_anti")
     return frames

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from stationlake.defaults import GATEWAY_LOG_END
 from stationlake.domain import FRAME_ORDER
-from stationlake.functions.columns import holds, spread, union_all
+from stationlake.functions.columns import union_all
 from stationlake.functions.times import floor_to, instant
 from stationlake.operators import devices
+from stationlake.session import task_slots
 from stationlake.sources.warehouse import Transaction
 from stationlake.streaming.runner import DRAIN, StreamJob, StreamOptions, unseen
 
-_CONNECTION = ["connection_id", "pile_id"]
+_CONNECTION = list(devices.CONNECTION)
 _RAW_FRAME = (*FRAME_ORDER, *_CONNECTION, "line")
 _STATION_MINUTE = ["station_id", "minute_start"]
 
@@ -33,25 +34,23 @@ def stream_device_ingest(
 
     def publish(frames: DataFrame, changes: Transaction) -> None:
         quarantine = warehouse.read_if_published("rejected_frame")
-        fresh = unseen(spread(frames, "frame_id").distinct(), warehouse.read_if_published("accepted_frame"), quarantine)
-        frames = job.settle(devices.checked(fresh, piles))
-        hellos = frames.where(is_accepted & devices.is_type(devices.HELLO))
-        _keep_extreme(changes, "greeting", hellos, _CONNECTION, F.min, devices.frame_order().alias("greeted"))
+        hellos = devices.greetings(frames, piles)
+        fresh = frames.repartition(task_slots(spark), "frame_id").distinct()
+        fresh = unseen(fresh, warehouse.read_if_published("accepted_frame"), quarantine, bounded_by=frames)
         waiting = None
         if quarantine is not None:
+            hellos = job.settle(hellos)
             waiting = quarantine.where(F.col("verdict") == "no_hello").join(hellos, _CONNECTION, "left_semi")
-            waiting = job.settle(devices.checked(waiting.select(*_RAW_FRAME), piles))
-            frames = union_all(frames, waiting)
-
-        needs_greeting = F.col("verdict").isin("accepted", "unknown_type", "bad_telemetry")
-        is_early = needs_greeting & ~holds(F.col("greeted") <= devices.frame_order())
-        verdict = F.when(is_early, "no_hello").otherwise(F.col("verdict"))
-        judged = frames.join(changes.read("greeting"), _CONNECTION, "left").withColumn("verdict", verdict)
-        beats = judged.where(is_accepted & devices.is_type(*devices.BEATS))
-        rejected = judged.where(~is_accepted).select(*_RAW_FRAME, "verdict")
-        released = waiting and waiting.join(rejected, "frame_id", "left_anti")
-        changes.append("accepted_frame", judged.where(is_accepted).drop("line", "verdict", "greeted"))
-        changes.upsert("rejected_frame", rejected, ["frame_id"], deleted=released)
+            waiting = job.settle(waiting.select(*_RAW_FRAME))
+            fresh = union_all(fresh, waiting)
+        _keep_extreme(changes, "greeting", hellos, _CONNECTION, F.min, F.col("greeted"))
+
+        judged = devices.judged(fresh, piles, changes.read("greeting"))
+        judged = judged.withColumn("line", F.when(~is_accepted, F.col("line")))
+        rejected = changes.append_where("accepted_frame", judged, is_accepted, without=["line", "verdict"])
+        released = None if waiting is None else waiting.join(rejected, "frame_id", "left_anti")
+        changes.upsert("rejected_frame", rejected.select(*_RAW_FRAME, "verdict"), ["frame_id"], deleted=released)
+        beats = changes.written("accepted_frame").where(devices.is_type(*devices.BEATS))
         _keep_extreme(changes, "pile_heartbeat", beats, ["pile_id"], F.max, F.col("logged_at").alias("last_beat_at"))
 
     job.run("device_frame", publish)
