@@ -70,8 +70,12 @@ class _Maker(random.Random):
                     "charging_time_hh_mm_ss": self.mostly(
                         self.pick("01:00:00", "0:30:00", "\xa000:01:00\t", "27:5:3"), *bad_durations
                     ),
-                    "energy_kwh": self.mostly(self.pick("40.000", " .25", "0", "1.25e-5", "3.14159265358979"), *bad_energies),
-                    "address_1": self.mostly(self.pick("test road", " Test\xa0\t Road ", "évrune st"), "Mobile", "mobile ", None),
+                    "energy_kwh": self.mostly(
+                        self.pick("40.000", " .25", "0", "1.25e-5", "3.14159265358979"), *bad_energies
+                    ),
+                    "address_1": self.mostly(
+                        self.pick("test road", " Test\xa0\t Road ", "évrune st"), "Mobile", "mobile ", None
+                    ),
                     "zip_postal_code": self.mostly("00000", " 00000", None),
                 }
             )
@@ -119,12 +123,16 @@ class _Maker(random.Random):
     def place(self):
         city = (116 + self.random() / 20, 39 + self.random() / 20)
         anywhere = (self.uniform(-180, 180), self.uniform(-90, 90))
-        return self.pick(city, city, city, anywhere, (0.0, 0.0), (0.0, 0.0), (179.999, 5.0), (-180.0, 5.0), (12.0, 90.0))
+        return self.pick(
+            city, city, city, anywhere, (0.0, 0.0), (0.0, 0.0), (179.999, 5.0), (-180.0, 5.0), (12.0, 90.0)
+        )
 
     def stations(self):
         return [
             {
-                **dict(zip(("longitude", "latitude"), self.mostly(self.place(), (39.0, 116.0), odds=0.03), strict=True)),
+                **dict(
+                    zip(("longitude", "latitude"), self.mostly(self.place(), (39.0, 116.0), odds=0.03), strict=True)
+                ),
                 "station_name": f"Station {number}",
                 "district": self.pick("North", "North", "north", " North", "", None, "Tiny" if number < 9 else None),
                 "service_fee_fen_per_kwh": self.pick(25, 30, 35, -5),
@@ -216,10 +224,11 @@ class _Maker(random.Random):
                 "kind": self.pick("RECHARGE", "MEMBERSHIP", "MEMBERSHIP", "ORDER"),
                 "amount_fen": self.pick(0, 500, 64800),
                 "status": self.mostly("SUCCESS", "FAILED", "success"),
+                "product_no": ("VIP-MONTH", "VIP-MONTH", "VIP-YEAR", None)[number % 4],
                 "duration_days": self.pick(1, 1, 2, 3, 0, None),
                 "created_at": NOON - timedelta(days=self.randrange(60)),
             }
-            for _ in range(300)
+            for number in range(300)
         ]
 
     def predictions(self):
@@ -237,13 +246,21 @@ class _Maker(random.Random):
 
     def messages(self, orders):
         rows = [*self.order_requests(orders), *self.other_requests()]
-        rows += [{**row, "received_at": row["received_at"] + timedelta(seconds=self.pick(0, 10, 900))} for row in self.sample(rows, 250)]
+        rows += [
+            {**row, "received_at": row["received_at"] + timedelta(seconds=self.pick(0, 10, 900))}
+            for row in self.sample(rows, 250)
+        ]
         self.shuffle(rows)
-        return [{name: self.mostly(value, None, odds=0.01 * name.endswith("r_id")) for name, value in row.items()} for row in rows]
+        return [
+            {name: self.mostly(value, None, odds=0.01 * name.endswith("r_id")) for name, value in row.items()}
+            for row in rows
+        ]
 
     def order_requests(self, orders):
         courses = [(order["order_id"], order["user_id"]) for order in orders[:80]]
-        courses += [(self.mostly(_ORDERS + number, _ORDERS + 1, odds=0.06), self.crowded(_USERS)) for number in range(1, 260)]
+        courses += [
+            (self.mostly(_ORDERS + number, _ORDERS + 1, odds=0.06), self.crowded(_USERS)) for number in range(1, 260)
+        ]
         for order_id, user_id in courses:
             second, pile_id = self.randrange(0, 3600, 10), self.crowded(_PILES)
             coupon_id = self.mostly(None, 1, 1, 3, user_id, _COUPONS + 2, odds=0.4)
@@ -254,20 +271,34 @@ class _Maker(random.Random):
                 second += self.pick(1, 10, 10, 40) if 1 in (pile_id, user_id) else self.pick(0, 10, 10, 300)
                 sender = user_id if user_id == 1 or pile_id == 1 else self.mostly(user_id, 9, odds=0.05)
                 target = {"pile_id": pile_id, "coupon_id": coupon_id} if step == "CREATE" else {}
-                yield {"message_type": f"ORDER_{step}", "received_at": at(second), "user_id": sender, "order_id": order_id, **target}
+                yield {
+                    "message_type": f"ORDER_{step}",
+                    "received_at": at(second),
+                    "user_id": sender,
+                    "order_id": order_id,
+                    **target,
+                }
 
     def other_requests(self):
         def keyword():
-            return self.pick("", "1", "11", " 222 ", "%", "_", "\\", "0001111", "10000001111", "9" * 30, 7, None, _ABSENT)
+            return self.pick(
+                "", "1", "11", " 222 ", "%", "_", "\\", "0001111", "10000001111", "9" * 30, 7, None, _ABSENT
+            )
 
         def position():
             longitude, latitude = self.place()
             return {"longitude": self.mostly(longitude, "116", 181, None, odds=0.1), "latitude": latitude}
 
         bodies = {
-            "USER_LOGIN": lambda: {"phone": self.mostly(f"1000{self.crowded(40) * 1111:07}", " 10000002222\u3000", "1000", 10000001111)},
-            "USER_RECHARGE": lambda: {"amountFen": self.mostly(self.pick(500, 30000.0), 0, 2.5, "5", True, 10**8 + 1, None)},
-            "MEMBERSHIP_PURCHASE": lambda: {"productNo": self.mostly(self.pick("VIP-MONTH", " VIP-SEASON "), "vip-month", 1, _ABSENT)},
+            "USER_LOGIN": lambda: {
+                "phone": self.mostly(f"1000{self.crowded(40) * 1111:07}", " 10000002222\u3000", "1000", 10000001111)
+            },
+            "USER_RECHARGE": lambda: {
+                "amountFen": self.mostly(self.pick(500, 30000.0), 0, 2.5, "5", True, 10**8 + 1, None)
+            },
+            "MEMBERSHIP_PURCHASE": lambda: {
+                "productNo": self.mostly(self.pick("VIP-MONTH", " VIP-SEASON "), "vip-month", 1, _ABSENT)
+            },
             "STATION_LIST_NEARBY": lambda: {
                 **position(),
                 "limit": self.pick(_ABSENT, None, 1, 3.0, 50, 50, 51, "5"),
@@ -299,7 +330,9 @@ class _Maker(random.Random):
             ADMIN_USER_UNFREEZE ADMIN_COUPON_ISSUE ADMIN_PILE_RESTART MAP_ROUTE_PLAN""".split()
         for kind in [*bodies, *plain] * 110 + ["ADMIN_USER_FREEZE"] * 20:
             payload = json.dumps(_present(bodies.get(kind, dict)()), indent=self.pick(None, 1))
-            station = self.randint(_STATIONS - 5, _STATIONS + 20) if kind == "ADMIN_STATION_CREATE" else self.crowded(30)
+            station = self.randint(_STATIONS - 5, _STATIONS + 20) if kind == "ADMIN_STATION_CREATE" else self.crowded(
+                30
+            )
             yield {
                 "message_type": kind,
                 "request_id": f"r{self.randrange(25)}",
@@ -316,14 +349,20 @@ class _Maker(random.Random):
     def route(self):
         line = [39.9, 179.99, *(float(self.pick(0, 150, -200, 4000)) for _ in range(2 * self.randrange(6)))]
         odd_lines = (None, [], line[:-1], [*line, None, 1.0], [1.0] * 8192, [1.0] * 8194, [91.0, 0.0])
-        reply = {"distance": self.pick(10.5, 11.5, -0.5, 7.4, None), "duration": 3.0, "polyline": self.mostly(line, *odd_lines)}
+        reply = {
+            "distance": self.pick(10.5, 11.5, -0.5, 7.4, None),
+            "duration": 3.0,
+            "polyline": self.mostly(line, *odd_lines),
+        }
         return self.mostly(reply, None, {**reply, "duration": None})
 
     def document(self):
         def item(station, hour):
             members = {
                 "stationId": (station, 0, 1.5, "1", True, 999, float(station)),
-                "predictionTime": (self.pick(f"2026-03-20T1{hour}:00:00Z", f"2026-03-20T2{hour}:00:00+10:00"), "2026-03-20T12:00:00"),
+                "predictionTime": (
+                    self.pick(f"2026-03-20T1{hour}:00:00Z", f"2026-03-20T2{hour}:00:00+10:00"), "2026-03-20T12:00:00"
+                ),
                 "horizon": ("1h", "1H", 1),
                 "predictedLoad": (self.pick(0.5, 0.5, 1), 1.1, "0.5", None),
                 "predictedAvailableCount": (self.pick(0, 0.0), -1, 0.5, 500, 1e30),
@@ -378,7 +417,9 @@ class _Maker(random.Random):
                 second += self.pick(0, 1, 2, 2, 2, 2, 5, 6.999, 7)
                 line = self.line(pile, "HELLO" if number == self.mostly(0, 2) else None)
                 rows.append({"pile_id": pile, "connection_id": connection, "logged_at": at(second), "line": line})
-        rows.append({**rows[0], "line": json.dumps({"type": "DEVICE_HEARTBEAT", "pad": "é" * 2**20}, ensure_ascii=False)})
+        rows.append(
+            {**rows[0], "line": json.dumps({"type": "DEVICE_HEARTBEAT", "pad": "é" * 2**20}, ensure_ascii=False)}
+        )
         self.shuffle(rows)
         rows = [{**row, "frame_id": number} for number, row in enumerate(rows, 1)]
         return rows + self.sample(rows, 150) + [rows[0]] * 30
@@ -390,7 +431,10 @@ class _Maker(random.Random):
         readings = ("powerKw", "voltageV", "currentA", "temperatureC", "sessionEnergyKwh")
         members = {
             "HELLO": lambda: {"pileNo": self.mostly(f"P{pile:03}", "X"), "protocolVersion": self.mostly("1.0", 1.0)},
-            "TELEMETRY": lambda: {name: self.mostly(self.randrange(90) / 4, -1, "5", None, 1e6, odds=0.04) for name in readings},
+            "TELEMETRY": lambda: {
+                **{name: self.mostly(self.randrange(90) / 4, -1, "5", None, 1e6, odds=0.04) for name in readings},
+                "timestamp": "2026-03-20T20:00:00",
+            },
             "STATUS": lambda: {"status": self.pick(*PILE_STATUSES, "odd", 3), "faultCode": self.pick("E1", "E2", 7)},
             "COMMAND": exchange,
             "ACK": lambda: {**exchange(), "success": self.pick(True, True, False, "true", 1)},
@@ -398,5 +442,7 @@ class _Maker(random.Random):
         kind = kind or self.mostly("HEARTBEAT", *members, "TELEMETRY", "STATUS", "PING", odds=0.6)
         body = {"type": f"DEVICE_{kind}", "pileId": self.mostly(pile, pile + 1, str(pile), float(pile), odds=0.06)}
         line = json.dumps(body | members.get(kind, dict)(), separators=self.pick((",", ":"), None))
-        damaged = ("", "\r", line[:20], f"[{line}]", f"{line} x", f"{line}\r", f" {line}", line.replace("D", "\\u0044", 1))
+        damaged = (
+            "", "\r", line[:20], f"[{line}]", f"{line} x", f"{line}\r", f" {line}", line.replace("D", "\\u0044", 1)
+        )
         return self.mostly(line, *damaged, odds=0.12)

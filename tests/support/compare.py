@@ -28,7 +28,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         expected = pa.Table.from_pylist(expected, schema)
     assert actual.column_names == expected.column_names
 
-    exact = [field.name for field in schema if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)]
+    exact = [
+        field.name for field in schema if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)
+    ]
     doubles = [field.name for field in schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in exact + doubles]
     actual, expected = (table.cast(schema).sort_by(order) for table in (actual, expected))

@@ -34,8 +34,12 @@ class Platform:
         for frame in frames:
             self._frames_of[frame["pile_id"]].append(frame)
 
-        self._agenda = [(time, _DEVICE, tie, pile, "device", action) for time, tie, pile, action in device_events(frames)]
-        self._agenda += [(row["received_at"], _REQUEST, row["message_id"], 0, "request", row) for row in log_of(tables, "")]
+        self._agenda = [
+            (time, _DEVICE, tie, pile, "device", action) for time, tie, pile, action in device_events(frames)
+        ]
+        self._agenda += [
+            (row["received_at"], _REQUEST, row["message_id"], 0, "request", row) for row in log_of(tables, "")
+        ]
         heapq.heapify(self._agenda)
         while self._agenda:
             self.now, _, _, pile_id, handler, detail = heapq.heappop(self._agenda)
@@ -62,7 +66,9 @@ class Platform:
 
     def _end(self, order: dict, pile: dict, reason: str | None):
         if order["status"] == "CREATED":
-            self._step(order, "CANCELLED", cancelled_at=self.now, **({} if reason is None else {"cancel_reason": reason}))
+            self._step(
+                order, "CANCELLED", cancelled_at=self.now, **({} if reason is None else {"cancel_reason": reason})
+            )
             self._locked_coupon(order).update(status="AVAILABLE", order_id=None)
             return
         seconds = max(0, (self.now - (order["start_at"] or self.now)) // timedelta(seconds=1))
@@ -73,7 +79,9 @@ class Platform:
 
     def _on_device(self, pile: dict | None, action: str):
         status = {"DEVICE_FAULT": "FAULT", "DEVICE_OFFLINE": "OFFLINE"}.get(action, "AVAILABLE")
-        if not pile or pile["status"] in (status, "RESTARTING") or (status == "AVAILABLE" and pile["status"] != "OFFLINE"):
+        if not pile or pile["status"] in (status, "RESTARTING"):
+            return
+        if status == "AVAILABLE" and pile["status"] != "OFFLINE":
             return
         order = self.orders.get(pile["current_order_id"], {})
         if self._pile_held_by(order) is pile:
@@ -94,7 +102,9 @@ class Platform:
                 self._move("USER", user, status, kind.removeprefix("ADMIN_"))
         elif user and kind == "ADMIN_COUPON_ISSUE" and row["coupon_id"] is not None:
             terms = {"discount_rate": 80, "status": "AVAILABLE", "issued_by": row["admin_id"], "issued_at": self.now}
-            self.coupons.setdefault(row["coupon_id"], {"coupon_id": row["coupon_id"], "user_id": row["user_id"], **terms})
+            self.coupons.setdefault(
+                row["coupon_id"], {"coupon_id": row["coupon_id"], "user_id": row["user_id"], **terms}
+            )
         elif user and user["status"] == "NORMAL" and kind in ("USER_RECHARGE", "MEMBERSHIP_PURCHASE"):
             self._pay(user, row)
         elif user and user["status"] == "NORMAL" and kind == "ORDER_CREATE":
@@ -130,7 +140,8 @@ class Platform:
             return
         if (pile.get("status"), station.get("status")) != ("AVAILABLE", "NORMAL"):
             return
-        if row["coupon_id"] is not None and (coupon.get("status"), coupon.get("user_id")) != ("AVAILABLE", row["user_id"]):
+        is_usable = (coupon.get("status"), coupon.get("user_id")) == ("AVAILABLE", row["user_id"])
+        if row["coupon_id"] is not None and not is_usable:
             return
         bps = user["membership_discount_bps"] if user["is_member"] == 1 else None
         order = self.orders[row["order_id"]] = {

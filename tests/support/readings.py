@@ -11,6 +11,7 @@ import numpy as np
 from stationlake.plans.features_sql import VALIDATE_LOAD_HISTORY_SQL
 from tests.support.replays import is_number, is_whole, log_of, only, text_of
 from tests.support.tables import Tables
+_LEVELS = ("LOW", "MEDIUM", "HIGH")
 
 
 def _parsed(value, pattern: str, parse):
@@ -89,7 +90,8 @@ def check_prediction_items(tables: Tables):
 
 def import_prediction_batches(tables: Tables):
     known = {row["batch_id"] for row in tables.rows("prediction")}
-    stations, piles = tables.by_id("charging_station"), Counter(row["station_id"] for row in tables.rows("charging_pile"))
+    stations = tables.by_id("charging_station")
+    piles = Counter(row["station_id"] for row in tables.rows("charging_pile"))
     for row in log_of(tables, "PREDICTION_IMPORT"):
         document = row["body"].get("document")
         batch_id, items = _member(document, "batchId", str), (keyed_items(document) or {}).values()
@@ -136,7 +138,9 @@ def clean_dashboard_predictions(tables: Tables):
     for message_id, data in _pushed(tables, "prediction"):
         legacy = _member(data, "items", list) is None
         for number, item in _objects(_member(data, "predictions" if legacy else "items", list)):
-            load, free, station = (_lenient(item.get(name)) for name in ("predictedLoad", "predictedAvailableCount", "stationId"))
+            load, free, station = (
+                _lenient(item.get(name)) for name in ("predictedLoad", "predictedAvailableCount", "stationId")
+            )
             if is_number(load, 0, 1):
                 yield {
                     "message_id": message_id,
@@ -146,7 +150,7 @@ def clean_dashboard_predictions(tables: Tables):
                     "horizon": _member(item, "horizon", str),
                     "predicted_load": load,
                     "predicted_available_count": int(free) if is_whole(free, 0) else None,
-                    "peak_level": item["peakLevel"] if item.get("peakLevel") in ("LOW", "MEDIUM", "HIGH") else "UNKNOWN",
+                    "peak_level": item["peakLevel"] if item.get("peakLevel") in _LEVELS else "UNKNOWN",
                 }
 
 
@@ -186,7 +190,8 @@ def feature_leak_check(tables: Tables):
     series = defaultdict(list)
     for row in sorted(tables.rows("load_history"), key=lambda row: row["hour_start"]):
         series[row["station_id"]].append(row["station_load"])
-    for station in tables.query(f"SELECT * FROM ({VALIDATE_LOAD_HISTORY_SQL}) WHERE sound AND row_count >= 222").to_pylist():
+    usable = tables.query(f"SELECT * FROM ({VALIDATE_LOAD_HISTORY_SQL}) WHERE sound AND row_count >= 222")
+    for station in usable.to_pylist():
         loads = np.array(series[station["station_id"]])
         altered, cut = np.concatenate([loads[:-36], np.ones(36)]), len(loads) - 37
         moved = {t: abs(features(loads, t) - features(altered, t)).max() > 1e-7 for t in range(168, len(loads) - 24)}

@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 
 from tests.support.tables import NOON, Tables, at
 
@@ -46,7 +47,9 @@ def log_of(tables: Tables, *prefixes: str) -> list[dict]:
 
 def readable_frames(tables: Tables) -> list[dict]:
     """Each frame once, in order, with its line as ``body``."""
-    frames = [row for row in tables.by_id("device_frame").values() if len(row["line"].removesuffix("\r").encode()) <= 2**21]
+    frames = [
+        row for row in tables.by_id("device_frame").values() if len(row["line"].removesuffix("\r").encode()) <= 2**21
+    ]
     frames.sort(key=lambda row: (row["logged_at"], row["frame_id"]))
     return [row | {"body": json_object(row["line"])} for row in frames]
 
@@ -90,6 +93,27 @@ def stream_pile_transitions(tables: Tables):
         pile.update(status=after, current_order_id=None)
 
 
+def station_downtime(tables: Tables):
+    piles, moves, lost = tables.by_id("charging_pile"), defaultdict(list), defaultdict(list)
+    for move in stream_pile_transitions(tables):
+        moves[move["pile_id"]].append((min(max(move["changed_at"], NOON), LOG_END), move["after_status"]))
+    for pile_id, pile in piles.items():
+        for (start, status), (end, _) in pairwise([(NOON, pile["status"]), *moves[pile_id], (LOG_END, None)]):
+            if start < end and status in ("FAULT", "OFFLINE"):
+                lost[pile["station_id"]].append((pile_id, status, (end - start) / timedelta(minutes=1)))
+    counts = Counter(pile["station_id"] for pile in piles.values())
+    for station_id, periods in lost.items():
+        yield {
+            "station_id": station_id,
+            "hour_start": NOON,
+            "piles_down": len({pile_id for pile_id, _, _ in periods}),
+            "fault_pile_minutes": sum(minutes for _, status, minutes in periods if status == "FAULT"),
+            "offline_pile_minutes": sum(minutes for _, status, minutes in periods if status == "OFFLINE"),
+            "total_pile_count": counts[station_id],
+            "uptime": 1 - sum(minutes for _, _, minutes in periods) / 60 / counts[station_id],
+        }
+
+
 def settle_pending_orders(tables: Tables):
     users = tables.by_id("app_user")
     for order in sorted(tables.rows("charging_order"), key=lambda row: (row["created_at"], row["order_id"])):
@@ -115,7 +139,8 @@ def account_refusal(user: dict | None) -> str | None:
 def post_recharges(tables: Tables):
     users, postings = tables.by_id("app_user"), {}
     for row in log_of(tables, "USER_RECHARGE"):
-        user, amount, request = users.get(row["user_id"]), row["body"].get("amountFen"), (row["user_id"], row["request_id"])
+        user, amount = users.get(row["user_id"]), row["body"].get("amountFen")
+        request = (row["user_id"], row["request_id"])
         refusal = account_refusal(user) if is_whole(amount, 1, 10**8) else "invalid_amount"
         outcome = refusal or ("duplicate" if request in postings else "posted")
         if outcome == "posted":
@@ -136,7 +161,9 @@ def purchase_memberships(tables: Tables):
         user, request, now = users.get(row["user_id"]), (row["user_id"], row["request_id"]), row["received_at"]
         days, price = CARDS.get(text_of(row["body"].get("productNo")), (None, None))
         refusal = account_refusal(user) if days else "unknown_product"
-        refusal = refusal or ("duplicate" if request in sold else user["balance_fen"] < price and "insufficient_balance")
+        refusal = refusal or (
+            "duplicate" if request in sold else user["balance_fen"] < price and "insufficient_balance"
+        )
         if refusal:
             yield only(row, "message_id user_id balance_after_fen expires_at", outcome=refusal, paid_fen=0)
             continue
@@ -171,7 +198,9 @@ def wallet_request_replay(tables: Tables):
         else:
             totals[row["user_id"]]["failed"] += 1
     for user_id, total in totals.items():
-        figures = {name: total[name] for name in ("recharged_fen", "membership_fen", "settled_fen", "succeeded", "failed")}
+        figures = {
+            name: total[name] for name in ("recharged_fen", "membership_fen", "settled_fen", "succeeded", "failed")
+        }
         yield {"user_id": user_id, **figures, "closing_fen": users[user_id]["balance_fen"]}
 
 
@@ -232,7 +261,9 @@ def booking_admission(tables: Tables):
         user, pile = row["user_id"], row["pile_id"]
         if user in free_users and pile in free_piles:
             outcome = "user_busy" if user in by_user else "pile_taken" if pile in by_pile else "admitted"
-            yield only(row, "message_id user_id pile_id", outcome=outcome, blocked_by=by_user.get(user, by_pile.get(pile)))
+            yield only(
+                row, "message_id user_id pile_id", outcome=outcome, blocked_by=by_user.get(user, by_pile.get(pile))
+            )
             if outcome == "admitted":
                 by_user[user] = by_pile[pile] = row["message_id"]
 
@@ -339,7 +370,9 @@ def build_operation_log(tables: Tables):
     for row in log_of(tables, "ADMIN_USER_FREEZE", "ADMIN_USER_UNFREEZE"):
         user, after = users.get(row["user_id"]), "FROZEN" if row["message_type"] == "ADMIN_USER_FREEZE" else "NORMAL"
         if user and user["status"] != after:
-            changes.append((row, row["user_id"], user["status"], after, "USER", row["message_type"].removeprefix("ADMIN_")))
+            changes.append(
+                (row, row["user_id"], user["status"], after, "USER", row["message_type"].removeprefix("ADMIN_"))
+            )
             user["status"] = after
     for row in log_of(tables, "ADMIN_PILE_RESTART"):
         pile = piles.get(row["pile_id"])

@@ -63,4 +63,5 @@ def test_a_fault_bills_the_order_and_the_unpaid_bill_blocks_the_next_booking(spa
     assert orders == [(1, "COMPLETED", 1200, at(0)), (2, "CREATED", 0, at(740))]
     piles = values_of(warehouse.read("charging_pile"), "pile_id", "station_id", "status")
     assert piles == [(1, 1, "FAULT"), (2, 1, "RESERVED"), (3, 2, "AVAILABLE")]
-    assert values_of(warehouse.read("app_user"), "user_id", "nickname", "balance_fen") == [(1, "n", 300), (2, "用户4321", 0)]
+    users = values_of(warehouse.read("app_user"), "user_id", "nickname", "balance_fen")
+    assert users == [(1, "n", 300), (2, "用户4321", 0)]
