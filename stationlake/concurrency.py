@@ -2,15 +2,16 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def start(spark: SparkSession, action: Callable[[], object]) -> Future:
-    """Begin an action in its own thread, under the caller's job group, tags and scheduler pool."""
+    """Begin an action in its own thread, under the caller's job group, tags, scheduler pool and scratch scope."""
     pool = ThreadPoolExecutor(max_workers=1)
-    future = pool.submit(inheritable_thread_target(spark)(action))
+    future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
     pool.shutdown(wait=False)
     return future
 

@@ -1,6 +1,6 @@
 """General-purpose column and projection helpers."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -83,6 +83,16 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     )
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows in which a key may be hot with a ``summary`` that was itself grouped or joined by that key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and it would not
+    shuffle such a summary again. Taking its keys as new columns makes it do so, unless it broadcasts.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(computed_once(summary, **{key: F.col(key) for key in keys}), keys, how)
+
+
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, without one huge array."""
     block = F.col("_block")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import FULL_RATE_BPS, MESSAGE_ORDER
-from stationlake.functions.columns import or_zero, union_all
+from stationlake.functions.columns import join_summary, or_zero, union_all
 from stationlake.functions.text import is_phone, trimmed
 from stationlake.operators.coupons import issues
 from stationlake.operators.messages import BODY, of_type, with_fields
@@ -112,7 +112,7 @@ def coupon_notices(messages: DataFrame, coupons: DataFrame, users: DataFrame) ->
             F.sort_array(F.collect_list("coupon_id")).alias("new_coupon_ids"),
         )
     )
-    return notices.join(coupons.groupBy("user_id").count(), "user_id", "left").select(
+    return join_summary(notices, coupons.groupBy("user_id").count(), "user_id", "left").select(
         "message_id",
         "user_id",
         (or_zero("count") + F.col("gained")).alias("coupon_count"),

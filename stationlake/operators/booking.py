@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import FULL_RATE_PERCENT, MESSAGE_ORDER
-from stationlake.functions.columns import first_that_applies, holds, union_all
+from stationlake.functions.columns import first_that_applies, holds, join_summary, union_all
 from stationlake.functions.money import member_fee
 from stationlake.operators.folds import decide_sorted
 from stationlake.operators.messages import arrival, first_per, of_type, serial_number
@@ -50,7 +50,7 @@ def judged(
     fee = member_fee("service_fee_fen_per_kwh", F.col("is_member") == 1, "membership_discount_bps")
     requests = of_type(messages, "ORDER_CREATE").select(*MESSAGE_ORDER, *_SIDES, "order_id", "coupon_id")
     return (
-        requests.join(accounts.join(busy_users(orders), "user_id", "left"), "user_id", "left")
+        join_summary(requests, accounts.join(busy_users(orders), "user_id", "left"), "user_id", "left")
         .join(places.join(open_stations, "station_id", "left"), "pile_id", "left")
         .withColumns({"service_fee_fen_per_kwh": fee, "discount_rate": F.lit(FULL_RATE_PERCENT)})
         .select(*requests.columns, *TARIFF, refusal.alias("refusal"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import MESSAGE_ORDER
-from stationlake.functions.columns import first_that_applies, holds, union_all
+from stationlake.functions.columns import first_that_applies, holds, join_summary, union_all
 from stationlake.operators.claims import grant_in_turn, moment
 from stationlake.operators.messages import arrival, first_per, of_type
 from stationlake.operators.ranking import newest_first
@@ -54,7 +54,7 @@ def replay(coupons: DataFrame, issued: DataFrame, messages: DataFrame) -> DataFr
         .where(F.col("status").isin("AVAILABLE", "LOCKED") & ~holds(arrival() < F.col("issue")))
     )
     first_endings = requests.where(~is_booking).groupBy(*order).agg(F.min(ending).alias("ending"))
-    stored_locks = coupons.where(F.col("status") == "LOCKED").join(first_endings, order, "left")
+    stored_locks = join_summary(coupons.where(F.col("status") == "LOCKED"), first_endings, order, "left")
 
     is_released, is_used = (F.col("ending.message_type") == kind for kind in ("ORDER_CANCEL", "ORDER_SETTLE"))
     claims = union_all(bookings, stored_locks).select(

@@ -10,6 +10,7 @@ from stationlake.functions.columns import (
     computed_once,
     first_that_applies,
     holds,
+    join_summary,
     look_up,
     spread,
     union_all,
@@ -184,10 +185,9 @@ def with_last_beat(requests: DataFrame, frames: DataFrame) -> DataFrame:
     Of a minute in which nobody asks about a pile, only the last beat can matter, so only that one is sorted.
     """
     asked = requests.groupBy("pile_id", floor_to("received_at", 60).alias("minute")).count()
+    every_beat = readable(frames, *BEATS).withColumn("minute", floor_to("logged_at", 60))
     beats = (
-        readable(frames, *BEATS)
-        .withColumn("minute", floor_to("logged_at", 60))
-        .join(asked, ["pile_id", "minute"], "left")
+        join_summary(every_beat, asked, ["pile_id", "minute"], "left")
         .groupBy("pile_id", "minute", F.when(F.col("count") > 0, F.col("logged_at")))
         .agg(F.max("logged_at").alias("logged_at"))
         .select("pile_id", "logged_at", F.col("logged_at").alias("received_at"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import MESSAGE_ORDER
-from stationlake.functions.columns import first_that_applies, holds, union_all
+from stationlake.functions.columns import first_that_applies, holds, join_summary, union_all
 from stationlake.operators.fleet import with_pile_counts
 from stationlake.operators.messages import arrival, of_type
 from stationlake.operators.ranking import position_newest_first
@@ -44,8 +44,8 @@ def favorite_lists(pairs: DataFrame, stations: DataFrame, piles: DataFrame) -> D
     details = with_pile_counts(stations, piles).select(
         "station_id", "station_name", F.col("status").alias("station_status"), "pile_count", "available_count"
     )
-    listed = position_newest_first(pairs, ["user_id"], "created_at", "message_id")
-    return listed.join(details, "station_id").select(*_PAIR, "position", "toggles", "created_at", *details.columns[1:])
+    listed = join_summary(position_newest_first(pairs, ["user_id"], "created_at", "message_id"), details, "station_id")
+    return listed.select(*_PAIR, "position", "toggles", "created_at", *details.columns[1:])
 
 
 def with_favorite_flag(views: DataFrame, messages: DataFrame, users: DataFrame) -> DataFrame:
@@ -65,14 +65,11 @@ def detail_visibility(messages: DataFrame, users: DataFrame, stations: DataFrame
     lookups = of_type(messages, "STATION_DETAIL_GET").select(*MESSAGE_ORDER, *_PAIR)
     is_favorite = F.col("is_favorite") & F.col("status").isNotNull()
     visible = holds(F.col("status") == "NORMAL") | is_favorite
-    return (
-        with_favorite_flag(lookups, messages, users)
-        .join(with_pile_counts(stations, piles), "station_id", "left")
-        .select(
-            "message_id",
-            *_PAIR,
-            is_favorite.alias("is_favorite"),
-            visible.alias("visible"),
-            *(F.when(visible, F.col(name)).alias(name) for name in ("pile_count", "available_count")),
-        )
+    flagged = with_favorite_flag(lookups, messages, users)
+    return join_summary(flagged, with_pile_counts(stations, piles), "station_id", "left").select(
+        "message_id",
+        *_PAIR,
+        is_favorite.alias("is_favorite"),
+        visible.alias("visible"),
+        *(F.when(visible, F.col(name)).alias(name) for name in ("pile_count", "available_count")),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import MESSAGE_ORDER, OCCUPIED_PILE_STATUSES, PILE_STATUSES
-from stationlake.functions.columns import all_present, first_that_applies, named_struct, share
+from stationlake.functions.columns import all_present, first_that_applies, join_summary, named_struct, share
 from stationlake.functions.money import total_price
 from stationlake.functions.text import non_blank, trimmed
 from stationlake.operators.messages import BODY, arrival, of_type, with_fields
@@ -95,7 +95,7 @@ def station_requests(messages: DataFrame, stations: DataFrame) -> DataFrame:
         (F.col("station_no").isNotNull() | (arrival() > F.col("first")), "station_exists"),
     )
     return (
-        requests.join(firsts, "station_id", "left")
+        join_summary(requests, firsts, "station_id", "left")
         .join(stations.select("station_id", "station_no"), "station_id", "left")
         .withColumn("refusal", refusal)
         .drop("first", "station_no")

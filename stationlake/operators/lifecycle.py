@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import MESSAGE_ORDER, OCCUPIED_PILE_STATUSES
-from stationlake.functions.columns import all_present, holds, look_up, named_struct, union_all
+from stationlake.functions.columns import all_present, holds, join_summary, look_up, named_struct, union_all
 from stationlake.operators.claims import grant_in_turn, moment
 from stationlake.operators.messages import arrival, of_type, serial_number
 from stationlake.operators.timeline import FIRST, Timeline, running
@@ -98,7 +98,7 @@ def pile_holds(messages: DataFrame, piles: DataFrame) -> DataFrame:
     )
     first, last = F.get("steps", 0), F.try_element_at("steps", F.lit(-1))
     bookings = courses.join(piles, "pile_id", "left_semi")
-    claims = union_all(bookings, held.join(courses.drop("pile_id"), course, "left"))
+    claims = union_all(bookings, join_summary(held, courses.drop("pile_id"), course, "left"))
     releases = last["message_type"].isin("ORDER_STOP", "ORDER_CANCEL")
     booked = F.when(F.col("stored_status").isNull(), moment(*(first[name] for name in MESSAGE_ORDER)))
     released = F.when(releases, moment(*(last[name] for name in MESSAGE_ORDER)))

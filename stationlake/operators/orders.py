@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.domain import ACTIVE_ORDER_STATUSES, ORDER_STATUSES
 from stationlake.errors import require_within
-from stationlake.functions.columns import as_column, or_zero, spread
+from stationlake.functions.columns import as_column, join_summary, or_zero, spread
 from stationlake.functions.money import bill, charged_energy, total_price
 from stationlake.functions.text import trimmed
 from stationlake.functions.times import DAY_SECONDS, floor_to, instant, quotient, seconds_between
@@ -104,17 +104,17 @@ def phone_matches(users: DataFrame, keywords: DataFrame) -> DataFrame:
     """
     lengths = keywords.agg(F.collect_set(F.length("keyword"))).scalar()
     last_start = F.when(F.col("_length") == 0, 1).otherwise(F.length("phone") - F.col("_length") + 1)
-    return (
+    fragments = (
         spread(users, "user_id")
         .withColumn("_lengths", lengths)
         .withColumn("_length", F.explode("_lengths"))
         .where(last_start >= 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn("keyword", F.substr("phone", "_start", "_length"))
-        .join(keywords.select("keyword").distinct(), "keyword", "left_semi")
         .where(F.position("keyword", "phone") == F.col("_start"))
         .drop("_lengths", "_length", "_start")
     )
+    return join_summary(fragments, keywords.select("keyword").distinct(), "keyword", "left_semi")
 
 
 def user_search(messages: DataFrame, users: DataFrame) -> DataFrame:
@@ -129,7 +129,8 @@ def user_search(messages: DataFrame, users: DataFrame) -> DataFrame:
     figures = {**sums, "first_user_id": F.min("user_id"), "last_user_id": F.max("user_id")}
     matches = phone_matches(users, searches).groupBy("keyword")
     found = matches.agg(*(figure.alias(name) for name, figure in figures.items()))
-    return searches.join(found, "keyword", "left").fillna(0, list(sums)).select("message_id", "keyword", *figures)
+    answers = join_summary(searches, found, "keyword", "left").fillna(0, list(sums))
+    return answers.select("message_id", "keyword", *figures)
 
 
 def order_search(
@@ -194,7 +195,7 @@ def _days_to_sort(matches: DataFrame, requests: DataFrame) -> DataFrame:
     }
     days = matches.groupBy(*_SEARCH, "day").count().withColumns(counted)
     depths = (
-        requests.join(days.where(F.col("newer") == 0), _SEARCH)
+        join_summary(requests, days.where(F.col("newer") == 0), _SEARCH)
         .where(F.col("first") <= F.col("total"))
         .groupBy(*_SEARCH)
         .agg(F.max("last").alias("depth"))

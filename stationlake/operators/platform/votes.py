@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from stationlake.concurrency import side_by_side
 from stationlake.domain import OCCUPIED_PILE_STATUSES
-from stationlake.functions.columns import first_that_applies, holds, look_up, named_struct, or_zero, union_all
+from stationlake.functions.columns import (
+    first_that_applies,
+    holds,
+    join_summary,
+    look_up,
+    named_struct,
+    or_zero,
+    union_all,
+)
 from stationlake.functions.money import bill, member_fee
 from stationlake.functions.times import seconds_between
 from stationlake.operators import liveness, memberships, wallets
@@ -174,10 +182,10 @@ def _vote(bids: DataFrame, money: DataFrame, signs: DataFrame, piles: DataFrame)
         "freed": (F.col("kind") == BOOKING) & ~is_granted() & (F.col("votes.vetoes") == 0),
     }
     voted = (
-        bids.join(taken, "at", "left")
+        join_summary(bids, members, "user_id", "left")
+        .join(taken, "at", "left")
         .join(states, "at", "left")
         .join(settled, "at", "left")
-        .join(members, "user_id", "left")
         .withColumn("votes", votes)
         .withColumns(news)
     )
@@ -256,8 +264,7 @@ def _payments(bids: DataFrame, money: DataFrame) -> DataFrame:
     )
     bills = bids.where(is_granted() & is_billed()).groupBy("user_id", "order_id").agg(F.min(due).alias("bill"))
     settlements = (
-        of_type(money, "ORDER_SETTLE")
-        .join(bills, ["user_id", "order_id"])
+        join_summary(of_type(money, "ORDER_SETTLE"), bills, ["user_id", "order_id"])
         .where(F.col("at") > F.col("bill.due"))
         .withColumns({name: F.col(f"bill.{name}") for name in ("bid", "amount_fen")})
         .withColumn("token", F.concat_ws(" ", F.lit("order"), "order_id"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import HORIZONS, MESSAGE_ORDER
+from stationlake.functions.columns import join_summary
 from stationlake.functions.geo import valid_coordinates
 from stationlake.functions.money import total_price
 from stationlake.functions.text import trimmed
@@ -35,7 +36,7 @@ def nearby(messages: DataFrame, stations: DataFrame, piles: DataFrame) -> DataFr
         "station_id", "pile_count", "available_count", total_price().alias("total_price_fen_per_kwh")
     )
     return (
-        searches.join(found.join(details, "station_id"), list(POINT))
+        searches.join(join_summary(found, details, "station_id"), list(POINT))
         .where(F.col("position") <= F.col("k"))
         .select(*MESSAGE_ORDER, "user_id", "position", "station_id", "distance_km", *details.columns[1:])
     )
@@ -68,7 +69,7 @@ def recommended(messages: DataFrame, stations: DataFrame, piles: DataFrame, pred
     order = ["predicted_load", "distance_km", F.desc("predicted_available_count"), "station_id"]
     figures = ("distance_km", "predicted_load", "predicted_available_count", "available_count")
     return (
-        searches.join(top_per_group(candidates, question, order, RECOMMENDED_MAX), question)
+        join_summary(searches, top_per_group(candidates, question, order, RECOMMENDED_MAX), question)
         .where(F.col("position") <= F.col("limit"))
         .select("message_id", "position", "station_id", *figures)
     )

@@ -1,6 +1,8 @@
 """Small metadata files on whatever file system the cluster is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,9 +51,22 @@ class Location:
         """Create an empty folder here, unless there is one."""
         self._system.mkdirs(self._handle)
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
+    def folder_until_exit(self) -> "Location":
         """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
+        folder = self._new_subfolder()
         self._system.deleteOnExit(folder._handle)
         return folder
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """Create a uniquely named subfolder that is removed when the block ends."""
+        folder = self._new_subfolder()
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._handle, True)
+
+    def _new_subfolder(self) -> "Location":
+        folder = self / f"stationlake-{uuid.uuid4().hex}"
+        folder.make_folder()
+        return folder

@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,16 +19,23 @@ WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _folder_of_application: dict[str, str] = {}
 _folder_lock = threading.Lock()
+_folder_of_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path that all executors can reach and that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
-    with _folder_lock:
-        if application not in _folder_of_application:
-            shared = Location(spark, shared_folder(spark))
-            _folder_of_application[application] = shared.make_temporary_folder("stationlake").path
-    return f"{_folder_of_application[application]}/{uuid.uuid4().hex}"
+    """A new path that all executors can reach. It lasts as long as the application, or its :func:`scratch_scope`."""
+    return f"{_folder_of_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own and remove it afterwards, so that a stream leaves no trail."""
+    with Location(spark, _application_folder(spark)).temporary_folder() as folder:
+        token = _folder_of_scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _folder_of_scope.reset(token)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,3 +69,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _folder_lock:
+        if application not in _folder_of_application:
+            _folder_of_application[application] = Location(spark, shared_folder(spark)).folder_until_exit().path
+    return _folder_of_application[application]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.defaults import GATEWAY_LOG_END
-from stationlake.functions.columns import holds, look_up, union_all
+from stationlake.functions.columns import holds, join_summary, look_up, union_all
 from stationlake.functions.times import quotient
 from stationlake.operators import liveness
 from stationlake.operators.operation_log import LOG_KEY, LOG_TABLE, log_rows
@@ -27,7 +27,7 @@ class _PileActivity:
     def __init__(self, job: StreamJob, changes: Transaction, signals: DataFrame, now: Column):
         self._job, self._changes, self.now = job, changes, now
         self._signals = job.settle(signals)
-        self.piles, spells = self._signals.select("pile_id"), self._signals
+        self.piles, spells = self._signals.select("pile_id").distinct(), self._signals
         table = f"{job.name}_spell"
         if stored := job.warehouse.read_if_published(table):
             came_due = ~holds(liveness.offline_at() <= job.clock()) & (liveness.offline_at() <= now)
@@ -47,7 +47,7 @@ class _PileActivity:
 
     def concerned(self, rows: DataFrame) -> DataFrame:
         """The rows about piles that the batch or the passing of time has news of."""
-        return rows.join(self.piles, "pile_id", "left_semi")
+        return join_summary(rows, self.piles, "pile_id", "left_semi")
 
     def replace(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Make the rows all that a table says about the piles concerned, and give them back computed."""
@@ -156,8 +156,8 @@ def stream_restart_outcomes(
         restarts = changes.written("restart_frame")
         if stored is not None:
             pending = job.warehouse.read("restart_outcome").where(F.col("outcome") == "pending")
-            concerned = union_all(restarts.select(*exchange), pending.select(*exchange))
-            restarts = job.settle(union_all(restarts, stored.join(concerned, exchange, "left_semi")))
+            concerned = union_all(restarts.select(*exchange), pending.select(*exchange)).distinct()
+            restarts = job.settle(union_all(restarts, join_summary(stored, concerned, exchange, "left_semi")))
         outcomes = job.settle(liveness.restart_outcomes(liveness.answered_commands(restarts), clock))
         finished = outcomes.dropna(subset="finished_at").withColumn("before_status", F.lit("RESTARTING"))
         changes.upsert("restart_outcome", outcomes, ["frame_id"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.defaults import SESSIONS_FROM
 from stationlake.domain import HORIZON_HOURS
-from stationlake.functions.columns import union_all
+from stationlake.functions.columns import join_summary, union_all
 from stationlake.functions.times import HOUR_MICROS, hour_number, hour_start, plus_seconds
 from stationlake.operators import occupancy, sessions
 from stationlake.operators.history import WEEK_HOURS
@@ -27,30 +27,33 @@ def stream_hourly_load(
 ) -> DataFrame:
     """Upsert the hours that arriving sessions change into ``live_hourly_load``.
 
-    Rejected lines are counted by reason in ``rejected_session_count``.
+    Rejected lines are counted by reason in ``rejected_session_count``, and by address too in
+    ``rejected_session_group``. The state is kept per address and mapped to stations afterwards,
+    because Spark does not split a skewed join inside a stateful stream.
     """
     job = StreamJob(spark, "hourly_load", data_dir, output_dir, stream)
     mapping = read_mapping(spark, table_path(data_dir, "station_mapping")).stations
     is_accepted = F.col("verdict") == "accepted"
+    group = ["source_key", "hour_start", "well_formed"]
 
     def aggregate(lines: DataFrame) -> DataFrame:
-        # Rejected lines pass as one second at no station, so that one state counts them as well.
+        # Rejected lines pass as the first second of 1970, so that one state counts them as well.
         start_at = F.when(is_accepted, F.col("start_at")).otherwise(F.timestamp_seconds(F.lit(0)))
-        placed = {
-            "station_id": F.when(is_accepted, F.col("station_id")),
-            "start_at": start_at,
-            "end_at": plus_seconds(start_at, F.when(is_accepted, F.col("duration_seconds")).otherwise(1)),
-        }
-        shares = occupancy.hour_shares(sessions.classify(lines, mapping, from_date).withColumns(placed))
-        return shares.groupBy("verdict", *STATION_HOUR).agg(*occupancy.hourly_sums())
+        end_at = plus_seconds(start_at, F.when(is_accepted, F.col("duration_seconds")).otherwise(1))
+        placed = sessions.parse(lines, from_date).withColumns({"start_at": start_at, "end_at": end_at})
+        return occupancy.hour_shares(placed).groupBy(*group, "verdict").agg(*occupancy.hourly_sums())
 
     def publish(changed: DataFrame, changes: Transaction) -> None:
-        changed = job.settle(changed)
+        changed = sessions.with_station(job.settle(changed).withColumn("if_mapped", F.col("verdict")), mapping)
         hours = occupancy.with_port_load(changed.where(is_accepted), mapping)
         figures = ("session_starts", "charging_minutes", "energy_kwh", "station_load")
-        rejected = changed.where(~is_accepted).select("verdict", F.col("session_starts").alias("lines"))
         changes.upsert("live_hourly_load", hours.select(*STATION_HOUR, *figures), STATION_HOUR)
-        changes.upsert("rejected_session_count", rejected, ["verdict"])
+
+        key = [*group, "if_mapped"]
+        rejected = changed.where(~is_accepted).select(*key, "verdict", F.col("session_starts").alias("lines"))
+        changes.upsert("rejected_session_group", rejected, key)
+        by_reason = changes.read("rejected_session_group").groupBy("verdict")
+        changes.replace("rejected_session_count", by_reason.agg(F.sum("lines").alias("lines")))
 
     job.run("raw_session", publish, aggregate)
     return job.warehouse.read("live_hourly_load")
@@ -81,9 +84,10 @@ def _latest_weeks(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     usable = rows.where(F.col("station_load").between(0, 1) & (micros % HOUR_MICROS == 0))
     loads = usable.select("station_id", hour_number(micros).alias("hour"), F.col("station_load").alias("load"))
     if stored is not None:
-        loads = union_all(loads, stored.join(loads, "station_id", "left_semi").select("station_id", F.inline("week")))
+        touched = stored.join(loads.select("station_id").distinct(), "station_id")
+        loads = union_all(loads, touched.select("station_id", F.inline("week")))
     return (
-        loads.join(loads.groupBy("station_id").agg(F.max("hour").alias("origin")), "station_id")
+        join_summary(loads, loads.groupBy("station_id").agg(F.max("hour").alias("origin")), "station_id")
         .where(F.col("hour") > F.col("origin") - WEEK_HOURS)
         .groupBy("station_id", "hour")
         .agg(F.max("load").alias("load"))

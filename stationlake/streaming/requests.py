@@ -27,14 +27,19 @@ def stream_request_dedupe(
 
     def aggregate(messages: DataFrame) -> DataFrame:
         return (
-            wallets.judged_recharges(messages, job.warehouse.read("app_user"))
-            .where(F.col("refusal").isNull())
+            wallets.recharge_requests(messages)
+            .dropna()
             .groupBy(*REQUEST)
             .agg(F.min(F.struct(*MESSAGE_ORDER, "amount_fen")).alias("first"), (F.count("*") - 1).alias("duplicates"))
             .select(*REQUEST, "first.message_id", "first.received_at", "first.amount_fen", "duplicates")
         )
 
-    job.run("api_message", lambda changed, changes: changes.upsert("admitted_recharge", changed, REQUEST), aggregate)
+    def publish(changed: DataFrame, changes: Transaction) -> None:
+        # Users are looked up here, because Spark does not split a skewed join inside a stateful stream.
+        normal_users = job.warehouse.read("app_user").where(F.col("status") == "NORMAL")
+        changes.upsert("admitted_recharge", job.settle(changed).join(normal_users, "user_id", "left_semi"), REQUEST)
+
+    job.run("api_message", publish, aggregate)
     return job.warehouse.read("admitted_recharge")
 
 
@@ -75,7 +80,9 @@ def stream_topic_latest(
             is_good.cast("long").alias("accepted"),
             (~is_good).cast("long").alias("ignored"),
         )
-        known = job.warehouse.read_if_published("latest_push") or one_row_per(spark, "topic", DASHBOARD_TOPICS)
+        known = job.warehouse.read_if_published("latest_push")
+        if known is None:
+            known = one_row_per(spark, "topic", DASHBOARD_TOPICS)
         latest = (
             union_all(known, arrived)
             .groupBy("topic")

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.errors import require_one_of
-from stationlake.functions.columns import no_rows
+from stationlake.functions.columns import no_rows, union_all
 from stationlake.functions.times import epoch_micros
 from stationlake.session import apply_defaults
 from stationlake.sources.filesystem import Location
 from stationlake.sources.schemas import SCHEMAS
-from stationlake.sources.scratch import materialize
+from stationlake.sources.scratch import materialize, scratch_scope
 from stationlake.sources.tables import table_path
 from stationlake.sources.warehouse import Transaction, Warehouse
 
@@ -73,7 +73,7 @@ class StreamJob:
             if number <= self.warehouse.mark(self.name, -2):
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.warehouse.transaction() as changes:
+            with scratch_scope(self.spark), self.warehouse.transaction() as changes:
                 publish(batch, changes)
                 changes.mark(self.name, number)
 
@@ -104,6 +104,12 @@ class StreamJob:
         """Compute rows that derive from a batch once, so that several tables can be changed from them."""
         return materialize(rows, spark=self.spark)
 
+    def with_stored(self, rows: DataFrame, table: str, key: list[str]) -> DataFrame:
+        """The rows, and those that a published table holds under their keys, ready to be aggregated anew."""
+        if not self.warehouse.has(table):
+            return rows
+        return union_all(rows, self.warehouse.read(table).join(rows.select(*key).distinct(), key))
+
     def advance_clock(self, changes: Transaction, frames: DataFrame, now: datetime | None) -> Column:
         """Publish and give the time up to which timeouts are due: ``now``, or else the latest time logged."""
         if now is None:

@@ -10,7 +10,6 @@ from stationlake.domain import FRAME_ORDER
 from stationlake.functions.columns import union_all
 from stationlake.functions.times import floor_to, instant
 from stationlake.operators import devices
-from stationlake.session import task_slots
 from stationlake.sources.warehouse import Transaction
 from stationlake.streaming.runner import DRAIN, StreamJob, StreamOptions, unseen
 
@@ -35,23 +34,26 @@ def stream_device_ingest(
     def publish(frames: DataFrame, changes: Transaction) -> None:
         quarantine = warehouse.read_if_published("rejected_frame")
         hellos = devices.greetings(frames, piles)
-        fresh = frames.repartition(task_slots(spark), "frame_id").distinct()
-        fresh = unseen(fresh, warehouse.read_if_published("accepted_frame"), quarantine, bounded_by=frames)
+        fresh = unseen(frames.distinct(), warehouse.read_if_published("accepted_frame"), quarantine, bounded_by=frames)
         waiting = None
         if quarantine is not None:
             hellos = job.settle(hellos)
             waiting = quarantine.where(F.col("verdict") == "no_hello").join(hellos, _CONNECTION, "left_semi")
             waiting = job.settle(waiting.select(*_RAW_FRAME))
             fresh = union_all(fresh, waiting)
-        _keep_extreme(changes, "greeting", hellos, _CONNECTION, F.min, F.col("greeted"))
+        greetings = job.with_stored(hellos, "greeting", _CONNECTION).groupBy(*_CONNECTION)
+        changes.upsert("greeting", greetings.agg(F.min("greeted").alias("greeted")), _CONNECTION)
 
         judged = devices.judged(fresh, piles, changes.read("greeting"))
         judged = judged.withColumn("line", F.when(~is_accepted, F.col("line")))
         rejected = changes.append_where("accepted_frame", judged, is_accepted, without=["line", "verdict"])
         released = None if waiting is None else waiting.join(rejected, "frame_id", "left_anti")
         changes.upsert("rejected_frame", rejected.select(*_RAW_FRAME, "verdict"), ["frame_id"], deleted=released)
+
         beats = changes.written("accepted_frame").where(devices.is_type(*devices.BEATS))
-        _keep_extreme(changes, "pile_heartbeat", beats, ["pile_id"], F.max, F.col("logged_at").alias("last_beat_at"))
+        beats = beats.select("pile_id", F.col("logged_at").alias("last_beat_at"))
+        per_pile = job.with_stored(beats, "pile_heartbeat", ["pile_id"]).groupBy("pile_id")
+        changes.upsert("pile_heartbeat", per_pile.agg(F.max("last_beat_at").alias("last_beat_at")), ["pile_id"])
 
     job.run("device_frame", publish)
     accepted = warehouse.read("accepted_frame").withColumn("verdict", F.lit("accepted"))
@@ -101,8 +103,7 @@ def stream_station_power(
         changes.append("counted_reading", readings.select("frame_id"))
 
         sums = readings.join(piles, "pile_id").withColumn("readings", F.lit(1)).drop("frame_id")
-        if stored := warehouse.read_if_published("pile_power"):
-            sums = union_all(sums, stored.join(sums, _STATION_MINUTE, "left_semi"))
+        sums = job.with_stored(sums, "pile_power", _STATION_MINUTE)
         sums = job.settle(
             sums.groupBy(*piles.columns, "minute_start").agg(
                 F.sum("readings").alias("readings"),
@@ -122,12 +123,3 @@ def stream_station_power(
 
     job.run("device_frame", publish)
     return warehouse.read("station_power")
-
-
-def _keep_extreme(changes: Transaction, table: str, rows: DataFrame, key: list[str], extreme, value) -> None:
-    """Upsert the least or greatest value per key, of the new rows and the stored one."""
-    values = rows.select(*key, value)
-    if stored := changes.warehouse.read_if_published(table):
-        values = union_all(values, stored.join(values, key, "left_semi"))
-    name = values.columns[-1]
-    changes.upsert(table, values.groupBy(*key).agg(extreme(name).alias(name)), key)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.columns import join_summary
 from stationlake.operators import booking, timeline
 from stationlake.operators.ranking import numbered
 from stationlake.operators.spending import pay_in_turn
@@ -67,6 +68,20 @@ def test_the_plan_stays_small_on_a_cluster_with_thousands_of_slots(spark):
     assert hot.count() >= 1500
 
 
+def test_a_join_with_a_summary_too_large_to_broadcast_is_split(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = crowded_rows(session, 60_000).dropna(subset="key")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+
+    assert len(joined.toArrow()) == 50_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("funds", [900, 20_000])
 def test_a_hot_wallet_skips_exactly_the_bills_it_cannot_afford(harsh_session, funds):
     pick = random.Random(funds)

@@ -238,6 +238,12 @@ def test_the_seasonal_document_lists_its_forecasts_in_order(runs):
     assert (document["schemaVersion"], listed) == ("1.0", sorted(forecasts))
 
 
+def test_the_session_stream_counts_rejected_lines_by_reason(runs):
+    verdicts = Counter(row["verdict"] for row in runs("classify_sessions").result if row["verdict"] != "accepted")
+    counts = runs("stream_hourly_load").table("rejected_session_count")
+    assert {verdict: row["lines"] for verdict, row in counts.items()} == verdicts
+
+
 def test_ingest_keeps_rejected_lines_and_each_piles_last_beat(runs, awkward):
     run, frames, last_beat = runs("stream_device_ingest"), awkward.by_id("device_frame"), {}
     for row in sorted(run.result, key=lambda row: row["logged_at"]):

@@ -44,6 +44,11 @@ def assert_survives_disorder_and_a_crash(spark, tables: Tables, folder: Path, na
     assert_same_rows(JOBS[name](spark, tables.dir, output, options), expected_rows(name, tables))
     assert Warehouse(spark, output).version == published + 2
 
+    JOBS[name](spark, tables.dir, str(folder / "at_once"))
+    piecemeal, at_once = Warehouse(spark, output), Warehouse(spark, str(folder / "at_once"))
+    for side_table in at_once.table_names():
+        assert_same_rows(*(each.read(side_table).drop("generated_at") for each in (piecemeal, at_once)))
+
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_shuffled_files_and_a_crash_change_nothing(harsh_session, awkward, tmp_path_factory, together, name):

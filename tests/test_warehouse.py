@@ -4,9 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stationlake.concurrency import side_by_side
 from stationlake.errors import PublishConflictError
 from stationlake.sources import warehouse as warehouse_module
-from stationlake.sources.scratch import materialize, shared_folder
+from stationlake.sources.filesystem import Location
+from stationlake.sources.scratch import materialize, scratch_scope, shared_folder
 from stationlake.sources.warehouse import Warehouse
 from tests.support.compare import values_of
 
@@ -80,3 +82,12 @@ def test_append_where_divides_the_rows(spark, output, kept):
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     (file,) = materialize(rows(spark, 0, 1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
+
+
+def test_a_scratch_scope_removes_what_was_written_in_it_and_nothing_else(spark):
+    before = materialize(rows(spark, 0, 1))
+    with scratch_scope(spark):
+        (file,) = side_by_side(spark, lambda: materialize(before).inputFiles()[0])
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists()
+    assert materialize(before).count() == 1
