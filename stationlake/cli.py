@@ -36,6 +36,25 @@ _HELP = {
     "source_format": "parquet, or json for one row per line",
     "checkpoint_dir": "restart folder of the stream",
     "follow": "keep watching for files instead of ending when all are read",
+    "max_files_per_batch": "work off a backlog in steps of this many files",
+    "refresh_seconds": "how often a following stream looks for files",
+    "now": "the present moment; a stream that watches for timeouts takes none to follow its log's clock",
+    "today": "the last UTC day to report on",
+    "log_start": "when the gateway's log begins",
+    "log_end": "when the gateway's log ends",
+    "batch_no": "the session batch",
+    "batch_id": "the id under which the forecasts are published",
+    "calendar_timezone": "the time zone of the hour, weekday and month features",
+    "output_timezone": "the time zone in which the document states its times",
+    "max_trees": "the most boosting iterations",
+    "learning_rate": "the weight of each further tree",
+    "max_depth": "the levels of a tree",
+    "stop_early": "end boosting once the validation error stops falling",
+    "station_indicators": "give the model one 0/1 feature per station instead of the station's mean load",
+    "with_model_input": "add the assembled feature vector",
+    "catalogue_path": "Parquet table of membership cards, instead of the standard ones",
+    "must_pass": "fail if there is any finding",
+    "limit": "the length of each list",
     "published_dir": "output folder of an earlier job",
     "document_path": "forecast document: a JSON file, or the folder that a job published",
 }

@@ -23,6 +23,9 @@ from stationlake.operators.timeline import SLICE, Timeline
 from stationlake.session import fold_rows
 from stationlake.sources.scratch import materialize
 
+# The results of so many legs are written as one table, so that plans do not grow with a long relay.
+_LEGS_PER_PLAN = 8
+
 
 class Rule(Protocol):
     """The state of one key. ``accepts`` is given the ``INPUTS`` of each row in turn, never null."""
@@ -94,6 +97,8 @@ def relay(timeline: Timeline, rule: type[Rule], resume: Callable[[DataFrame, Dat
             leg = still_open.agg(F.min("_leg")).first()[0]
         else:
             leg += 1
+        if len(accepted) > _LEGS_PER_PLAN:
+            accepted = [materialize(union_all(*accepted))]
     return union_all(*accepted).drop("_leg", SLICE)
 
 

@@ -47,5 +47,9 @@ def freeze_changes(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def new_coupon_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell users, each time they open their coupon list, which coupons are new since they last looked."""
+    """Work out which coupons to announce whenever a user opens their coupon list.
+
+    One row per look, with the number of coupons held and the ids issued since the same user's look
+    before. A first look announces nothing, and no coupon is announced twice.
+    """
     return accounts.coupon_notices(*read_tables(spark, data_dir, "api_message", "coupon", "app_user"))

@@ -11,7 +11,11 @@ from stationlake.sources.warehouse import Warehouse
 
 
 def check_constraint_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the rows that break each value rule, and publish those rows as ``constraint_violation``."""
+    """Check the value rules that a database would enforce and Parquet files do not.
+
+    One row per rule in ``audits.VALUE_RULES``, with how many values were checked and how many failed.
+    Nulls pass. The offending rows are published with their rule as ``constraint_violation``.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in audits.VALUE_RULES}
     Warehouse(spark, output_dir).publish("constraint_violation", audits.violating_rows(tables))
     return audits.rule_counts(tables)
@@ -30,20 +34,37 @@ def foreign_key_audit(spark: SparkSession, data_dir: str, must_pass: bool = Fals
 
 
 def order_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the bill of every stopped order and list those that disagree."""
+    """Catch billing errors by working out each unpaid or completed order's bill anew.
+
+    The bill follows from charging time, pile power and the order's tariff. An order is listed with its
+    first finding only; one fen and one watt-hour of difference are tolerated.
+    """
     return audits.billing_findings(*read_tables(spark, data_dir, "charging_order", "charging_pile"))
 
 
 def order_overlap_audit(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
-    """Find orders opened while their pile or their user was still taken by an earlier order."""
+    """Catch double bookings: two orders that held one pile, or one user, at the same time.
+
+    An order holds its pile until it is stopped or cancelled, and its user until it is paid or
+    cancelled. The later order is listed, with how many holds were open at its start and when the last
+    of them ended.
+    """
     return audits.overlapping_holds(read_table(spark, data_dir, "charging_order"), now)
 
 
 def pile_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that piles, coupons and the orders they point to agree about who holds what."""
+    """Catch half-applied changes that leave a pile or a coupon blocked for nobody.
+
+    Lists occupied piles without a matching order, free piles that still point to one, running orders
+    without their pile, and coupons locked to an order that is over or does not carry them.
+    """
     return audits.pointer_findings(*read_tables(spark, data_dir, "charging_pile", "charging_order", "coupon"))
 
 
 def status_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find devices that reported a jump between states which a pile cannot make."""
+    """Catch faulty firmware and lost frames by the impossible status changes that piles report.
+
+    Each status report is compared with the same pile's report before it; ``devices.NEXT_STATUSES`` says
+    what may follow what.
+    """
     return devices.forbidden_transitions(read_table(spark, data_dir, "device_frame"))

@@ -33,37 +33,65 @@ def read_topic(warehouse: Warehouse, topic: str) -> str:
 
 
 def revenue_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The network's revenue today, this month and in total."""
+    """Give the headline revenue figures in one row: today, the month so far, and all time.
+
+    Only completed orders count, on the UTC day they were paid. Those without a payment date count
+    towards the total alone.
+    """
     return revenue.summary(read_table(spark, data_dir, "charging_order"), today)
 
 
 def revenue_trend(
     spark: SparkSession, data_dir: str, today: date = TODAY, ranges: Sequence[int] = revenue.TREND_RANGES
 ) -> DataFrame:
-    """The network's daily revenue, energy and order count over the last 7 and 30 days."""
+    """Give the network's revenue, energy and order count per day, for the 7-day and the 30-day chart.
+
+    A range ends with today. Days on which nothing was paid are included as zeros, so that charts have
+    no holes.
+    """
     return revenue.trend(read_table(spark, data_dir, "charging_order"), today, ranges)
 
 
 def station_revenue_trend(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Every station's 30-day revenue trend, with trailing-week and month-to-date totals."""
+    """Break the last 30 days of revenue down by station, so that sites can be compared.
+
+    One row per station and day, also without orders. Its week and month totals reach back before the 30
+    days where they need to.
+    """
     return revenue.station_trend(*read_tables(spark, data_dir, "charging_order", "charging_station"), today)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Estimate how many different users paid, per station and overall, today and over 7 and 30 days."""
+    """Estimate the number of paying users of each station and of the network, over 1, 7 and 30 days.
+
+    Sketches replace an exact distinct count, with a standard error below 1%. The order counts beside
+    them are exact.
+    """
     return revenue.active_users(read_table(spark, data_dir, "charging_order"), today)
 
 
 def pile_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the piles in each of the six states, with shares for the status chart."""
+    """Give the number and the share of piles in each of the six states, for the status chart.
+
+    A state without piles still has its row, with ``charted`` false. Piles with any other status text
+    only add to the total.
+    """
     return fleet.status_distribution(read_table(spark, data_dir, "charging_pile"))
 
 
 def clean_dashboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn pushed forecast payloads, in either layout, into rows that are safe to chart."""
+    """Unpack the forecasts that other operators push into rows that a chart can trust.
+
+    Reads the current and the older layout, and numbers sent as text. A row without a load within 0-1 is
+    dropped; other bad values become null, or UNKNOWN for the peak level.
+    """
     return dashboard.clean_predictions(read_table(spark, data_dir, "api_message"))
 
 
 def clean_dashboard_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn pushed revenue payloads, in either layout, into daily rows that are safe to chart."""
+    """Unpack the revenue trends that other operators push into daily rows in yuan.
+
+    Reads the current and the older layout, and numbers sent as text. A day needs a real date, an energy
+    and a revenue; days of zero stay.
+    """
     return dashboard.clean_revenue(read_table(spark, data_dir, "api_message"))

@@ -17,7 +17,11 @@ _BOOKING_TABLES = ("app_user", "charging_order", "charging_pile", "charging_stat
 
 
 def booking_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every booking request on its own against users, orders, piles and coupons, and quote its tariff."""
+    """Tell whether each booking could go ahead on the stored tables, and at what tariff.
+
+    Requests do not affect one another here. The ``verdict`` is the first obstacle found in the user,
+    the pile and the coupon, or ``eligible``. Members pay their share of the service fee.
+    """
     bookings = booking.judged(*read_tables(spark, data_dir, "api_message", *_BOOKING_TABLES))
     return booking.eligibility(bookings, read_table(spark, data_dir, "coupon"))
 
@@ -64,7 +68,11 @@ def order_lifecycle_replay(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def pile_lifecycle_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply bookings, starts, stops and cancellations to the stored piles, and merge them into ``charging_pile``."""
+    """Move the stored piles through the order requests, and merge their final states into ``charging_pile``.
+
+    A booking reserves an available pile. Only the order that holds a pile can start, stop or cancel on
+    it. Returns every pile with counts of its changes and of the bookings that it refused.
+    """
     messages, piles = read_tables(spark, data_dir, "api_message", "charging_pile")
     replayed = materialize(lifecycle.replayed_piles(piles, lifecycle.pile_holds(messages, piles)))
     with Warehouse(spark, output_dir, data_dir).transaction() as changes:
@@ -74,7 +82,11 @@ def pile_lifecycle_replay(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def coupon_lifecycle_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Issue, lock, release and use up the stored coupons, merge them into ``coupon`` and list them per user."""
+    """Move coupons through the request log, merge them into ``coupon``, and list each user's, newest first.
+
+    Admins issue coupons, which is logged. The owner's booking locks one; cancelling that order frees
+    it, and settling it uses the coupon up for good.
+    """
     messages, stored, users = read_tables(spark, data_dir, "api_message", "coupon", "app_user")
     issued = materialize(coupons.issues(messages, stored, users))
     warehouse = Warehouse(spark, output_dir, data_dir)
@@ -87,7 +99,12 @@ def coupon_lifecycle_replay(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def restart_request_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decide what each remote restart request does, and log those that are let through."""
+    """Tell whether each request to restart a pile could be sent, and log those that are let through.
+
+    A pile that is unknown, held or already restarting is refused. Of the others, one that never sent a
+    beat is ``unmanaged``, and one that has been silent for seven seconds is ``unreachable`` and goes
+    OFFLINE.
+    """
     tables = read_tables(spark, data_dir, "api_message", "charging_pile", "device_frame")
     gated = materialize(devices.restart_gate(*tables))
     with Warehouse(spark, output_dir).transaction() as changes:
@@ -97,7 +114,11 @@ def restart_request_gate(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def build_operation_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Derive one audit trail of the status changes to orders, piles and users, and add it to ``operation_log``."""
+    """Reconstruct who changed which order, pile or user when, and add it to ``operation_log``.
+
+    Order steps, pile steps, freezes and restarts are each replayed from the stored tables on their own.
+    A log id derives from the change itself, so a rerun adds nothing.
+    """
     names = ("api_message", "charging_order", "charging_pile", "app_user")
     messages, orders, piles, users = read_tables(spark, data_dir, *names)
     order_changes, pile_changes, freezes = side_by_side(

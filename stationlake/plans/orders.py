@@ -10,21 +10,37 @@ from stationlake.sources.tables import read_tables
 
 
 def user_order_pages(spark: SparkSession, data_dir: str, page_size: int = orders.DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Every user's order history as pages, newest first, with station and pile details and totals."""
+    """Lay out each user's orders in pages, newest first, so that the app can fetch any page by key.
+
+    One row per order, with its station and pile, its page among all the user's orders, and its page
+    among those of the same status.
+    """
     return orders.pages(*read_tables(spark, data_dir, "charging_order", "charging_station", "charging_pile"), page_size)
 
 
 def admin_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every order search by phone fragment and status with its requested page."""
+    """Run all logged order searches at once, giving each the page that it asked for.
+
+    A search names a fragment of the user's phone, taken literally, and perhaps a status. Matches run
+    newest first and carry their ``total``. Searches with a bad field are skipped.
+    """
     names = ("api_message", "charging_order", "app_user", "charging_station", "charging_pile")
     return orders.order_search(*read_tables(spark, data_dir, *names))
 
 
 def admin_user_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every user search by phone fragment with a summary of its matches."""
+    """Run all logged user searches at once, giving each the count and the balances of its matches.
+
+    A search names a fragment of the phone, taken literally; an empty one matches everybody. A search
+    without matches has a row of zeros.
+    """
     return orders.user_search(*read_tables(spark, data_dir, "api_message", "app_user"))
 
 
 def active_order_progress(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
-    """Every user's current order with the time, energy and cost run up so far."""
+    """Give what the app's home screen shows: each user's newest unfinished order and their balance.
+
+    An order that is charging is billed up to ``now`` at its pile's rated power; others keep their
+    stored figures.
+    """
     return orders.progress(*read_tables(spark, data_dir, "charging_order", "charging_pile", "app_user"), now)

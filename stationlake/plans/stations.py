@@ -16,12 +16,19 @@ from stationlake.sources.warehouse import Warehouse
 
 
 def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every station with its full price, pile counts, online rate and present occupancy."""
+    """Give the station list: each station's full price and how many of its piles are free, online and in use.
+
+    A reserved pile counts as in use. A station without piles has zeros.
+    """
     return fleet.station_summary(*read_tables(spark, data_dir, "charging_station", "charging_pile"))
 
 
 def pile_lifetime_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild every pile's lifetime counters from settled orders, and publish them as ``pile_lifetime``."""
+    """Recount each pile's charges, minutes and energy from completed orders, and publish ``pile_lifetime``.
+
+    The counters are derived afresh rather than added to, so they cannot drift and a rerun changes
+    nothing.
+    """
     warehouse = Warehouse(spark, output_dir, data_dir)
     tables = map(warehouse.read, ("charging_pile", "charging_station", "charging_order"))
     return warehouse.publish("pile_lifetime", fleet.lifetime_totals(*tables))
@@ -30,7 +37,11 @@ def pile_lifetime_totals(spark: SparkSession, data_dir: str, output_dir: str | N
 def station_downtime(
     spark: SparkSession, data_dir: str, log_start: datetime = SNAPSHOT_AT, log_end: datetime = GATEWAY_LOG_END
 ) -> DataFrame:
-    """Measure the pile minutes that each station lost to faults and silence, per hour of the gateway's log."""
+    """Measure the pile minutes that each station lost to faults and silence, per hour of the gateway's log.
+
+    Piles start from their stored status and follow their devices' faults, timeouts and greetings. Hours
+    in which nothing was down have no row. ``uptime`` is the share of pile time not lost.
+    """
     frames, piles = read_tables(spark, data_dir, "device_frame", "charging_pile")
     signals = materialize(liveness.signals(frames, with_events=True))
     events = liveness.device_events(liveness.merged_spells(signals), signals.dropna(subset="action"), instant(log_end))
@@ -39,7 +50,11 @@ def station_downtime(
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every nearby search with the closest open stations and their free piles."""
+    """Run all logged nearby searches at once, giving each its closest open stations with price and free piles.
+
+    A search may name a district and a list length. Distances are rounded to 10 m, ties go to the lower
+    station id, and no station is too far. Searches with a bad field are skipped.
+    """
     tables = read_tables(spark, data_dir, "api_message", "charging_station", "charging_pile")
     return station_search.nearby(*tables).drop("received_at", "user_id")
 
@@ -53,18 +68,30 @@ def nearest_stations_with_favorites(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_nearest_stations(spark: SparkSession, data_dir: str, count: int = 5, slack: float = 1.1) -> DataFrame:
-    """Find near open stations for every searched position, at most ``slack`` times as far as the nearest."""
+    """Find near open stations for each searched position, with less work than the exact search.
+
+    The k-th station found is at most ``slack`` times as far away as the true k-th nearest. The
+    distances given are exact.
+    """
     return station_search.roughly_nearby(*read_tables(spark, data_dir, "api_message", "charging_station"), count, slack)
 
 
 def recommend_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every recommendation request with near stations that have room and the lowest forecast load."""
+    """Steer each user who asked for a recommendation to the quietest of their 50 nearest stations.
+
+    A station qualifies if it has a free pile now and its latest forecast for the requested horizon
+    expects one too. The lowest forecast load comes first, then the shortest distance.
+    """
     tables = read_tables(spark, data_dir, "api_message", "charging_station", "charging_pile", "prediction")
     return station_search.recommended(*tables)
 
 
 def favorite_station_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply favorite toggles, publish ``favorite`` and ``refused_toggle``, and list each user's favorites."""
+    """Work out each user's favorite stations from their toggles, and list them newest first with free piles.
+
+    The pairs are published as ``favorite``. Toggles by unknown or frozen users, or for unknown
+    stations, go to ``refused_toggle``.
+    """
     warehouse = Warehouse(spark, output_dir, data_dir)
     stations = warehouse.read("charging_station")
     toggles = favorites.judged_toggles(warehouse.read("api_message"), warehouse.read("app_user"), stations)
@@ -75,7 +102,11 @@ def favorite_station_lists(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def station_detail_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide for every station lookup whether the user may see the station."""
+    """Tell for each station lookup whether the station is shown, and with how many piles.
+
+    Anybody sees an open station. A closed one is shown only to users who had it as a favorite at that
+    moment.
+    """
     tables = read_tables(spark, data_dir, "api_message", "app_user", "charging_station", "charging_pile")
     return favorites.detail_visibility(*tables)
 
@@ -100,7 +131,11 @@ def create_stations_with_piles(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def decode_route_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode delta-coded routes into points; damaged routes are refused whole and go to ``refused_route``."""
+    """Turn the map service's replies into the latitude and longitude of each point, ready to draw.
+
+    Each point is coded as a step from the one before, so one bad value spoils all that follow. A
+    damaged route is therefore refused whole, and published with the reason as ``refused_route``.
+    """
     rows = materialize(routes.decoded(read_table(spark, data_dir, "api_message")))
     Warehouse(spark, output_dir).publish("refused_route", rows.select("message_id", "refusal").dropna())
     return rows.where(F.col("refusal").isNull()).drop("refusal")

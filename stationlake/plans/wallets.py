@@ -14,13 +14,21 @@ from stationlake.sources.warehouse import Warehouse
 
 
 def wallet_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge recharges, memberships and paid orders into ``wallet_ledger``, with a running balance per user."""
+    """Publish each user's account statement as ``wallet_ledger``, with the balance after every entry.
+
+    Entries are successful recharges and membership purchases, and completed orders. Amounts count as
+    stored, so double postings show.
+    """
     warehouse = Warehouse(spark, output_dir, data_dir)
     return warehouse.publish("wallet_ledger", wallets.ledger(*map(warehouse.read, ("wallet_record", "charging_order"))))
 
 
 def wallet_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare every stored balance with what its history implies; mismatches go to ``wallet_mismatch``."""
+    """Find wallets whose stored balance has drifted from their recharges less their spending.
+
+    One row per user. Unpaid bills are shown but not deducted. Wallets that differ are published as
+    ``wallet_mismatch``.
+    """
     warehouse = Warehouse(spark, output_dir, data_dir)
     report = materialize(wallets.reconciliation(*map(warehouse.read, ("app_user", "wallet_record", "charging_order"))))
     warehouse.publish("wallet_mismatch", report.where(~F.col("reconciled")))
@@ -114,13 +122,21 @@ def purchase_memberships(
 
 
 def wallet_request_replay(spark: SparkSession, data_dir: str, catalogue_path: str | None = None) -> DataFrame:
-    """Replay recharges, purchases and settlements together, so that each sees the balance the others left."""
+    """Work out each user's closing balance from their recharges, card purchases and settlements in turn.
+
+    A payment goes through only if the balance at that moment covers it. A request succeeds at most
+    once, and one that failed may be tried again.
+    """
     tables = read_tables(spark, data_dir, "api_message", "app_user", "charging_order")
     return wallets.request_replay(*tables, read_catalogue(spark, catalogue_path))
 
 
 def membership_expiry_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the expiry that each recorded purchase led to, and the unbroken spells of membership."""
+    """Work out the period that each recorded membership purchase paid for.
+
+    A card bought early starts when the one before it ends, so no days are lost. ``spell_no`` rises
+    whenever the membership had lapsed.
+    """
     return memberships.expiry_chain(read_table(spark, data_dir, "wallet_record"))
 
 
@@ -133,7 +149,11 @@ def membership_product_sales(spark: SparkSession, data_dir: str, catalogue_path:
 def refresh_membership_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = SNAPSHOT_AT
 ) -> DataFrame:
-    """Bring every account's membership up to date, and merge the changed ones into ``app_user``."""
+    """Recompute each account's membership from its expiry, and merge the changed accounts into ``app_user``.
+
+    The stored flag dates from the user's last login and may be stale. Lapsed members lose their
+    discount; accounts from before memberships existed get the defaults.
+    """
     warehouse = Warehouse(spark, output_dir, data_dir)
     refreshed = memberships.refreshed(warehouse.read("app_user"), now)
     values = refreshed.where("changed").select(
