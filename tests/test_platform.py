@@ -33,8 +33,9 @@ def assert_equals_replay_in_turn(spark, tables: Tables, output: str) -> Warehous
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_equals_replay_in_turn(spark, request, output, tables):
-    assert_equals_replay_in_turn(spark, request.getfixturevalue(tables), output)
+def test_equals_replay_in_turn(spark, sample, awkward, tmp_path_factory, together, tables):
+    inputs, folder = {"sample": sample, "awkward": awkward}, tmp_path_factory.getbasetemp() / "platform"
+    together(lambda tables: assert_equals_replay_in_turn(spark, inputs[tables], str(folder / tables)))
 
 
 def test_a_fault_bills_the_order_and_the_unpaid_bill_blocks_the_next_booking(spark, make_tables, output):
