@@ -93,15 +93,15 @@ def readable(frames: DataFrame, *frame_types: str) -> DataFrame:
     return parsed.where(is_type(*frame_types)).drop("line", "names_own_pile")
 
 
-def greetings(frames: DataFrame, piles: DataFrame) -> DataFrame:
-    """The ``CONNECTION`` of each accepted greeting, with its place in the log as ``greeted``."""
+def first_greetings(frames: DataFrame, piles: DataFrame) -> DataFrame:
+    """Per ``CONNECTION`` with an accepted greeting, the first one's place in the log as ``greeted``."""
     parsed = _with_stored_pile_no(_parsed(frames.where(_may_have_type(HELLO)), (HELLO,)), piles)
     accepted = parsed.where(is_type(HELLO) & F.col("names_own_pile") & _greets_well())
-    return accepted.select(*CONNECTION, frame_order().alias("greeted"))
+    return accepted.groupBy(*CONNECTION).agg(F.min(frame_order()).alias("greeted"))
 
 
-def judged(frames: DataFrame, piles: DataFrame, first_greetings: DataFrame) -> DataFrame:
-    """Parse frames and add their ``verdict``, given the first of each connection's :func:`greetings`."""
+def judged(frames: DataFrame, piles: DataFrame, greetings: DataFrame) -> DataFrame:
+    """Parse frames and add their ``verdict``, given the :func:`first_greetings` of all frames so far."""
     verdict = first_that_applies(
         (_line_bytes() == 0, "empty"),
         (_line_bytes() > MAX_FRAME_BYTES, "oversized"),
@@ -115,7 +115,7 @@ def judged(frames: DataFrame, piles: DataFrame, first_greetings: DataFrame) -> D
     )
     return (
         _with_stored_pile_no(_parsed(frames, FRAME_TYPES), piles)
-        .join(first_greetings, list(CONNECTION), "left")
+        .join(greetings, list(CONNECTION), "left")
         .withColumn("verdict", verdict)
         .drop("stored_pile_no", "names_own_pile", "greeted")
     )

@@ -270,6 +270,7 @@ class Transaction:
         while count and count % PARTS_PER_MERGE == 0:
             count, due = count // PARTS_PER_MERGE, due + PARTS_PER_MERGE - 1
         if due > 1:
+            self.wait(name)
             rows = self.warehouse._scan(StructType.fromJson(table["schema"]), parts[-due:])
             parts = [*parts[:-due], self._write_rows(name, rows)]
         self._tables[name] = {**table, "parts": [*parts, part], "appends": table["appends"] + 1}

@@ -32,28 +32,20 @@ def stream_device_ingest(
     is_accepted = F.col("verdict") == "accepted"
 
     def publish(frames: DataFrame, changes: Transaction) -> None:
-        quarantine = warehouse.read_if_published("rejected_frame")
-        hellos = devices.greetings(frames, piles)
-        fresh = unseen(frames.distinct(), warehouse.read_if_published("accepted_frame"), quarantine, bounded_by=frames)
-        waiting = None
+        stored, quarantine = map(warehouse.read_if_published, ("accepted_frame", "rejected_frame"))
+        greetings = devices.first_greetings(frames, piles)
+        due, waiting = unseen(frames.distinct(), stored, quarantine, bounded_by=frames), None
         if quarantine is not None:
-            hellos = job.settle(hellos)
-            waiting = quarantine.where(F.col("verdict") == "no_hello").join(hellos, _CONNECTION, "left_semi")
-            waiting = job.settle(waiting.select(*_RAW_FRAME))
-            fresh = union_all(fresh, waiting)
-        greetings = job.with_stored(hellos, "greeting", _CONNECTION).groupBy(*_CONNECTION)
-        changes.upsert("greeting", greetings.agg(F.min("greeted").alias("greeted")), _CONNECTION)
-
-        judged = devices.judged(fresh, piles, changes.read("greeting"))
+            greetings = job.settle(greetings)
+            waiting = job.settle(_waiting_for(greetings, quarantine))
+            due = union_all(due, waiting)
+
+        judged = devices.judged(due, piles, _store_greetings(job, changes, greetings))
         judged = judged.withColumn("line", F.when(~is_accepted, F.col("line")))
         rejected = changes.append_where("accepted_frame", judged, is_accepted, without=["line", "verdict"])
         released = None if waiting is None else waiting.join(rejected, "frame_id", "left_anti")
         changes.upsert("rejected_frame", rejected.select(*_RAW_FRAME, "verdict"), ["frame_id"], deleted=released)
-
-        beats = changes.written("accepted_frame").where(devices.is_type(*devices.BEATS))
-        beats = beats.select("pile_id", F.col("logged_at").alias("last_beat_at"))
-        per_pile = job.with_stored(beats, "pile_heartbeat", ["pile_id"]).groupBy("pile_id")
-        changes.upsert("pile_heartbeat", per_pile.agg(F.max("last_beat_at").alias("last_beat_at")), ["pile_id"])
+        _store_last_beats(job, changes, changes.written("accepted_frame"))
 
     job.run("device_frame", publish)
     accepted = warehouse.read("accepted_frame").withColumn("verdict", F.lit("accepted"))
@@ -123,3 +115,22 @@ def stream_station_power(
 
     job.run("device_frame", publish)
     return warehouse.read("station_power")
+
+
+def _waiting_for(greetings: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The raw frames that were rejected for want of a greeting on a connection that has one now."""
+    ungreeted = quarantine.where(F.col("verdict") == "no_hello").select(*_RAW_FRAME)
+    return ungreeted.join(greetings, _CONNECTION, "left_semi")
+
+
+def _store_greetings(job: StreamJob, changes: Transaction, greetings: DataFrame) -> DataFrame:
+    """Keep each connection's earliest greeting, and give those of all connections."""
+    per_connection = job.with_stored(greetings, "greeting", _CONNECTION).groupBy(*_CONNECTION)
+    changes.upsert("greeting", per_connection.agg(F.min("greeted").alias("greeted")), _CONNECTION)
+    return changes.read("greeting")
+
+
+def _store_last_beats(job: StreamJob, changes: Transaction, accepted: DataFrame) -> None:
+    beats = accepted.where(devices.is_type(*devices.BEATS)).select("pile_id", F.col("logged_at").alias("last_beat_at"))
+    per_pile = job.with_stored(beats, "pile_heartbeat", ["pile_id"]).groupBy("pile_id")
+    changes.upsert("pile_heartbeat", per_pile.agg(F.max("last_beat_at").alias("last_beat_at")), ["pile_id"])
