@@ -216,6 +216,52 @@ def test_every_counted_violation_has_its_row(runs):
     assert stored == Counter({(row["table_name"], row["column_name"]): row["violations"] for row in run.result})
 
 
+def test_the_quality_document_repeats_the_report_and_lists_the_stations(runs):
+    run = runs("session_quality_report")
+    document = json.loads(joined_parts(run.output.path("quality_report")))
+    accepted = {scope: figures["qualityCounters"]["accepted_rows"] for scope, figures in document["scopes"].items()}
+    assert accepted == {row["scope"]: row["accepted_rows"] for row in run.result}
+    assert (document["schemaVersion"], document["calendarTimezone"]) == ("1.0", "America/New_York")
+    assert document["stationIds"] == sorted(set(ids(runs("classify_sessions").where(verdict="accepted"), "station_id")))
+
+
+def test_stations_without_a_sound_week_are_reported_with_the_reason(runs):
+    reasons = {
+        row["station_id"]: "too_short" if row["sound"] else "unsound"
+        for row in runs("validate_load_history").result
+        if not row["sound"] or row["row_count"] < 168
+    }
+    left_out = runs("forecast_inference_rows").table("left_out_station")
+    assert {station_id: row["reason"] for station_id, row in left_out.items()} == reasons
+
+
+def test_every_forecast_message_has_items_or_is_reported(runs, awkward):
+    run = runs("check_prediction_items")
+    without_items = values_of(run.output.read("empty_document"), "message_id")
+    assert sorted([*set(ids(run.result)), *without_items]) == ids(log_of(awkward, "PREDICTION_IMPORT"))
+
+
+def test_favorites_are_stored_once_and_refused_toggles_with_their_reason(runs):
+    run = runs("favorite_station_lists")
+    pairs = sorted({(row["user_id"], row["station_id"]) for row in run.result})
+    assert values_of(run.output.read("favorite"), "user_id", "station_id") == pairs
+    refusals = set(values_of(run.output.read("refused_toggle"), "refusal"))
+    assert refusals == {"unknown_user", "user_frozen", "unknown_station"}
+
+
+def test_every_push_is_accepted_or_reported(runs, awkward):
+    run = runs("stream_topic_latest")
+    faults = values_of(run.output.read("ignored_push"), "fault")
+    assert set(faults) == {"broken_payload", "unknown_topic", "data_not_an_object"}
+    assert len(faults) + sum(row["accepted"] for row in run.result) == len(log_of(awkward, "DASHBOARD_UPDATE"))
+
+
+def test_each_finished_restart_is_logged(runs):
+    run = runs("stream_restart_outcomes")
+    finished = [(row["pile_id"], row["finished_at"], row["after_status"]) for row in run.where() if row["finished_at"]]
+    assert values_of(run.output.read("operation_log"), "target_id", "created_at", "after_status") == sorted(finished)
+
+
 def test_every_route_is_decoded_or_refused(runs, awkward):
     run = runs("decode_route_points")
     assert sorted([*set(ids(run.result)), *run.table("refused_route")]) == ids(log_of(awkward, "MAP_ROUTE_PLAN"))

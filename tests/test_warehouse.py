@@ -1,5 +1,7 @@
 """Publishing is all or nothing, and tables stay cheap to read however often they change."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -84,6 +86,12 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_scratch_scope_removes_what_was_written_in_it_and_nothing_else(spark):
     before = materialize(rows(spark, 0, 1))
     with scratch_scope(spark):
