@@ -29,22 +29,24 @@ class PrefixScheme:
         The grouping suits the smaller set of a pair, so there are signatures for each scale it may have.
         """
         order = np.lexsort((tokens, frequencies))
-        tokens, classes = tokens[order], np.searchsorted(self.class_limits, frequencies[order])
+        tokens, classes = tokens[order], np.searchsorted(self._usable_limits(), frequencies[order])
         least_overlap = -(-size * self.percent // 100)
+        unshared, may_miss = size - len(tokens), size - least_overlap
         scales = range(least_overlap.bit_length() - 1, size.bit_length())
-        parts = [self._combinations(tokens, classes, size - len(tokens), size - least_overlap, scale) for scale in scales]
+        parts = [self._combinations(tokens, classes, unshared, may_miss, scale) for scale in scales]
         signatures, missed = zip(*parts, strict=True)
         return np.concatenate(signatures), np.concatenate(missed)
 
-    def _groups_per_class(self, size: int) -> int:
-        """About one per token of the prefix, but so few that similar sets share a whole combination in one."""
-        uncombined = max(1, sum(range(len(self.class_limits) + 1)))
-        return min(size * (100 - self.percent) // 100, (size * self.percent - 1) // (100 * uncombined))
+    def _usable_limits(self) -> list[int]:
+        """Similar sets must share more tokens than all groups can hold without completing a combination."""
+        numbered = enumerate(self.class_limits, 1)
+        return [limit for n, limit in numbered if n * (n + 1) // 2 * (100 - self.percent) < self.percent]
 
     def _combinations(
         self, tokens: np.ndarray, classes: np.ndarray, unshared: int, may_miss: int, scale: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        groups = self._groups_per_class(1 << scale)
+        """Each frequent class has one group per token of a plain prefix at this scale."""
+        groups = (1 << scale) * (100 - self.percent) // 100
         partners = classes if groups else np.zeros_like(classes)
         group = partners * groups + (mix(tokens) % max(groups, 1)).astype(np.int64)
         by_group = np.argsort(group, kind="stable")
@@ -57,7 +59,7 @@ class PrefixScheme:
         tokens, partners, earlier, missed = (column[by_group] for column in (tokens, partners, earlier, missed))
         last = first = np.flatnonzero(in_prefix[by_group])
         signatures = combine(tokens[last], np.full(len(last), scale))
-        for taken in range(len(self.class_limits)):
+        for taken in range(partners[last].max(initial=0)):
             grows = partners[last] > taken
             choices = np.where(grows, earlier[first], 1)
             first = ranges(first - grows * choices, choices)
