@@ -46,11 +46,11 @@ _HELP = {
     "batch_id": "the id under which the forecasts are published",
     "calendar_timezone": "the time zone of the hour, weekday and month features",
     "output_timezone": "the time zone in which the document states its times",
-    "max_trees": "the most boosting iterations",
+    "max_trees": "the number of boosting rounds",
     "learning_rate": "the weight of each further tree",
     "max_depth": "the levels of a tree",
     "stop_early": "end boosting once the validation error stops falling",
-    "station_indicators": "give the model one 0/1 feature per station instead of the station's mean load",
+    "station_indicators": "also give the model one 0/1 feature per station",
     "with_model_input": "add the assembled feature vector",
     "catalogue_path": "Parquet table of membership cards, instead of the standard ones",
     "must_pass": "fail if there is any finding",
