@@ -90,6 +90,7 @@ fields AS (
         WHEN start_at IS NULL OR duration_seconds IS NULL OR energy_kwh IS NULL THEN 'invalid'
         WHEN station_id IS NULL THEN 'unmapped'
         WHEN duration_seconds = 0 OR energy_kwh < 0 THEN 'invalid'
+        WHEN epoch(start_at) + duration_seconds > epoch(TIMESTAMP '9999-12-31 23:59:59') THEN 'invalid'
         WHEN start_at < TIMESTAMPTZ '2019-01-01 00:00:00+00' THEN 'before_from_date'
         ELSE 'accepted' END AS verdict,
         epoch(start_at)::BIGINT AS s, epoch(start_at)::BIGINT + duration_seconds AS e

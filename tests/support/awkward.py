@@ -74,15 +74,15 @@ class _Maker(random.Random):
                         self.pick("40.000", " .25", "0", "1.25e-5", "3.14159265358979"), *bad_energies
                     ),
                     "address_1": self.mostly(
-                        self.pick("test road", " Test\xa0\t Road ", "évrune st"), "Mobile", "mobile ", None
+                        self.pick("kiln quay", " Kiln\xa0\t Quay ", "évrune st"), "Mobile", "mobile ", None
                     ),
-                    "zip_postal_code": self.mostly("00000", " 00000", None),
+                    "zip_postal_code": self.mostly("04817", " 04817", None),
                 }
             )
         return rows + [{**row, "delivery_no": self.randint(1, 4)} for row in self.sample(rows, 80)]
 
     def mapping(self):
-        keys = ["TEST ROAD|00000", "ÉVRUNE ST|00000", "TEST ROAD|", *(f"UNUSED {n}|1" for n in range(4))]
+        keys = ["KILN QUAY|04817", "ÉVRUNE ST|04817", "KILN QUAY|", *(f"UNUSED {n}|1" for n in range(4))]
         ids = [1, 2, 999, 3, 4, 5, 6]
         return [
             {"source_key": key, "station_id": station, "source_port_count": 12, "label": self.pick("Yard", None)}

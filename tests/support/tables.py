@@ -16,9 +16,9 @@ NOON = datetime(2026, 3, 20, 12, tzinfo=UTC)
 _LONG_AGO = NOON - timedelta(days=400)
 _TARIFF = {"price_fen_per_kwh": 120, "service_fee_fen_per_kwh": 30}
 _PLAIN_VALUES = {
-    "raw_session": {"delivery_no": 1, "address_1": "Test Road", "zip_postal_code": "00000", "energy_kwh": "1"},
+    "raw_session": {"delivery_no": 1, "address_1": "Kiln Quay", "zip_postal_code": "04817", "energy_kwh": "1"},
     "station_mapping": {
-        "source_key": "TEST ROAD|00000",
+        "source_key": "KILN QUAY|04817",
         "station_id": 1,
         "source_port_count": 2,
         "project_pile_count": 4,
@@ -27,7 +27,7 @@ _PLAIN_VALUES = {
     "charging_station": {
         "station_no": "ST1",
         "station_name": "Depot",
-        "address": "Test Road",
+        "address": "Kiln Quay",
         "longitude": 116.4,
         "latitude": 39.9,
         **_TARIFF,
