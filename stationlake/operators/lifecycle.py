@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.domain import MESSAGE_ORDER, OCCUPIED_PILE_STATUSES
-from stationlake.functions.columns import all_present, holds, join_summary, look_up, named_struct, union_all
+from stationlake.domain import FULL_RATE_PERCENT, MESSAGE_ORDER, OCCUPIED_PILE_STATUSES
+from stationlake.functions.columns import all_present, holds, join_summary, look_up, named_struct, or_zero, union_all
+from stationlake.functions.money import member_fee
+from stationlake.functions.times import seconds_between
 from stationlake.operators.claims import grant_in_turn, moment
 from stationlake.operators.messages import arrival, of_type, serial_number
+from stationlake.operators.orders import charge_figures
 from stationlake.operators.timeline import FIRST, Timeline, running
 
 # Per request: the order's status before and after it, and the column that records its time.
@@ -51,7 +54,7 @@ def request_counts(steps: DataFrame) -> DataFrame:
 
 
 def moved_orders(orders: DataFrame, steps: DataFrame) -> DataFrame:
-    """The new rows of the orders that were opened or moved. Tariffs and bills are not this replay's concern."""
+    """The orders that were opened or moved, and whether each ``was_stopped``. :func:`priced` completes them."""
 
     def set_by(step: str, value: Column) -> Column:
         return F.max(F.when(F.col("message_type") == step, value))
@@ -64,7 +67,38 @@ def moved_orders(orders: DataFrame, steps: DataFrame) -> DataFrame:
     }
     moves = steps.where("applied").groupBy("order_id").agg(named_struct(**values).alias("new"))
     merged = {name: F.coalesce(f"new.{name}", name) for name in values}
-    return moves.join(orders, "order_id", "left").withColumns(merged).select(*orders.columns)
+    was_stopped = F.col("new.end_at").isNotNull().alias("was_stopped")
+    return moves.join(orders, "order_id", "left").withColumns(merged).select(*orders.columns, was_stopped)
+
+
+def priced(moved: DataFrame, piles: DataFrame, stations: DataFrame, users: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Rows of the order table from :func:`moved_orders`: opened ones with their tariff, stopped ones with their bill.
+
+    The tariff is that of the pile's station, less what a member or an own available coupon saves. This
+    replay refuses no booking for its pile, so a missing pile or station is recorded as 0 and costs nothing.
+    """
+    tariff = F.struct("station_id", "price_fen_per_kwh", F.col("service_fee_fen_per_kwh").alias("fee"))
+    places = piles.join(stations, "station_id", "left").select("pile_id", "power_kw", tariff.alias("place"))
+    rates = coupons.where(F.col("status") == "AVAILABLE").withColumnRenamed("discount_rate", "coupon_rate")
+    quoted = {
+        "pile_id": F.lit(0),
+        "station_id": F.col("place.station_id"),
+        "price_fen_per_kwh": F.col("place.price_fen_per_kwh"),
+        "service_fee_fen_per_kwh": member_fee("place.fee", F.col("is_member") == 1, "membership_discount_bps"),
+        "discount_rate": F.coalesce("coupon_rate", F.lit(FULL_RATE_PERCENT)),
+    }
+    billed = {
+        name: F.when(F.col("was_stopped"), figure).otherwise(or_zero(name))
+        for name, figure in charge_figures(seconds_between("start_at", "end_at"), or_zero("power_kw")).items()
+    }
+    return (
+        join_summary(moved, places, "pile_id", "left")
+        .join(users.select("user_id", "is_member", "membership_discount_bps"), "user_id", "left")
+        .join(rates.select("coupon_id", "user_id", "coupon_rate"), ["coupon_id", "user_id"], "left")
+        .withColumns({name: F.coalesce(name, or_zero(value)) for name, value in quoted.items()})
+        .withColumns(billed)
+        .select(*moved.drop("was_stopped").columns)
+    )
 
 
 def order_changes(steps: DataFrame) -> DataFrame:

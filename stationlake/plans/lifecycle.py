@@ -50,7 +50,8 @@ def order_lifecycle_replay(spark: SparkSession, data_dir: str, output_dir: str |
     """Apply order requests to ``charging_order`` in time order, refusing steps that are out of turn.
 
     Every request is recorded in ``order_request`` as applied or not, and a later run takes up only
-    those that are not recorded yet. Returns every order with its counts of both.
+    those that are not recorded yet. Opened orders get their tariff and stopped ones their bill, so that
+    they can be settled afterwards. Returns every order with its counts of applied and rejected requests.
     """
     warehouse = Warehouse(spark, output_dir, data_dir)
     orders = warehouse.read("charging_order")
@@ -58,7 +59,8 @@ def order_lifecycle_replay(spark: SparkSession, data_dir: str, output_dir: str |
         changes.append("order_request", lifecycle.order_steps(warehouse.unanswered("order_request"), orders))
         steps = changes.written("order_request")
         changes.append("rejected_order_request", steps.where(~F.col("applied")).drop("applied"))
-        changes.upsert("charging_order", lifecycle.moved_orders(orders, steps), ["order_id"])
+        terms = map(warehouse.read, ("charging_pile", "charging_station", "app_user", "coupon"))
+        changes.upsert("charging_order", lifecycle.priced(lifecycle.moved_orders(orders, steps), *terms), ["order_id"])
     return (
         warehouse.read("charging_order")
         .select("order_id", "user_id", "status", "start_at", "end_at", "paid_at", "cancelled_at")
