@@ -10,6 +10,7 @@ from stationlake.functions.columns import clip, first_that_applies, holds, or_ze
 from stationlake.functions.text import trimmed
 from stationlake.functions.times import DAY_MICROS, epoch_micros, quotient
 from stationlake.operators.messages import BODY, REQUEST, of_type, with_fields
+from stationlake.operators.ranking import numbered
 from stationlake.operators.spending import pay_in_turn
 from stationlake.operators.timeline import MAX, SUM, Timeline, earlier, running
 
@@ -28,12 +29,13 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
 
 
 def product_sales(records: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each card on sale with its terms, and the ``purchases``, ``buyers`` and revenue that the wallet records show."""
+    """Each card on sale with its terms, its ``position`` from the shortest on, and its sales in the wallet records."""
     figures = {"purchases": F.count("*"), "buyers": F.count_distinct("user_id"), "revenue_fen": F.sum("amount_fen")}
     sold = records.where((F.col("kind") == "MEMBERSHIP") & (F.col("status") == "SUCCESS"))
     sales = sold.groupBy("product_no").agg(*(figure.alias(name) for name, figure in figures.items()))
     on_sale = catalogue.where(F.col("status") == "ON_SALE").select(*CATALOGUE_COLUMNS).drop("status")
-    return on_sale.join(sales, "product_no", "left").fillna(0, list(figures))
+    listed = numbered(on_sale, ["duration_days", "product_no"], "position")
+    return listed.join(sales, "product_no", "left").fillna(0, list(figures))
 
 
 def purchase_requests(messages: DataFrame, catalogue: DataFrame) -> DataFrame:

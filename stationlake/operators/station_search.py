@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import HORIZONS, MESSAGE_ORDER
-from stationlake.functions.columns import join_summary
+from stationlake.functions.columns import join_summary, union_all
 from stationlake.functions.geo import valid_coordinates
 from stationlake.functions.money import total_price
 from stationlake.functions.text import trimmed
@@ -13,6 +13,7 @@ from stationlake.operators.fleet import with_pile_counts
 from stationlake.operators.messages import BODY, of_type, with_fields
 from stationlake.operators.neighbours import POINT, nearest
 from stationlake.operators.ranking import top_per_group
+from stationlake.sources.scratch import materialize
 
 # Default and greatest list lengths. Recommendations are drawn from the longest nearby list.
 NEARBY_DEFAULT, NEARBY_MAX = 20, 50
@@ -20,18 +21,13 @@ RECOMMENDED_DEFAULT, RECOMMENDED_MAX = 5, 20
 
 # The scope of a search that names no district.
 _ANYWHERE = ""
+_QUESTION = (*POINT, "horizon")
 
 
 def nearby(messages: DataFrame, stations: DataFrame, piles: DataFrame) -> DataFrame:
     """For each valid nearby search, the closest open stations, within its district if it names one."""
-    limit, district = BODY["limit"], BODY["district"]
-    searches = _searches(
-        of_type(messages, "STATION_LIST_NEARBY"),
-        k=F.when(limit.is_absent_or_null(), NEARBY_DEFAULT).otherwise(limit.whole_number(1, NEARBY_MAX)),
-        scope=F.when(district.is_absent_or_null(), _ANYWHERE).otherwise(trimmed(district.string())),
-    )
-    scopes = F.array_distinct(F.array(F.lit(_ANYWHERE), F.coalesce("district", F.lit(_ANYWHERE))))
-    found = nearest(_points(searches), _open_stations(stations, F.explode(scopes)), NEARBY_MAX, decimals=2)
+    searches = _nearby_searches(messages)
+    found = _nearest_in_scope(searches, stations)
     details = with_pile_counts(stations, piles).select(
         "station_id", "pile_count", "available_count", total_price().alias("total_price_fen_per_kwh")
     )
@@ -60,21 +56,60 @@ def recommended(messages: DataFrame, stations: DataFrame, piles: DataFrame, pred
         limit=limit.if_absent(RECOMMENDED_DEFAULT, limit.whole_number(1, RECOMMENDED_MAX)),
         horizon=horizon.if_absent("1h", F.translate(trimmed(horizon.string()), "H", "h")),
     ).where(F.col("horizon").isin(*HORIZONS))
-    free = piles.where(F.col("status") == "AVAILABLE").groupBy("station_id").agg(F.count("*").alias("available_count"))
-    offers = forecasts.latest(predictions).where(F.col("predicted_available_count") > 0).join(free, "station_id")
-
-    question = [*POINT, "horizon"]
     found = nearest(_points(searches), _open_stations(stations, F.lit(_ANYWHERE)), NEARBY_MAX, decimals=2)
-    candidates = found.join(searches.select(*question).distinct(), list(POINT)).join(offers, ["station_id", "horizon"])
-    order = ["predicted_load", "distance_km", F.desc("predicted_available_count"), "station_id"]
+    candidates = found.join(searches.select(*_QUESTION).distinct(), list(POINT))
     figures = ("distance_km", "predicted_load", "predicted_available_count", "available_count")
     return (
-        join_summary(searches, top_per_group(candidates, question, order, RECOMMENDED_MAX), question)
+        join_summary(searches, _best_offers(candidates, piles, predictions, RECOMMENDED_MAX), _QUESTION)
         .where(F.col("position") <= F.col("limit"))
         .select("message_id", "position", "station_id", *figures)
     )
 
 
+def nearby_with_recommendations(
+    messages: DataFrame, stations: DataFrame, piles: DataFrame, predictions: DataFrame
+) -> DataFrame:
+    """Each nearby list with its ``recommended`` stations marked, or those alone as a ``fallback`` if it is empty.
+
+    Both lists come from one search of the stations, and are merged per position rather than per request.
+    """
+    searches = materialize(_nearby_searches(messages))
+    widest = searches.withColumns({"scope": F.lit(_ANYWHERE), "k": F.lit(NEARBY_MAX)})
+    found = materialize(_nearest_in_scope(union_all(searches, widest), stations))
+    candidates = found.where(F.col("scope") == _ANYWHERE).withColumn("horizon", F.lit("1h"))
+    place, shown = ["longitude", "latitude"], ("position", "station_id", "distance_km")
+    offers = _best_offers(candidates, piles, predictions, RECOMMENDED_DEFAULT)
+    offers = materialize(offers.select(*place, *shown, F.lit(True).alias("recommended")))
+
+    flagged = found.join(offers.drop("position", "distance_km"), [*place, "station_id"], "left")
+    listed = join_summary(searches, flagged, POINT).where(F.col("position") <= F.col("k"))
+    unanswered = searches.join(found.where(F.col("position") == 1), list(POINT), "left_anti")
+    lists = union_all(listed, unanswered.join(offers, place).withColumn("fallback", F.lit(True)))
+    return lists.select("message_id", *shown, "recommended", "fallback").fillna(False)
+
+
+def _nearby_searches(messages: DataFrame) -> DataFrame:
+    limit, district = BODY["limit"], BODY["district"]
+    return _searches(
+        of_type(messages, "STATION_LIST_NEARBY"),
+        k=F.when(limit.is_absent_or_null(), NEARBY_DEFAULT).otherwise(limit.whole_number(1, NEARBY_MAX)),
+        scope=F.when(district.is_absent_or_null(), _ANYWHERE).otherwise(trimmed(district.string())),
+    )
+
+
+def _nearest_in_scope(searches: DataFrame, stations: DataFrame) -> DataFrame:
+    scopes = F.array_distinct(F.array(F.lit(_ANYWHERE), F.coalesce("district", F.lit(_ANYWHERE))))
+    return nearest(_points(searches), _open_stations(stations, F.explode(scopes)), NEARBY_MAX, decimals=2)
+
+
+def _best_offers(candidates: DataFrame, piles: DataFrame, predictions: DataFrame, limit: int) -> DataFrame:
+    """Per position and horizon, the least loaded of the candidates that have room now and later."""
+    free = piles.where(F.col("status") == "AVAILABLE").groupBy("station_id").agg(F.count("*").alias("available_count"))
+    offers = forecasts.latest(predictions).where(F.col("predicted_available_count") > 0).join(free, "station_id")
+    order = ["predicted_load", "distance_km", F.desc("predicted_available_count"), "station_id"]
+    return top_per_group(candidates.join(offers, ["station_id", "horizon"]), _QUESTION, order, limit)
+
+
 def _searches(requests: DataFrame, **fields: Column) -> DataFrame:
     """The requests whose position and further fields are all valid."""
     position = {

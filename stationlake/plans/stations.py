@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.defaults import GATEWAY_LOG_END, SNAPSHOT_AT
-from stationlake.functions.times import instant
+from stationlake.functions.times import hour_number, hour_start, instant
 from stationlake.operators import favorites, fleet, liveness, occupancy, routes, station_search
 from stationlake.operators.operation_log import LOG_KEY, LOG_TABLE, log_rows
 from stationlake.operators.ranking import next_id, numbered
@@ -35,18 +34,25 @@ def pile_lifetime_totals(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def station_downtime(
-    spark: SparkSession, data_dir: str, log_start: datetime = SNAPSHOT_AT, log_end: datetime = GATEWAY_LOG_END
+    spark: SparkSession, data_dir: str, log_start: datetime | None = None, log_end: datetime | None = None
 ) -> DataFrame:
     """Measure the pile minutes that each station lost to faults and silence, per hour of the gateway's log.
 
     Piles start from their stored status and follow their devices' faults, timeouts and greetings. Hours
-    in which nothing was down have no row. ``uptime`` is the share of pile time not lost.
+    in which nothing was down have no row. ``uptime`` is the share of pile time not lost. Unless its bounds
+    are given, the log runs from the full hour at or before its first frame to that at or after its last.
     """
     frames, piles = read_tables(spark, data_dir, "device_frame", "charging_pile")
+    micros = F.unix_micros("logged_at")
+    hours = frames.agg(hour_number(F.min(micros)), hour_number(F.max(micros) - 1) + 1).first()
+    start, end = (
+        instant(given) if given else hour_start(F.lit(hour or 0).cast("long"))
+        for given, hour in zip((log_start, log_end), hours, strict=True)
+    )
     signals = materialize(liveness.signals(frames, with_events=True))
-    events = liveness.device_events(liveness.merged_spells(signals), signals.dropna(subset="action"), instant(log_end))
+    events = liveness.device_events(liveness.merged_spells(signals), signals.dropna(subset="action"), end)
     moves = materialize(liveness.transitions(materialize(events), piles))
-    return occupancy.downtime(liveness.status_periods(moves, piles, instant(log_start), instant(log_end)), piles)
+    return occupancy.downtime(liveness.status_periods(moves, piles, start, end), piles)
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +92,16 @@ def recommend_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_search.recommended(*tables)
 
 
+def flag_recommended_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the list that the app shows for each nearby search, marking the stations it would also recommend.
+
+    Those are the five best for the next hour at the same position, whatever district and length the
+    search asked for. A search that finds nothing shows them instead, as a ``fallback``.
+    """
+    tables = read_tables(spark, data_dir, "api_message", "charging_station", "charging_pile", "prediction")
+    return station_search.nearby_with_recommendations(*tables)
+
+
 def favorite_station_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work out each user's favorite stations from their toggles, and list them newest first with free piles.
 

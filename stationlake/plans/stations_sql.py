@@ -42,13 +42,15 @@ LEFT JOIN charging_order o ON o.pile_id = p.pile_id AND o.status = 'COMPLETED'
 GROUP BY p.pile_id, p.station_id, station_name, pile_no, pile_type, p.status
 """
 
-NEAREST_STATIONS_SQL = f"""
-WITH searches AS (
+_NEARBY_SEARCHES = f"""
     SELECT message_id, {_POSITION},
         CASE WHEN (body ->> '$.limit') IS NULL THEN 20 ELSE {whole("limit", 1, 50)} END AS k,
         CASE WHEN (body ->> '$.district') IS NULL THEN '' ELSE {trimmed(string("district"))} END AS wanted
     FROM {requests("STATION_LIST_NEARBY")}
-), {_DISTANCES}, {PILE_COUNTS}
+"""
+
+NEAREST_STATIONS_SQL = f"""
+WITH searches AS ({_NEARBY_SEARCHES}), {_DISTANCES}, {PILE_COUNTS}
 SELECT message_id, (row_number() OVER (PARTITION BY message_id ORDER BY distance_km, station_id))::INT AS position,
     station_id, distance_km, pile_count, available_count, total_price_fen_per_kwh
 FROM distances JOIN pile_counts USING (station_id) WHERE wanted IN ('', district) QUALIFY position <= k
@@ -73,12 +75,7 @@ SELECT message_id, (row_number() OVER (PARTITION BY message_id ORDER BY km, stat
 FROM distances QUALIFY position <= 5
 """
 
-RECOMMEND_STATIONS_SQL = f"""
-WITH searches AS (
-    SELECT message_id, {_POSITION}, CASE WHEN {absent("limit")} THEN 5 ELSE {whole("limit", 1, 20)} END AS k,
-        CASE WHEN {absent("horizon")} THEN '1h' ELSE lower({trimmed(string("horizon"))}) END AS horizon
-    FROM {requests("PREDICTION_RECOMMENDATION")}
-), {_DISTANCES}, {PILE_COUNTS}, nearest AS (
+_RECOMMENDATIONS = f"""{_DISTANCES}, {PILE_COUNTS}, nearest AS (
     SELECT * FROM distances QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY distance_km, station_id) <= 50
 )
 SELECT message_id, (row_number() OVER w)::INT AS position, station_id, distance_km,
@@ -89,6 +86,26 @@ WINDOW w AS (PARTITION BY message_id ORDER BY predicted_load, distance_km, predi
 QUALIFY position <= k
 """
 
+RECOMMEND_STATIONS_SQL = f"""
+WITH searches AS (
+    SELECT message_id, {_POSITION}, CASE WHEN {absent("limit")} THEN 5 ELSE {whole("limit", 1, 20)} END AS k,
+        CASE WHEN {absent("horizon")} THEN '1h' ELSE lower({trimmed(string("horizon"))}) END AS horizon
+    FROM {requests("PREDICTION_RECOMMENDATION")}
+), {_RECOMMENDATIONS}"""
+
+FLAG_RECOMMENDED_STATIONS_SQL = f"""
+WITH listed AS MATERIALIZED ({NEAREST_STATIONS_SQL}), offered AS MATERIALIZED (
+    WITH searches AS (
+        SELECT message_id, lon, lat, 5 AS k, '1h' AS horizon
+        FROM ({_NEARBY_SEARCHES}) asked WHERE asked.k IS NOT NULL AND wanted IS NOT NULL
+    ), {_RECOMMENDATIONS}
+)
+SELECT message_id, l.position, station_id, l.distance_km, o.position IS NOT NULL AS recommended, false AS fallback
+FROM listed l LEFT JOIN offered o USING (message_id, station_id)
+UNION ALL
+SELECT message_id, position, station_id, distance_km, true, true FROM offered ANTI JOIN listed USING (message_id)
+"""
+
 FAVORITE_STATION_LISTS_SQL = f"""
 WITH {_TOGGLES}, {PILE_COUNTS}, pairs AS (
     SELECT user_id, station_id, received_at, message_id, count(*) OVER w AS toggles FROM toggles

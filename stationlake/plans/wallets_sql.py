@@ -50,8 +50,8 @@ FROM (
 """
 
 MEMBERSHIP_PRODUCT_SALES_SQL = """
-WITH cards(product_no, duration_days, sale_price_fen, service_fee_discount_bps) AS (
-    VALUES ('VIP-MONTH', 30, 64800, 8000), ('VIP-SEASON', 90, 99900, 8000)
+WITH cards(product_no, duration_days, sale_price_fen, service_fee_discount_bps, position) AS (
+    VALUES ('VIP-MONTH', 30, 64800, 8000, 1), ('VIP-SEASON', 90, 99900, 8000, 2)
 )
 SELECT c.*, count(record_id) AS purchases, count(DISTINCT user_id) AS buyers,
     coalesce(sum(amount_fen), 0)::BIGINT AS revenue_fen

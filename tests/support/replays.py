@@ -1,9 +1,10 @@
 """The order-dependent rules, applied one row at a time in plain Python, as the yardstick for the jobs."""
 
 import json
+import math
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from tests.support.tables import NOON, Tables, at
@@ -54,7 +55,7 @@ def readable_frames(tables: Tables) -> list[dict]:
     return [row | {"body": json_object(row["line"])} for row in frames]
 
 
-def device_events(frames: list[dict]) -> list[tuple]:
+def device_events(frames: list[dict], log_end: datetime = LOG_END) -> list[tuple]:
     """Faults, greetings and timeouts as (time, frame id, pile, action), in the order in which they apply."""
     events, last_beat, silence = [], {}, timedelta(seconds=7)
     for row in frames:
@@ -68,12 +69,12 @@ def device_events(frames: list[dict]) -> list[tuple]:
         if kind == "DEVICE_STATUS" and row["body"].get("status") == "FAULT":
             events.append((time, row["frame_id"], pile, "DEVICE_FAULT"))
     events += [(time + silence, 0, pile, "DEVICE_OFFLINE") for pile, time in last_beat.items()]
-    return [event for event in sorted(events) if event[3] != "DEVICE_OFFLINE" or event[0] <= LOG_END]
+    return [event for event in sorted(events) if event[3] != "DEVICE_OFFLINE" or event[0] <= log_end]
 
 
-def stream_pile_transitions(tables: Tables):
+def stream_pile_transitions(tables: Tables, log_end: datetime = LOG_END):
     piles, counts = tables.by_id("charging_pile"), Counter()
-    for time, _, pile_id, action in device_events(readable_frames(tables)):
+    for time, _, pile_id, action in device_events(readable_frames(tables), log_end):
         pile = piles.get(pile_id, {"status": "RESTARTING"})
         after = {"DEVICE_FAULT": "FAULT", "DEVICE_OFFLINE": "OFFLINE"}.get(action, "AVAILABLE")
         if pile["status"] in (after, "RESTARTING"):
@@ -95,17 +96,21 @@ def stream_pile_transitions(tables: Tables):
 
 def station_downtime(tables: Tables):
     piles, moves, lost = tables.by_id("charging_pile"), defaultdict(list), defaultdict(list)
-    for move in stream_pile_transitions(tables):
-        moves[move["pile_id"]].append((min(max(move["changed_at"], NOON), LOG_END), move["after_status"]))
+    logged = [(row["logged_at"] - NOON) / timedelta(hours=1) for row in tables.rows("device_frame")] or [0]
+    hours = [at(3600 * hour) for hour in range(math.floor(min(logged)), math.ceil(max(logged)) + 1)]
+    for move in stream_pile_transitions(tables, hours[-1]):
+        moves[move["pile_id"]].append((move["changed_at"], move["after_status"]))
     for pile_id, pile in piles.items():
-        for (start, status), (end, _) in pairwise([(NOON, pile["status"]), *moves[pile_id], (LOG_END, None)]):
-            if start < end and status in ("FAULT", "OFFLINE"):
-                lost[pile["station_id"]].append((pile_id, status, (end - start) / timedelta(minutes=1)))
+        for (start, status), (end, _) in pairwise([(hours[0], pile["status"]), *moves[pile_id], (hours[-1], None)]):
+            for hour, next_hour in pairwise(hours):
+                minutes = (min(end, next_hour) - max(start, hour)) / timedelta(minutes=1)
+                if minutes > 0 and status in ("FAULT", "OFFLINE"):
+                    lost[pile["station_id"], hour].append((pile_id, status, minutes))
     counts = Counter(pile["station_id"] for pile in piles.values())
-    for station_id, periods in lost.items():
+    for (station_id, hour), periods in lost.items():
         yield {
             "station_id": station_id,
-            "hour_start": NOON,
+            "hour_start": hour,
             "piles_down": len({pile_id for pile_id, _, _ in periods}),
             "fault_pile_minutes": sum(minutes for _, status, minutes in periods if status == "FAULT"),
             "offline_pile_minutes": sum(minutes for _, status, minutes in periods if status == "OFFLINE"),
