@@ -1,7 +1,8 @@
 """Finding the hashes that occur more than once in a corpus, where there is about one for every word.
 
 As a row each, such occurrences would take several times the corpus to shuffle. So they travel as
-arrays, one row per task and bucket, and there are as many buckets as keep each of them small.
+arrays, one row per task and bucket: first to the bucket of their hash, and those that repeat on to
+the bucket of their document. There are as many buckets as keep each of them small.
 
 A key that repeats within a task is settled there, and only one of its occurrences goes on to the
 key's bucket. A passage that a third of the corpus shares therefore does not make a large bucket.
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.arrays import as_lists, bounds_of, equal_groups, mix, owners, run_bounds
-from stationlake.llm.tasks import Chunks, map_chunks
+from stationlake.llm.arrays import as_lists, equal_groups, mix, owners, run_bounds
+from stationlake.llm.tasks import Chunks, map_batches, map_chunks
 from stationlake.session import task_slots
 
 OCCURRENCES_PER_TASK = 1_500_000
@@ -68,7 +69,8 @@ def _later_occurrences(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
     group = owners(np.diff(bounds))
     earliest = np.ones(len(repeated), bool)
     for column in (found.doc_ids[repeated], found.places[repeated]):
-        earliest &= column == np.minimum.reduceat(np.where(earliest, column, np.iinfo(np.int64).max), bounds[:-1])[group]
+        contenders = np.where(earliest, column, np.iinfo(np.int64).max)
+        earliest &= column == np.minimum.reduceat(contenders, bounds[:-1])[group]
     firsts = repeated[earliest][run_bounds(group[earliest])[:-1]]
     return repeated[~earliest], _one_per_hash(len(found.hashes), repeated, firsts)
 
@@ -84,31 +86,34 @@ def _search(docs: DataFrame, find: Finder, expected: int, key_type: str, judge:
     buckets = max(task_slots(docs.sparkSession), -(-expected // OCCURRENCES_PER_TASK))
     key_dtype = np.int32 if key_type == "int" else np.int64
 
+    def homeward(found: Occurrences, rows: np.ndarray) -> list:
+        return _packed(found, rows, mix(found.doc_ids[rows].astype(np.uint64)) % buckets, None)
+
     def deal(chunks: Chunks) -> Iterator[list]:
         for found in _gathered(map(find, chunks)):
             settled, undecided = judge(found)
             routes = found.hashes >> 32 if found.second_hashes is None else found.second_hashes
             yield _packed(found, undecided, routes[undecided] % buckets, key_dtype)
-            yield _packed(found, settled, mix(found.doc_ids[settled].astype(np.uint64)) % buckets, None)
+            yield homeward(found, settled)
 
-    def decide(batches: Chunks) -> Chunks:
+    def decide(batches: Chunks) -> Iterator[list]:
         undecided = []
         for batch in batches:
             undecided.append(_unpacked(batch.filter(batch["hashes"].is_valid())))
-            yield _by_document(_unpacked(batch.filter(batch["hashes"].is_null())))
+            yield batch.filter(batch["hashes"].is_null()).columns
         if undecided := [part for part in undecided if len(part.hashes)]:
             found = _joined(undecided)
-            yield _by_document(found.take(judge(found)[0]))
+            yield homeward(found, judge(found)[0])
+
+    def report(batches: Chunks) -> Iterator[list]:
+        if settled := [_unpacked(batch) for batch in batches]:
+            yield _by_document(_joined(settled))
 
     packed = f"bucket int, hashes array<{key_type}>, doc_ids array<long>, places array<long>"
     identified = docs.where(F.col("doc_id").isNotNull()).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return (
-        map_chunks(identified, deal, packed)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(decide, "doc_id long, found long, places array<long>")
-        .groupBy("doc_id")
-        .agg(F.sum("found").alias("found"), F.flatten(F.collect_list("places")).alias("places"))
-    )
+    by_hash = map_chunks(identified, deal, packed).repartitionById(buckets, "bucket")
+    by_document = map_batches(by_hash, decide, packed).repartitionById(buckets, "bucket")
+    return map_batches(by_document, report, "doc_id long, found long, places array<long>")
 
 
 def _gathered(parts: Iterable[Occurrences]) -> Iterator[Occurrences]:
@@ -146,12 +151,8 @@ def _unpacked(batch: pa.RecordBatch) -> Occurrences:
     return Occurrences(hashes, doc_ids, places if len(places) else None)
 
 
-def _by_document(found: Occurrences) -> pa.RecordBatch:
+def _by_document(found: Occurrences) -> list:
     order = np.argsort(found.doc_ids)
-    doc_ids = found.doc_ids[order]
-    bounds = run_bounds(doc_ids)
-    if found.places is None:
-        places = pa.nulls(len(bounds) - 1, pa.list_(pa.int64()))
-    else:
-        places = as_lists(found.places[order], bounds)
-    return pa.record_batch({"doc_id": doc_ids[bounds[:-1]], "found": np.diff(bounds), "places": places})
+    bounds = run_bounds(found.doc_ids[order])
+    places = pa.nulls(len(bounds) - 1) if found.places is None else as_lists(found.places[order], bounds)
+    return [found.doc_ids[order[bounds[:-1]]], np.diff(bounds), places]

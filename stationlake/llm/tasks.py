@@ -26,19 +26,18 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 Chunks = Iterator[pa.RecordBatch]
+Work = Callable[[Chunks], Iterable[Sequence]]
 
 
-def map_chunks(
-    docs: DataFrame,
-    work: Callable[[Chunks], Iterable[Sequence]],
-    schema: str,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> DataFrame:
-    """Give ``work`` each partition as chunks of about ``chunk_bytes`` of text; it yields columns of the schema."""
+def map_batches(rows: DataFrame, work: Work, schema: str) -> DataFrame:
+    """Give ``work`` the Arrow batches of each partition; it yields lists of the schema's columns."""
     target = to_arrow_schema(StructType.fromDDL(schema))
-    return _with_plain_text(docs).mapInArrow(
-        lambda batches: (_batch(columns, target) for columns in work(_chunks(batches, chunk_bytes))), schema
-    )
+    return rows.mapInArrow(lambda batches: (_batch(columns, target) for columns in work(batches)), schema)
+
+
+def map_chunks(docs: DataFrame, work: Work, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Like :func:`map_batches`, with the batches cut to about ``chunk_bytes`` of whole texts."""
+    return map_batches(_with_plain_text(docs), lambda batches: work(_chunks(batches, chunk_bytes)), schema)
 
 
 def annotate(
