@@ -58,7 +58,8 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
 
 def _passages(benchmark: DataFrame, passage_chars: int, min_chars: int) -> DataFrame:
     text = F.trim(F.regexp_replace("text", r"(?U)\s+", " "))
-    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"), F.length(text).cast("long").alias("size"))
+    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"))
+    items = items.withColumn("size", F.length("text").cast("long"))
     parts = F.ceil(F.col("size") / passage_chars)
     start, end = (F.floor(F.col("size") * (F.col("part") + step) / parts).cast("int") for step in (0, 1))
     return (
@@ -76,8 +77,9 @@ def _search(docs: DataFrame, passages: pa.Table, error_rate: float, column: str)
     def search(chunk: pa.RecordBatch) -> list:
         item_ids, index = shared.value
         matches = index.search(chunk["text"])
-        fields = {name: pa.array(matches[name].copy()) for name in ("passage", "start", "end", "edits")}
-        leaks = pa.StructArray.from_arrays([item_ids.take(fields.pop("passage")), *fields.values()], ["item_id", *fields])
+        fields = {"item_id": item_ids.take(matches["passage"].copy())}
+        fields |= {name: pa.array(matches[name].copy()) for name in ("start", "end", "edits")}
+        leaks = pa.record_batch(fields).to_struct_array()
         return [as_lists(leaks, np.searchsorted(matches["text"], np.arange(len(chunk) + 1)))]
 
     return annotate(docs, search, f"{column} array<struct<item_id: long, start: long, end: long, edits: long>>")

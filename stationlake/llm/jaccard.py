@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from stationlake.errors import require_within
 from stationlake.functions.columns import computed_once, join_summary
 from stationlake.llm.arrays import as_lists, bounds_of, from_lists, mix, owners, ranges, run_bounds, sums
-from stationlake.llm.components import connected_components
 from stationlake.llm.prefix_signatures import PrefixScheme
 from stationlake.llm.repeats import Occurrences, possibly_shared
-from stationlake.llm.tasks import Chunks, annotate, store, unused_name
+from stationlake.llm.tasks import Chunks, annotate, map_batches, store, unused_name
 from stationlake.llm.words import SpanHasher, Words
+from stationlake.operators.components import connected_components
+
+_SETS_AT_ONCE = 256
 
 
 def similar_groups(
@@ -117,10 +119,10 @@ def _linkable_sets(texts: DataFrame, leaders: DataFrame, n_shingles: int, width:
 def _postings(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """A ``signature`` and a ``member`` for each entry of the index. The least member is the most typical one."""
 
-    def sign(batches: Chunks) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Chunks) -> Iterator[list]:
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                yield _signed(batch.slice(first, 256), scheme)
+            for first in range(0, len(batch), _SETS_AT_ONCE):
+                yield _signed(batch.slice(first, _SETS_AT_ONCE), scheme)
 
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
@@ -132,13 +134,14 @@ def _postings(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     )
     schema = "set_id long, doc_id long, size long, oddness float, signature array<long>, missed array<long>"
     return (
-        shared.mapInArrow(sign, schema)
+        map_batches(shared, sign, schema)
         .select("set_id", "doc_id", "size", "oddness", F.inline(F.arrays_zip("signature", "missed")))
         .select("signature", F.struct("oddness", "doc_id", "set_id", "size", "missed").alias("member"))
     )
 
 
-def _signed(sets: pa.RecordBatch, scheme: PrefixScheme) -> pa.RecordBatch:
+def _signed(sets: pa.RecordBatch, scheme: PrefixScheme) -> list:
+    """A set's ``oddness`` is the mean of one over its tokens' frequencies."""
     entries, bounds = from_lists(sets["shared"])
     tokens, frequencies, bounds = entries[0::2].view(np.uint64), entries[1::2], bounds // 2
     signed = [
@@ -148,14 +151,8 @@ def _signed(sets: pa.RecordBatch, scheme: PrefixScheme) -> pa.RecordBatch:
     oddness = 1 - sums(1 - 1 / frequencies, bounds) / sets["size"].to_numpy()
     signatures, missed = zip(*signed, strict=True)
     bounds = bounds_of(list(map(len, signatures)))
-    return pa.record_batch(
-        {
-            **{name: sets[name] for name in ("set_id", "doc_id", "size")},
-            "oddness": oddness.astype(np.float32),
-            "signature": as_lists(np.concatenate(signatures).view(np.int64), bounds),
-            "missed": as_lists(np.concatenate(missed), bounds),
-        }
-    )
+    lists = (as_lists(np.concatenate(column).view(np.int64), bounds) for column in (signatures, missed))
+    return [sets["set_id"], sets["doc_id"], sets["size"], oddness.astype(np.float32), *lists]
 
 
 def _spanning_links(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
@@ -202,12 +199,11 @@ def _contested(postings: DataFrame, groups: DataFrame) -> DataFrame:
 def _pairs_across_groups(contested: DataFrame, percent: int) -> DataFrame:
     """Each pair is looked for from its smaller set, which may miss fewer tokens, and never within the largest group."""
     size, missed = F.col("member.size"), F.col("member.missed")
-    smaller = contested.where((100 + percent) * missed <= (100 - percent) * size).select(
-        "signature", F.col("outside").alias("meets"), F.col("member").alias("other"), F.col("group").alias("other_group")
-    )
+    smaller = contested.where((100 + percent) * missed <= (100 - percent) * size)
+    smaller = smaller.drop("members").withColumnsRenamed({"outside": "meets", "member": "other", "group": "its_group"})
     meets = F.explode(F.when(F.col("outside"), F.lit([True, False])).otherwise(F.lit([True])))
     pairs = contested.withColumn("meets", meets).join(smaller, ["signature", "meets"])
-    return pairs.where((F.col("group") != F.col("other_group")) & (F.col("other.size") <= size) & _may_link(percent))
+    return pairs.where((F.col("group") != F.col("its_group")) & (F.col("other.size") <= size) & _may_link(percent))
 
 
 def _may_link(percent: int) -> Column:
@@ -222,7 +218,7 @@ def _is_similar(shared: Column, both_sizes: Column, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The document ids of the candidate pairs that are similar."""
-    candidates = pairs.select(F.col("member.set_id").alias("set_id"), F.col("other.set_id").alias("other_set")).distinct()
+    candidates = pairs.select("member.set_id", "other.set_id").toDF("set_id", "other_set").distinct()
     compared = candidates.join(sets, "set_id").join(sets.toDF("other_set", "other_id", "other_tokens"), "other_set")
     shared, both_sizes = F.size(F.array_intersect("tokens", "other_tokens")), F.size("tokens") + F.size("other_tokens")
     judged = computed_once(compared, similar=_is_similar(shared, both_sizes, percent))

@@ -115,9 +115,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def _examples(labelled: DataFrame, learners: int, bits: int) -> DataFrame:
     """Sparse vectors, in one partition per learner and in a fixed random order."""
-    vectors = annotate(labelled, lambda chunk: _vectors(chunk["text"], bits), "features array<int>, values array<float>")
     return checkpointed(
-        vectors.where(F.size("features") > 0)
+        annotate(labelled, lambda chunk: _vectors(chunk["text"], bits), "features array<int>, values array<float>")
+        .where(F.size("features") > 0)
         .groupBy("doc_id", "label")
         .agg(F.min(F.struct("features", "values")).alias("vector"))
         .repartitionById(learners, F.pmod(F.hash("doc_id"), F.lit(learners)))

@@ -116,7 +116,10 @@ def _cut_nodes(rows: DataFrame, spans: list[float | None], shard_bytes: float) -
     first, end = F.col("shard"), F.col("shard_end")
     middle = first + F.shiftright(end - first, 1)
     goes_left = (middle > first) & (F.col("running") - F.col("weight") / 2 < middle * shard_bytes)
-    halves = {"shard": F.when(goes_left, first).otherwise(middle), "shard_end": F.when(goes_left, middle).otherwise(end)}
+    halves = {
+        "shard": F.when(goes_left, first).otherwise(middle),
+        "shard_end": F.when(goes_left, middle).otherwise(end),
+    }
     return placed.withColumns(halves).select(*rows.columns)
 
 

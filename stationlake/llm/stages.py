@@ -28,8 +28,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Texts without words always go. Where there is nothing to learn from, all others stay.
     """
     model = train_quality_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out()))
-    score = F.col("quality_score")
-    return _unpacked(score_quality(_packed(docs), model).where(score >= GOOD_SCORE if model.weights.any() else score > 0), docs)
+    is_good = F.col("quality_score") >= GOOD_SCORE if model.weights.any() else F.col("quality_score") > 0
+    return _unpacked(score_quality(_packed(docs), model).where(is_good), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     is_cut = F.col("n_removed") > 0
     cut = remove_repeats(_packed(docs)).where(~is_cut | (F.col("n_removed") < F.col("n_words")))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("rest", F.when(is_cut, F.col("rest").withField("n_chars", length)).otherwise(F.col("rest")))
+        corrected = F.col("rest").withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        cut = cut.withColumn("rest", F.when(is_cut, corrected).otherwise(F.col("rest")))
     return _unpacked(cut, docs)
 
 
@@ -69,12 +69,9 @@ def run_stages(spark: SparkSession, data_dir: str, stages: Iterable[tuple[str, S
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Put the other columns out of the way of those that an operator adds."""
-    return docs.select("doc_id", "text", F.struct(*(_quoted(name) for name in docs.columns if name != "text")).alias("rest"))
+    others = (f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text")
+    return docs.select("doc_id", "text", F.struct(*others).alias("rest"))
 
 
 def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
     return rows.select(*("text" if name == "text" else F.col("rest")[name].alias(name) for name in like.columns))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -100,7 +100,8 @@ def _fingerprints(chunk: pa.RecordBatch, width: int) -> Occurrences:
 
 
 def _checksums(words: Words) -> np.ndarray:
-    return (hash_bytes(words.data, words.text_bounds[:-1], words.text_bounds[1:]) >> _POSITION_BITS + 1).astype(np.int64)
+    hashes = hash_bytes(words.data, words.text_bounds[:-1], words.text_bounds[1:])
+    return (hashes >> _POSITION_BITS + 1).astype(np.int64)
 
 
 def _cut(texts: pa.Array, repeats: pa.ListArray, width: int) -> list:

@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def attach_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
-    """Add ``edits`` from a table of ``doc_id``, ``edit_no`` (their order), ``start``, ``length`` and ``replacement``."""
+    """Add ``edits`` from rows of ``doc_id``, ``edit_no`` (their order), ``start``, ``length`` and ``replacement``."""
     in_order = F.sort_array(F.collect_list(F.struct("edit_no", "start", "length", "replacement")))
     return docs.drop("edits").join(edits.groupBy("doc_id").agg(in_order.alias("edits")), "doc_id", "left")
 
