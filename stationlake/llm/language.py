@@ -42,7 +42,7 @@ class LetterGrams:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """One row of counts per text, all zero if it has no letter."""
-        points, bounds = code_points(texts, " ", "  ")
+        points, bounds = code_points(texts, "  ", "  ")
         codes = self._codes.take(points)
         pairs = (codes[:-2] * self._SHIFT + codes[1:-1]) * self._SPREAD
         triples = (pairs + codes[2:]) * self._SHIFT
