@@ -1,36 +1,25 @@
 """Booking requests: whether each may go ahead, at what tariff, and who wins when they compete."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.domain import FULL_RATE_PERCENT, MESSAGE_ORDER
-from stationlake.functions.columns import first_that_applies, holds, join_summary, union_all
+from stationlake.functions.columns import first_that_applies, join_summary, union_all
 from stationlake.functions.money import member_fee
-from stationlake.operators.folds import decide_sorted
+from stationlake.operators.components import connected_components
+from stationlake.operators.folds import relay
 from stationlake.operators.messages import arrival, first_per, of_type, serial_number
 from stationlake.operators.orders import busy_users
 from stationlake.operators.ranking import next_id, numbered
-from stationlake.session import fold_rows
+from stationlake.operators.rivals import first_served
+from stationlake.operators.timeline import Timeline
 from stationlake.sources.scratch import materialize
 
 TARIFF = ("station_id", "price_fen_per_kwh", "service_fee_fen_per_kwh", "discount_rate")
 
 _SIDES = ("user_id", "pile_id")
-_SAMPLES_PER_LEG = 32
-
-
-class _FirstComeFirstServed:
-    INPUTS = _SIDES
-
-    def __init__(self):
-        self.users, self.piles = set(), set()
-
-    def accepts(self, user, pile) -> bool:
-        if user in self.users or pile in self.piles:
-            return False
-        self.users.add(user)
-        self.piles.add(pile)
-        return True
 
 
 def judged(
@@ -112,20 +101,22 @@ def new_orders(admitted: DataFrame) -> DataFrame:
 def _admitted(candidates: DataFrame) -> DataFrame:
     """The candidates that taking them one by one would admit.
 
-    Two exact moves alternate until nothing is open. A candidate that is the earliest open one for
-    both its user and its pile must win; that settles most of them in parallel, however hot a key
-    is. Along a chain of conflicts it frees only one link at a time, so the other move decides a
-    bounded leg of the earliest open candidates in turn, which nothing later can affect.
+    A candidate that is the earliest open one for both its user and its pile must win. That settles
+    most of them in parallel, however hot a key is, and is repeated while it halves those still open.
+    Along a chain of conflicts it frees only one link at a time, so the rest is decided in turn: each
+    tangle of users and piles on its own, and a very large one in bounded legs.
     """
     still_open, admitted = candidates.select(*MESSAGE_ORDER, *_SIDES), []
+    before = still_open.count()
     while True:
-        move = _earliest_leg if len(admitted) % 2 else _unrivalled
-        admitted.append(materialize(move(still_open)))
-        for side in _SIDES:
-            still_open = still_open.join(admitted[-1], side, "left_anti")
-        still_open = materialize(still_open)
-        if still_open.isEmpty():
+        admitted.append(materialize(_unrivalled(still_open)))
+        still_open = materialize(_unblocked(still_open, admitted[-1]))
+        left = still_open.count()
+        if not left:
             return union_all(*admitted)
+        if 2 * left > before:
+            return union_all(*admitted, materialize(_admitted_in_turn(still_open)))
+        before = left
 
 
 def _unrivalled(still_open: DataFrame) -> DataFrame:
@@ -133,9 +124,18 @@ def _unrivalled(still_open: DataFrame) -> DataFrame:
     return first_per(still_open, ["user_id"], "pile_id").join(first_of_pile, "message_id", "left_semi")
 
 
-def _earliest_leg(still_open: DataFrame) -> DataFrame:
-    fraction = min(1.0, _SAMPLES_PER_LEG / fold_rows(still_open.sparkSession))
-    sample = still_open.sample(fraction, seed=0).orderBy(*MESSAGE_ORDER).limit(_SAMPLES_PER_LEG)
-    end_of_leg = sample.agg(F.when(F.count("*") == _SAMPLES_PER_LEG, F.max(arrival()))).scalar()
-    leg = still_open.where(~holds(arrival() > end_of_leg)).repartition(1).sortWithinPartitions(*MESSAGE_ORDER)
-    return decide_sorted(leg, [], _FirstComeFirstServed).where("accepted").drop("accepted")
+def _unblocked(candidates: DataFrame, admitted: DataFrame) -> DataFrame:
+    return candidates.join(admitted, "user_id", "left_anti").join(admitted, "pile_id", "left_anti")
+
+
+def _admitted_in_turn(candidates: DataFrame) -> DataFrame:
+    """Users and piles are nodes by hash. A collision would only join two tangles, which changes no decision."""
+
+    def decide(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        return first_served(rows.repartition(*keys).sortWithinPartitions(*order), F.lit(0), F.lit(1), F.lit(1))
+
+    user, pile = (F.xxhash64(F.lit(side), side).alias(side) for side in _SIDES)
+    tangles = connected_components(candidates.select(user, pile))
+    tangled = candidates.withColumn("node", user).join(tangles, "node", "left")
+    tangled = materialize(tangled.select(*candidates.columns, F.coalesce("component", "node").alias("tangle")))
+    return relay(Timeline.of(tangled, ["tangle"], MESSAGE_ORDER), decide, _unblocked).drop("tangle")

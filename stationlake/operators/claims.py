@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import as_column, holds, named_struct
-from stationlake.operators.folds import decide_in_turn, relay
+from stationlake.operators.folds import Rule, decide_in_turn, relay
 from stationlake.operators.timeline import MAX, SUM, Timeline, earlier, running
 from stationlake.sources.scratch import materialize
 
@@ -18,19 +18,7 @@ from stationlake.sources.scratch import materialize
 ALWAYS, NEVER = -(2**63), 2**63 - 1
 
 _FROM, _UNTIL = ("_from_time", "_from_id"), ("_until_time", "_until_id")
-
-
-class _Resource:
-    INPUTS = (*_FROM, *_UNTIL)
-
-    def __init__(self):
-        self.taken_until = None
-
-    def accepts(self, from_time, from_id, until_time, until_id) -> bool:
-        if self.taken_until is not None and (from_time, from_id) < self.taken_until:
-            return False
-        self.taken_until = (until_time, until_id)
-        return True
+_CLAIM = (*_FROM, *_UNTIL)
 
 
 def moment(time: Column | str, tie_break: Column | str) -> Column:
@@ -46,9 +34,21 @@ def grant_in_turn(claims: DataFrame, resource: Sequence[str], start: Column, end
     """
     ends = ((start, ALWAYS), (end, NEVER))
     bounds = [F.coalesce(bound[part], F.lit(unbounded)) for bound, unbounded in ends for part in ("time", "id")]
-    bounded = materialize(claims.withColumns(dict(zip(_Resource.INPUTS, bounds, strict=True))))
-    decided = decide_in_turn(Timeline.of(bounded, resource, _FROM), _Resource, _granted_on_hot_resources)
-    return decided.rows.drop(*_Resource.INPUTS)
+    bounded = materialize(claims.withColumns(dict(zip(_CLAIM, bounds, strict=True))))
+    decided = decide_in_turn(Timeline.of(bounded, resource, _FROM), _resource(), _granted_on_hot_resources)
+    return decided.rows.drop(*_CLAIM)
+
+
+def _resource() -> Rule:
+    def bound(claim: Column, columns: Sequence[str]) -> Column:
+        return _bound([claim[name] for name in columns])
+
+    return Rule(
+        _CLAIM,
+        start=_bound([F.lit(ALWAYS), F.lit(ALWAYS)]),
+        allows=lambda taken_until, claim: bound(claim, _FROM) >= taken_until,
+        after=lambda _, claim: bound(claim, _UNTIL),
+    )
 
 
 def _granted_on_hot_resources(claims: Timeline) -> DataFrame:
@@ -57,17 +57,17 @@ def _granted_on_hot_resources(claims: Timeline) -> DataFrame:
     stretches = (
         claims.scan(_contested_until=earlier(MAX, _bound(_UNTIL)))
         .scan(_stretch=running(SUM, _comes_after("_contested_until").cast("int")))
-        .rows.select(*keys, *_Resource.INPUTS)
+        .rows.select(*keys, *_CLAIM)
     )
 
     def resume(rows: DataFrame, granted: DataFrame) -> DataFrame:
         taken = granted.groupBy(*keys).agg(F.max(_bound(_UNTIL)).alias("_taken_until"))
         return rows.join(taken, keys, "left").where(_comes_after("_taken_until")).select(*rows.columns)
 
-    return relay(Timeline.of(materialize(stretches), keys, _FROM), _Resource, resume)
+    return relay(Timeline.of(materialize(stretches), keys, _FROM), _resource(), resume)
 
 
-def _bound(columns: Sequence[str]) -> Column:
+def _bound(columns: Sequence[Column | str]) -> Column:
     return named_struct(time=columns[0], id=columns[1])
 
 

@@ -1,93 +1,108 @@
 """Decisions that depend on the decisions before them, such as paying bills while the money lasts.
 
-No window can express these, so a rule of a few lines runs over the sorted Arrow batches of each
-key, keeping only its own state. Different keys are decided in parallel. A hot key is decided in a
-relay of bounded legs, each written down before the next starts, and between legs a join discards
-the rows that earlier decisions have already ruled out.
+No window can express these, so each key's rows are gathered in order and folded by a rule of column
+expressions. Different keys are decided in parallel. A hot key is decided in a relay of bounded legs,
+each written down before the next starts, and between legs a join discards the rows that earlier
+decisions have already ruled out.
 """
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
-from typing import ClassVar, Protocol
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
-from stationlake.functions.columns import holds, union_all
+from stationlake.functions.columns import all_present, first_that_applies, holds, named_struct, union_all
 from stationlake.functions.times import quotient
-from stationlake.operators.timeline import SLICE, Timeline
+from stationlake.operators.timeline import SLICE, Timeline, row_number
 from stationlake.session import fold_rows
 from stationlake.sources.scratch import materialize
 
 # The results of so many legs are written as one table, so that plans do not grow with a long relay.
 _LEGS_PER_PLAN = 8
+# A fold notes one byte per row, which is far cheaper to extend than an array.
+_ACCEPTED, _REFUSED, _REPEATED = b"A", b"N", b"R"
 
+# Adds ``accepted`` to rows, given their key and order columns.
+Decider = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
-class Rule(Protocol):
-    """The state of one key. ``accepts`` is given the ``INPUTS`` of each row in turn, never null."""
 
-    INPUTS: ClassVar[tuple[str, ...]]
-
-    def accepts(self, *inputs) -> bool:
-        """Decide one row and remember what follows from it."""
-
-
-def decide_sorted(rows: DataFrame, keys: Sequence[str], rule: type[Rule]) -> DataFrame:
-    """Add ``accepted`` to rows that are already partitioned by key and sorted."""
-    # Sent with the task, the rule also runs on executors that do not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[rule.__module__])
-    columns, key_width = [*keys, *rule.INPUTS], len(keys)
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = state = None
-        for batch in batches:
-            verdicts = []
-            for row in zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns), strict=True):
-                if row[:key_width] != key:
-                    key, state = row[:key_width], rule()
-                verdicts.append(state.accepts(*row[key_width:]))
-            yield batch.append_column("accepted", pa.array(verdicts, pa.bool_()))
-
-    return rows.mapInArrow(decide, StructType([*rows.schema, StructField("accepted", BooleanType())]))
+@dataclass(frozen=True)
+class Rule:
+    """How the rows of one key are decided in turn.
 
+    Attributes:
+        inputs: The columns that the rule reads. A null in one of them stops the job.
+        start: The state before the first row.
+        allows: Whether a state lets a row be accepted.
+        after: The state once a row is accepted.
+        once_per: A column of whose equal values at most one is accepted.
+    """
 
-def decide_in_turn(timeline: Timeline, rule: type[Rule], accept_hot: Callable[[Timeline], DataFrame]) -> Timeline:
+    inputs: Sequence[str]
+    start: Column
+    allows: Callable[[Column, Column], Column]
+    after: Callable[[Column, Column], Column]
+    once_per: str | None = None
+
+    def __call__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        complaint = F.raise_error(f"cannot decide a row that lacks one of {', '.join(self.inputs)}")
+        numbered = rows.withColumn("_turn", F.when(all_present(*self.inputs), turn).otherwise(complaint))
+        last_try = F.lit(None).cast("int")
+        if self.once_per:
+            last_try = F.lag("_turn").over(Window.partitionBy(*keys, self.once_per).orderBy("_turn"))
+        in_turn = F.sort_array(F.collect_list(F.struct("_turn", "_last_try", *rows.columns)))
+        gathered = numbered.withColumn("_last_try", last_try).groupBy(*keys).agg(in_turn.alias("row"))
+
+        folded = F.aggregate("row", named_struct(state=self.start, verdicts=F.lit(b"")), self._step)
+        decided = gathered.withColumn("verdict", F.split(folded["verdicts"].cast("string"), ""))
+        is_accepted = (F.col("verdict") == _ACCEPTED.decode()).alias("accepted")
+        paired = decided.select(F.inline_outer(F.arrays_zip("row", "verdict")))
+        return paired.select("row.*", is_accepted).drop("_turn", "_last_try")
+
+    def _step(self, so_far: Column, row: Column) -> Column:
+        state, verdicts = so_far["state"], so_far["verdicts"]
+
+        def noting(verdict: bytes, state: Column) -> Column:
+            return named_struct(state=state, verdicts=F.concat(verdicts, F.lit(verdict)))
+
+        return first_that_applies(
+            (F.substring(verdicts, row["_last_try"], 1) != F.lit(_REFUSED), noting(_REPEATED, state)),
+            (self.allows(state, row), noting(_ACCEPTED, self.after(state, row))),
+            otherwise=noting(_REFUSED, state),
+        )
+
+
+def decide_in_turn(timeline: Timeline, decide: Decider, accept_hot: Callable[[Timeline], DataFrame]) -> Timeline:
     """Add ``accepted`` to a timeline.
 
     ``accept_hot`` is given the rows of the hot keys, if there are any, and returns the accepted
     ones. It should settle what it can with windows and leave the rest to :func:`relay`.
     """
+    ordinary = decide(timeline.ordinary, timeline.keys, timeline.order)
     if not timeline.is_split:
-        return timeline.transform(lambda rows: _decide(rows, timeline, rule))
-    rows = materialize(timeline.sliced)
-    identity = [*timeline.keys, *timeline.order]
-    hot = replace(timeline, sliced=rows.where(F.col(SLICE) > 0), distributed=False)
-    winners = accept_hot(hot).select(*identity, F.lit(True).alias("accepted"))
-    decided = union_all(
-        _decide(rows.where(F.col(SLICE) == 0), timeline, rule),
-        hot.sliced.join(winners, identity, "left").withColumn("accepted", holds(F.col("accepted"))),
-    )
-    return replace(hot, sliced=materialize(decided))
-
-
-def relay(timeline: Timeline, rule: type[Rule], resume: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """The accepted rows of a timeline, with hot keys decided leg by leg.
-
-    ``resume(rows, accepted)`` must turn later rows into rows on which a fresh rule decides as if
+        return replace(timeline, ordinary=ordinary)
+    hot, identity = materialize(timeline.hot), [*timeline.keys, *timeline.order]
+    winners = accept_hot(replace(timeline, ordinary=hot.drop(SLICE).limit(0), hot=hot))
+    hot = hot.join(winners.select(*identity, F.lit(True).alias("accepted")), identity, "left")
+    return replace(timeline, ordinary=ordinary, hot=hot.withColumn("accepted", holds(F.col("accepted"))))
+
+
+def relay(timeline: Timeline, decide: Decider, resume: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The accepted rows of a timeline, with hot keys decided in legs of a fixed number of rows.
+
+    ``resume(rows, accepted)`` must turn later rows into rows on which a fresh start decides as if
     it had seen the accepted ones, leaving out those that can no longer be accepted.
     """
 
     def accepted_of(rows: DataFrame) -> DataFrame:
-        return _decide(rows, timeline, rule).where("accepted").drop("accepted")
+        return decide(rows, timeline.keys, timeline.order).where("accepted").drop("accepted")
 
     if not timeline.is_split:
         return accepted_of(timeline.rows)
-    slices_per_leg = max(1, fold_rows(timeline.sliced.sparkSession) // timeline.slice_rows)
-    legs = materialize(timeline.sliced.withColumn("_leg", quotient(F.col(SLICE), slices_per_leg)), ["_leg"])
+    leg_number = quotient(F.col("_leg") - 1, fold_rows(timeline.hot.sparkSession))
+    legs = materialize(timeline.scan(_leg=row_number()).hot.withColumn("_leg", leg_number), ["_leg"])
     accepted, leg = [], 0
     while leg is not None:
         current = legs.where(F.col("_leg") == leg)
@@ -99,9 +114,4 @@ def relay(timeline: Timeline, rule: type[Rule], resume: Callable[[DataFrame, Dat
             leg += 1
         if len(accepted) > _LEGS_PER_PLAN:
             accepted = [materialize(union_all(*accepted))]
-    return union_all(*accepted).drop("_leg", SLICE)
-
-
-def _decide(rows: DataFrame, timeline: Timeline, rule: type[Rule]) -> DataFrame:
-    arranged = rows.repartition(*timeline.keys).sortWithinPartitions(*timeline.keys, *timeline.order)
-    return decide_sorted(arranged, timeline.keys, rule)
+    return union_all(accepted_of(timeline.ordinary), *accepted).drop("_leg", SLICE)

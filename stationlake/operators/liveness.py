@@ -217,7 +217,7 @@ def answered_commands(restarts: DataFrame) -> DataFrame:
     in_time = F.col("answer.logged_at") <= plus_seconds("logged_at", ACK_SECONDS)
     return (
         Timeline.of(restarts.withColumns(backwards), ["pile_id", "command_id"], list(backwards))
-        .scan(answer=running(LAST, F.when(~is_command, F.struct("logged_at", "success"))))
+        .scan(answer=running(LAST, F.when(~is_command, F.struct(*FRAME_ORDER, "success"))))
         .rows.where(is_command)
         .withColumns({"sent_at": F.col("logged_at"), "answer": F.when(in_time, F.col("answer"))})
         .select("frame_id", "pile_id", "command_id", "sent_at", "answer")

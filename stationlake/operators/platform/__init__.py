@@ -2,8 +2,9 @@
 
 The result is that of taking events one at a time, yet no key partitions them: a booking ties a
 user to a pile, and through shared piles every user to every other. The replay therefore runs in
-three stages, each made of joins and per-key scans.
+four stages, each made of joins and per-key scans.
 
+``newcomers`` adds the users and piles that the log creates, each from its creation on.
 ``bids`` works out how each booking and restart would go on if it were granted. That depends only
 on its own order's requests and its own pile's events. ``votes`` finds out which are granted, by
 letting piles, users, coupons and wallets vote until they agree. ``outcome`` turns the granted bids

@@ -5,6 +5,7 @@ would begin and its hold on the pile would end, null for never; ``cut_by`` is th
 would end it early.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from stationlake.functions.text import trimmed
 from stationlake.functions.times import SECOND_MICROS
 from stationlake.operators import coupons, liveness
 from stationlake.operators import orders as order_lists
-from stationlake.operators.claims import ALWAYS, moment
+from stationlake.operators.claims import ALWAYS, NEVER, moment
 from stationlake.operators.lifecycle import ORDER_STEPS
 from stationlake.operators.messages import BODY, arrival, of_type, with_fields
 from stationlake.operators.ranking import backwards
@@ -30,6 +31,7 @@ FREEZES = {"ADMIN_USER_FREEZE": "FROZEN", "ADMIN_USER_UNFREEZE": "NORMAL"}
 
 # A pile that has no device shows RESTARTING for this long, and is then as it was.
 UNMANAGED_RESTART_MICROS = 1_500_000
+_ACK_MICROS = liveness.ACK_SECONDS * SECOND_MICROS
 
 # Ids that order what happens at one instant. Message ids lie above all of them.
 _TIMEOUT_ID, _FRAME_ID_OFFSET, WAIT_OVER_ID = -(2**63), -(2**62), -(2**61)
@@ -60,14 +62,18 @@ def user_requests(messages: DataFrame, logins: DataFrame, users: DataFrame) -> D
     )
 
 
-def device_signs(frames: DataFrame, piles: DataFrame, log_end: Column) -> DataFrame:
-    """Per pile in time: events with an ``action``, restart answers with ``success``, and starts of spells."""
-    signals = materialize(liveness.signals(frames, with_events=True))
+def device_signs(
+    frames: DataFrame, piles: DataFrame, log_end: Column, timely: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Per pile in time: events with an ``action``, each restart ``command`` with its end, and starts of spells.
+
+    ``timely`` picks the frames that count, once they have been reduced to the few that matter.
+    """
+    signals = materialize(timely(liveness.signals(frames, with_events=True)))
     spells = liveness.merged_spells(signals)
     frame_id = F.coalesce(F.col("frame_id") + _FRAME_ID_OFFSET, F.lit(_TIMEOUT_ID))
     signs = union_all(
         liveness.device_events(spells, signals.dropna(subset="action"), log_end),
-        liveness.restart_frames(frames).select("pile_id", *FRAME_ORDER, "success").dropna(),
         spells.select(
             "pile_id",
             F.col("first_beat_at").alias("logged_at"),
@@ -77,7 +83,8 @@ def device_signs(frames: DataFrame, piles: DataFrame, log_end: Column) -> DataFr
     )
     movable = piles.where(F.col("status") != "RESTARTING")
     placed = signs.withColumn("at", moment("logged_at", frame_id)).drop(*FRAME_ORDER)
-    return materialize(placed.join(movable, "pile_id", "left_semi"))
+    commands = _commands(materialize(timely(liveness.restart_frames(frames))))
+    return materialize(union_all(placed, commands).join(movable, "pile_id", "left_semi"))
 
 
 def all_bids(
@@ -195,27 +202,40 @@ def _cut_short(bids: DataFrame, signs: DataFrame) -> DataFrame:
     return union_all(on_piles, rows.where(F.col("pile_id").isNull())).select(*bids.columns, "cut_by")
 
 
+def _commands(restart_frames: DataFrame) -> DataFrame:
+    """Restart commands, each placed after the requests of its instant. Only an answer with its own id ends one."""
+    sent = named_struct(time=F.unix_micros("sent_at"), id=F.lit(NEVER))
+    answered = moment("answer.logged_at", F.col("answer.frame_id") + _FRAME_ID_OFFSET)
+    course = named_struct(
+        ended=F.coalesce(answered, _after(sent, _ACK_MICROS)),
+        leaves=F.when(F.col("answer.success"), "AVAILABLE").otherwise("FAULT"),
+    )
+    return liveness.answered_commands(restart_frames).select("pile_id", sent.alias("at"), course.alias("command"))
+
+
 def _restarts(messages: DataFrame, piles: DataFrame, signs: DataFrame) -> DataFrame:
-    """Restart requests, with the status that each ``leaves`` its pile in; null to leave it as it was."""
+    """Restart requests, with the status that each ``leaves`` its pile in; null to leave it as it was.
+
+    A request's command is the next one sent to its pile. If none is logged before the wait is over, it fails.
+    """
     requests = of_type(messages, "ADMIN_PILE_RESTART").join(piles, "pile_id", "left_semi")
     requests = requests.select(F.lit(RESTART).alias("kind"), moment(*MESSAGE_ORDER).alias("at"), "pile_id", "admin_id")
-    is_answer = F.col("success").isNotNull()
-    rows = union_all(requests, signs.where(F.col("action").isNull()))
+    rows = union_all(materialize(requests), signs.where(F.col("action").isNull()))
     reach = Timeline.of(rows, ["pile_id"], ["at"]).scan(reach=earlier(LAST, "reachable_until")).rows
     scanned = backwards(reach, ["pile_id"], "at.time", "at.id").scan(
-        answer=earlier(LAST, F.when(is_answer, F.struct("at", "success")))
+        sent=earlier(LAST, F.when(F.col("command").isNotNull(), F.struct("at", "command.ended", "command.leaves")))
     )
-
-    def after(micros: int) -> Column:
-        return named_struct(time=F.col("at.time") + micros, id=F.lit(WAIT_OVER_ID))
-
-    deadline = after(liveness.ACK_SECONDS * SECOND_MICROS)
-    answered = F.when(F.col("answer.success"), "AVAILABLE").otherwise("FAULT")
+    at = F.col("at")
+    deadline = _after(at, _ACK_MICROS)
     course = first_that_applies(
-        (F.col("reach").isNull(), named_struct(ended=after(UNMANAGED_RESTART_MICROS), leaves=F.lit(None))),
-        (F.col("reach") <= F.col("at.time"), named_struct(ended="at", leaves=F.lit("OFFLINE"))),
-        (F.col("answer.at") < deadline, named_struct(ended="answer.at", leaves=answered)),
+        (F.col("reach").isNull(), named_struct(ended=_after(at, UNMANAGED_RESTART_MICROS), leaves=F.lit(None))),
+        (F.col("reach") <= at["time"], named_struct(ended=at, leaves=F.lit("OFFLINE"))),
+        (F.col("sent.at") < deadline, named_struct(ended=F.greatest("sent.ended", at), leaves="sent.leaves")),
         otherwise=named_struct(ended=deadline, leaves=F.lit("FAULT")),
     )
     restarts = scanned.rows.where(F.col("kind").isNotNull()).withColumn("course", course)
     return restarts.select(*requests.columns, "course.*")
+
+
+def _after(place: Column, micros: int) -> Column:
+    return named_struct(time=place["time"] + micros, id=F.lit(WAIT_OVER_ID))

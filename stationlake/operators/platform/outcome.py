@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import first_that_applies, holds, look_up, named_struct, or_zero, union_all
-from stationlake.operators import coupons, liveness, memberships
+from stationlake.operators import coupons, liveness
 from stationlake.operators.messages import of_type, serial_number
 from stationlake.operators.operation_log import log_rows
 from stationlake.operators.orders import charge_figures
-from stationlake.operators.platform.bids import BOOKING, FREEZES, LOGIN, RESTART, WAIT_OVER_ID
+from stationlake.operators.platform.bids import BOOKING, FREEZES, RESTART, WAIT_OVER_ID
 from stationlake.operators.platform.votes import charge_seconds, is_billed, is_granted, pile_statuses, time_of
-from stationlake.operators.timeline import Timeline
 
 
 def order_rows(bids: DataFrame, orders: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def pile_changes(bids: DataFrame, signs: DataFrame, piles: DataFrame) -> DataFra
         F.when(is_restart, F.col("ended")).alias("deaf_until"),
         F.inline(F.array(*listed)),
     )
-    statuses = pile_statuses(rows.dropna(subset=["pile_id", "at", "sets"]), signs, piles.select("pile_id", "status"))
+    statuses = pile_statuses(rows.dropna(subset=["pile_id", "at", "sets"]), signs, piles)
     return statuses.where(F.col("before_status") != F.col("after_status"))
 
 
@@ -113,30 +112,28 @@ def wallet_records(movements: DataFrame) -> DataFrame:
     )
 
 
-def user_rows(bids: DataFrame, requests: DataFrame, movements: DataFrame, users: DataFrame) -> DataFrame:
-    """The final rows of the stored users whose status, money, membership or last login changed."""
-    is_recharge = F.col("message_type") == "USER_RECHARGE"
-    sales = of_type(movements, "MEMBERSHIP_PURCHASE")
-    with_stored_expiry = sales.join(users.select("user_id", "membership_expires_at"), "user_id")
-    cards = Timeline.of(with_stored_expiry, ["user_id"], ["at"], sized_by=sales).with_columns(bought_at=time_of("at"))
-    cards = memberships.with_expiry(cards, "bought_at", F.col("duration_days"), "membership_expires_at").rows
-    refused_logins = bids.where((F.col("kind") == LOGIN) & is_granted())
-    logins = of_type(requests, "USER_LOGIN").join(refused_logins, "at", "left_anti")
+def user_rows(members: DataFrame, requests: DataFrame, movements: DataFrame, users: DataFrame) -> DataFrame:
+    """The final rows of the users whose status, money, membership or last login changed."""
+    is_recharge, is_login = (F.col("message_type") == kind for kind in ("USER_RECHARGE", "USER_LOGIN"))
     news = union_all(
         movements.select("user_id", (F.col("amount_fen") * F.when(is_recharge, 1).otherwise(-1)).alias("delta")),
-        cards.select("user_id", "expires_at", "service_fee_discount_bps"),
-        logins.select("user_id", "received_at"),
+        members,
         of_type(requests, *FREEZES).select("user_id", "at", look_up("message_type", FREEZES).alias("sets")),
     )
-    values = named_struct(
-        status=F.max_by("sets", "at"),
-        last_login_at=F.max("received_at"),
-        is_member=F.when(F.count("expires_at") > 0, 1),
-        membership_expires_at=F.max("expires_at"),
-        membership_discount_bps=F.max_by("service_fee_discount_bps", "expires_at"),
+
+    def latest(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("at")))
+
+    changed = news.groupBy("user_id").agg(
+        named_struct(status=latest("sets"), last_login_at=F.max(F.when(is_login, time_of("at")))).alias("new"),
+        latest("membership").alias("membership"),
+        or_zero(F.sum("delta")).alias("delta"),
     )
-    changed = news.groupBy("user_id").agg(values.alias("new"), or_zero(F.sum("delta")).alias("delta"))
-    return _overlaid(changed, users, "user_id", balance_fen=F.col("balance_fen") + F.col("delta"))
+    membership = {
+        name: F.when(F.col("membership").isNull(), F.col(name)).otherwise(F.col("membership")[name])
+        for name in members.schema["membership"].dataType.names
+    }
+    return _overlaid(changed, users, "user_id", balance_fen=F.col("balance_fen") + F.col("delta"), **membership)
 
 
 def _orders(bids: DataFrame) -> DataFrame:

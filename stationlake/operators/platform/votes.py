@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.concurrency import side_by_side
-from stationlake.domain import OCCUPIED_PILE_STATUSES
+from stationlake.domain import FULL_RATE_BPS, OCCUPIED_PILE_STATUSES
 from stationlake.functions.columns import (
+    clip,
     first_that_applies,
     holds,
     join_summary,
@@ -30,9 +31,9 @@ from stationlake.functions.money import bill, member_fee
 from stationlake.functions.times import seconds_between
 from stationlake.operators import liveness, memberships, wallets
 from stationlake.operators.claims import NEVER, grant_in_turn
-from stationlake.operators.folds import decide_sorted
 from stationlake.operators.messages import REQUEST, first_per, of_type
-from stationlake.operators.platform.bids import BOOKING, LOGIN, RESTART, STORED
+from stationlake.operators.platform.bids import BOOKING, LOGIN, RESTART, STORED, Snapshot
+from stationlake.operators.rivals import first_served
 from stationlake.operators.spending import pay_in_turn
 from stationlake.operators.timeline import LAST, MAX, SUM, Timeline, earlier, running
 from stationlake.sources.scratch import materialize
@@ -47,25 +48,13 @@ _VOTES = ("vetoes", "pile_state", "paid", "service_fee_fen_per_kwh")
 _log = logging.getLogger(__name__)
 
 
-class _Rivals:
-    INPUTS = ("_made", "pile_id", "_pile_until", "user_id", "_user_until")
-
-    def __init__(self):
-        self.piles, self.users = {}, {}
-
-    def accepts(self, made, pile, pile_until, user, user_until) -> bool:
-        if made < max(self.piles.get(pile, made), self.users.get(user, made)):
-            return False
-        self.piles[pile], self.users[user] = pile_until, user_until
-        return True
-
-
 @dataclass(frozen=True)
 class Agreement:
-    """The bids with their final votes, and the purchases and settlements that wallets paid."""
+    """The bids with their final votes, the debits that wallets paid, and the users' :func:`membership_events`."""
 
     bids: DataFrame
     payments: DataFrame
+    memberships: DataFrame
 
 
 def time_of(place: str) -> Column:
@@ -109,7 +98,7 @@ def wallet_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def agree(bids: DataFrame, money: DataFrame, signs: DataFrame, piles: DataFrame) -> Agreement:
+def agree(bids: DataFrame, money: DataFrame, logins: DataFrame, signs: DataFrame, snapshot: Snapshot) -> Agreement:
     """Repeat the voting until it stands still, starting from "everything is granted and paid at once"."""
     first_guess = {
         "vetoes": F.lit(0),
@@ -119,18 +108,51 @@ def agree(bids: DataFrame, money: DataFrame, signs: DataFrame, piles: DataFrame)
     }
     bids = materialize(bids.withColumns(first_guess))
     for number in count(1):
-        bids, payments = _vote(bids, money, signs, piles)
-        changed = bids.where("changed").count()
+        voted = _vote(bids, money, logins, signs, snapshot)
+        changed = voted.bids.where("changed").count()
         _log.info("Voting pass %d changed %d bids.", number, changed)
         if not changed:
-            return Agreement(bids, payments)
-        bids = _with_likely_losers(bids)
+            return voted
+        bids = _with_likely_losers(voted.bids)
+
+
+def membership_events(bids: DataFrame, payments: DataFrame, logins: DataFrame, users: DataFrame) -> DataFrame:
+    """Paid purchases, successful logins and bookings, each with the ``membership`` that the last of the former left.
+
+    A login checks the expiry and ends a lapsed membership. Before a user's first login or purchase,
+    ``membership`` is null and the stored one applies.
+    """
+    refused = bids.where((F.col("kind") == LOGIN) & is_granted())
+    events = union_all(
+        of_type(payments, "MEMBERSHIP_PURCHASE"),
+        logins.join(refused, "at", "left_anti"),
+        bids.where(F.col("kind") == BOOKING).select("user_id", "at", "kind"),
+    ).select("user_id", "at", "kind", "message_type", "duration_days", "service_fee_discount_bps")
+    stored = users.select("user_id", "membership_expires_at", "membership_discount_bps")
+    in_turn = Timeline.of(events.join(stored, "user_id"), ["user_id"], ["at"], events).with_columns(now=time_of("at"))
+
+    expiry = F.coalesce("card.expires_at", "membership_expires_at")
+    discount = F.coalesce("card.service_fee_discount_bps", "membership_discount_bps", F.lit(FULL_RATE_BPS))
+    is_active = holds(expiry > F.col("now"))
+    membership = named_struct(
+        is_member=is_active.cast("int"),
+        membership_expires_at=F.when(is_active, expiry),
+        membership_discount_bps=F.when(is_active, clip(discount, 0, FULL_RATE_BPS)).otherwise(FULL_RATE_BPS),
+    )
+    card = F.when(F.col("duration_days").isNotNull(), F.struct("expires_at", "service_fee_discount_bps"))
+    return (
+        memberships.with_expiry(in_turn, "now", F.col("duration_days"), "membership_expires_at")
+        .scan(card=running(LAST, card))
+        .scan(membership=running(LAST, F.when(F.col("kind").isNull(), membership)))
+        .rows.select("user_id", "at", "kind", "message_type", "membership")
+    )
 
 
-def pile_statuses(rows: DataFrame, signs: DataFrame, stored_status: DataFrame) -> DataFrame:
+def pile_statuses(rows: DataFrame, signs: DataFrame, piles: DataFrame) -> DataFrame:
     """Add ``before_status`` and ``after_status`` to rows about piles, and to the device events among them.
 
     A row ``sets`` a status, or nothing. One with ``deaf_until`` makes its pile ignore devices so long.
+    A pile that is stored as OFFLINE with an order ignores greetings until something else has moved it.
     """
     is_greeting = holds(F.col("action") == liveness.RECONNECTED)
     events = signs.dropna(subset="action").select(
@@ -145,51 +167,54 @@ def pile_statuses(rows: DataFrame, signs: DataFrame, stored_status: DataFrame) -
     was_greeted_since = F.col("greeted").isNotNull() & ~holds(F.col("greeted") < F.col("last_set.at"))
     before = F.when((last_set == "OFFLINE") & was_greeted_since, "AVAILABLE").otherwise(last_set)
     after = F.coalesce("sets", F.when(is_greeting & (before == "OFFLINE"), "AVAILABLE"), before)
+    is_unheard = holds(F.col("by_device") & (F.col("at") < F.col("deaf")))
+    is_stuck = (F.col("status") == "OFFLINE") & F.col("current_order_id").isNotNull() & ~holds(F.col("moved"))
+    moves = F.col("deaf_until").isNotNull() | (F.col("sets") != "OFFLINE")
+    stored = piles.select("pile_id", "status", "current_order_id")
     return (
-        Timeline.of(rows, ["pile_id"], ["at", "step"])
-        .scan(deaf=earlier(MAX, "deaf_until"))
-        .transform(lambda scanned: scanned.where(~holds(F.col("by_device") & (F.col("at") < F.col("deaf")))))
+        Timeline.of(rows.join(stored, "pile_id"), ["pile_id"], ["at", "step"], sized_by=rows)
+        .scan(deaf=earlier(MAX, "deaf_until"), moved=earlier(MAX, moves))
+        .transform(lambda scanned: scanned.where(~is_unheard & ~(is_greeting & is_stuck)))
         .scan(
             last_set=earlier(LAST, F.when(F.col("sets").isNotNull(), F.struct("at", "sets"))),
             greeted=earlier(MAX, F.when(is_greeting, F.col("at"))),
         )
-        .rows.join(stored_status, "pile_id")
-        .select(*rows.columns, before.alias("before_status"), after.alias("after_status"))
+        .rows.select(*rows.columns, before.alias("before_status"), after.alias("after_status"))
     )
 
 
-def _vote(bids: DataFrame, money: DataFrame, signs: DataFrame, piles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    taken, states, payments = side_by_side(
-        bids.sparkSession,
-        lambda: _taken(bids),
-        lambda: _pile_states(bids, signs, piles),
-        lambda: materialize(_payments(bids, money)),
+def _vote(bids: DataFrame, money: DataFrame, logins: DataFrame, signs: DataFrame, snapshot: Snapshot) -> Agreement:
+    def accounts() -> tuple[DataFrame, DataFrame]:
+        payments = materialize(_payments(bids, money))
+        return payments, materialize(membership_events(bids, payments, logins, snapshot.users))
+
+    taken, states, (payments, members) = side_by_side(
+        bids.sparkSession, lambda: _taken(bids), lambda: _pile_states(bids, signs, snapshot.piles), accounts
     )
     settled = payments.select(F.col("bid").alias("at"), F.col("at").alias("settled")).dropna()
-    first_card = F.min(F.struct("at", "service_fee_discount_bps")).alias("card")
-    members = of_type(payments, "MEMBERSHIP_PURCHASE").groupBy("user_id").agg(first_card)
 
     is_unfit = (F.col("kind") == BOOKING) & (F.col("state") != "AVAILABLE")
-    card_fee = member_fee("full_fee", F.lit(True), "card.service_fee_discount_bps")
+    current_fee = member_fee("full_fee", F.lit(True), "membership.membership_discount_bps")
     votes = named_struct(
         vetoes=or_zero("taken") + F.when(is_unfit, PILE_STATE).otherwise(0),
         pile_state="state",
         paid=F.when(is_granted(), F.col("settled")).otherwise(F.col("paid")),
-        service_fee_fen_per_kwh=F.when(F.col("card.at") < F.col("at"), card_fee).otherwise(_stored_fee()),
+        service_fee_fen_per_kwh=F.when(F.col("membership").isNotNull(), current_fee).otherwise(_stored_fee()),
     )
     news = {
         "changed": F.col("votes") != F.struct(*_VOTES),
         "freed": (F.col("kind") == BOOKING) & ~is_granted() & (F.col("votes.vetoes") == 0),
     }
     voted = (
-        join_summary(bids, members, "user_id", "left")
+        bids.join(members.dropna(subset="kind").select("at", "membership"), "at", "left")
         .join(taken, "at", "left")
         .join(states, "at", "left")
         .join(settled, "at", "left")
         .withColumn("votes", votes)
         .withColumns(news)
     )
-    return materialize(voted.select(*bids.drop(*news, *_VOTES).columns, "votes.*", *news)), payments
+    voted = materialize(voted.select(*bids.drop(*news, *_VOTES).columns, "votes.*", *news))
+    return Agreement(voted, payments, members)
 
 
 def _with_likely_losers(bids: DataFrame) -> DataFrame:
@@ -198,10 +223,9 @@ def _with_likely_losers(bids: DataFrame) -> DataFrame:
     Otherwise a chain of bookings, each sharing a user or a pile with the next, would be granted
     and vetoed as a whole in alternate passes, and shed only one link each time.
     """
-    ends = {f"_{side}_until": F.coalesce(end["time"], F.lit(NEVER)) for side, end in _hold_ends().items()}
-    freed = bids.where("freed").withColumns({"_made": F.col("at.time"), **ends}).orderBy("at")
-    vetoes = F.when(F.col("accepted"), 0).otherwise(_LIKELY_LOSER)
-    decided = decide_sorted(freed, [], _Rivals).withColumn("vetoes", vetoes).select(*bids.columns)
+    ends = (F.coalesce(_hold_ends()[side]["time"], F.lit(NEVER)) for side in ("user", "pile"))
+    decided = first_served(bids.where("freed").orderBy("at"), F.col("at.time"), *ends)
+    decided = decided.withColumn("vetoes", F.when(F.col("accepted"), 0).otherwise(_LIKELY_LOSER)).select(*bids.columns)
     return union_all(bids.where(~F.col("freed")), materialize(decided))
 
 
@@ -251,7 +275,7 @@ def _pile_states(bids: DataFrame, signs: DataFrame, piles: DataFrame) -> DataFra
         "pile_id", F.col("ended").alias("at"), F.lit(1).alias("step"), F.col("leaves").alias("sets")
     )
     unheld = F.when(F.col("status").isin(*OCCUPIED_PILE_STATUSES), "AVAILABLE").otherwise(F.col("status"))
-    statuses = pile_statuses(union_all(asks, finishes), signs, piles.select("pile_id", unheld.alias("status")))
+    statuses = pile_statuses(union_all(asks, finishes), signs, piles.withColumn("status", unheld))
     return statuses.where(F.col("step") == 0).select("at", F.col("before_status").alias("state"))
 
 

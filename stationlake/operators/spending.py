@@ -10,29 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import or_zero, union_all
-from stationlake.operators.folds import decide_in_turn, relay
+from stationlake.operators.folds import Rule, decide_in_turn, relay
 from stationlake.operators.timeline import SUM, Timeline, earlier, row_number
 from stationlake.sources.scratch import materialize
 
-
-class _Wallet:
-    INPUTS = ("amount_fen", "funds_fen", "token")
-
-    def __init__(self):
-        self.spent = 0
-        self.paid_tokens = set()
-
-    def accepts(self, amount, funds, token) -> bool:
-        if token in self.paid_tokens or funds - self.spent < amount:
-            return False
-        self.spent += amount
-        self.paid_tokens.add(token)
-        return True
+_DEBIT = ("amount_fen", "funds_fen", "token")
 
 
 def pay_in_turn(debits: Timeline) -> Timeline:
     """Add ``accepted`` to a timeline of debits: whether each one is paid."""
-    return decide_in_turn(debits, _Wallet, _paid_from_hot_wallets)
+    return decide_in_turn(debits, _wallet(), _paid_from_hot_wallets)
+
+
+def _wallet() -> Rule:
+    return Rule(
+        _DEBIT,
+        start=F.lit(0).cast("long"),
+        allows=lambda spent, debit: debit["funds_fen"] - spent >= debit["amount_fen"],
+        after=lambda spent, debit: spent + debit["amount_fen"],
+        once_per="token",
+    )
 
 
 def _paid_from_hot_wallets(debits: Timeline) -> DataFrame:
@@ -46,7 +43,7 @@ def _paid_from_hot_wallets(debits: Timeline) -> DataFrame:
         .scan(_surely_spent=earlier(SUM, F.when(F.col("_certain"), amount)))
         .with_columns(funds_fen=F.col("funds_fen") - or_zero("_surely_spent"))
     )
-    marked = materialize(marked.rows.select(*keys, *debits.order, *_Wallet.INPUTS, "_certain"))
+    marked = materialize(marked.rows.select(*keys, *debits.order, *_DEBIT, "_certain"))
     certain = marked.where("_certain")
     contested = materialize(marked.join(certain, [*keys, "token"], "left_anti"))
 
@@ -64,4 +61,4 @@ def _paid_from_hot_wallets(debits: Timeline) -> DataFrame:
             .select(*rows.columns)
         )
 
-    return union_all(certain, relay(Timeline.of(contested, keys, debits.order), _Wallet, resume))
+    return union_all(certain, relay(Timeline.of(contested, keys, debits.order), _wallet(), resume))

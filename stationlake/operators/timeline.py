@@ -4,7 +4,7 @@ A window partitioned by user, pile or station sorts all rows of a key in one tas
 first finds the few keys that are too large for that and cuts each into consecutive slices at
 sampled positions. Windows then run per slice, and what the earlier slices contribute (their sum,
 their maximum, their last value) is aggregated separately and added back. The results are exactly
-those of the plain window, and without a hot key the plan is the plain window.
+those of the plain window, which all other keys get.
 """
 
 import math
@@ -18,7 +18,7 @@ from stationlake.functions.columns import as_column, computed_once
 from stationlake.session import fold_rows, hot_key_rows, task_slots
 from stationlake.sources.scratch import materialize
 
-# Slices of a hot key are numbered from 1; the rows of every other key have slice 0.
+# Slices of a hot key are numbered from 1.
 SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 32
@@ -122,11 +122,10 @@ def _neighbour(shift: Callable, edge: Callable, value: Column) -> Scan:
 class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending. Build one with :meth:`of`."""
 
-    sliced: DataFrame
+    ordinary: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slice_rows: int | None = None
-    distributed: bool = False
+    hot: DataFrame | None = None
 
     @classmethod
     def of(
@@ -144,22 +143,24 @@ class Timeline:
             return cls(rows, keys, order)
         spark = rows.sparkSession
         slice_rows = max(hot_key_rows(spark), sum(hot_sizes.values()) // (_SLICES_PER_SLOT * task_slots(spark)))
-        sliced = _with_slices(rows, keys, order, _cut_points(census, keys, order, list(hot_sizes), slice_rows))
-        return cls(sliced if sized_by is None else materialize(sliced), keys, order, slice_rows)
+        cuts = _cut_points(census, keys, order, list(hot_sizes), slice_rows)
+        rows = rows if sized_by is None else materialize(rows)
+        is_hot = F.xxhash64(*keys).isin(list(hot_sizes))
+        return cls(rows.where(~is_hot), keys, order, _with_slices(rows.where(is_hot), keys, order, cuts))
 
     @property
     def is_split(self) -> bool:
         """Whether any key was large enough to be sliced."""
-        return self.slice_rows is not None
+        return self.hot is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.sliced.drop(SLICE)
+        return self.ordinary.unionByName(self.hot.drop(SLICE)) if self.is_split else self.ordinary
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Filter rows or add columns between scans; existing columns must stay."""
-        return replace(self, sliced=change(self.sliced))
+        return replace(self, ordinary=change(self.ordinary), hot=change(self.hot) if self.is_split else None)
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add row-wise columns between scans."""
@@ -168,36 +169,29 @@ class Timeline:
     def scan(self, within: Sequence[str] = (), **scans: Scan) -> "Timeline":
         """Add a column for each scan. With ``within``, scans restart for each value of those columns."""
         group = [*self.keys, *within]
-        if not self.is_split:
-            window = Window.partitionBy(*group).orderBy(*self.order)
-            return self.with_columns(**{name: scan.finish(scan.within_slice(window)) for name, scan in scans.items()})
-
-        # Rows that a join has already grouped by key would satisfy the window without moving.
-        rows = self.sliced if self.distributed else self.sliced.repartition(*self.keys, SLICE)
+        window = Window.partitionBy(*group).orderBy(*self.order)
+        plain = {name: scan.finish(scan.within_slice(window)) for name, scan in scans.items()}
+        hot = self._scan_slices(group, scans) if self.is_split else None
+        return replace(self, ordinary=self.ordinary.withColumns(plain), hot=hot)
+
+    def _scan_slices(self, group: list[str], scans: dict[str, Scan]) -> DataFrame:
+        """The hot rows are written once, and read both for the slices' summaries and for their windows."""
+        rows, position = materialize(self.hot), F.struct(*self.order)
+        summaries = rows.groupBy(*group, SLICE).agg(
+            *(scan.summary(position).alias(f"_summary_{name}") for name, scan in scans.items())
+        )
+        slices = Window.partitionBy(*group).orderBy(SLICE)
+        carried = summaries.select(
+            *(F.col(name).alias(f"_of_{name}") for name in (*group, SLICE)),
+            *(scans[name].across_slices(F.col(f"_summary_{name}"), slices).alias(f"_carried_{name}") for name in scans),
+        )
         same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*group, SLICE)]
-        carried = self._carried(group, scans)
         window = Window.partitionBy(*group, SLICE).orderBy(*self.order)
         merged = {
             name: scan.finish(scan.merge(F.col(f"_carried_{name}"), scan.within_slice(window)))
             for name, scan in scans.items()
         }
-        scanned = rows.join(carried, same_slice, "left").withColumns(merged).drop(*carried.columns)
-        return replace(self, sliced=scanned, distributed=True)
-
-    def _carried(self, group: list[str], scans: dict[str, Scan]) -> DataFrame:
-        """For each slice of a hot key, what the key's other slices add to each scan."""
-        position = F.struct(*self.order)
-        summaries = (
-            self.sliced.where(F.col(SLICE) > 0)
-            .groupBy(*group, SLICE)
-            .agg(*(scan.summary(position).alias(f"_summary_{name}") for name, scan in scans.items()))
-        )
-        slices = Window.partitionBy(*group).orderBy(SLICE)
-        carried = [
-            scan.across_slices(F.col(f"_summary_{name}"), slices).alias(f"_carried_{name}")
-            for name, scan in scans.items()
-        ]
-        return materialize(summaries.select(*(F.col(name).alias(f"_of_{name}") for name in (*group, SLICE)), *carried))
+        return rows.join(materialize(carried), same_slice, "left").withColumns(merged).drop(*carried.columns)
 
 
 def _hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> dict[int, int]:
@@ -243,5 +237,4 @@ def _with_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...],
         reached = F.get("_cuts", passed + (2**bit - 1)) <= position
         sliced = sliced.withColumn(SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
     # A filter pushed through the steps would grow fourfold with each of them.
-    number = F.when(F.col("_cuts").isNull(), 0).otherwise(passed + 1)
-    return computed_once(sliced, **{SLICE: number}).drop(*cuts.columns)
+    return computed_once(sliced, **{SLICE: passed + 1}).drop(*cuts.columns)

@@ -13,6 +13,7 @@ from stationlake.operators import accounts, coupons, fleet
 from stationlake.operators.messages import of_type
 from stationlake.operators.operation_log import LOG_KEY, LOG_TABLE, log_rows
 from stationlake.operators.platform import bids, outcome, votes
+from stationlake.operators.platform.newcomers import Newcomers
 from stationlake.operators.ranking import next_id, numbered
 from stationlake.sources.scratch import materialize
 from stationlake.sources.tables import read_tables
@@ -28,41 +29,44 @@ def platform_request_replay(
 
     Unlike the single-purpose replays, every rule sees what the others did: a freeze stops a
     booking, a fault bills an order, that bill empties a wallet, and the unpaid order blocks the
-    next booking. Users, stations, piles, orders, coupons, wallet records and ``operation_log`` are
+    next booking. A login ends a lapsed membership, and users and piles that the log creates take part
+    from then on. Users, stations, piles, orders, coupons, wallet records and ``operation_log`` are
     published together. Each run starts from the snapshot, so a rerun gives the same tables.
     """
-    snapshot = bids.Snapshot(*read_tables(spark, data_dir, *_SNAPSHOT_TABLES))
+    stored = bids.Snapshot(*read_tables(spark, data_dir, *_SNAPSHOT_TABLES))
     messages, frames, records = read_tables(spark, data_dir, "api_message", "device_frame", "wallet_record")
-    logins, issued, new_sites, signs = side_by_side(
+    logins, new_sites = side_by_side(
         spark,
         lambda: materialize(accounts.login_requests(messages)),
+        lambda: materialize(fleet.station_requests(messages, stored.stations).where(F.col("refusal").isNull())),
+    )
+    created = Newcomers.of(stored, logins, new_sites)
+    snapshot, messages = created.added_to(stored), created.timely_messages(messages)
+    issued, signs, requests = side_by_side(
+        spark,
         lambda: materialize(coupons.issues(messages, snapshot.coupons, snapshot.users)),
-        lambda: materialize(fleet.station_requests(messages, snapshot.stations).where(F.col("refusal").isNull())),
-        lambda: bids.device_signs(frames, snapshot.piles, instant(log_end)),
+        lambda: bids.device_signs(frames, snapshot.piles, instant(log_end), created.timely_frames),
+        lambda: bids.user_requests(messages, logins, snapshot.users),
     )
-    requests = bids.user_requests(messages, logins, snapshot.users)
     made, money = side_by_side(
         spark,
         lambda: bids.all_bids(snapshot, messages, requests, issued, signs),
         lambda: votes.wallet_requests(requests, snapshot.users),
     )
-    agreed = votes.agree(made, money, signs, snapshot.piles)
+    agreed = votes.agree(made, money, of_type(requests, "USER_LOGIN"), signs, snapshot)
     movements = union_all(of_type(money, "USER_RECHARGE"), agreed.payments)
 
-    attempts = accounts.attempts_per_phone(logins)
-    pile_changes, users, new_users, new_piles, new_records = side_by_side(
+    pile_changes, new_records = side_by_side(
         spark,
         lambda: materialize(outcome.pile_changes(agreed.bids, signs, snapshot.piles)),
-        lambda: outcome.user_rows(agreed.bids, requests, movements, snapshot.users),
-        lambda: accounts.registrations(attempts, snapshot.users, next_id(snapshot.users, "user_id")).drop("logins"),
-        lambda: _with_ids(fleet.new_piles(new_sites), ["station_id", "pile_no"], snapshot.piles),
         lambda: _with_ids(outcome.wallet_records(movements), ["created_at", "record_no"], records),
     )
     moved_piles = snapshot.piles.drop("status", "current_order_id").join(outcome.pile_values(pile_changes), "pile_id")
+    unmoved_new_piles = created.piles.drop("created_by").join(pile_changes, "pile_id", "left_anti")
     changed_rows = {
-        "app_user": union_all(users, new_users),
-        "charging_station": fleet.new_stations(new_sites),
-        "charging_pile": union_all(moved_piles, new_piles.drop("station_name", "price_fen_per_kwh")),
+        "app_user": outcome.user_rows(agreed.memberships, requests, movements, snapshot.users),
+        "charging_station": created.stations,
+        "charging_pile": union_all(moved_piles, unmoved_new_piles),
         "charging_order": outcome.order_rows(agreed.bids, snapshot.orders),
         "coupon": outcome.coupon_rows(agreed.bids, snapshot.coupons, issued),
         "wallet_record": new_records.select(*records.columns),
@@ -77,9 +81,9 @@ def platform_request_replay(
     warehouse = Warehouse(spark, output_dir, data_dir)
     with warehouse.transaction() as changes:
         changes.replace(LOG_TABLE, log)
-        for (name, rows), stored in zip(changed_rows.items(), read_tables(spark, data_dir, *changed_rows), strict=True):
-            changes.replace(name, stored)
-            changes.upsert(name, rows, stored.columns[:1])
+        for (name, rows), source in zip(changed_rows.items(), read_tables(spark, data_dir, *changed_rows), strict=True):
+            changes.replace(name, source)
+            changes.upsert(name, rows, source.columns[:1])
     return warehouse.read(LOG_TABLE).drop(*LOG_KEY)
 
 

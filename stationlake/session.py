@@ -9,12 +9,16 @@ HOT_KEY_ROWS = "spark.stationlake.hotKeyRows"
 FOLD_ROWS = "spark.stationlake.foldRows"
 
 # Applied to any session that a job runs in, unless its owner chose otherwise: split skewed joins
-# even at the cost of a shuffle, generate no methods too long for the JVM to compile, and let the
-# last of repeated JSON keys win.
+# even at the cost of a shuffle, generate no methods too long for the JVM to compile, let the
+# last of repeated JSON keys win, and keep the state of streams, which never expires, off the heap.
 RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _NEW_SESSION_SETTINGS = {
@@ -68,8 +72,8 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def fold_rows(spark: SparkSession) -> int:
-    """About how many rows one task decides at a time where each decision needs the one before."""
-    return int(spark.conf.get(FOLD_ROWS, "250000"))
+    """How many rows one task decides at a time where each decision needs the one before."""
+    return int(spark.conf.get(FOLD_ROWS, "100000"))
 
 
 def task_slots(spark: SparkSession) -> int:

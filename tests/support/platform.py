@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
 
+from stationlake.plans.stations_sql import CREATE_STATIONS_WITH_PILES_SQL
 from tests.support.replays import ACTIVE, CARDS, device_events, is_whole, log_of, readable_frames, text_of
 from tests.support.tables import Tables
 
@@ -19,6 +20,11 @@ def _half_away(value: Fraction) -> int:
     return int(math.copysign(math.floor(abs(value) + Fraction(1, 2)), value))
 
 
+def _phone_of(login: dict) -> str:
+    phone = text_of(login["body"].get("phone")) or ""
+    return phone if re.fullmatch("1[0-9]{10}", phone) else ""
+
+
 class Platform:
     """The tables after all events, and ``log`` and ``records`` of what happened."""
 
@@ -30,7 +36,10 @@ class Platform:
         self._orders_of, self._frames_of = defaultdict(list), defaultdict(list)
         for order in self.orders.values():
             self._orders_of[order["user_id"]].append(order)
+        self._new_user_ids, self._new_piles = self._future_users(tables), self._future_piles(tables)
+        built = {pile["pile_id"]: pile["created_at"] for piles in self._new_piles.values() for pile in piles}
         frames = readable_frames(tables)
+        frames = [row for row in frames if row["pile_id"] not in built or row["logged_at"] > built[row["pile_id"]]]
         for frame in frames:
             self._frames_of[frame["pile_id"]].append(frame)
 
@@ -45,6 +54,18 @@ class Platform:
             self.now, _, _, pile_id, handler, detail = heapq.heappop(self._agenda)
             getattr(self, f"_on_{handler}")(self.piles.get(pile_id), detail)
 
+    def _future_users(self, tables: Tables) -> dict[str, int]:
+        logins = sorted((row["received_at"], _phone_of(row)) for row in log_of(tables, "USER_LOGIN"))
+        phones = dict.fromkeys(phone for _, phone in logins if phone and phone not in self._by_phone)
+        return {phone: user_id for user_id, phone in enumerate(phones, max([0, *self.users]) + 1)}
+
+    def _future_piles(self, tables: Tables) -> dict[tuple, list[dict]]:
+        piles, by_request = tables.query(CREATE_STATIONS_WITH_PILES_SQL).to_pylist(), defaultdict(list)
+        piles.sort(key=lambda pile: (pile["station_id"], pile["pile_no"]))
+        for pile_id, pile in enumerate(piles, max([0, *self.piles]) + 1):
+            by_request[pile["station_id"], pile["created_at"]].append(pile | {"pile_id": pile_id})
+        return by_request
+
     def _move(self, target_type: str, row: dict, status: str, action: str, **values):
         self.log.append((self.now, target_type, row[f"{target_type.lower()}_id"], action, row["status"], status))
         row.update(status=status, **values)
@@ -81,7 +102,7 @@ class Platform:
         status = {"DEVICE_FAULT": "FAULT", "DEVICE_OFFLINE": "OFFLINE"}.get(action, "AVAILABLE")
         if not pile or pile["status"] in (status, "RESTARTING"):
             return
-        if status == "AVAILABLE" and pile["status"] != "OFFLINE":
+        if status == "AVAILABLE" and (pile["status"], pile["current_order_id"]) != ("OFFLINE", None):
             return
         order = self.orders.get(pile["current_order_id"], {})
         if self._pile_held_by(order) is pile:
@@ -94,7 +115,11 @@ class Platform:
     def _on_request(self, _, row: dict):
         kind, user = row["message_type"], self.users.get(row["user_id"])
         if kind == "USER_LOGIN":
-            self._login(text_of(row["body"].get("phone")) or "")
+            self._login(_phone_of(row))
+        elif kind == "ADMIN_STATION_CREATE":
+            for pile in self._new_piles.pop((row["station_id"], self.now), []):
+                self.piles[pile["pile_id"]] = pile | {"current_order_id": None}
+                self.stations[pile["station_id"]] = pile | {"status": "NORMAL", "service_fee_fen_per_kwh": 0}
         elif kind == "ADMIN_PILE_RESTART" and row["pile_id"] in self.piles:
             self._restart(self.piles[row["pile_id"]])
         elif user and kind in ("ADMIN_USER_FREEZE", "ADMIN_USER_UNFREEZE"):
@@ -113,9 +138,20 @@ class Platform:
             self._advance(user, self.orders[row["order_id"]], row)
 
     def _login(self, phone: str):
-        user = self._by_phone.get(phone) if re.fullmatch("1[0-9]{10}", phone) else None
-        if user and (user["status"] != "FROZEN" or self._is_busy(user)):
-            user["last_login_at"] = self.now
+        if user_id := self._new_user_ids.pop(phone, None):
+            self.users[user_id] = self._by_phone[phone] = {
+                **{"user_id": user_id, "phone": phone, "nickname": f"用户{phone[-4:]}", "created_at": self.now},
+                **{"balance_fen": 0, "status": "NORMAL", "membership_expires_at": None},
+            }
+        user = self._by_phone.get(phone) if phone else None
+        if not user or (user["status"] == "FROZEN" and not self._is_busy(user)):
+            return
+        user["last_login_at"] = self.now
+        if (user["membership_expires_at"] or self.now) > self.now:
+            bps = user["membership_discount_bps"]
+            user.update(is_member=1, membership_discount_bps=10000 if bps is None else min(max(bps, 0), 10000))
+        else:
+            user.update(is_member=0, membership_expires_at=None, membership_discount_bps=10000)
 
     def _pay(self, user: dict, row: dict):
         request, amount = (row["message_type"], row["user_id"], row["request_id"]), row["body"].get("amountFen")
@@ -174,15 +210,21 @@ class Platform:
             return
         self._move("PILE", pile, "RESTARTING", "PILE_RESTART", current_order_id=None)
         deadline, last_beat = self.now + timedelta(seconds=5), None
-        finish = (deadline, _WAIT, 0, "FAULT")
+        finish, restarts = (deadline, _WAIT, 0, "FAULT"), defaultdict(list)
         for frame in self._frames_of[pile["pile_id"]]:
             time, body = frame["logged_at"], frame["body"]
             if time <= self.now and body.get("type") in ("DEVICE_HELLO", "DEVICE_HEARTBEAT"):
                 last_beat = time
-            is_answer = (body.get("type"), body.get("command")) == ("DEVICE_ACK", "RESTART")
-            if is_answer and isinstance(body.get("commandId"), str) and time > self.now:
-                status = "AVAILABLE" if body.get("success") is True else "FAULT"
-                finish = min(finish, (time, _DEVICE, frame["frame_id"], status))
+            if time >= self.now and body.get("command") == "RESTART" and isinstance(body.get("commandId"), str):
+                restarts[str(body.get("type"))].append((time, frame["frame_id"], body))
+        for sent, _, command in restarts["DEVICE_COMMAND"][:1]:
+            if sent < deadline:
+                answers = [
+                    (time, _DEVICE, tie, "AVAILABLE" if body.get("success") is True else "FAULT")
+                    for time, tie, body in restarts["DEVICE_ACK"]
+                    if time >= sent and body["commandId"] == command["commandId"]
+                ]
+                finish = min([(sent + timedelta(seconds=5), _WAIT, 0, "FAULT"), *answers])
         if last_beat is None:
             finish = (self.now + timedelta(seconds=1.5), _WAIT, 0, before)
         elif self.now - last_beat >= timedelta(seconds=7):

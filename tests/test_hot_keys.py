@@ -4,15 +4,17 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import join_summary
 from stationlake.operators import booking, timeline
+from stationlake.operators.components import connected_components
 from stationlake.operators.ranking import numbered
 from stationlake.operators.spending import pay_in_turn
 from stationlake.operators.timeline import LAST, MAX, SLICE, SUM, Timeline
-from stationlake.session import HOT_KEY_ROWS
+from stationlake.session import FOLD_ROWS, HOT_KEY_ROWS
 from tests.support.compare import assert_same_rows, values_of
 from tests.support.tables import at
 
@@ -52,7 +54,7 @@ def test_scans_over_slices_equal_plain_windows(harsh_session):
 
 
 def test_with_default_settings_no_slice_holds_half_of_a_hot_key(spark):
-    sliced = Timeline.of(crowded_rows(spark, 600_000), ["key"], ["turn"]).sliced
+    sliced = Timeline.of(crowded_rows(spark, 600_000), ["key"], ["turn"]).hot
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 100_000
 
 
@@ -64,7 +66,7 @@ def test_the_plan_stays_small_on_a_cluster_with_thousands_of_slots(spark):
     cluster = spark.newSession()
     cluster.conf.set("spark.sql.shuffle.partitions", "8000")
     cluster.conf.set(HOT_KEY_ROWS, "100")
-    hot = Timeline.of(crowded_rows(cluster, 3000), ["key"], ["turn"]).sliced.where(F.col(SLICE) > 0)
+    hot = Timeline.of(crowded_rows(cluster, 3000), ["key"], ["turn"]).hot
     assert hot.count() >= 1500
 
 
@@ -100,12 +102,30 @@ def test_a_hot_wallet_skips_exactly_the_bills_it_cannot_afford(harsh_session, fu
     assert values_of(decided.where("accepted"), "turn") == list(paid.values())
 
 
-def test_a_long_chain_of_conflicting_bookings_admits_every_other_one(spark):
+def test_a_debit_without_an_amount_stops_the_job(spark):
+    debits = spark.sql("SELECT 1 AS user_id, 1 AS turn, CAST(NULL AS long) AS amount_fen, 9L AS funds_fen, 1 AS token")
+    with pytest.raises(PySparkException, match="cannot decide"):
+        pay_in_turn(Timeline.of(debits, ["user_id"], ["turn"])).rows.collect()
+
+
+@pytest.mark.parametrize("leg_rows", [1500, 100_000])
+def test_a_long_chain_of_conflicting_bookings_admits_every_other_one(spark, leg_rows):
+    session = spark.newSession()
+    for setting in (HOT_KEY_ROWS, FOLD_ROWS):
+        session.conf.set(setting, leg_rows)
     chain = [{"message_id": n, "received_at": at(n), "user_id": n // 2, "pile_id": (n + 1) // 2} for n in range(3000)]
-    outcomes = booking.admission(spark.createDataFrame(pa.Table.from_pylist(chain)))
+    outcomes = booking.admission(session.createDataFrame(pa.Table.from_pylist(chain)))
     assert values_of(outcomes.where("outcome = 'admitted'"), "message_id") == list(range(0, 3000, 2))
 
 
+def test_components_of_a_long_chain_and_a_star(spark):
+    chain = random.Random(1).sample(range(40), 40)
+    links = [*zip(chain, chain[1:], strict=False), *((500, spoke) for spoke in range(100, 120)), (900, 900)]
+    components = connected_components(spark.createDataFrame(links, "one long, other long"))
+    expected = [*((node, 0) for node in range(1, 40)), *((node, 100) for node in [*range(101, 120), 500])]
+    assert values_of(components, "node", "component") == expected
+
+
 def test_numbering_runs_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -23,8 +23,8 @@ def assert_equals_replay_in_turn(spark, tables: Tables, output: str) -> Warehous
     records = warehouse.read("wallet_record").where(f"record_id > {last_record}")
     changes = log.select("created_at", "target_type", "target_id", "action", "before_status", "after_status")
     compare(warehouse.read("charging_order").drop("order_no"), expected.orders.values())
-    compare(warehouse.read("charging_pile").where(f"pile_id <= {max(expected.piles)}"), expected.piles.values())
-    compare(warehouse.read("app_user").where(f"user_id <= {max(expected.users)}"), expected.users.values())
+    compare(warehouse.read("charging_pile"), expected.piles.values())
+    compare(warehouse.read("app_user"), expected.users.values())
     compare(warehouse.read("coupon"), expected.coupons.values())
     compare_tuples(records.select("created_at", "user_id", "kind", "amount_fen"), expected.records)
     compare_tuples(changes.dropna(subset="after_status"), expected.log)
@@ -66,3 +66,63 @@ def test_a_fault_bills_the_order_and_the_unpaid_bill_blocks_the_next_booking(spa
     assert piles == [(1, 1, "FAULT"), (2, 1, "RESERVED"), (3, 2, "AVAILABLE")]
     users = values_of(warehouse.read("app_user"), "user_id", "nickname", "balance_fen")
     assert users == [(1, "n", 300), (2, "用户4321", 0)]
+
+
+@pytest.fixture(scope="module")
+def stories(spark, tmp_path_factory) -> Warehouse:
+    """The outcome of four stories that share no user or pile."""
+
+    def restart(pile_id: int, answered_id: str) -> list[dict]:
+        return [
+            frame(10 * pile_id, 3595, "HEARTBEAT", pile_id),
+            frame(10 * pile_id + 1, 3596, "COMMAND", pile_id, command="RESTART", commandId="right"),
+            frame(10 * pile_id + 2, 3597, "ACK", pile_id, command="RESTART", commandId=answered_id, success=True),
+        ]
+
+    def booking(seconds: int, user_id: int, pile_id: int) -> list[dict]:
+        named = {"user_id": user_id, "order_id": seconds}
+        return [message("ORDER_CREATE", seconds, pile_id=pile_id, **named), message("ORDER_CANCEL", seconds, **named)]
+
+    lapsed = {"is_member": 1, "membership_expires_at": at(-9 * 86_400), "membership_discount_bps": 5000}
+    site = {"name": "New", "address": "Road", "longitude": 1, "latitude": 1, "pileCount": 1, "priceFenPerKwh": 99}
+    tables = Tables.write(
+        tmp_path_factory.mktemp("stories"),
+        app_user=[{"balance_fen": 64_800, **lapsed}],
+        charging_station=[{}],
+        charging_pile=[{}, {}, {"status": "OFFLINE", "current_order_id": 77}, {"status": "OFFLINE"}, {}],
+        device_frame=[*restart(1, "stale"), *restart(2, "right"), *(frame(n, 3599, "HELLO", n) for n in (3, 4))],
+        api_message=[
+            *(message("ADMIN_PILE_RESTART", 3596, pile_id=pile_id) for pile_id in (1, 2)),
+            *(step for seconds in (10, 30, 50) for step in booking(seconds, user_id=1, pile_id=5)),
+            message("USER_LOGIN", 20, {"phone": "10000000000"}),
+            message("MEMBERSHIP_PURCHASE", 40, {"productNo": "VIP-MONTH"}, user_id=1),
+            message("USER_RECHARGE", 100, {"amountFen": 1}, user_id=2),
+            message("USER_LOGIN", 110, {"phone": "10000004321"}),
+            message("USER_RECHARGE", 120, {"amountFen": 500}, user_id=2),
+            message("ADMIN_STATION_CREATE", 140, site, station_id=2),
+            *(step for seconds in (130, 150) for step in booking(seconds, user_id=2, pile_id=6)),
+        ],
+    )
+    return assert_equals_replay_in_turn(spark, tables, f"{tables.dir}/output")
+
+
+def test_only_the_answer_to_its_own_command_completes_a_restart(stories):
+    finished = stories.read("operation_log").where("before_status = 'RESTARTING'")
+    expected = [(1, "FAULT", at(3601)), (2, "AVAILABLE", at(3597))]
+    assert values_of(finished, "target_id", "after_status", "created_at") == expected
+
+
+def test_a_login_ends_a_lapsed_membership_until_the_next_purchase(stories):
+    orders = stories.read("charging_order").where("user_id = 1")
+    assert values_of(orders, "order_id", "service_fee_fen_per_kwh") == [(10, 15), (30, 30), (50, 24)]
+
+
+def test_a_greeting_does_not_free_an_offline_pile_that_holds_an_order(stories):
+    piles = stories.read("charging_pile").where("pile_id IN (3, 4)")
+    assert values_of(piles, "pile_id", "status", "current_order_id") == [(3, "OFFLINE", 77), (4, "AVAILABLE", None)]
+
+
+def test_new_users_and_piles_take_part_from_their_creation_on(stories):
+    orders = stories.read("charging_order").where("user_id = 2")
+    assert values_of(orders, "order_id", "pile_id", "station_id", "price_fen_per_kwh") == [(150, 6, 2, 99)]
+    assert values_of(stories.read("app_user").where("user_id = 2"), "balance_fen") == [500]
