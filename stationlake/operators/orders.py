@@ -138,19 +138,17 @@ def order_search(
 ) -> DataFrame:
     """The requested page of each order search, newest order first.
 
-    A short fragment matches most orders. So matches are first only counted per day, which
-    aggregates before the shuffle, and just the days that reach into a requested page are sorted.
+    A short fragment matches most orders. So only each user's counts per status and day are paired
+    with the searches, and orders are fetched just for the days that reach into a requested page.
     """
     requests = materialize(_page_requests(messages))
     searches = requests.select(*_SEARCH).distinct()
     owners = materialize(phone_matches(users.select("user_id", "phone"), searches).join(searches, "keyword"))
-    matches = (
-        orders.withColumn("day", floor_to("created_at", DAY_SECONDS))
-        .join(owners, "user_id")
-        .where((F.col("wanted") == "") | (F.col("wanted") == F.col("status")))
-    )
+    dated, user_day = orders.withColumn("day", floor_to("created_at", DAY_SECONDS)), ["user_id", "status", "day"]
+    counts = materialize(dated.groupBy(*user_day).count())
+    matches = counts.join(owners, "user_id").where((F.col("wanted") == "") | (F.col("wanted") == F.col("status")))
     shown = ("order_id", "phone", "status", "amount_fen", "station_id", "pile_id")
-    candidates = matches.join(materialize(_days_to_sort(matches, requests)), [*_SEARCH, "day"])
+    candidates = dated.join(matches.join(materialize(_days_to_sort(matches, requests)), [*_SEARCH, "day"]), user_day)
     candidates = materialize(candidates.select(*_SEARCH, "total", "created_at", *shown))
     slots = requests.select("message_id", *_SEARCH, F.explode(F.sequence("first", "last")).alias("position"))
     found = slots.join(position_newest_first(candidates, _SEARCH, "created_at", "order_id"), [*_SEARCH, "position"])
@@ -193,7 +191,7 @@ def _days_to_sort(matches: DataFrame, requests: DataFrame) -> DataFrame:
         "newer": F.sum("count").over(newest) - F.col("count"),
         "total": F.sum("count").over(newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     }
-    days = matches.groupBy(*_SEARCH, "day").count().withColumns(counted)
+    days = matches.groupBy(*_SEARCH, "day").agg(F.sum("count").alias("count")).withColumns(counted)
     depths = (
         join_summary(requests, days.where(F.col("newer") == 0), _SEARCH)
         .where(F.col("first") <= F.col("total"))
