@@ -1,3 +1,3 @@
 """Batch, streaming and forecasting jobs for an electric-vehicle charging network, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -93,6 +93,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str],
     return rows.join(computed_once(summary, **{key: F.col(key) for key in keys}), keys, how)
 
 
+def within_range(stored: DataFrame, few: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The stored rows within the range that ``few`` rows span, in those named columns that hold ids or times.
+
+    The bounds become literals, so that a scan skips the files that lie outside them.
+    """
+    types = dict(few.dtypes)
+    numbers = {name: F.col(name) for name in names if types[name] in ("int", "bigint")}
+    numbers |= {name: F.unix_micros(name) for name in names if types[name] == "timestamp"}
+    spans = few.agg(*(F.array(F.min(number), F.max(number)) for number in numbers.values())).first() if numbers else []
+    for name, span in zip(numbers, spans, strict=True):
+        bounds = [F.lit(bound).cast("long") for bound in span]
+        low, high = map(F.timestamp_micros, bounds) if types[name] == "timestamp" else bounds
+        stored = stored.where(F.col(name).between(low, high))
+    return stored
+
+
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, without one huge array."""
     block = F.col("_block")

@@ -3,9 +3,13 @@
 Spark writes each change to a new subfolder, which nobody reads until a numbered JSON manifest
 lists it. Creating that manifest is the only step that changes what readers see, so a failed or
 stopped run leaves the previous version in force. Nothing is ever overwritten or deleted.
+
+A table is plain Parquet: the folders and files that the manifest lists for it. Changing rows swaps
+the files that hold them for new ones, and leaves all other files in place.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
@@ -13,23 +17,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from stationlake import concurrency
 from stationlake.errors import PublishConflictError
-from stationlake.functions.columns import holds, union_all
+from stationlake.functions.columns import holds, union_all, within_range
 from stationlake.sources.filesystem import Location
 from stationlake.sources.schemas import SCHEMAS
 from stationlake.sources.scratch import WRITE_OPTIONS, materialize, scratch_path
 from stationlake.sources.tables import read_table
 
-# After this many upserts a table is rewritten whole, so that reading it stays cheap.
-MAX_UPSERTS = 16
-# This many appended parts are merged into one, as are this many merged ones, and so on. A stream
-# that appends for ever thus leaves few folders, and rewrites each row only a few times.
-PARTS_PER_MERGE = 16
-
-_UPSERT_FIELDS = [StructField("_upsert_no", LongType()), StructField("_deleted", BooleanType())]
+# Streams leave small files. After every so many changes to a table, those below this size are merged.
+CHANGES_PER_MERGE = 32
+_SMALL_FILE_BYTES = 8 * 2**20
 
 
 class Warehouse:
@@ -50,7 +50,10 @@ class Warehouse:
         """Move on to the latest version. Until then, all reads see the same one."""
         latest = self._latest_version()
         if latest != self.version:
-            self.version, self._manifest = latest, json.loads(self._manifest_file(latest).read_text())
+            manifest = json.loads(self._manifest_file(latest).read_text())
+            if any("changes" not in table for table in manifest["tables"].values()):
+                raise ValueError(f"{self.root} was written by version 0.1; export its tables with that version")
+            self.version, self._manifest = latest, manifest
 
     def has(self, name: str) -> bool:
         """Whether a table or a set of files of that name has been published."""
@@ -67,7 +70,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name in self._manifest["tables"]:
-            return self._assemble(self._manifest["tables"][name])
+            return self._rows(self._manifest["tables"][name])
         if self._is_source(name):
             return read_table(self.spark, self.data_dir, name)
         raise KeyError(f"no table {name} in {self.root}")
@@ -92,8 +95,8 @@ class Warehouse:
         return self._manifest["marks"].get(name, default)
 
     def folders(self) -> dict[str, list[str]]:
-        """The subfolders that the current version uses. Retention may clear all others."""
-        used = {name: table["parts"] + table["upserts"] for name, table in self._manifest["tables"].items()}
+        """The folders and files that the current version uses. Retention may clear all others."""
+        used = {name: table["parts"] for name, table in self._manifest["tables"].items()}
         used |= {name: [folder] for name, folder in self._manifest["files"].items()}
         return {name: [f"{self.root}/{folder}" for folder in folders] for name, folders in used.items()}
 
@@ -132,18 +135,8 @@ class Warehouse:
                 step //= 2
         return known
 
-    def _assemble(self, table: dict) -> DataFrame:
-        """The rows of a table's parts, with the last upsert of each key in place of older rows."""
-        schema, key = StructType.fromJson(table["schema"]), table["key"]
-        rows = self._scan(schema, table["parts"])
-        if not table["upserts"]:
-            return rows
-        upserts = latest = self._scan(StructType(schema.fields + _UPSERT_FIELDS), table["upserts"])
-        if len(table["upserts"]) > 1:
-            values = F.struct(*(name for name in upserts.columns if name not in key))
-            latest = upserts.groupBy(*key).agg(F.max_by(values, "_upsert_no").alias("_row")).select(*key, "_row.*")
-        untouched = rows.join(upserts.select(*key), key, "left_anti").select(*schema.names)
-        return untouched.unionByName(latest.where(~F.col("_deleted")).select(*schema.names))
+    def _rows(self, table: dict, parts: Sequence[str] | None = None) -> DataFrame:
+        return self._scan(StructType.fromJson(table["schema"]), parts or table["parts"])
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
@@ -160,17 +153,17 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the whole content of a table."""
+        self.wait(name)
         self._tables.pop(name, None)
         self._add_part(name, rows.schema, self._write_rows(name, rows))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        if not self._open(name):
-            self.replace(name, rows)
-        elif self._tables[name]["upserts"]:
-            self.upsert(name, rows, self._tables[name]["key"])
-        else:
-            self._add_part(name, rows.schema, self._write_rows(name, self._conform(name, rows)))
+        if not self._holds(name) and self.warehouse._is_source(name):
+            self.replace(name, self.warehouse.read(name))
+        if name in self._tables:
+            rows = _conformed(rows, StructType.fromJson(self._tables[name]["schema"]), name)
+        self._add_part(name, rows.schema, self._write_rows(name, rows))
 
     def append_where(self, name: str, rows: DataFrame, condition: Column, without: Sequence[str] = ()) -> DataFrame:
         """Add the rows that meet a condition to a table that is only ever appended to, and give the others.
@@ -188,32 +181,25 @@ class Transaction:
 
     def insert_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table does not hold yet."""
-        if name in self._tables or self.warehouse._is_source(name):
+        if self._holds(name) or self.warehouse._is_source(name):
             rows = rows.join(self.read(name).select(*key), list(key), "left_anti")
         self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None) -> None:
         """Insert or replace rows, one per key, and remove the other keys listed in ``deleted``.
 
-        Only the changes are written, so the cost does not depend on the size of the table.
+        Only the files that hold one of these keys are written again.
         """
-        if not self._open(name):
+        if self._holds(name) or self.warehouse._is_source(name):
+            self._start(name, lambda: self._upsert(name, rows, list(key), deleted))
+        else:
             self.replace(name, rows)
-            return
-        if len(self._tables[name]["upserts"]) >= MAX_UPSERTS:
-            self.replace(name, self.read(name))
-        table = self._tables[name]
-        changes = self._conform(name, rows).withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            changes = union_all(changes, deleted.select(*key, F.lit(True).alias("_deleted")))
-        part = self._write_rows(name, changes.withColumn("_upsert_no", F.lit(len(table["upserts"])).cast("long")))
-        self._tables[name] = {**table, "key": list(key), "upserts": [*table["upserts"], part]}
 
     def replace_subset(
         self, name: str, rows: DataFrame, key: Sequence[str], subset: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Put the rows in place of those that ``subset`` picks from the table, and give them back computed."""
-        if name not in self._tables:
+        if not self._holds(name):
             self.replace(name, rows)
             return self.written(name)
         rows = materialize(rows)
@@ -235,16 +221,12 @@ class Transaction:
 
     def read(self, name: str) -> DataFrame:
         """A table as it will be published, for checks and for deriving further changes."""
-        if name not in self._tables:
-            return self.warehouse.read(name)
-        self.wait(name)
-        return self.warehouse._assemble(self._tables[name])
+        return self.warehouse._rows(self._tables[name]) if self._holds(name) else self.warehouse.read(name)
 
     def written(self, name: str) -> DataFrame:
-        """The rows of the last ``replace`` or ``append`` to a table without upserts, read back."""
+        """The rows that were last given to a table, read back."""
         self.wait(name)
-        table = self._tables[name]
-        return self.warehouse._scan(StructType.fromJson(table["schema"]), table["parts"][-1:])
+        return self.warehouse._rows(self._tables[name], self._tables[name]["parts"][-1:])
 
     def path(self, name: str) -> str:
         """The folder of a set of files as it will be published."""
@@ -256,40 +238,77 @@ class Transaction:
         names = list(self._writes) if name is None else [name]
         concurrency.results([write for each in names for write in self._writes.get(each, [])])
 
-    def _open(self, name: str) -> bool:
-        """Copy a source table on its first change, and tell whether the table exists now."""
-        if name not in self._tables and self.warehouse._is_source(name):
-            self.replace(name, self.warehouse.read(name))
+    def _holds(self, name: str) -> bool:
+        self.wait(name)
         return name in self._tables
 
+    def _upsert(self, name: str, rows: DataFrame, key: list[str], deleted: DataFrame | None) -> None:
+        warehouse, table = self.warehouse, self._tables.get(name)
+        stored = warehouse._rows(table) if table else warehouse.read(name)
+        new_part = self._write_now(name, _conformed(rows, stored.schema, name))
+        keys = warehouse._scan(stored.schema, [new_part]).select(*key)
+        if deleted is not None:
+            keys = union_all(keys, materialize(deleted.select(*key), spark=warehouse.spark))
+
+        def others(old: DataFrame) -> DataFrame:
+            return old.join(keys, key, "left_anti").select(*old.columns)
+
+        if table:
+            located = within_range(stored.select(*key, _file_of_row(name)), keys, key)
+            self._swap(name, located.join(keys, key, "left_semi"), others)
+        else:
+            self._add_part(name, stored.schema, self._write_now(name, others(stored)))
+        self._add_part(name, stored.schema, new_part)
+
     def _add_part(self, name: str, schema: StructType, part: str) -> None:
-        """List a part as the table's last, after merging those that the part before it made due."""
-        empty = {"schema": schema.jsonValue(), "key": [], "parts": [], "upserts": [], "appends": 0}
-        table = self._tables.get(name, empty)
-        parts, count, due = table["parts"], table["appends"], 1
-        while count and count % PARTS_PER_MERGE == 0:
-            count, due = count // PARTS_PER_MERGE, due + PARTS_PER_MERGE - 1
-        if due > 1:
-            self.wait(name)
-            rows = self.warehouse._scan(StructType.fromJson(table["schema"]), parts[-due:])
-            parts = [*parts[:-due], self._write_rows(name, rows)]
-        self._tables[name] = {**table, "parts": [*parts, part], "appends": table["appends"] + 1}
-
-    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
-        """Give rows the columns and types of the table; columns that they lack are null."""
-        schema, given = StructType.fromJson(self._tables[name]["schema"]), set(rows.columns)
-        if unknown := given - set(schema.names):
-            raise ValueError(f"table {name} has no columns {sorted(unknown)}")
-        sources = {field.name: f"`{field.name}`" if field.name in given else "NULL" for field in schema}
-        return rows.selectExpr(
-            *(f"CAST({sources[field.name]} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-        )
+        table = self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": [], "changes": 0})
+        if (table["changes"] + 1) % CHANGES_PER_MERGE == 0:
+            small = self.warehouse._rows(table).where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+            self._swap(name, small.select(_file_of_row(name)), lambda rows: rows.hint("rebalance"))
+        self._tables[name] = {**table, "parts": [*self._tables[name]["parts"], part], "changes": table["changes"] + 1}
+
+    def _swap(self, name: str, located: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put one new part, with their rows changed, in place of the files that some rows lie in."""
+        table, files = self._tables[name], {file for (file,) in located.select("_file").distinct().collect()}
+        if not files:
+            return
+        opened, parts = {posixpath.dirname(file) for file in files}, []
+        for part in table["parts"]:
+            inside = self.warehouse._rows(table, [part]).inputFiles() if part in opened else []
+            parts += [f"{part}/{posixpath.basename(file)}" for file in inside] or [part]
+        changed = self._write_now(name, change(self.warehouse._rows(table, sorted(files))))
+        self._tables[name] = {**table, "parts": [*(part for part in parts if part not in files), changed]}
+
+    def _write_now(self, name: str, rows: DataFrame) -> str:
+        folder = self._new_folder(name)
+        rows.write.options(**WRITE_OPTIONS).parquet(f"{self.warehouse.root}/{folder}")
+        return folder
 
     def _write_rows(self, name: str, rows: DataFrame) -> str:
         return self._write(name, rows.write.options(**WRITE_OPTIONS).parquet)
 
     def _write(self, name: str, write: Callable[[str], None]) -> str:
-        folder = f"{name}/v{self.warehouse.version + 1}-{uuid.uuid4().hex[:12]}"
-        started = concurrency.start(self.warehouse.spark, lambda: write(f"{self.warehouse.root}/{folder}"))
-        self._writes.setdefault(name, []).append(started)
+        folder = self._new_folder(name)
+        self._start(name, lambda: write(f"{self.warehouse.root}/{folder}"))
         return folder
+
+    def _start(self, name: str, action: Callable[[], None]) -> None:
+        self._writes.setdefault(name, []).append(concurrency.start(self.warehouse.spark, action))
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/v{self.warehouse.version + 1}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_of_row(table: str) -> Column:
+    """The file that a scanned row lies in, as the manifest would list it."""
+    return F.concat(F.lit(f"{table}/"), F.substring_index("_metadata.file_path", f"/{table}/", -1)).alias("_file")
+
+
+def _conformed(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
+    """Give rows the columns and types of a table; columns that they lack are null."""
+    if unknown := set(rows.columns) - set(schema.names):
+        raise ValueError(f"table {table} has no columns {sorted(unknown)}")
+    sources = {name: f"`{name}`" if name in rows.columns else "NULL" for name in schema.names}
+    return rows.selectExpr(
+        *(f"CAST({sources[field.name]} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    )

@@ -2,19 +2,21 @@
 
 A timeout is due when the clock passes it, whether or not the pile ever sends again. The clock is
 ``now``, or with ``now=None`` the latest time in the gateway's log, which suits a stream that keeps
-running. A late frame can undo a timeout; so each batch works out the piles it concerns afresh from
-their stored spells and events, and replaces what was published about those piles.
+running. A late frame can undo a timeout, but nothing before its own time. So each batch works out the
+piles it concerns afresh from their earliest news on, and replaces what was published from there.
 """
 
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.defaults import GATEWAY_LOG_END
 from stationlake.functions.columns import holds, join_summary, look_up, union_all
-from stationlake.functions.times import quotient
+from stationlake.functions.times import plus_seconds, quotient
 from stationlake.operators import liveness
+from stationlake.operators.devices import SILENCE_SECONDS
 from stationlake.operators.operation_log import LOG_KEY, LOG_TABLE, log_rows
 from stationlake.sources.tables import read_table, read_tables
 from stationlake.sources.warehouse import Transaction
@@ -22,36 +24,55 @@ from stationlake.streaming.runner import DRAIN, StreamJob, StreamOptions, unseen
 
 
 class _PileActivity:
-    """What one batch adds to a job's stored spells and events, and all of both for the piles concerned."""
+    """What one batch adds to a job's stored spells and events. ``piles`` says ``since`` when each has news."""
 
     def __init__(self, job: StreamJob, changes: Transaction, signals: DataFrame, now: Column):
         self._job, self._changes, self.now = job, changes, now
-        self._signals = job.settle(signals)
-        self.piles, spells = self._signals.select("pile_id").distinct(), self._signals
+        self._signals = spells = job.settle(signals)
+        news = self._signals.select("pile_id", F.least("first_beat_at", "logged_at").alias("since"))
         table = f"{job.name}_spell"
         if stored := job.warehouse.read_if_published(table):
-            came_due = ~holds(liveness.offline_at() <= job.clock()) & (liveness.offline_at() <= now)
-            self.piles = job.settle(union_all(self.piles, stored.where(came_due).select("pile_id")).distinct())
-            spells = union_all(spells, self.concerned(stored))
-        self.spells = self.replace(table, liveness.merged_spells(spells), ["pile_id", "first_beat_at"])
+            was_due, is_due = (F.col("last_beat_at") <= plus_seconds(at, -SILENCE_SECONDS) for at in (job.clock(), now))
+            came_due = stored.where(is_due & (job.clock().isNull() | ~was_due))
+            news = union_all(news, came_due.select("pile_id", liveness.offline_at().alias("since")))
+        self.piles = news.groupBy("pile_id").agg(F.min("since").alias("since"))
+        if stored:
+            self.piles = job.settle(self.piles)
+            spells = union_all(spells, self.recent(stored, "back_at"))
+        self.spells = self.replace(table, liveness.merged_spells(spells), ["pile_id", "first_beat_at"], "back_at")
 
     def events(self) -> DataFrame:
-        """Store the batch's faults and greetings; give all events of the piles concerned, timeouts included."""
+        """Store the batch's faults and greetings; give each pile's events since its news, timeouts included."""
         table = f"{self._job.name}_event"
         stored = self._job.warehouse.read_if_published(table)
         reported = unseen(self._signals.select(*liveness.EVENT).dropna(), stored)
         self._changes.append(table, reported)
-        if stored is not None:
-            reported = union_all(reported, self.concerned(stored))
-        return liveness.device_events(self.spells, reported, self.now)
+        if stored is None:
+            return liveness.device_events(self.spells, reported, self.now)
+        events = liveness.device_events(self.spells, union_all(reported, stored), self.now)
+        return self._job.settle(self.recent(events, "logged_at"))
 
     def concerned(self, rows: DataFrame) -> DataFrame:
         """The rows about piles that the batch or the passing of time has news of."""
         return join_summary(rows, self.piles, "pile_id", "left_semi")
 
-    def replace(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Make the rows all that a table says about the piles concerned, and give them back computed."""
-        return self._changes.replace_subset(table, rows, key, self.concerned)
+    def recent(self, rows: DataFrame, time: str) -> DataFrame:
+        """Those of them that the news can change: their ``time`` is not before it, or is still open."""
+        rows = rows.where(F.col(time).isNull() | (F.col(time) >= self._earliest_news))
+        return join_summary(rows, self.piles, "pile_id").where(~holds(F.col(time) < F.col("since"))).drop("since")
+
+    def settled(self, table: str, time: str) -> DataFrame | None:
+        """What a table says about the piles concerned before their news, or None before its first publication."""
+        stored = self._job.warehouse.read_if_published(table)
+        return stored and join_summary(stored, self.piles, "pile_id").where(F.col(time) < F.col("since"))
+
+    def replace(self, table: str, rows: DataFrame, key: list[str], time: str) -> DataFrame:
+        """Put the rows in place of a table's :meth:`recent` ones, and give them back computed."""
+        return self._changes.replace_subset(table, rows, key, lambda stored: self.recent(stored, time))
+
+    @cached_property
+    def _earliest_news(self) -> Column:
+        return F.timestamp_micros(F.lit(self.piles.agg(F.unix_micros(F.min("since"))).first()[0]).cast("long"))
 
 
 def stream_heartbeat_outages(
@@ -68,7 +89,7 @@ def stream_heartbeat_outages(
         clock = job.advance_clock(changes, frames, now)
         activity = _PileActivity(job, changes, liveness.signals(frames, with_events=False), clock)
         outages = liveness.outages(activity.spells, activity.now).drop("offline_seconds")
-        activity.replace("pile_outage", outages, ["pile_id", "offline_at"])
+        activity.replace("pile_outage", outages, ["pile_id", "offline_at"], "back_at")
 
     job.run("device_frame", publish)
     return liveness.outages(job.warehouse.read("pile_outage"), job.clock())
@@ -88,16 +109,18 @@ def stream_pile_transitions(
     def publish(frames: DataFrame, changes: Transaction) -> None:
         clock = job.advance_clock(changes, frames, now)
         activity = _PileActivity(job, changes, liveness.signals(frames, with_events=True), clock)
-        moves = liveness.transitions(activity.events(), piles)
-        moves = activity.replace("pile_transition", moves, ["pile_id", "change_no"])
+        resumed = _after_transitions(activity.concerned(piles), activity.settled("pile_transition", "changed_at"))
+        resumed = job.settle(resumed)
+        moves = liveness.transitions(activity.events(), resumed).join(resumed.select("pile_id", "changes"), "pile_id")
+        moves = moves.withColumn("change_no", F.col("change_no") + F.col("changes")).drop("changes")
+        moves = activity.replace("pile_transition", moves, ["pile_id", "change_no"], "changed_at")
 
         def logged_before(log: DataFrame) -> DataFrame:
             by_devices = log.where(F.col("action").isin(*liveness.EVENT_STATUS))
-            return activity.concerned(by_devices.withColumn("pile_id", F.col("target_id")))
+            return activity.recent(by_devices.withColumn("pile_id", F.col("target_id")), "created_at")
 
         log = log_rows(moves, F.col("action"), "PILE", at="changed_at", cause=["change_no"])
-        last = moves.groupBy("pile_id").agg(F.max_by("after_status", "change_no").alias("new_status"))
-        changes.upsert("charging_pile", _moved_piles(activity.concerned(piles), last), ["pile_id"])
+        changes.upsert("charging_pile", _after_transitions(resumed, moves).drop("changes"), ["pile_id"])
         changes.replace_subset(LOG_TABLE, log, LOG_KEY, logged_before)
 
     job.run("device_frame", publish)
@@ -124,7 +147,10 @@ def stream_order_interrupts(
     def publish(frames: DataFrame, changes: Transaction) -> None:
         signals = liveness.signals(frames, with_events=True).join(holders, "pile_id", "left_semi")
         activity = _PileActivity(job, changes, signals, job.advance_clock(changes, frames, now))
-        activity.replace("order_interrupt", liveness.interrupts(activity.events(), running, coupons), ["pile_id"])
+        fresh = liveness.interrupts(activity.events(), running, coupons)
+        if earlier := activity.settled("order_interrupt", "interrupted_at"):
+            fresh = fresh.join(earlier, "pile_id", "left_anti")
+        activity.replace("order_interrupt", fresh, ["pile_id"], "interrupted_at")
         concerned = activity.concerned(holders)
         interrupts = changes.read("order_interrupt")
         stored = running.join(concerned, "order_id", "left_semi").select(*orders.columns).distinct()
@@ -167,13 +193,22 @@ def stream_restart_outcomes(
     return job.warehouse.read("restart_outcome")
 
 
+def _after_transitions(piles: DataFrame, transitions: DataFrame | None) -> DataFrame:
+    """Piles as some transitions leave them, with the number of the last as ``changes``."""
+    if transitions is None:
+        return piles.withColumn("changes", F.lit(0))
+    last = transitions.groupBy("pile_id").agg(F.max_by("after_status", "change_no"), F.max("change_no"))
+    moved = _moved_piles(piles.drop("changes"), last.toDF("pile_id", "new_status", "changes"))
+    return moved.fillna(0, "changes")
+
+
 def _moved_piles(piles: DataFrame, moves: DataFrame) -> DataFrame:
     """Stored piles with their ``new_status`` and no order; those without a move are as stored."""
     state = {
         "status": F.coalesce("new_status", "status"),
         "current_order_id": F.when(F.col("new_status").isNull(), F.col("current_order_id")),
     }
-    return piles.join(moves, "pile_id", "left").withColumns(state).select(*piles.columns)
+    return piles.join(moves, "pile_id", "left").withColumns(state).drop("new_status")
 
 
 def _interrupted_orders(orders: DataFrame, interrupts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.errors import require_one_of
-from stationlake.functions.columns import no_rows, union_all
+from stationlake.functions.columns import no_rows, union_all, within_range
 from stationlake.functions.times import epoch_micros
 from stationlake.session import apply_defaults
 from stationlake.sources.filesystem import Location
@@ -108,7 +108,9 @@ class StreamJob:
         """The rows, and those that a published table holds under their keys, ready to be aggregated anew."""
         if not self.warehouse.has(table):
             return rows
-        return union_all(rows, self.warehouse.read(table).join(rows.select(*key).distinct(), key))
+        rows = self.settle(rows)
+        stored = within_range(self.warehouse.read(table), rows, key)
+        return union_all(rows, stored.join(rows.select(*key).distinct(), key))
 
     def advance_clock(self, changes: Transaction, frames: DataFrame, now: datetime | None) -> Column:
         """Publish and give the time up to which timeouts are due: ``now``, or else the latest time logged."""

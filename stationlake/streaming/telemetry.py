@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.defaults import GATEWAY_LOG_END
 from stationlake.domain import FRAME_ORDER
-from stationlake.functions.columns import union_all
+from stationlake.functions.columns import union_all, within_range
 from stationlake.functions.times import floor_to, instant
 from stationlake.operators import devices
 from stationlake.sources.warehouse import Transaction
@@ -40,7 +40,10 @@ def stream_device_ingest(
             waiting = job.settle(_waiting_for(greetings, quarantine))
             due = union_all(due, waiting)
 
-        judged = devices.judged(due, piles, _store_greetings(job, changes, greetings))
+        greetings = _store_greetings(job, changes, greetings)
+        if quarantine is not None:
+            greetings = job.settle(_of_connections(greetings, job.settle(frames.select(*_CONNECTION).distinct())))
+        judged = devices.judged(due, piles, greetings)
         judged = judged.withColumn("line", F.when(~is_accepted, F.col("line")))
         rejected = changes.append_where("accepted_frame", judged, is_accepted, without=["line", "verdict"])
         released = None if waiting is None else waiting.join(rejected, "frame_id", "left_anti")
@@ -130,6 +133,10 @@ def _store_greetings(job: StreamJob, changes: Transaction, greetings: DataFrame)
     return changes.read("greeting")
 
 
+def _of_connections(greetings: DataFrame, connections: DataFrame) -> DataFrame:
+    return within_range(greetings, connections, _CONNECTION).join(connections, _CONNECTION, "left_semi")
+
+
 def _store_last_beats(job: StreamJob, changes: Transaction, accepted: DataFrame) -> None:
     beats = accepted.where(devices.is_type(*devices.BEATS)).select("pile_id", F.col("logged_at").alias("last_beat_at"))
     per_pile = job.with_stored(beats, "pile_heartbeat", ["pile_id"]).groupBy("pile_id")

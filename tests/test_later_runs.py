@@ -1,6 +1,7 @@
 """Jobs that go on from their own output when more input has come. All phone numbers are made up."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -13,7 +14,7 @@ from stationlake.operators.memberships import CATALOGUE_COLUMNS
 from stationlake.plans import wallets
 from stationlake.plans.dashboard import read_topic
 from stationlake.sources.warehouse import Warehouse
-from stationlake.streaming.liveness import stream_heartbeat_outages, stream_order_interrupts
+from stationlake.streaming.liveness import stream_heartbeat_outages, stream_order_interrupts, stream_pile_transitions
 from stationlake.streaming.requests import stream_dashboard_refresh, stream_request_dedupe
 from stationlake.streaming.runner import StreamOptions
 from tests.support.compare import assert_same_rows, values_of
@@ -77,6 +78,20 @@ def test_silence_bills_an_order_as_the_log_moves_on_and_a_late_beat_takes_that_b
         assert_same_rows(Warehouse(spark, output).read(name), tables.rows(name))
 
 
+def test_equal_batches_write_equally_many_rows_however_long_the_history(spark, make_tables, tmp_path, output):
+    inbox, batches = tmp_path / "inbox", 5
+    for batch in range(batches):
+        greetings = [frame(number, 10 * number, "HELLO") for number in range(20 * batch, 20 * batch + 20)]
+        write_rows(inbox / f"{batch}.parquet", "device_frame", greetings)
+        os.utime(inbox / f"{batch}.parquet", (time.time() - batches + batch,) * 2)
+    options = StreamOptions(str(inbox), max_files_per_batch=1)
+    moves = stream_pile_transitions(spark, make_tables(charging_pile=[{}]).dir, output, options, now=None)
+
+    assert values_of(moves, "change_no") == list(range(1, 40 * batches - 1))
+    files = [Path(output).glob(f"*/v{version}-*/*.parquet") for version in range(3, batches + 1)]
+    assert len({sum(pq.read_metadata(file).num_rows for file in written) for written in files}) == 1
+
+
 def test_streams_also_read_json_lines(spark, make_tables, tmp_path):
     rows = [frame(number, seconds, "HEARTBEAT") | {"connection_id": 1} for number, seconds in enumerate((0, 6, 13))]
     (tmp_path / "frames.json").write_text("\n".join(json.dumps(row, default=str) for row in rows))

@@ -12,7 +12,7 @@ from stationlake.sources import warehouse as warehouse_module
 from stationlake.sources.filesystem import Location
 from stationlake.sources.scratch import materialize, scratch_scope, shared_folder
 from stationlake.sources.warehouse import Warehouse
-from tests.support.compare import values_of
+from tests.support.compare import assert_same_rows, values_of
 
 
 def rows(spark, first: int, end: int, value: str = "old"):
@@ -42,8 +42,7 @@ def test_a_reader_keeps_its_version_and_cannot_publish_over_a_newer_one(spark, o
     assert values_of(reader.read("a"), "value") == ["new"]
 
 
-def test_the_last_change_to_a_key_wins_also_across_a_rewrite(spark, output, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 2)
+def test_the_last_change_to_a_key_wins(spark, output):
     warehouse = Warehouse(spark, output)
     warehouse.publish("a", rows(spark, 0, 3))
     with warehouse.transaction() as changes:
@@ -54,11 +53,22 @@ def test_the_last_change_to_a_key_wins_also_across_a_rewrite(spark, output, monk
     with warehouse.transaction() as changes:
         changes.insert_new("a", rows(spark, 0, 2, "third"), ["id"])
     assert values_of(warehouse.read("a"), "id", "value") == [(0, "third"), (1, "old"), (2, "first"), (3, "second")]
-    assert len(warehouse.folders()["a"]) == 2
+    assert_same_rows(spark.read.parquet(*warehouse.folders()["a"]), warehouse.read("a"))
 
 
-def test_appended_parts_are_merged_in_tiers(spark, output, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "PARTS_PER_MERGE", 3)
+def test_an_upsert_swaps_only_the_files_that_hold_its_keys(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "a" / "with space")
+    in_three_files = spark.range(9, numPartitions=3).withColumn("value", F.lit("old"))
+    before = set(warehouse.publish("a", in_three_files).inputFiles())
+    for number, untouched in ((4, 2), (3, 2), (8, 1)):
+        with warehouse.transaction() as changes:
+            changes.upsert("a", rows(spark, number, number + 1, "new"), ["id"])
+        assert len(before & set(warehouse.read("a").inputFiles())) == untouched
+    assert values_of(warehouse.read("a"), "id", "value") == [(n, "new" if n in (3, 4, 8) else "old") for n in range(9)]
+
+
+def test_small_files_are_merged_now_and_then(spark, output, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "CHANGES_PER_MERGE", 3)
     warehouse, part_counts = Warehouse(spark, output), []
     for number in range(11):
         with warehouse.transaction() as changes:
@@ -66,7 +76,7 @@ def test_appended_parts_are_merged_in_tiers(spark, output, monkeypatch):
             assert values_of(changes.written("a"), "id") == [number]
         part_counts.append(len(warehouse.folders()["a"]))
 
-    assert part_counts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert part_counts == [1, 2, 2, 3, 4, 2, 3, 4, 2, 3, 4]
     assert values_of(Warehouse(spark, output).read("a"), "id") == list(range(11))
 
 
