@@ -2,6 +2,9 @@
 
 import importlib
 import importlib.util
+from pathlib import Path
+
+from pyspark.sql import DataFrame
 
 from stationlake.jobs import all_jobs
 from tests.support import readings, replays
@@ -9,6 +12,11 @@ from tests.support.tables import Tables
 
 JOBS = all_jobs()
 
+# The columns and types that readers of each job's result rely on.
+RESULT_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
 
 def _yardstick(name: str):
     beside = f"{JOBS[name].__module__}_sql"
@@ -26,3 +34,10 @@ EXACT_JOBS = [name for name in JOBS if _yardstick(name)]
 
 def expected_rows(name: str, tables: Tables):
     return _yardstick(name)(tables)
+
+
+def with_checked_columns(name: str, result: DataFrame) -> DataFrame:
+    """A job's result, which must have the columns and types listed for it."""
+    actual = ", ".join(" ".join(column) for column in result.dtypes)
+    assert actual == RESULT_COLUMNS.get(name, actual)
+    return result

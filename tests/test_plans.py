@@ -4,7 +4,7 @@ import pytest
 
 from stationlake.errors import DataQualityError
 from tests.support.compare import assert_same_rows
-from tests.support.expected import EXACT_JOBS, JOBS, expected_rows
+from tests.support.expected import EXACT_JOBS, JOBS, expected_rows, with_checked_columns
 from tests.support.tables import Tables
 
 
@@ -23,7 +23,7 @@ def test_on_empty_tables(spark, empty, together, name):
         elif name in EXACT_JOBS:
             assert_same_rows(JOBS[name](spark, empty.dir), expected_rows(name, empty))
         else:
-            assert JOBS[name](spark, empty.dir).isEmpty()
+            assert with_checked_columns(name, JOBS[name](spark, empty.dir)).isEmpty()
 
     together(check)
 

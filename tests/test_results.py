@@ -3,12 +3,15 @@
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.expected import EXACT_JOBS, JOBS, expected_rows
+from tests.support.expected import EXACT_JOBS, JOBS, expected_rows, with_checked_columns
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_sample_tables(spark, sample, together, name):
-    together(lambda name: assert_same_rows(JOBS[name](spark, sample.dir), expected_rows(name, sample)))
+    def check(name: str) -> None:
+        assert_same_rows(with_checked_columns(name, JOBS[name](spark, sample.dir)), expected_rows(name, sample))
+
+    together(check)
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT_JOBS if not name.startswith("stream_")])
