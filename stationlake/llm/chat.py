@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.errors import require_within
-from stationlake.functions.columns import computed_once, named_struct
+from stationlake.functions.columns import computed_once, named_struct, union_all
 from stationlake.llm.tasks import store
 
 # The ChatML template: TURN_START, the role, a line break, the text, TURN_END.
@@ -47,7 +47,7 @@ def format_branches(messages: DataFrame, *, branches: int = 1, learned_role: str
     require_within("branches", branches, 1, 2**31 - 1)
     nodes = store(_distinct_messages(messages))
     levels = _ancestor_levels(nodes)
-    chosen = store(_best_leaves(nodes, levels[-1], branches))
+    chosen = store(_best_leaves(nodes, _rooted(levels), branches))
     turns = _unfolded(chosen, levels[:-1]).join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE)
     return chosen.join(_rendered(turns, learned_role), _BRANCH)
 
@@ -97,7 +97,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 def _ancestor_levels(nodes: DataFrame) -> list[DataFrame]:
     """Level ``k`` has each message's ``ancestor`` ``2 ** k`` above, and the ``depth`` and ``total`` score below that.
 
-    In the last level every message that has a root has reached it, and so has no ancestor left.
+    A message that reaches its root has no ancestor left, and takes no part in later levels.
     """
     known = nodes.select("conv_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("ancestor"))
     level = nodes.join(known, ["conv_id", "parent_id"], "left").select(
@@ -106,21 +106,25 @@ def _ancestor_levels(nodes: DataFrame) -> list[DataFrame]:
     levels, climbing_before = [], None
     while True:
         levels.append(level := store(level))
-        climbing = level.where(F.col("ancestor").isNotNull()).count()
-        if climbing in (0, climbing_before):
+        climbing = level.dropna(subset="ancestor")
+        if (count := climbing.count()) in (0, climbing_before):
             return levels
-        above = level.toDF("conv_id", "ancestor", "next_ancestor", "depth_above", "total_above")
-        level = level.join(above, ["conv_id", "ancestor"], "left").select(
+        above = climbing.union(_rooted(levels)).toDF("conv_id", "ancestor", "next", "depth_above", "total_above")
+        level = climbing.join(above, ["conv_id", "ancestor"]).select(
             *_MESSAGE,
-            F.col("next_ancestor").alias("ancestor"),
-            *((F.col(name) + F.coalesce(f"{name}_above", F.lit(0))).alias(name) for name in ("depth", "total")),
+            F.col("next").alias("ancestor"),
+            *((F.col(name) + F.col(f"{name}_above")).alias(name) for name in ("depth", "total")),
         )
-        climbing_before = climbing
+        climbing_before = count
+
+
+def _rooted(levels: list[DataFrame]) -> DataFrame:
+    return union_all(*levels).where(F.col("ancestor").isNull())
 
 
 def _best_leaves(nodes: DataFrame, paths: DataFrame, branches: int) -> DataFrame:
     answered = nodes.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = paths.where(F.col("ancestor").isNull()).join(answered, _MESSAGE, "left_anti")
+    leaves = paths.join(answered, _MESSAGE, "left_anti")
     scored = leaves.select("conv_id", "message_id", F.col("total") / F.col("depth"), "depth")
     ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
     ranked = scored.toDF("conv_id", "leaf_id", "score", "n_turns").withColumn("branch", F.row_number().over(ranking))
@@ -133,7 +137,8 @@ def _unfolded(chosen: DataFrame, levels: list[DataFrame]) -> DataFrame:
     for level in reversed(levels):
         itself = F.struct("message_id", "height")
         above = named_struct(message_id="ancestor", height=F.col("height") + F.col("depth"))
-        members = members.join(level, _MESSAGE).select(*_BRANCH, F.inline(F.array(itself, above)))
+        doubled = members.join(level, _MESSAGE, "left").select(*_BRANCH, F.inline(F.array(itself, above)))
+        members = doubled.dropna(subset="message_id")
     return members
 
 
