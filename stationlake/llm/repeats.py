@@ -111,7 +111,8 @@ def _search(docs: DataFrame, find: Finder, expected: int, key_type: str, judge:
 
     packed = f"bucket int, hashes array<{key_type}>, doc_ids array<long>, places array<long>"
     identified = docs.where(F.col("doc_id").isNotNull()).withColumn("doc_id", F.col("doc_id").cast("long"))
-    by_hash = map_chunks(identified, deal, packed).repartitionById(buckets, "bucket")
+    # Sorted, so that a task that is run again after a loss settles the same occurrences as before.
+    by_hash = map_chunks(identified.sortWithinPartitions("doc_id"), deal, packed).repartitionById(buckets, "bucket")
     by_document = map_batches(by_hash, decide, packed).repartitionById(buckets, "bucket")
     return map_batches(by_document, report, "doc_id long, found long, places array<long>")
 
