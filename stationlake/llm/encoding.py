@@ -10,8 +10,8 @@ from stationlake.llm.arrays import as_lists, as_strings, from_lists, from_string
 from stationlake.llm.bpe import BytePairCodec
 from stationlake.llm.tasks import annotate, share
 
-# Each distinct word of a chunk is encoded once, so large chunks save work.
-ENCODING_CHUNK_BYTES = 6 << 20
+# Each distinct word of a chunk is encoded once, so large chunks save work, at some 30 times their size in memory.
+ENCODING_CHUNK_BYTES = 3 << 20
 
 _ID_BYTES = 4
 _ROWS_PER_DECODE = 512
