@@ -1,7 +1,7 @@
 """Users, stations and piles that the log itself creates.
 
 Whether they are created depends on no other rule, so they get their ids first. They then count as part
-of the snapshot, and whatever names them before their creation is taken out of the logs.
+of the snapshot, and whatever names them before their creation names nobody.
 """
 
 from dataclasses import dataclass, replace
@@ -54,10 +54,11 @@ class Newcomers:
         )
 
     def timely_messages(self, messages: DataFrame) -> DataFrame:
-        """The messages that name no user or pile before its creation."""
+        """The messages, with null for each user or pile that did not exist yet."""
         for key, created in (("user_id", self.users), ("pile_id", self.piles)):
             messages = messages.join(created.select(key, "created_by"), key, "left")
-            messages = messages.where(~holds(arrival() < F.col("created_by"))).drop("created_by")
+            exists = ~holds(arrival() < F.col("created_by"))
+            messages = messages.withColumn(key, F.when(exists, F.col(key))).drop("created_by")
         return messages
 
     def timely_frames(self, frames: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ right last time; wallets likewise say when bills are paid. Passes repeat until n
 vote depends only on earlier events, so the earliest wrong one is corrected by every pass, and the
 agreed votes are exactly those of a replay one event at a time. The number of passes is set by the
 longest chain of knock-on effects between different users and piles, not by the number of events.
+After the first pass, only the piles, users, coupons and order ids of changed bids vote again.
 """
 
 import logging
@@ -43,6 +44,7 @@ PILE, USER, COUPON, ORDER_ID, PILE_STATE = 1, 2, 4, 8, 16
 # A veto that is only a guess, and lasts for one pass.
 _LIKELY_LOSER = 32
 
+_RESOURCE = ["resource", "bit"]
 _VOTES = ("vetoes", "pile_state", "paid", "service_fee_fen_per_kwh")
 
 _log = logging.getLogger(__name__)
@@ -106,14 +108,15 @@ def agree(bids: DataFrame, money: DataFrame, logins: DataFrame, signs: DataFrame
         "paid": F.when(is_billed() & (F.col("last_settle") > F.col("ended")), F.col("ended")),
         "service_fee_fen_per_kwh": _stored_fee(),
     }
-    bids = materialize(bids.withColumns(first_guess))
+    bids, changed = materialize(bids.withColumns(first_guess)), None
     for number in count(1):
-        voted = _vote(bids, money, logins, signs, snapshot)
-        changed = voted.bids.where("changed").count()
-        _log.info("Voting pass %d changed %d bids.", number, changed)
-        if not changed:
-            return voted
-        bids = _with_likely_losers(voted.bids)
+        bids = _vote(bids, changed, money, logins, signs, snapshot)
+        changed = bids.where("changed")
+        changes = changed.count()
+        _log.info("Voting pass %d changed %d bids.", number, changes)
+        if not changes:
+            return Agreement(bids, *_accounts(bids, money, logins, snapshot.users))
+        bids = _with_likely_losers(bids)
 
 
 def membership_events(bids: DataFrame, payments: DataFrame, logins: DataFrame, users: DataFrame) -> DataFrame:
@@ -183,23 +186,41 @@ def pile_statuses(rows: DataFrame, signs: DataFrame, piles: DataFrame) -> DataFr
     )
 
 
-def _vote(bids: DataFrame, money: DataFrame, logins: DataFrame, signs: DataFrame, snapshot: Snapshot) -> Agreement:
-    def accounts() -> tuple[DataFrame, DataFrame]:
-        payments = materialize(_payments(bids, money))
-        return payments, materialize(membership_events(bids, payments, logins, snapshot.users))
+def _vote(
+    bids: DataFrame,
+    changed: DataFrame | None,
+    money: DataFrame,
+    logins: DataFrame,
+    signs: DataFrame,
+    snapshot: Snapshot,
+) -> DataFrame:
+    """One pass over whatever the ``changed`` bids name, or over everything. All other votes stand."""
+
+    def concerned(key: str, *tables: DataFrame) -> list[DataFrame]:
+        return [_sharing([key], changed, rows) for rows in tables]
 
     taken, states, (payments, members) = side_by_side(
-        bids.sparkSession, lambda: _taken(bids), lambda: _pile_states(bids, signs, snapshot.piles), accounts
+        bids.sparkSession,
+        lambda: _taken(_sharing(_RESOURCE, changed and _claims(changed), _claims(bids))),
+        lambda: _pile_states(*concerned("pile_id", bids, signs), snapshot.piles),
+        lambda: _accounts(*concerned("user_id", bids, money, logins), snapshot.users),
     )
     settled = payments.select(F.col("bid").alias("at"), F.col("at").alias("settled")).dropna()
-
-    is_unfit = (F.col("kind") == BOOKING) & (F.col("state") != "AVAILABLE")
-    current_fee = member_fee("full_fee", F.lit(True), "membership.membership_discount_bps")
+    recounted = _sharing(["user_id"], changed, bids).select("at", F.lit(True).alias("recounted"))
+
+    state = F.coalesce("state", "pile_state")
+    standing = F.col("vetoes").bitwiseAND(PILE + USER + COUPON + ORDER_ID - or_zero("asked"))
+    is_unfit = (F.col("kind") == BOOKING) & (state != "AVAILABLE")
+    fee = first_that_applies(
+        (F.col("membership").isNotNull(), member_fee("full_fee", F.lit(True), "membership.membership_discount_bps")),
+        (F.col("recounted"), _stored_fee()),
+        otherwise=F.col("service_fee_fen_per_kwh"),
+    )
     votes = named_struct(
-        vetoes=or_zero("taken") + F.when(is_unfit, PILE_STATE).otherwise(0),
-        pile_state="state",
-        paid=F.when(is_granted(), F.col("settled")).otherwise(F.col("paid")),
-        service_fee_fen_per_kwh=F.when(F.col("membership").isNotNull(), current_fee).otherwise(_stored_fee()),
+        vetoes=standing + or_zero("taken") + F.when(is_unfit, PILE_STATE).otherwise(0),
+        pile_state=state,
+        paid=F.when(F.col("recounted") & is_granted(), F.col("settled")).otherwise(F.col("paid")),
+        service_fee_fen_per_kwh=fee,
     )
     news = {
         "changed": F.col("votes") != F.struct(*_VOTES),
@@ -210,11 +231,20 @@ def _vote(bids: DataFrame, money: DataFrame, logins: DataFrame, signs: DataFrame
         .join(taken, "at", "left")
         .join(states, "at", "left")
         .join(settled, "at", "left")
+        .join(recounted, "at", "left")
         .withColumn("votes", votes)
         .withColumns(news)
     )
-    voted = materialize(voted.select(*bids.drop(*news, *_VOTES).columns, "votes.*", *news))
-    return Agreement(voted, payments, members)
+    return materialize(voted.select(*bids.drop(*news, *_VOTES).columns, "votes.*", *news))
+
+
+def _sharing(keys: list[str], changed: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return rows if changed is None else join_summary(rows, changed.select(*keys).distinct(), keys, "left_semi")
+
+
+def _accounts(bids: DataFrame, money: DataFrame, logins: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    payments = materialize(_payments(bids, money))
+    return payments, materialize(membership_events(bids, payments, logins, users))
 
 
 def _with_likely_losers(bids: DataFrame) -> DataFrame:
@@ -239,8 +269,8 @@ def _stored_fee() -> Column:
     return member_fee("full_fee", F.col("is_member") == 1, "membership_discount_bps")
 
 
-def _taken(bids: DataFrame) -> DataFrame:
-    """Per bid, the bits of what is taken. A bid that something else vetoes only asks, and holds nothing."""
+def _claims(bids: DataFrame) -> DataFrame:
+    """What each bid wants, and until when. A bid that something else vetoes only asks, and holds nothing."""
     never = named_struct(time=F.lit(NEVER), id=F.lit(NEVER))
     ends = _hold_ends()
     wants = {
@@ -256,13 +286,18 @@ def _taken(bids: DataFrame) -> DataFrame:
         until = first_that_applies((only_asks, F.col("at")), otherwise=F.coalesce(end, never))
         return named_struct(resource=resource, bit=F.lit(bit), until=until)
 
-    claims = bids.select("kind", "at", F.inline(F.array(*map(claim, wants)))).dropna(subset="resource")
+    return bids.select("kind", "at", F.inline(F.array(*map(claim, wants)))).dropna(subset="resource")
+
+
+def _taken(claims: DataFrame) -> DataFrame:
+    """Per bid, the bits of what it ``asked`` for among these claims, and of what was ``taken``."""
     is_stored = F.col("kind") == STORED
     # Stored holds may overlap, as when a user has two active orders, and then last as long as the longest.
-    stored = claims.where(is_stored).groupBy("resource", "bit").agg(F.max("until").alias("until"))
+    stored = claims.where(is_stored).groupBy(*_RESOURCE).agg(F.max("until").alias("until"))
     every = union_all(claims.where(~is_stored).drop("kind"), stored)
-    refused = grant_in_turn(every, ["resource", "bit"], F.col("at"), F.col("until")).where(~F.col("accepted"))
-    return refused.groupBy("at").agg(F.bit_or("bit").alias("taken"))
+    decided = grant_in_turn(every, _RESOURCE, F.col("at"), F.col("until")).dropna(subset="at")
+    refused = F.when(~F.col("accepted"), F.col("bit"))
+    return decided.groupBy("at").agg(F.bit_or("bit").alias("asked"), F.bit_or(refused).alias("taken"))
 
 
 def _pile_states(bids: DataFrame, signs: DataFrame, piles: DataFrame) -> DataFrame:
