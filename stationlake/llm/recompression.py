@@ -20,7 +20,8 @@ from stationlake.llm.words import SpanHasher
 # Symbols that reach fewer tokens than this are too often shared by chance.
 _LEAST_REACH = 8
 _BEYOND = 1 << 30
-_NAME_BITS = 56
+# Symbols compete by one number: how short their reach is, then part of their name, then their place.
+_NAME_BITS, _PLACE_BITS = 28, 32
 
 
 class Symbols(NamedTuple):
@@ -43,13 +44,13 @@ def recompress(tokens: np.ndarray, reach: int) -> Iterator[Symbols]:
         yield symbols
 
 
-def window_anchors(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``width`` tokens, a hash that depends on nothing outside it and that neighbours mostly share.
+def anchored_stretches(tokens: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Divide windows of ``width`` tokens into stretches that rest on one symbol; give their anchors and bounds.
 
-    It names one of the window's interior symbols together with the tokens it reaches: the one with the
-    shortest reach that is long enough, and so lies inside the most windows. A window without one names itself.
+    A window rests on the interior symbol with the shortest reach that is long enough, as that lies inside
+    the most windows, or else on itself. The anchor is a hash of the symbol and the tokens it reaches.
+    Equal windows make the same choice at different places: they lie in two stretches with one anchor.
     """
-    hasher = SpanHasher(tokens)
     least = min(_LEAST_REACH, width)
     most = min(width, 2 * least)
     best = _RangeMaxima(len(tokens), width)
@@ -57,13 +58,14 @@ def window_anchors(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.nda
         reach = symbols.until - symbols.since
         usable = np.flatnonzero((reach >= least) & (reach <= most))
         since, reach = symbols.since[usable], reach[usable]
-        names = combine(symbols.names[usable], hasher(since, reach)) >> (64 - _NAME_BITS)
-        merits = (most + 1 - reach).astype(np.uint64) << _NAME_BITS | names
-        best.offer(np.maximum(since + reach - width, 0), since + 1, merits)
-    anchors = best.result()[starts]
-    bare = np.flatnonzero(anchors == 0)
-    anchors[bare] = hasher(starts[bare], width)
-    return anchors * GOLDEN
+        merits = (most + 1 - reach).astype(np.uint64) << _NAME_BITS | symbols.names[usable] >> 64 - _NAME_BITS
+        best.offer(np.maximum(since + reach - width, 0), since + 1, merits << _PLACE_BITS | since.astype(np.uint64))
+
+    choices = np.maximum(best.result()[starts], starts.astype(np.uint64))
+    bounds = run_bounds(choices)
+    merits, since = np.divmod(choices[bounds[:-1]], 1 << _PLACE_BITS)
+    reach = np.where(merits > 0, most + 1 - (merits >> _NAME_BITS).astype(np.int64), width)
+    return combine(SpanHasher(tokens)(since.astype(np.int64), reach), merits), bounds
 
 
 def _name_runs(symbols: Symbols, tokens: np.ndarray) -> Symbols:

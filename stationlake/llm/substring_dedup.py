@@ -28,7 +28,7 @@ from stationlake.llm.arrays import (
     run_bounds,
     sums,
 )
-from stationlake.llm.recompression import window_anchors
+from stationlake.llm.recompression import anchored_stretches
 from stationlake.llm.repeats import Occurrences, possibly_shared, seen_earlier
 from stationlake.llm.tasks import annotate, store, unused_name
 from stationlake.llm.words import SpanHasher, Words, hash_bytes
@@ -72,14 +72,13 @@ def _total(rows: DataFrame, value: Column) -> int:
 
 
 def _anchors(chunk: pa.RecordBatch, width: int) -> Occurrences:
-    """One occurrence for each stretch of consecutive windows with the same anchor."""
+    """One occurrence for each stretch of consecutive windows that rest on one symbol."""
     words = Words.of(chunk["text"])
     starts, counts = words.windows(width)
-    anchors, rows = window_anchors(words.hashes(), starts, width), owners(counts)
-    stretches = run_bounds(anchors, rows)
-    first = stretches[:-1]
-    places = np.diff(stretches) << _POSITION_BITS | starts[first] - words.bounds[rows[first]]
-    return Occurrences(anchors[first], chunk["doc_id"].to_numpy()[rows[first]], places)
+    anchors, stretches = anchored_stretches(words.hashes(), starts, width)
+    rows = owners(counts)[stretches[:-1]]
+    places = np.diff(stretches) << _POSITION_BITS | starts[stretches[:-1]] - words.bounds[rows]
+    return Occurrences(anchors, chunk["doc_id"].to_numpy()[rows], places)
 
 
 def _fingerprints(chunk: pa.RecordBatch, width: int) -> Occurrences:

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.llm import repeats
-from stationlake.llm.arrays import mix
-from stationlake.llm.recompression import window_anchors
+from stationlake.llm.arrays import mix, owners
+from stationlake.llm.recompression import anchored_stretches
 from stationlake.llm.substring_dedup import remove_repeats
 from tests.llm.support import ODD_TEXTS, documents, invented_words, words_left, words_of
 from tests.support.compare import rows_of, values_of
@@ -16,7 +16,7 @@ PASSAGE = " ".join(f"p{number}" for number in range(20))
 
 @pytest.mark.parametrize("alphabet", [1, 2, 3, 20, 5000])
 @pytest.mark.parametrize("width", [1, 3, 9, 20, 50])
-def test_equal_windows_get_equal_anchors_in_any_surroundings(alphabet, width):
+def test_equal_windows_lie_in_different_stretches_with_one_anchor(alphabet, width):
     rng = np.random.default_rng(alphabet + width)
     source = np.repeat(rng.integers(alphabet, size=400), rng.choice([1, 1, 1, 1, 2, 5], 400))
     source = np.concatenate([source, np.tile(source[:2], 30), np.tile(source[5:8], 20)])
@@ -24,13 +24,16 @@ def test_equal_windows_get_equal_anchors_in_any_surroundings(alphabet, width):
     for _ in range(12):
         tokens = np.concatenate([source[at : at + rng.integers(90)] for at in rng.integers(len(source), size=40)])
         starts = np.arange(len(tokens) - width + 1)
-        for start, anchor in zip(starts, window_anchors(mix(tokens.astype(np.uint64)), starts, width), strict=True):
-            assert anchor_of.setdefault(tokens[start : start + width].tobytes(), anchor) == anchor
+        anchors, bounds = anchored_stretches(mix(tokens.astype(np.uint64)), starts, width)
+        placed = {(tokens[at : at + width].tobytes(), stretch) for at, stretch in enumerate(owners(np.diff(bounds)))}
+        assert len(placed) == len(starts)
+        for window, stretch in placed:
+            assert anchor_of.setdefault(window, anchors[stretch]) == anchors[stretch]
 
 
 def test_one_anchor_serves_several_windows():
-    anchors = window_anchors(mix(np.arange(20_000, dtype=np.uint64)), np.arange(19_981), 20)
-    assert len(set(anchors)) < len(anchors) / 5
+    anchors, _ = anchored_stretches(mix(np.arange(20_000, dtype=np.uint64)), np.arange(19_981), 20)
+    assert len(anchors) < 20_000 / 5
 
 
 @pytest.mark.parametrize("window", [4, 20])
@@ -44,7 +47,8 @@ def test_the_words_left_are_those_that_brute_force_leaves(spark, monkeypatch, wi
         )
         for _ in range(100)
     ]
-    texts = [*ODD_TEXTS, *quilts, *[PASSAGE] * 60, *ODD_TEXTS]
+    echoes = [" ".join((invented_words(rng, period) * 40)[: window + period]) for period in range(1, 15)]
+    texts = [*ODD_TEXTS, *quilts, *echoes, *[PASSAGE] * 60, *ODD_TEXTS]
     result = rows_of(remove_repeats(documents(spark, texts), window), "doc_id")
     assert [words_of(row["text"]) for row in result] == words_left(texts, window)
     for row, text in zip(result, texts, strict=True):
