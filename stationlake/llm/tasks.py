@@ -56,7 +56,9 @@ def annotate(
             old, new = chunk.select(kept), _batch(compute(chunk), target)
             yield pa.RecordBatch.from_arrays(old.columns + new.columns, schema=pa.schema([*old.schema, *target]))
 
-    return docs.mapInArrow(extend, StructType([docs.schema[index] for index in kept] + added.fields))
+    # Spark would read a dot or a backtick in a name as syntax on the way to Python.
+    plain = docs.toDF(*(f"_{index}_" if {".", "`"} & set(name) else name for index, name in enumerate(docs.columns)))
+    return plain.mapInArrow(extend, StructType([docs.schema[index] for index in kept] + added.fields))
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

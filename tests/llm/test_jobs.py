@@ -60,6 +60,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     labels = [(number, int(number < 40), 0) for number in range(60)]
     data_dir = write_tables(spark, tmp_path, labels=labels, benchmark=[(1, item)])
     extras = {name: F.lit(name) for name in ("quality_score", "rest", "n_words", "leaks", "places", "odd.name")}
+    extras |= {"when": F.current_timestamp(), "nested": F.create_map(F.lit("key"), F.array(F.lit(1.5)))}
     docs = documents(spark, texts, [*range(68), None]).withColumns({"n_chars": F.length("text"), **extras})
 
     left, columns = {*range(68), None}, docs.dtypes
@@ -71,6 +72,6 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert [len(words_of(rows[number]["text"])) for number in (64, 65)] == [159, 90]
     assert [rows[number]["text"] for number in range(40)] == clean
     for row in rows.values():
-        assert row["n_chars"] == len(row["text"]) and all(row[name] == name for name in extras)
+        assert row["n_chars"] == len(row["text"]) and all(row[name] == name for name in list(extras)[:-2])
     encoded = rows_of(corpus_pipeline.STAGES[-1][1](spark, docs, data_dir))
     assert {row["doc_id"] for row in encoded if 0 < row["n_tokens"] == len(row["token_ids"])} == left
