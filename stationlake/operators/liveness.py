@@ -8,7 +8,7 @@ one another in any order, which makes them the state that the streaming jobs kee
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.domain import FRAME_ORDER
+from stationlake.domain import FRAME_ORDER, PILE_STATUSES
 from stationlake.functions.columns import first_that_applies, holds, look_up, union_all
 from stationlake.functions.times import SECOND_MICROS, floor_to, plus_seconds, seconds_between
 from stationlake.operators.devices import ACK, BEATS, COMMAND, HELLO, SILENCE_SECONDS, STATUS, is_type, readable
@@ -160,6 +160,15 @@ def status_periods(moves: DataFrame, piles: DataFrame, start: Column, end: Colum
     return periods.where(F.col("start_at") < F.col("end_at"))
 
 
+def logged_periods(history: DataFrame, now: Column) -> DataFrame:
+    """Each ``status`` that the audit log gives a pile, until its next row with a known status or else until ``now``."""
+    known = history.where(F.col("after_status").isin(*PILE_STATUSES) & (F.col("created_at") < now))
+    known = known.select("pile_id", "log_id", "after_status", "created_at")
+    in_turn = Timeline.of(known, ["pile_id"], ["created_at", "log_id"]).scan(next_change=following("created_at"))
+    periods = in_turn.rows.select("pile_id", "after_status", "created_at", F.coalesce("next_change", now))
+    return periods.toDF("pile_id", "status", "start_at", "end_at").where(F.col("start_at") < F.col("end_at"))
+
+
 def running_orders(piles: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders that piles are reserved for or charging, with that pile as ``holder_id`` and its power."""
     holders = piles.select(

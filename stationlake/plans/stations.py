@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.defaults import SNAPSHOT_AT
 from stationlake.functions.times import hour_number, hour_start, instant
 from stationlake.operators import favorites, fleet, liveness, occupancy, routes, station_search
 from stationlake.operators.operation_log import LOG_KEY, LOG_TABLE, log_rows
@@ -55,6 +56,16 @@ def station_downtime(
     return occupancy.downtime(liveness.status_periods(moves, piles, start, end), piles)
 
 
+def station_downtime_history(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+    """Give the figures of ``station_downtime`` for the weeks whose frames were not kept, from the audit log.
+
+    A pile has the status that its last row set, with ties going to the row stored later. Rows without a
+    known status, of unknown piles or dated from ``now`` on are ignored. Before its first row a pile counts as up.
+    """
+    history, piles = read_tables(spark, data_dir, "pile_status_history", "charging_pile")
+    return occupancy.downtime(liveness.logged_periods(history, instant(now)), piles)
+
+
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all logged nearby searches at once, giving each its closest open stations with price and free piles.
 

@@ -42,6 +42,27 @@ LEFT JOIN charging_order o ON o.pile_id = p.pile_id AND o.status = 'COMPLETED'
 GROUP BY p.pile_id, p.station_id, station_name, pile_no, pile_type, p.status
 """
 
+STATION_DOWNTIME_HISTORY_SQL = """
+WITH periods AS (
+    SELECT pile_id, after_status AS status, epoch_us(created_at) AS s,
+        epoch_us(coalesce(lead(created_at) OVER (PARTITION BY pile_id ORDER BY created_at, log_id), now)) AS e
+    FROM pile_status_history, (SELECT TIMESTAMPTZ '2026-03-20 12:00:00+00' AS now)
+    WHERE after_status IN ('AVAILABLE', 'RESERVED', 'CHARGING', 'FAULT', 'OFFLINE', 'RESTARTING') AND created_at < now
+), touched AS (
+    SELECT *, unnest(range(s - s % 3600000000, e, 3600000000)) AS h
+    FROM periods WHERE status IN ('FAULT', 'OFFLINE') AND s < e
+), lost AS (
+    SELECT *, (least(e, h + 3600000000) - greatest(s, h)) / 6e7 AS lost_minutes FROM touched
+), piles AS (
+    SELECT pile_id, station_id, count(*) OVER (PARTITION BY station_id) AS total_pile_count FROM charging_pile
+)
+SELECT station_id, to_timestamp(h // 1000000) AS hour_start, count(DISTINCT pile_id) AS piles_down,
+    coalesce(sum(lost_minutes) FILTER (status = 'FAULT'), 0) AS fault_pile_minutes,
+    coalesce(sum(lost_minutes) FILTER (status = 'OFFLINE'), 0) AS offline_pile_minutes,
+    total_pile_count, 1 - sum(lost_minutes) / 60 / total_pile_count AS uptime
+FROM lost JOIN piles USING (pile_id) GROUP BY station_id, h, total_pile_count
+"""
+
 _NEARBY_SEARCHES = f"""
     SELECT message_id, {_POSITION},
         CASE WHEN (body ->> '$.limit') IS NULL THEN 20 ELSE {whole("limit", 1, 50)} END AS k,

@@ -45,4 +45,7 @@ SCHEMAS = {
         route struct<distance: double, duration: double, polyline: array<double>>""",
     "device_frame": """
         frame_id bigint, pile_id bigint, connection_id bigint, logged_at timestamp, line string""",
+    "pile_status_history": """
+        log_id bigint, pile_id bigint, action string, before_status string, after_status string,
+        admin_id bigint, message string, created_at timestamp""",
 }

@@ -34,6 +34,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "prediction": maker.predictions(),
         "api_message": maker.messages(orders),
         "device_frame": maker.frames(),
+        "pile_status_history": maker.status_history(),
     }
 
 
@@ -55,6 +56,16 @@ class _Maker(random.Random):
     def hours_ago(self, most: int):
         return NOON - timedelta(hours=self.randint(0, most))
 
+    def status_history(self):
+        return [
+            {
+                "pile_id": self.crowded(_PILES),
+                "after_status": self.pick("FAULT", "OFFLINE", "AVAILABLE", "RESTARTING", "fault", None),
+                "created_at": NOON - timedelta(minutes=25 * self.randint(-2, 40)),
+            }
+            for _ in range(300)
+        ]
+
     def sessions(self):
         rows = []
         for _ in range(300):

@@ -76,6 +76,7 @@ _PLAIN_VALUES = {
     },
     "api_message": {"request_id": "r", "received_at": NOON, "payload": "{}"},
     "device_frame": {"pile_id": 1, "connection_id": 1, "logged_at": NOON},
+    "pile_status_history": {"pile_id": 1, "action": "DEVICE_FAULT", "created_at": NOON},
 }
 
 
