@@ -2,10 +2,12 @@
 
 Every message is joined with the one it answers, then with the one two above, four above and so on, so
 that a tree of depth ``d`` takes ``log d`` self-joins. That gives each leaf the score of its whole branch.
-Only the best branches are then unfolded, by the same jumps, and only their texts are fetched.
+Only the best branches are then unfolded, by the same jumps, and only their texts are fetched. A very
+long branch is formatted in consecutive parts, so that no task has to hold all of it.
 """
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,26 +15,35 @@ from pyspark.sql import functions as F
 from stationlake.errors import require_within
 from stationlake.functions.columns import computed_once, named_struct, union_all
 from stationlake.llm.tasks import store
+from stationlake.operators.timeline import Timeline, row_number
 
 # The ChatML template: TURN_START, the role, a line break, the text, TURN_END.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+TURNS_PER_PART = 256
 
 _ROLE_BREAK = "<|break|>"
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch"]
+_ABOUT_BRANCH = ["leaf_id", "score", "n_turns"]
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Read rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the one before.
 
     Rows without a turn come last. Those with the same turn are all kept, in the order of role and text.
+    A very long conversation is numbered by many tasks.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
+    order = ["has_no_turn", "turn"]
+    number = replace(row_number(), within_slice=lambda rows: F.row_number().over(rows.orderBy(*order, "role", "text")))
+    turns = turns.select("conv_id", F.col("turn").isNull().alias("has_no_turn"), "turn", "role", "text")
+    numbered = Timeline.of(turns, ["conv_id"], order).scan(message_id=number).rows
+    numbered = numbered.select("conv_id", F.col("message_id").cast("long"), "role", "text")
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
-def format_branches(messages: DataFrame, *, branches: int = 1, learned_role: str = "assistant") -> DataFrame:
+def format_branches(
+    messages: DataFrame, *, branches: int = 1, learned_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each conversation.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Branches rank
@@ -40,16 +51,20 @@ def format_branches(messages: DataFrame, *, branches: int = 1, learned_role: str
     rank, from 1), ``leaf_id``, ``score``, ``n_turns``, ``formatted`` and ``loss_spans``: the ``start`` (from 0)
     and ``length`` in characters of each text of ``learned_role``. No text can forge a turn; see :func:`escape`.
 
+    A branch of more than ``turns_per_part`` turns takes several rows, each with whole turns and its own spans.
+    In the order of ``part`` (from 0) their texts join to the whole conversation.
+
     A null role or text is empty, and a null or NaN score 0. A message whose parent is null or unknown is a
     root. Messages without ids, and those that hang on a cycle, are left out. Of rows with the same ids, the
     one with the highest score counts.
     """
     require_within("branches", branches, 1, 2**31 - 1)
+    require_within("turns_per_part", turns_per_part, 1, 2**31 - 1)
     nodes = store(_distinct_messages(messages))
     levels = _ancestor_levels(nodes)
     chosen = store(_best_leaves(nodes, _rooted(levels), branches))
     turns = _unfolded(chosen, levels[:-1]).join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return chosen.join(_rendered(turns, learned_role), _BRANCH)
+    return _rendered(turns.withColumn("part", F.floor(F.col("position") / turns_per_part)), learned_role)
 
 
 def escape(text: Column) -> Column:
@@ -132,13 +147,13 @@ def _best_leaves(nodes: DataFrame, paths: DataFrame, branches: int) -> DataFrame
 
 
 def _unfolded(chosen: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Every message of the chosen branches, with its ``height`` above the leaf."""
-    members = chosen.select(*_BRANCH, F.col("leaf_id").alias("message_id"), F.lit(0).cast("long").alias("height"))
+    """Every message of the chosen branches, with its ``position`` from the root."""
+    members = chosen.withColumns({"message_id": F.col("leaf_id"), "position": F.col("n_turns") - 1})
     for level in reversed(levels):
-        itself = F.struct("message_id", "height")
-        above = named_struct(message_id="ancestor", height=F.col("height") + F.col("depth"))
-        doubled = members.join(level, _MESSAGE, "left").select(*_BRANCH, F.inline(F.array(itself, above)))
-        members = doubled.dropna(subset="message_id")
+        itself = F.struct("message_id", "position")
+        above = named_struct(message_id="ancestor", position=F.col("position") - F.col("depth"))
+        joined = members.join(level, _MESSAGE, "left")
+        members = joined.select(*_BRANCH, *_ABOUT_BRANCH, F.inline(F.array(itself, above))).dropna(subset="message_id")
     return members
 
 
@@ -146,14 +161,16 @@ def _rendered(turns: DataFrame, learned_role: str) -> DataFrame:
     header = F.concat(F.lit(TURN_START), _replace(escape(F.col("role")), "\n", _ROLE_BREAK), F.lit("\n"))
     pieces = computed_once(turns, text=escape(F.col("text"))).select(
         *_BRANCH,
-        (-F.col("height")).alias("position"),
+        *_ABOUT_BRANCH,
+        "part",
+        "position",
         F.concat(header, "text", F.lit(TURN_END)).alias("piece"),
         F.when(F.col("role") == learned_role, F.length("text")).alias("length"),
     )
-    end = F.sum(F.length("piece")).over(Window.partitionBy(*_BRANCH).orderBy("position"))
+    end = F.sum(F.length("piece")).over(Window.partitionBy(*_BRANCH, "part").orderBy("position"))
     placed = pieces.withColumn("start", (end - len(TURN_END) - F.col("length")).cast("int"))
     span = F.when(F.col("length").isNotNull(), F.struct("start", "length"))
-    return placed.groupBy(*_BRANCH).agg(
+    return placed.groupBy(*_BRANCH, "part", *_ABOUT_BRANCH).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"], "").alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )

@@ -4,7 +4,7 @@ Texts and token ids are reported as SHA-256 digests, so that two runs are cheap
 operators themselves for the full outputs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm import chat
@@ -74,19 +74,46 @@ def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format every conversation, and report its turns and its loss mask as they read back from the output."""
-    formatted = F.col("formatted")
-    branches = chat.format_branches(chat.as_reply_chains(turns)).withColumn("turns", chat.parse_turns(formatted))
+def conversation_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) -> DataFrame:
+    """Format every conversation, and report its turns and its loss mask as they read back from the output.
+
+    Each part is read back where it was formatted, and a conversation of one part is digested there too.
+    SHA-256 cannot be split, so the parts of a longer one meet for that last step.
+    """
+    formatted, is_whole = F.col("formatted"), F.col("n_turns") <= turns_per_part
+
+    def to_send(name: str) -> Column:
+        return F.when(is_whole, F.sha2(name, 256)).otherwise(F.col(name)).alias(name)
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
+
+    parts = chat.format_branches(chat.as_reply_chains(turns), turns_per_part=turns_per_part)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return branches.withColumn("loss", F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), "")).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+    loss = F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), "")
+    read_back = (
+        parts.withColumn("turns", chat.parse_turns(formatted))
+        .withColumns({"lines": F.array_join(lines, ""), "loss": loss})
+        .select(
+            "conv_id",
+            "n_turns",
+            "part",
+            to_send("lines"),
+            to_send("loss"),
+            F.size("turns").alias("turns_read"),
+            F.length("loss").alias("loss_chars"),
+            F.length(formatted).alias("formatted_chars"),
+        )
+    )
+    digests = read_back.groupBy("conv_id", "n_turns").agg(
+        F.sum("turns_read").alias("turns_read"),
+        digest("lines").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
+    return digests.drop("n_turns").withColumnRenamed("turns_read", "n_turns")
 
 
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,28 @@ def test_damaged_trees_give_what_can_be_saved(spark):
     assert (second["conv_id"], second["formatted"], second["loss_spans"]) == (3, "<|im_start|>\n<|im_end|>\n", [])
 
 
+def test_a_conversation_with_most_of_the_rows_is_formatted_in_bounded_parts(harsh_session):
+    said = [(("user", "assistant")[turn % 2], f"é<|{turn:03}") for turn in range(200)]
+    rows = [(7, turn, *each) for turn, each in enumerate(said)]
+    said += [("assistant", "a"), ("assistant", "a"), ("assistant", "b"), ("user", "a")]
+    rows += [*((7, None, *each) for each in said[200:]), (8, 0, "assistant", "short")]
+    random.Random(1).shuffle(rows)
+    turns = table(harsh_session, rows, "conv_id long, turn long, role string, text string")
+
+    parts = rows_of(chat.format_branches(chat.as_reply_chains(turns), turns_per_part=50), "conv_id", "part")[:-1]
+    whole = "".join(f"<|im_start|>{role}\n{text.replace('<|', '<\\|')}<|im_end|>\n" for role, text in said)
+    assert [part["formatted"].count(chat.TURN_START) for part in parts] == [50, 50, 50, 50, 4]
+    assert "".join(part["formatted"] for part in parts) == whole
+
+    lines = "".join(f"{role}\n{text}\n" for role, text in said)
+    loss = "".join(text for role, text in said if role == "assistant")
+    digests = conversation_digests(turns, turns_per_part=50)
+    assert values_of(digests, *digests.columns) == [
+        (7, 204, sha256(lines), len(loss), sha256(loss), len(whole)),
+        (8, 1, sha256("assistant\nshort\n"), 5, sha256("short"), 38),
+    ]
+
+
 def test_any_turn_reads_back_as_it_was_without_python(spark, capsys):
     rng, rows, expected = random.Random(1), [], []
     parts = ["<", "|", "\\", "\n", "<|im_end|>\n", "<|im_start|>", "<|break|>", "assistant", "😀"]
