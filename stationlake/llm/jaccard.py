@@ -6,11 +6,14 @@
 4. Sets under one signature are compared with its most typical one. That joins a group of near copies
    with as many comparisons as it has members.
 5. What still lies in different groups under one signature is compared as well, so no link is lost.
+
+Where the links themselves are wanted, :func:`similar_pairs` verifies every candidate in place of 4 and 5.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.errors import require_within
-from stationlake.functions.columns import computed_once, join_summary
+from stationlake.functions.columns import computed_once, join_summary, or_zero
 from stationlake.llm.arrays import as_lists, bounds_of, from_lists, mix, owners, ranges, run_bounds, sums
 from stationlake.llm.prefix_signatures import PrefixScheme
 from stationlake.llm.repeats import Occurrences, possibly_shared
@@ -27,11 +30,42 @@ from stationlake.llm.tasks import Chunks, annotate, map_batches, store, unused_n
 from stationlake.llm.words import SpanHasher, Words
 from stationlake.operators.components import connected_components
 
+CLASS_LIMITS = (32, 4096)
+
 _SETS_AT_ONCE = 256
 
 
+class SimilarPairs(NamedTuple):
+    """All links of a corpus, without repeating them for every copy.
+
+    Attributes:
+        members: Each ``doc_id`` and its ``leader``, the smallest id with the same set of shingles.
+        pairs: ``leader``, a greater ``other_leader`` and their ``similarity``, for those that link.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The members with ``n_links``: how many other documents each links with, copies included."""
+        sizes = self.members.groupBy("leader").agg(F.count("*").alias("copies"))
+        both_ways = self.pairs.select("leader", "other_leader").union(self.pairs.select("other_leader", "leader"))
+        near = join_summary(both_ways, sizes, "leader").groupBy("other_leader").agg(F.sum("copies"))
+        counts = sizes.join(near.toDF("leader", "near"), "leader", "left").select(
+            "leader", (F.col("copies") - 1 + or_zero("near")).alias("n_links")
+        )
+        return join_summary(self.members, counts, "leader").select("doc_id", "leader", "n_links")
+
+
+class _Index(NamedTuple):
+    rows: DataFrame
+    copies: DataFrame
+    sets: DataFrame
+    postings: DataFrame
+
+
 def similar_groups(
-    docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, class_limits: tuple[int, ...] = (32, 4096)
+    docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, class_limits: tuple[int, ...] = CLASS_LIMITS
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -42,24 +76,34 @@ def similar_groups(
     A text that is null or has no words links with nothing. So does a row without an id, whose component
     is null. Rows that share an id are one node, with the links of all their texts.
     """
-    require_within("percent", percent, 1, 100)
-    require_within("shingle_words", shingle_words, 1, 1000)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    described = annotate(texts, lambda chunk: _describe(chunk["text"], shingle_words), "n_shingles long, digest binary")
-    rows = store(described.drop("text"))
-
-    filled = rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    leaders = filled.groupBy("digest").agg(F.min("doc_id").alias("leader"), F.min("n_shingles").alias("size"))
-    copies = join_summary(filled, leaders.drop("size"), "digest").select("doc_id", "leader")
-    sets = _linkable_sets(texts, leaders, rows.agg(F.sum("n_shingles")).first()[0] or 0, shingle_words, percent)
-    postings = store(_postings(sets, PrefixScheme(percent, tuple(sorted(class_limits)))))
-
+    rows, copies, sets, postings = _index(docs, shingle_words, percent, class_limits)
     components = connected_components(_spanning_links(sets, postings, percent).union(copies))
     return rows.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
+def similar_pairs(
+    docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, class_limits: tuple[int, ...] = CLASS_LIMITS
+) -> SimilarPairs:
+    """Every link that :func:`similar_groups` follows, with its exact similarity.
+
+    Different texts that are all alike have a link for every two of them, so ask for groups where those will do.
+    A text without words leads only itself. Rows without an id are left out, and of rows that share an id the
+    greatest text counts.
+    """
+    texts = store(docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("text").alias("text")))
+    rows, copies, sets, postings = _index(texts, shingle_words, percent, class_limits)
+    ungrouped = postings.withColumns({"group": F.col("member.doc_id"), "outside": F.lit(True)})
+    pairs = _similar(_pairs_across_groups(ungrouped, percent), sets, percent).select(
+        F.least("doc_id", "other_id").alias("leader"),
+        F.greatest("doc_id", "other_id").alias("other_leader"),
+        "similarity",
+    )
+    wordless = rows.where(F.col("n_shingles") == 0).select("doc_id", F.col("doc_id").alias("leader"))
+    return SimilarPairs(store(copies.union(wordless)), store(pairs.distinct()))
+
+
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep the document with the smallest id of each of the :func:`similar_groups`, with its own columns.
 
@@ -77,6 +121,22 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return docs.where(F.col("doc_id").isNull()).unionByName(firsts)
 
 
+def _index(docs: DataFrame, shingle_words: int, percent: int, class_limits: tuple[int, ...]) -> _Index:
+    """Steps 1 to 3: the size of every row's set, the leader of each copy, the sets that may link, and their entries."""
+    require_within("percent", percent, 1, 100)
+    require_within("shingle_words", shingle_words, 1, 1000)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    described = annotate(texts, lambda chunk: _describe(chunk["text"], shingle_words), "n_shingles long, digest binary")
+    rows = store(described.drop("text"))
+
+    filled = rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    leaders = filled.groupBy("digest").agg(F.min("doc_id").alias("leader"), F.min("n_shingles").alias("size"))
+    copies = join_summary(filled, leaders.drop("size"), "digest").select("doc_id", "leader")
+    sets = _linkable_sets(texts, leaders, rows.agg(F.sum("n_shingles")).first()[0] or 0, shingle_words, percent)
+    postings = store(_postings(sets, PrefixScheme(percent, tuple(sorted(class_limits)))))
+    return _Index(rows, copies, sets, postings)
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingles of each text, and their bounds."""
     words = Words.of(pc.ascii_lower(texts))
@@ -217,9 +277,19 @@ def _is_similar(shared: Column, both_sizes: Column, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The document ids of the candidate pairs that are similar."""
+    return store(_similar(pairs, sets, percent).drop("similarity"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``other_id`` and ``similarity`` of the candidate pairs that link."""
     candidates = pairs.select("member.set_id", "other.set_id").toDF("set_id", "other_set").distinct()
     compared = candidates.join(sets, "set_id").join(sets.toDF("other_set", "other_id", "other_tokens"), "other_set")
-    shared, both_sizes = F.size(F.array_intersect("tokens", "other_tokens")), F.size("tokens") + F.size("other_tokens")
-    judged = computed_once(compared, similar=_is_similar(shared, both_sizes, percent))
-    return store(judged.where("similar").select("doc_id", "other_id"))
+    measured = computed_once(
+        compared,
+        shared=F.size(F.array_intersect("tokens", "other_tokens")),
+        both_sizes=F.size("tokens") + F.size("other_tokens"),
+    )
+    shared, both_sizes = F.col("shared"), F.col("both_sizes")
+    return measured.where(_is_similar(shared, both_sizes, percent)).select(
+        "doc_id", "other_id", (shared / (both_sizes - shared)).alias("similarity")
+    )

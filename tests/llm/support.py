@@ -62,12 +62,15 @@ def words_left(texts: list, width: int) -> list[list[str]]:
     return left
 
 
-def similarity_groups(texts: list, width: int = 5, percent: int = 80) -> list[tuple[int, int, int]]:
-    """Each text's number, set size and component, from comparing all pairs."""
+def shingle_sets(texts: list, width: int = 5) -> list[set]:
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     split = [words_of((text or "").translate(lower)) for text in texts]
-    sets = [set(windows_of(words, min(width, len(words)))) if words else set() for words in split]
-    group = list(range(len(texts)))
+    return [set(windows_of(words, min(width, len(words)))) if words else set() for words in split]
+
+
+def similarity_groups(texts: list, width: int = 5, percent: int = 80) -> list[tuple[int, int, int]]:
+    """Each text's number, set size and component, from comparing all pairs."""
+    sets, group = shingle_sets(texts, width), list(range(len(texts)))
     for one, other in combinations(group.copy(), 2):
         if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
             low, high = sorted((group[one], group[other]))

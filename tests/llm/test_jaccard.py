@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from stationlake.llm import jaccard
 from stationlake.llm.arrays import mix
 from stationlake.llm.prefix_signatures import PrefixScheme
-from tests.llm.support import ODD_TEXTS, documents, invented_words, similarity_groups
+from tests.llm.support import ODD_TEXTS, documents, invented_words, shingle_sets, similarity_groups
 from tests.support.compare import values_of
 
 
@@ -55,6 +57,34 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, percent, class_li
     assert values_of(groups, *groups.columns) == similarity_groups(texts, width, percent)
 
 
+def test_pairs_and_link_counts_are_those_of_comparing_all_pairs(spark):
+    rng = random.Random(1)
+    originals = [invented_words(rng, size) for size in (4, 20, 60, 150)]
+    edits = [" ".join(edited(rng, words, rng.randint(0, 3))) for words in originals for _ in range(20)]
+    texts = [*ODD_TEXTS, *edits, *ODD_TEXTS]
+    sets, ids = shingle_sets(texts), list(range(len(texts)))
+    leaders = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    links = {
+        (one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other])
+        for one, other in combinations(ids, 2)
+        if sets[one] and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other])
+    }
+    docs = documents(spark, [*texts, texts[20], texts[20]], [*ids, 20, None]).withColumn("leader", F.lit("x"))
+    joined = jaccard.similar_pairs(docs, class_limits=(2, 6))
+
+    between_leaders = [(*pair, similarity) for pair, similarity in links.items() if set(pair) <= set(leaders)]
+    assert len(between_leaders) > 50
+    assert values_of(joined.pairs, "leader", "other_leader", "similarity") == between_leaders
+    n_links = Counter(chain.from_iterable(links))
+    expected = [(number, leaders[number], n_links[number]) for number in ids]
+    assert values_of(joined.link_counts(), "doc_id", "leader", "n_links") == expected
+
+
+def test_no_documents_give_no_pairs(spark):
+    joined = jaccard.similar_pairs(documents(spark, []))
+    assert joined.pairs.collect() == joined.link_counts().collect() == []
+
+
 def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
     compared, verified = [], jaccard._verified
 
