@@ -16,10 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.errors import require_within
 from stationlake.llm.arrays import bounds_of, ranges, sums
 from stationlake.llm.bpe import BytePairCodec
 from stationlake.llm.encoding import ENCODING_CHUNK_BYTES
-from stationlake.llm.tasks import annotate, share
+from stationlake.llm.tasks import annotate, share, store
+from stationlake.operators.timeline import Timeline, row_number
+from stationlake.sources.scratch import materialize
 
 _PIECES_PER_LEAF = 8
 # Edits may grow leaves to so many times their first size before the tree makes room for more.
@@ -27,6 +30,7 @@ _LEAF_GROWTH = 4
 # A leaf's first two characters are what makes its start a safe cut.
 _CONTEXT_CHARS = 2
 
+_EDIT = ["edit_no", "start", "length", "replacement"]
 _COUNTS = "n_tokens long, token_tree struct<chars: array<int>, tokens: array<int>>"
 
 
@@ -37,11 +41,40 @@ def count_tokens(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def attach_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
-    """Add ``edits`` from rows of ``doc_id``, ``edit_no`` (their order), ``start``, ``length`` and ``replacement``."""
-    in_order = F.sort_array(F.collect_list(F.struct("edit_no", "start", "length", "replacement")))
+    """Add ``edits`` from rows of ``doc_id``, ``edit_no`` (their order), ``start``, ``length`` and ``replacement``.
+
+    All edits of a document become one value. Where their number has no bound, use :func:`apply_edit_log`.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(*_EDIT)))
     return docs.drop("edits").join(edits.groupBy("doc_id").agg(in_order.alias("edits")), "doc_id", "left")
 
 
+def apply_edit_log(docs: DataFrame, log: DataFrame, codec: BytePairCodec, edits_per_pass: int = 100_000) -> DataFrame:
+    """Bring ``text``, ``n_tokens`` and ``token_tree`` up to date with a table of edits; see :func:`apply_edits`.
+
+    ``log`` has ``doc_id``, ``edit_no``, ``start``, ``length`` and ``replacement``, and is applied in the order
+    of those columns, nulls first. A repeated row is applied again, and an edit of no document is ignored.
+    A task gets at most ``edits_per_pass`` edits of one document; only those with more go through further passes.
+    """
+    require_within("edits_per_pass", edits_per_pass, 1, 2**31 - 1)
+    log = log.select("doc_id", *_EDIT).dropna(subset="doc_id")
+    numbered = Timeline.of(log, ["doc_id"], _EDIT).scan(number=row_number()).rows
+    log = materialize(numbered.withColumn("pass_no", F.floor((F.col("number") - 1) / edits_per_pass)), ["pass_no"])
+
+    def after_pass(rows: DataFrame, number: int) -> DataFrame:
+        edited = apply_edits(attach_edits(rows, log.where(F.col("pass_no") == number)), codec)
+        return store(edited.drop("n_tokens_before", "reencoded_chars"))
+
+    docs, last_pass = after_pass(docs, 0), log.agg(F.max("pass_no")).first()[0]
+    if not last_pass:
+        return docs
+    unfinished = log.where(F.col("pass_no") == 1).select("doc_id").distinct()
+    busy = docs.join(unfinished, "doc_id", "left_semi")
+    for number in range(1, last_pass + 1):
+        busy = after_pass(busy, number)
+    return docs.join(unfinished, "doc_id", "left_anti").unionByName(busy)
+
+
 def apply_edits(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Apply each row's ``edits`` to its ``text``, and bring ``n_tokens`` and ``token_tree`` up to date.
 

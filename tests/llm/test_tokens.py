@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.bpe import BytePairCodec
 from stationlake.llm.encoding import decode_documents, encode_documents
-from stationlake.llm.token_counts import apply_edits, attach_edits, count_tokens
+from stationlake.llm.token_counts import apply_edit_log, apply_edits, attach_edits, count_tokens
 from tests.llm.support import ODD_TEXTS, documents, invented_words, table
 from tests.support.compare import rows_of, values_of
 
@@ -88,3 +88,20 @@ def test_an_edit_encodes_only_its_surroundings_and_odd_edits_are_harmless(spark)
     )
     assert 0 < first["reencoded_chars"] < 250
     assert (second["text"], third["text"], third["n_tokens"]) == ("hort!", None, 0)
+
+
+def test_a_document_with_most_of_the_edits_gets_them_in_bounded_passes(harsh_session, codecs):
+    codec, library = codecs
+    rng, texts, edits = random.Random(1), ["much edited text", "edited once", None], []
+    docs = documents(harsh_session, texts).withColumn("pass_no", F.lit("mine"))
+    for number, doc_id in enumerate([0] * 50 + [1]):
+        start, length, replacement = rng.randint(0, len(texts[doc_id])), rng.randint(0, 1), rng.choice(TRICKY)
+        texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][start + length :]
+        edits.append((doc_id, number, start, length, replacement))
+    log = table(harsh_session, [*edits[::-1], (9, 0, 0, 0, "x"), (None, 0, 0, 0, "x")], EDIT_COLUMNS)
+
+    counts = [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
+    expected = [(doc_id, texts[doc_id], counts[doc_id], "mine") for doc_id in range(3)]
+    edited = apply_edit_log(docs, log, codec, edits_per_pass=20)
+    assert values_of(edited, "doc_id", "text", "n_tokens", "pass_no") == expected
+    assert values_of(apply_edit_log(edited, log.limit(0), codec), "doc_id", "text", "n_tokens", "pass_no") == expected
