@@ -6,6 +6,7 @@
 4. Sets under one signature are compared with its most typical one. That joins a group of near copies
    with as many comparisons as it has members.
 5. What still lies in different groups under one signature is compared as well, so no link is lost.
+   A crowded signature is dealt over many tasks, and parity bits rule out most pairs before any is shuffled.
 
 Where the links themselves are wanted, :func:`similar_pairs` verifies every candidate in place of 4 and 5.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stationlake.errors import require_within
 from stationlake.functions.columns import computed_once, join_summary, or_zero
-from stationlake.llm.arrays import as_lists, bounds_of, from_lists, mix, owners, ranges, run_bounds, sums
+from stationlake.llm.arrays import as_lists, bounds_of, from_lists, histograms, mix, owners, ranges, run_bounds, sums
 from stationlake.llm.prefix_signatures import PrefixScheme
 from stationlake.llm.repeats import Occurrences, possibly_shared
 from stationlake.llm.tasks import Chunks, annotate, map_batches, store, unused_name
@@ -33,6 +34,8 @@ from stationlake.operators.components import connected_components
 CLASS_LIMITS = (32, 4096)
 
 _SETS_AT_ONCE = 256
+_MEMBERS_PER_BLOCK = 1024
+_PARITY_BITS = 512
 
 
 class SimilarPairs(NamedTuple):
@@ -94,8 +97,8 @@ def similar_pairs(
     """
     texts = store(docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("text").alias("text")))
     rows, copies, sets, postings = _index(texts, shingle_words, percent, class_limits)
-    ungrouped = postings.withColumns({"group": F.col("member.doc_id"), "outside": F.lit(True)})
-    pairs = _similar(_pairs_across_groups(ungrouped, percent), sets, percent).select(
+    ungrouped = store(_contested(postings.withColumn("group", F.col("member.doc_id"))))
+    pairs = _similar(_pairs_across_groups(ungrouped, sets, percent), sets, percent).select(
         F.least("doc_id", "other_id").alias("leader"),
         F.greatest("doc_id", "other_id").alias("other_leader"),
         "similarity",
@@ -162,18 +165,27 @@ def _occurrences(chunk: pa.RecordBatch, width: int) -> Occurrences:
 
 
 def _linkable_sets(texts: DataFrame, leaders: DataFrame, n_shingles: int, width: int, percent: int) -> DataFrame:
-    """The ``set_id``, ``doc_id`` and ``tokens`` of the leaders that share enough with the rest of the corpus."""
+    """The ``set_id``, ``doc_id``, ``tokens`` and ``parity`` of the leaders that share enough with other texts."""
 
     def tokens(chunk: pa.RecordBatch) -> list:
         shingles, bounds = _shingle_sets(chunk["text"], width)
-        return [as_lists(shingles.view(np.int64), bounds)]
+        return [as_lists(shingles.view(np.int64), bounds), _parities(shingles, bounds)]
 
     shared = possibly_shared(texts, partial(_occurrences, width=width), n_shingles)
     enough = (F.col("doc_id") == F.col("leader")) & (100 * F.col("found") >= percent * F.col("size"))
     hopeful = store(shared.join(leaders, enough, "left_semi").select("doc_id"))
     chosen = texts.join(hopeful.hint("merge"), "doc_id").distinct()
-    sets = annotate(chosen, tokens, "tokens array<long>")
-    return store(sets.select(F.monotonically_increasing_id().alias("set_id"), "doc_id", "tokens"))
+    sets = annotate(chosen, tokens, "tokens array<long>, parity array<long>")
+    return store(sets.select(F.monotonically_increasing_id().alias("set_id"), "doc_id", "tokens", "parity"))
+
+
+def _parities(shingles: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each set, bits of which every shingle flips one.
+
+    Two sets differ in at least as many shingles as bits. See Sandes et al., "Bitmap Filter" (2017).
+    """
+    flips = histograms((shingles % _PARITY_BITS).view(np.int64), np.diff(bounds), _PARITY_BITS)
+    return as_lists(np.packbits(flips & 1).view("<i8"), np.arange(len(bounds)) * (_PARITY_BITS // 64))
 
 
 def _postings(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
@@ -224,12 +236,12 @@ def _spanning_links(sets: DataFrame, postings: DataFrame, percent: int) -> DataF
     links, pairs_before = _verified(_pairs_with_typical(postings, percent), sets, percent), float("inf")
     while True:
         groups = connected_components(links)
-        postings = store(_contested(postings, groups))
+        postings = store(_contested(_with_groups(postings, groups)))
         entries, pairs = postings.agg(F.count("*"), F.sum(F.when(F.col("outside"), F.col("members")))).first()
         if not entries:
             return groups
         if pairs <= 16 * entries or 2 * pairs > pairs_before:
-            return store(groups.union(_verified(_pairs_across_groups(postings, percent), sets, percent)))
+            return store(groups.union(_verified(_pairs_across_groups(postings, sets, percent), sets, percent)))
         links = groups.union(_verified(_pairs_with_typical(postings.where("outside"), percent), sets, percent))
         pairs_before = pairs
 
@@ -240,30 +252,58 @@ def _pairs_with_typical(postings: DataFrame, percent: int) -> DataFrame:
     return pairs.where((F.col("member.doc_id") != F.col("other.doc_id")) & _may_link(percent))
 
 
-def _contested(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The entries of the signatures that span several groups; ``outside`` marks those not in the largest."""
-    grouped = postings.join(groups, F.col("member.doc_id") == F.col("node"), "left").select(
+def _with_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    return postings.join(groups, F.col("member.doc_id") == F.col("node"), "left").select(
         "signature", "member", F.coalesce("component", "member.doc_id").alias("group")
     )
+
+
+def _contested(grouped: DataFrame) -> DataFrame:
+    """The entries of the signatures that span several groups; ``outside`` marks those not in the largest.
+
+    Each says how many ``members`` its signature has, and how many of them are ``outsiders``.
+    """
     sizes = grouped.groupBy("signature", "group").count()
     contested = (
         sizes.groupBy("signature")
         .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("members"))
-        .where(F.col("members") > F.col("largest.count"))
-    )
-    return join_summary(grouped, contested, "signature").select(
-        "signature", "member", "group", "members", (F.col("group") != F.col("largest.group")).alias("outside")
+        .withColumn("outsiders", F.col("members") - F.col("largest.count"))
+        .where(F.col("outsiders") > 0)
     )
+    entries = join_summary(grouped, contested, "signature")
+    return entries.withColumn("outside", F.col("group") != F.col("largest.group")).drop("largest")
+
+
+def _pairs_across_groups(contested: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each pair is looked for from its smaller set, which may miss fewer tokens, and never within the largest group.
+
+    Those whom a set must meet are divided into blocks of bounded size, and it visits each block.
+    """
 
+    def blocks(meets_all: str) -> Column:
+        return F.ceil(F.when(F.col(meets_all), F.col("members")).otherwise(F.col("outsiders")) / _MEMBERS_PER_BLOCK)
 
-def _pairs_across_groups(contested: DataFrame, percent: int) -> DataFrame:
-    """Each pair is looked for from its smaller set, which may miss fewer tokens, and never within the largest group."""
     size, missed = F.col("member.size"), F.col("member.missed")
-    smaller = contested.where((100 + percent) * missed <= (100 - percent) * size)
-    smaller = smaller.drop("members").withColumnsRenamed({"outside": "meets", "member": "other", "group": "its_group"})
-    meets = F.explode(F.when(F.col("outside"), F.lit([True, False])).otherwise(F.lit([True])))
-    pairs = contested.withColumn("meets", meets).join(smaller, ["signature", "meets"])
-    return pairs.where((F.col("group") != F.col("its_group")) & (F.col("other.size") <= size) & _may_link(percent))
+    entries = contested.join(sets.select("set_id", "parity"), F.col("member.set_id") == F.col("set_id"))
+    visitors = entries.where((100 + percent) * missed <= (100 - percent) * size).select(
+        "signature",
+        F.col("outside").alias("meets"),
+        F.explode(F.sequence(F.lit(0), blocks("outside") - 1)).alias("block"),
+        F.col("member").alias("other"),
+        F.col("group").alias("its_group"),
+        F.col("parity").alias("its_parity"),
+    )
+    hosts = (
+        entries.withColumn("meets", F.explode(F.when(F.col("outside"), F.lit([True, False])).otherwise(F.lit([True]))))
+        .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks("meets")))
+        .select("signature", "meets", "block", "member", "group", "parity")
+    )
+    words = range(_PARITY_BITS // 64)
+    differing = sum(F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("its_parity")[word])) for word in words)
+    is_close = (100 + percent) * differing <= (100 - percent) * (size + F.col("other.size"))
+    return hosts.join(visitors, ["signature", "meets", "block"]).where(
+        (F.col("group") != F.col("its_group")) & (F.col("other.size") <= size) & _may_link(percent) & is_close
+    )
 
 
 def _may_link(percent: int) -> Column:
@@ -283,6 +323,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``doc_id``, ``other_id`` and ``similarity`` of the candidate pairs that link."""
     candidates = pairs.select("member.set_id", "other.set_id").toDF("set_id", "other_set").distinct()
+    sets = sets.drop("parity")
     compared = candidates.join(sets, "set_id").join(sets.toDF("other_set", "other_id", "other_tokens"), "other_set")
     measured = computed_once(
         compared,

@@ -100,6 +100,28 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatc
     assert sum(compared) < 10 * 600
 
 
+def test_form_letters_keep_their_few_links_and_are_not_verified_in_pairs(spark, monkeypatch):
+    compared, verified = [], jaccard._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.select("member.set_id", "other.set_id").distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    monkeypatch.setattr(jaccard, "_MEMBERS_PER_BLOCK", 16)
+    rng = random.Random(1)
+    form, fillings = invented_words(rng, 160), invented_words(rng, 12)
+    texts = [
+        " ".join(rng.choice(fillings) if place % 20 == 10 else word for place, word in enumerate(form))
+        for _ in range(600)
+    ]
+    expected = similarity_groups(texts)
+    assert 500 < len({component for *_, component in expected}) < 590
+    groups = jaccard.similar_groups(documents(spark, texts))
+    assert values_of(groups, *groups.columns) == expected
+    assert compared[-1] < 10 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     texts = ["same words here", "same words here", "SAME words  here", "same words here", None, "", ""]
     docs = documents(spark, texts, [3, 3, 8, None, 1, 4, 5]).withColumns({"copy": F.lit(9), "component_id": F.lit("x")})
