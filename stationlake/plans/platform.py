@@ -15,6 +15,7 @@ from stationlake.operators.operation_log import LOG_KEY, LOG_TABLE, log_rows
 from stationlake.operators.platform import bids, outcome, votes
 from stationlake.operators.platform.newcomers import Newcomers
 from stationlake.operators.ranking import next_id, numbered
+from stationlake.session import with_measured_broadcasts
 from stationlake.sources.scratch import materialize
 from stationlake.sources.tables import read_tables
 from stationlake.sources.warehouse import Warehouse
@@ -33,6 +34,12 @@ def platform_request_replay(
     from then on. Users, stations, piles, orders, coupons, wallet records and ``operation_log`` are
     published together. Each run starts from the snapshot, so a rerun gives the same tables.
     """
+    root = _replay(with_measured_broadcasts(spark), data_dir, output_dir, log_end)
+    return Warehouse(spark, root).read(LOG_TABLE).drop(*LOG_KEY)
+
+
+def _replay(spark: SparkSession, data_dir: str, output_dir: str | None, log_end: datetime) -> str:
+    """Publish the new tables, and give their folder."""
     stored = bids.Snapshot(*read_tables(spark, data_dir, *_SNAPSHOT_TABLES))
     messages, frames, records = read_tables(spark, data_dir, "api_message", "device_frame", "wallet_record")
     logins, new_sites = side_by_side(
@@ -84,7 +91,7 @@ def platform_request_replay(
         for (name, rows), source in zip(changed_rows.items(), read_tables(spark, data_dir, *changed_rows), strict=True):
             changes.replace(name, source)
             changes.upsert(name, rows, source.columns[:1])
-    return warehouse.read(LOG_TABLE).drop(*LOG_KEY)
+    return warehouse.root
 
 
 def _with_ids(rows: DataFrame, order: list[str], table: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from stationlake.operators.platform import bids
 from stationlake.plans.platform import platform_request_replay
 from stationlake.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, values_of
@@ -126,3 +127,29 @@ def test_new_users_and_piles_take_part_from_their_creation_on(stories):
     orders = stories.read("charging_order").where("user_id = 2")
     assert values_of(orders, "order_id", "pile_id", "station_id", "price_fen_per_kwh") == [(150, 6, 2, 99)]
     assert values_of(stories.read("app_user").where("user_id = 2"), "balance_fen") == [500]
+
+
+def test_order_ids_that_only_look_small_on_disk_are_not_broadcast(spark, make_tables, monkeypatch, capsys):
+    def explain_bookings(snapshot, _messages, requests, issued, _signs):
+        bookings = bids._bookings(snapshot, requests, issued)
+        assert len(bookings.collect()) == 1
+        bookings.explain()
+        raise InterruptedError
+
+    tables = make_tables(
+        app_user=[{}],
+        charging_station=[{}],
+        charging_pile=[{}],
+        charging_order=[{}] * 20_000,
+        api_message=[message("ORDER_CREATE", 0, user_id=1, pile_id=1, order_id=20_001)],
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    monkeypatch.setattr(bids, "all_bids", explain_bookings)
+    with pytest.raises(InterruptedError):
+        platform_request_replay(session, tables.dir)
+    plan = capsys.readouterr().out
+    against_orders = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert against_orders and not any("Broadcast" in line for line in against_orders)
+    assert "BroadcastHashJoin" in plan
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "64k"
