@@ -153,3 +153,24 @@ def test_order_ids_that_only_look_small_on_disk_are_not_broadcast(spark, make_ta
     assert against_orders and not any("Broadcast" in line for line in against_orders)
     assert "BroadcastHashJoin" in plan
     assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "64k"
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [("10m", [100, 20_000]), ("64k", [100]), ("-1", [])])
+def test_the_replay_broadcasts_no_side_above_a_megabyte(spark, monkeypatch, capsys, limit, broadcast):
+    found = []
+
+    def join_ids(session, *_):
+        for ids in (100, 20_000, 200_000):
+            others = session.range(ids + 1).join(session.range(ids), "id", "left_anti")
+            assert others.collect() == [(ids,)]
+            others.explain()
+            if "BroadcastHashJoin" in capsys.readouterr().out:
+                found.append(ids)
+        raise InterruptedError
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    monkeypatch.setattr("stationlake.plans.platform._replay", join_ids)
+    with pytest.raises(InterruptedError):
+        platform_request_replay(session, "unread")
+    assert found == broadcast
